@@ -1,0 +1,74 @@
+"""Delivered CSV files, which come in two kinds.
+
+A *numbered delivery* has one fixed header: ``ingest_seq``, ``load_id`` and the nine event columns.
+An *export* has just the nine event columns, in any order, and is ordered by its lines.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shoptally import schemas
+from shoptally.operators.joins import broadcast_if_small
+from shoptally.session import cached
+from shoptally.sources.tables import FileFormat
+
+# Comma-separated with a header, which Spark checks against the declared columns.
+NUMBERED_CSV = FileFormat("csv", {"header": "true", "sep": ",", "enforceSchema": "false"})
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Raw rows from numbered deliveries. A file with another header fails the read."""
+    all_text = schemas.ddl(dict.fromkeys(schemas.RAW_EVENT, "string"))
+    reader = spark.read.schema(all_text).options(**{**NUMBERED_CSV.options, **(options or {})})
+    numbers = {name: F.col(name).try_cast("bigint") for name in ("ingest_seq", "load_id")}
+    return reader.csv(path).withColumns(numbers)
+
+
+@contextmanager
+def export_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """``file_name, line_no, line_text`` of the exports in a file, folder or glob pattern.
+
+    Exports may also come cut into pieces, each in a subfolder ``export=<name>`` whose files follow
+    one another in the order of their names.
+
+    A large file is read by many tasks. Each numbers the lines of its own split, and a table with
+    one row per split supplies the number of lines before it. The lines are cached within the block
+    so that both steps see the same splits.
+    """
+    split = ["file_name", "piece", "split_start"]
+    with cached(_lines_by_split(spark, path)) as lines:
+        earlier_splits = (
+            Window.partitionBy("file_name")
+            .orderBy("piece", "split_start")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
+        shifts = (
+            lines.groupBy(*split)
+            .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
+            .select(*split, (lines_before + 1 - F.col("first_row_id")).alias("shift"))
+        )
+        with cached(shifts):
+            yield lines.join(broadcast_if_small(shifts), split).select(
+                "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+            )
+
+
+def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.text(path)
+    file_name = piece = F.col("_metadata.file_path")
+    if "export" in text.columns:
+        text = spark.read.schema("value string, export string").text(path)
+        file_name = F.coalesce("export", F.lit(""))
+    return text.select(
+        file_name.alias("file_name"),
+        piece.alias("piece"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
+    )
