@@ -9,11 +9,11 @@ INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *\z"
 DECIMAL_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, time_format: str = EVENT_TIME_FORMAT) -> Column:
     """The instant of a text such as '2019-12-29 10:15:00 UTC' or '... GMT+05:30'."""
     # Spark's "yyyy" would also take a signed year of any length.
     four_digit_year = F.ascii(text).between(ord("0"), ord("9"))
-    return F.when(four_digit_year, F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(four_digit_year, F.try_to_timestamp(text, F.lit(time_format)))
 
 
 def parse_id(text: Column) -> Column:

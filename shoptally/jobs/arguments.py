@@ -17,7 +17,7 @@ _WRONG_MODE = f"incremental_run must be {FULL} or {INCREMENTAL}"
 
 @dataclass(frozen=True, kw_only=True)
 class Run:
-    """What both jobs need: the store, which is the folder ``store_space/store_table``, and a mode."""
+    """What both jobs need: the store's namespace and table, and a mode."""
 
     store_space: str
     store_table: str
@@ -49,10 +49,6 @@ class Run:
     def incremental(self) -> bool:
         return self.incremental_run == INCREMENTAL
 
-    @property
-    def store_path(self) -> str:
-        return f"{self.store_space}/{self.store_table}"
-
 
 @dataclass(frozen=True, kw_only=True)
 class LoadRun(Run):
@@ -63,16 +59,8 @@ class LoadRun(Run):
 
 @dataclass(frozen=True, kw_only=True)
 class CountRun(Run):
-    """Arguments of the count job. The collections are folders inside ``result_db``."""
+    """Arguments of the count job. Both collections lie in ``result_db``."""
 
     result_db: str
     hourly_collection: str
     daily_collection: str
-
-    @property
-    def hourly_path(self) -> str:
-        return f"{self.result_db}/{self.hourly_collection}"
-
-    @property
-    def daily_path(self) -> str:
-        return f"{self.result_db}/{self.daily_collection}"

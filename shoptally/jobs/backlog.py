@@ -20,40 +20,15 @@ from shoptally.jobs.load import load_incremental
 from shoptally.operators.ingest import HAS_KEY, with_typed_key
 from shoptally.schemas import EVENT_KEY
 from shoptally.session import cached
+from shoptally.sources.deliveries import Delivery
 from shoptally.sources.event_store import EventStore
+from shoptally.sources.records import Ledger
 
 log = logging.getLogger(__name__)
 
 # A week of loads that come every six hours.
 LOADS_PER_COMMIT = 28
 
-_FIGURES = ("rows_read", "rows_rejected", "keys_inserted", "keys_replaced", "rows_collapsed")
-
-
-class Ledger:
-    """Accounts for every delivered row: per load, ``rows_read`` is the sum of the other figures."""
-
-    def __init__(self, store: EventStore):
-        columns = dict.fromkeys(("load_id", *_FIGURES), "bigint") | {"finished": "boolean"}
-        self._entries = store.side_table("ledger", columns)
-
-    def finished(self) -> DataFrame:
-        return self._entries.read().where("finished").drop("finished")
-
-    def unfinished(self) -> DataFrame:
-        begun = self._entries.read().where("NOT finished").drop("finished")
-        return begun.join(self.finished(), "load_id", "left_anti")
-
-    def begin(self, figures: DataFrame) -> None:
-        self._enter(figures, finished=False)
-
-    def finish(self, load_ids: list[int]) -> None:
-        self._enter(self._entries.read().where(F.col("load_id").isin(load_ids)), finished=True)
-
-    def _enter(self, figures: DataFrame, finished: bool) -> None:
-        # One row per load of a commit. As a single file, they appear all together or not at all.
-        self._entries.append(figures.withColumn("finished", F.lit(finished)).coalesce(1))
-
 
 def load_backlog(
     store: EventStore, raw: DataFrame, loads_per_commit: int = LOADS_PER_COMMIT
@@ -63,13 +38,13 @@ def load_backlog(
         raise ValueError("loads_per_commit must be at least 1")
     store.create_if_missing()
     store.finish_interrupted_swap()
-    ledger = Ledger(store)
+    ledger = store.records.ledger
     if interrupted := _load_ids(ledger.unfinished()):
-        _load_and_finish(store, ledger, raw, interrupted)
+        _load_and_finish(store, raw, interrupted)
     with cached(raw.select("load_id").distinct()) as loads:
         while load_ids := _next_commit(loads, ledger, loads_per_commit):
-            _begin(store, ledger, _rows_of(raw, load_ids))
-            _load_and_finish(store, ledger, raw, load_ids)
+            _begin(store, _rows_of(raw, load_ids))
+            _load_and_finish(store, raw, load_ids)
     return ledger.finished()
 
 
@@ -79,30 +54,31 @@ def _next_commit(loads: DataFrame, ledger: Ledger, size: int) -> list[int]:
 
 
 def _load_ids(commit: DataFrame) -> list[int]:
-    return sorted(row.load_id for row in commit.collect())
+    load_ids = [row.load_id for row in commit.collect()]
+    if None in load_ids:
+        raise ValueError("every row of a backlog needs a load_id")
+    return sorted(load_ids)
 
 
 def _rows_of(raw: DataFrame, load_ids: list[int]) -> DataFrame:
     return raw.where(F.col("load_id").isin(load_ids))
 
 
-def _load_and_finish(
-    store: EventStore, ledger: Ledger, raw: DataFrame, load_ids: list[int]
-) -> None:
-    delivery = f"loads {load_ids[0]} to {load_ids[-1]}"
-    load_incremental(store, _rows_of(raw, load_ids), delivery, version=("load_id", "ingest_seq"))
-    ledger.finish(load_ids)
-    log.info("finished %s", delivery)
+def _load_and_finish(store: EventStore, raw: DataFrame, load_ids: list[int]) -> None:
+    name = f"loads {load_ids[0]} to {load_ids[-1]}"
+    load_incremental(store, Delivery(name, _rows_of(raw, load_ids), ("load_id", "ingest_seq")))
+    store.records.ledger.finish(load_ids)
+    log.info("finished %s", name)
 
 
-def _begin(store: EventStore, ledger: Ledger, raw: DataFrame) -> None:
+def _begin(store: EventStore, raw: DataFrame) -> None:
     by_key = with_typed_key(raw).groupBy("load_id", *EVENT_KEY)
     with cached(by_key.agg(F.count("*").alias("row_count"))) as keys:
-        stored_keys = store.read_keys(Days.of(keys, utc_date()))
-        ledger.begin(_figures(keys, stored_keys))
+        stored = store.read_days(Days.of(keys, utc_date()))
+        store.records.ledger.begin(_figures(keys, stored))
 
 
-def _figures(keys: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def _figures(keys: DataFrame, stored: DataFrame) -> DataFrame:
     """The ledger rows, from the ``row_count`` of each key in each load."""
     tallies = keys.selectExpr(
         "load_id",
@@ -115,7 +91,7 @@ def _figures(keys: DataFrame, stored_keys: DataFrame) -> DataFrame:
         keys.where(HAS_KEY)
         .groupBy(*EVENT_KEY)
         .agg(F.min("load_id").alias("load_id"))
-        .join(stored_keys, list(EVENT_KEY), "left_anti")
+        .join(stored, list(EVENT_KEY), "left_anti")
         .selectExpr("load_id", "0 AS read", "0 AS rejected", "0 AS keys", "1 AS inserted")
     )
     return (

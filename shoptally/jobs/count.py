@@ -3,14 +3,14 @@
 import logging
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.functions.days import Days
 from shoptally.jobs.arguments import CountRun
+from shoptally.jobs.storage import FILES, AnyStore, Storage
 from shoptally.operators.counts import user_counts
+from shoptally.schemas import EVENT_KEY
 from shoptally.sources.collections import CountCollections
-from shoptally.sources.event_store import EventStore
-from shoptally.sources.tables import JSON_LINES, PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,7 @@ def run_count(
     *,
     run_date: date | None = None,
     append: bool = False,
-    store_format: FileFormat = PARQUET,
-    result_format: FileFormat = JSON_LINES,
+    storage: Storage = FILES,
 ) -> CountCollections:
     """Count active users per hour and day and publish the documents.
 
@@ -30,31 +29,38 @@ def run_count(
     ``run_date``, by default the current UTC day, and replaces that day's documents; with
     ``append`` it adds to them instead, which keeps what every run has published.
     """
-    store = EventStore(spark, run.store_path, store_format)
-    collections = CountCollections(spark, run.hourly_path, run.daily_path, result_format)
+    store = storage.store(spark, run.store_space, run.store_table)
+    collections = storage.collections(
+        spark, run.result_db, run.hourly_collection, run.daily_collection
+    )
     day = run_date or datetime.now(timezone.utc).date()
     if not run.incremental:
         count_all(store, collections)
     elif append:
         log.info("appending the counts of %s in %s", day, store.path)
-        collections.append(user_counts(store.read_day_keys(day)))
+        collections.append(user_counts(working_set(store, Days.only(day))))
     else:
         recount(store, collections, Days.only(day))
     return collections
 
 
-def count_all(store: EventStore, collections: CountCollections) -> None:
+def working_set(store: AnyStore, days: Days | None = None) -> DataFrame:
+    """``event_time`` and ``user_id``, all that a count reads, of some days or of all."""
+    return (store.read() if days is None else store.read_days(days)).select(*EVENT_KEY)
+
+
+def count_all(store: AnyStore, collections: CountCollections) -> None:
     """Replace both collections with the counts of the whole store."""
     log.info("counting all of %s", store.path)
-    collections.replace_all(user_counts(store.read_keys()))
+    collections.replace_all(user_counts(working_set(store)))
 
 
-def recount(store: EventStore, collections: CountCollections, days: Days) -> None:
+def recount(store: AnyStore, collections: CountCollections, days: Days) -> None:
     """Replace the documents of some days, reading only those days of the store."""
     log.info("recounting %d days of %s", len(days.numbers), store.path)
-    collections.replace_days(user_counts(store.read_keys(days)), days)
+    collections.replace_days(user_counts(working_set(store, days)), days)
 
 
-def backfill(store: EventStore, collections: CountCollections, first: date, last: date) -> None:
+def backfill(store: AnyStore, collections: CountCollections, first: date, last: date) -> None:
     """Recount a range of dates, ends included, in one pass. Safe to overlap, stop and rerun."""
     recount(store, collections, Days.between(first, last))

@@ -8,38 +8,37 @@ from pyspark.sql import functions as F
 from shoptally.functions.days import Days
 from shoptally.jobs.count import count_all, recount
 from shoptally.jobs.load import load_full, load_incremental
+from shoptally.jobs.storage import AnyStore
 from shoptally.session import run_together
 from shoptally.sources.collections import CountCollections
-from shoptally.sources.event_store import EventStore
+from shoptally.sources.deliveries import Delivery
 from shoptally.sources.scratch import materialize
 
 
-def rebuild(
-    store: EventStore, collections: CountCollections, raw: DataFrame, delivery: str
-) -> None:
-    """Replace the store with raw rows, and both collections with its counts."""
-    load_full(store, raw, delivery)
+def rebuild(store: AnyStore, collections: CountCollections, delivery: Delivery) -> None:
+    """Replace the store with a delivery, and both collections with its counts."""
+    load_full(store, delivery)
     count_all(store, collections)
 
 
 def daily_cycle(
-    store: EventStore, collections: CountCollections, raw: DataFrame, delivery: str, run_date: date
+    store: AnyStore, collections: CountCollections, delivery: Delivery, run_date: date
 ) -> None:
-    """Upsert raw rows and replace the documents of ``run_date``. Safe to rerun."""
-    load_incremental(store, raw, delivery)
+    """Upsert a delivery and replace the documents of ``run_date``. Safe to rerun."""
+    load_incremental(store, delivery)
     recount(store, collections, Days.only(run_date))
 
 
 def load_and_recount(
-    store: EventStore, collections: CountCollections, raw: DataFrame, delivery: str
+    store: AnyStore, collections: CountCollections, delivery: Delivery
 ) -> DataFrame:
-    """Upsert raw rows and recount every day they touch, so late events reach their own day.
+    """Upsert a delivery and recount every day it touches, so late events reach their own day.
 
     Returns all published counts, each with its ``previous_count`` and whether it was ``recounted``.
     """
     days, before = run_together(
         store.spark,
-        lambda: load_incremental(store, raw, delivery),
+        lambda: load_incremental(store, delivery),
         lambda: materialize(_latest_counts(collections)),
     )
     recount(store, collections, days)

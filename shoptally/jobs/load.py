@@ -5,23 +5,25 @@ Rows without a usable key go to the store's quarantine, and never fail a load.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
 from shoptally.jobs.arguments import LoadRun
-from shoptally.operators.csv_exports import export_rows, refused_files
-from shoptally.operators.ingest import rejected_rows, valid_events
-from shoptally.session import run_together
-from shoptally.sources.csv_files import export_lines, read_numbered_csv
-from shoptally.sources.event_store import EventStore
-from shoptally.sources.tables import PARQUET, FileFormat, Table
+from shoptally.jobs.storage import FILES, AnyStore, Storage
+from shoptally.operators.ingest import HAS_KEY, rejected_rows, valid_events, with_typed_values
+from shoptally.operators.repair import with_repaired_key
+from shoptally.schemas import EVENT_KEY
+from shoptally.session import cached, run_together
+from shoptally.sources.deliveries import Delivery, open_delivery
+from shoptally.sources.event_store import EventStore, storable
+from shoptally.sources.records import DeliveryLog
 
 log = logging.getLogger(__name__)
 
-BY_INGEST_SEQ = ("ingest_seq",)
-
 
 def run_load(
     spark: SparkSession,
@@ -29,76 +31,59 @@ def run_load(
     *,
     numbered: bool = False,
     csv_options: Mapping[str, str] | None = None,
-    store_format: FileFormat = PARQUET,
-) -> EventStore:
-    """Load ``run.csv_file``: exports, or with ``numbered`` deliveries read with ``csv_options``."""
-    store = EventStore(spark, run.store_path, store_format)
-    if numbered:
-        load = load_incremental if run.incremental else load_full
-        load(store, read_numbered_csv(spark, run.csv_file, csv_options), run.csv_file)
-    else:
-        load_exports(store, run.csv_file, incremental=run.incremental)
+    storage: Storage = FILES,
+) -> AnyStore:
+    """Load ``run.csv_file``: exports, or ``numbered`` files that are read with ``csv_options``."""
+    store = storage.store(spark, run.store_space, run.store_table)
+    load = load_incremental if run.incremental else load_full
+    with open_delivery(spark, run.csv_file, numbered, csv_options) as delivery:
+        load(store, delivery)
     return store
 
 
-def load_full(
-    store: EventStore, raw: DataFrame, delivery: str, version: Sequence[str] = BY_INGEST_SEQ
-) -> None:
-    """Replace store and quarantine with raw rows. ``delivery`` names them in the quarantine."""
-    log.info("replacing %s with %s", store.path, delivery)
+def load_full(store: AnyStore, delivery: Delivery) -> None:
+    """Replace the store and its records with a delivery."""
+    log.info("replacing %s with %s", store.path, delivery.name)
     run_together(
         store.spark,
-        lambda: store.reload(valid_events(raw), version),
-        lambda: store.quarantine.start_over(rejected_rows(raw), delivery),
+        lambda: store.reload(valid_events(delivery.rows), delivery.version),
+        lambda: _record_faults(store, delivery, DeliveryLog.start_over),
     )
+    store.records.ledger.start_over()
 
 
-def load_incremental(
-    store: EventStore, raw: DataFrame, delivery: str, version: Sequence[str] = BY_INGEST_SEQ
-) -> Days:
-    """Upsert raw rows and return the days they touch. Loading a delivery again changes nothing."""
+def load_incremental(store: AnyStore, delivery: Delivery) -> Days:
+    """Upsert a delivery and return the days it touches. Loading it again changes nothing."""
     store.require()
-    log.info("merging %s into %s", delivery, store.path)
+    log.info("merging %s into %s", delivery.name, store.path)
     days, _ = run_together(
         store.spark,
-        lambda: store.upsert(valid_events(raw), version),
-        lambda: store.quarantine.record(rejected_rows(raw), delivery),
+        lambda: store.upsert(valid_events(delivery.rows), delivery.version),
+        lambda: _record_faults(store, delivery, DeliveryLog.record),
     )
     return days
 
 
-def load_exports(
-    store: EventStore, path: str, *, incremental: bool, arrivals: DataFrame | None = None
-) -> None:
-    """Load the exports at ``path`` and list those with a wrong header in ``refused_files_of``.
+def load_repaired(store: EventStore) -> Days:
+    """Add the quarantined rows whose key can be repaired, and return the days they touch.
 
-    Of two rows with one key, that of the later file name and then the later line wins. If lines
-    arrived in another order, pass it as ``arrivals``: ``file_name, line_no, line_id``.
+    A repaired row never replaces a stored one, so no file is rewritten and a second run adds
+    nothing. The quarantine stays as it is, as the record of what was delivered.
     """
-    load = load_incremental if incremental else load_full
-    if incremental:
-        store.require()
-    with export_lines(store.spark, path) as lines:
-        version = ("file_name", "line_no")
-        raw = export_rows(lines)
-        if arrivals is not None:
-            raw = raw.join(arrivals.select(*version, "line_id"), list(version), "left")
-            version = ("line_id", *version)
-        run_together(
-            store.spark,
-            lambda: load(store, raw, path, version),
-            lambda: _report_refused_files(store, lines),
-        )
-
-
-def refused_files_of(store: EventStore) -> Table:
-    """The files that the latest load of exports refused."""
-    columns = {"file_name": "string", "header": "string", "lines": "bigint"}
-    return store.side_table("refused_files", columns)
-
-
-def _report_refused_files(store: EventStore, lines: DataFrame) -> None:
-    report = refused_files_of(store)
-    report.overwrite(refused_files(lines))
-    if refused := report.read().count():
-        log.warning("refused %d files for their header; see %s", refused, report.path)
+    store.finish_interrupted_swap()
+    repaired = with_typed_values(with_repaired_key(store.records.quarantine.read()).where(HAS_KEY))
+    with cached(storable(repaired, ("ingest_seq", "file_name", "line_no"), store.columns)) as rows:
+        days = Days.of(rows, utc_date())
+        store.append_missing(rows, EVENT_KEY, days)
+    return days
+
+
+def _record_faults(
+    store: AnyStore, delivery: Delivery, write: Callable[[DeliveryLog, DataFrame, str], None]
+) -> None:
+    write(store.records.quarantine, rejected_rows(delivery.rows), delivery.name)
+    if delivery.refused_files is not None:
+        report = store.records.refused_files
+        write(report, delivery.refused_files, delivery.name)
+        if refused := report.read().where(F.col("delivery") == delivery.name).count():
+            log.warning("refused %d files for their header; see %s", refused, report.path)

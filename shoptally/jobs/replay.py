@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.calendar import utc_date
 from shoptally.jobs.arguments import FULL, CountRun, LoadRun, Run
+from shoptally.jobs.load import load_full
+from shoptally.jobs.storage import AnyStore
 from shoptally.operators.counts import user_counts
-from shoptally.operators.ingest import rejected_rows, valid_events, with_arrival
+from shoptally.operators.ingest import valid_events, with_arrival
 from shoptally.session import run_together
 from shoptally.sources.collections import CountCollections
-from shoptally.sources.event_store import EventStore
+from shoptally.sources.deliveries import Delivery
 from shoptally.sources.tables import Table
 
 REFUSED_RUN = {"run_id": "bigint", "reason": "string"}
@@ -23,18 +25,17 @@ RUN_LABEL = {"run_id": "bigint"}
 _ALL_DAYS = -(2**31)
 
 
-def replay_loads(store: EventStore, runs: DataFrame, raw: DataFrame, refused: Table) -> None:
+def replay_loads(store: AnyStore, runs: DataFrame, raw: DataFrame, refused: Table) -> None:
     """Make the store what ``runs`` would leave, each loading the ``raw`` rows of its ``load_id``.
 
     Refused runs change nothing and are written to ``refused``, a table of ``REFUSED_RUN``.
     """
     loads = _lasting_runs(runs, LoadRun, order=F.col("load_id"))
-    loaded = raw.join(loads, "load_id", "left_semi")
+    rows = raw.join(loads, "load_id", "left_semi")
     run_together(
         store.spark,
         lambda: refused.overwrite(_refusals(runs, LoadRun, "load_id")),
-        lambda: store.quarantine.start_over(rejected_rows(loaded), "replayed loads"),
-        lambda: store.reload(valid_events(loaded), version=("load_id", "ingest_seq")),
+        lambda: load_full(store, Delivery("replayed loads", rows, ("load_id", "ingest_seq"))),
     )
 
 
@@ -45,10 +46,21 @@ def replay_counts(
     raw: DataFrame,
     refused: Table,
 ) -> None:
-    """Make the collections what the count ``runs`` would leave, incremental ones appending.
+    """Make the collections, which have the label ``RUN_LABEL``, what the count ``runs`` would leave.
 
-    Each run sees the valid ``raw`` rows of the loads that started at or before it. The collections
-    must have the label ``RUN_LABEL``. Refused runs are written to ``refused``.
+    Refused runs change nothing and are written to ``refused``, a table of ``REFUSED_RUN``.
+    """
+    run_together(
+        collections.spark,
+        lambda: refused.overwrite(_refusals(runs, CountRun, "run_id")),
+        lambda: collections.replace_all(published_counts(runs, load_runs, raw)),
+    )
+
+
+def published_counts(runs: DataFrame, load_runs: DataFrame, raw: DataFrame) -> DataFrame:
+    """The counts that stand after the count ``runs``, incremental ones appending, by ``run_id``.
+
+    Each run sees the valid ``raw`` rows of the loads that started at or before it.
     """
     day_counted = F.when(F.col("incremental_run") == FULL, _ALL_DAYS).otherwise(
         F.unix_date(utc_date("started_at"))
@@ -64,11 +76,7 @@ def replay_counts(
         .join(counting, "scope")
         .where("arrived_at <= started_at")
     )
-    run_together(
-        collections.spark,
-        lambda: refused.overwrite(_refusals(runs, CountRun, "run_id")),
-        lambda: collections.replace_all(user_counts(seen, by=["run_id"])),
-    )
+    return user_counts(seen, by=["run_id"])
 
 
 def _lasting_runs(runs: DataFrame, rules: type[Run], order: Column) -> DataFrame:

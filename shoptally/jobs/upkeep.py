@@ -87,7 +87,7 @@ def expire(store: EventStore, before: date) -> DataFrame:
 
     store.replace_partitions(store.read_weeks(trimmed).where(stays))
     for week in dropped:
-        store.replace_partition(week)
+        store.clear_partition(week)
     return report
 
 

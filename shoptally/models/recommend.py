@@ -18,7 +18,7 @@ from shoptally.functions.actions import CART, PURCHASE, is_action
 from shoptally.functions.calendar import midnight
 from shoptally.models.evaluation import Evaluated
 from shoptally.operators.keyed import top_per_key
-from shoptally.operators.ranking import with_rank
+from shoptally.operators.ranking import with_rank, with_ranks_up_to
 from shoptally.session import run_together
 from shoptally.sources.scratch import materialize, temporary_folder
 
@@ -114,7 +114,7 @@ def _interests(history: DataFrame, products: DataFrame) -> DataFrame:
 
 def _best_unseen(interests: DataFrame, shelves: DataFrame, history: DataFrame, n: int) -> DataFrame:
     scored = (
-        interests.withColumn("rank", F.expr(f"explode(sequence(1L, seen + {n}))"))
+        with_ranks_up_to(interests, F.col("seen") + n)
         .join(shelves, [*_SHELF, "rank"])
         .groupBy(*_ITEM)
         .agg(F.expr("max(interest * share) AS score"))

@@ -21,14 +21,25 @@ def with_typed_key(raw: DataFrame) -> DataFrame:
     return _with_parsed_key(raw).withColumns(key).drop("parsed_time", "parsed_user")
 
 
+def with_typed_values(rows: DataFrame) -> DataFrame:
+    """Every row, with the event columns outside the key converted."""
+    return rows.withColumns(
+        {
+            name: PARSER_BY_TYPE[kind](F.col(name))
+            for name, kind in schemas.EVENT.items()
+            if name not in schemas.EVENT_KEY
+        }
+    )
+
+
 def typed_events(raw: DataFrame) -> DataFrame:
     """Every raw row in the store's types, with its ``year`` and ``week``."""
-    return _with_typed_values(with_typed_key(raw)).withColumns(partition_columns(utc_date()))
+    return with_typed_values(with_typed_key(raw)).withColumns(partition_columns(utc_date()))
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """The valid rows in the store's types, repeats included."""
-    return _with_typed_values(with_typed_key(raw).where(HAS_KEY))
+    return with_typed_values(with_typed_key(raw).where(HAS_KEY))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -51,13 +62,3 @@ def _with_parsed_key(raw: DataFrame) -> DataFrame:
     # Spark pushes a filter through a projection by copying the expressions it tests, which would
     # parse every time twice. It doesn't push one through a generator.
     return raw.select("*", F.inline(F.array(key)))
-
-
-def _with_typed_values(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            name: PARSER_BY_TYPE[kind](F.col(name))
-            for name, kind in schemas.EVENT.items()
-            if name not in schemas.EVENT_KEY
-        }
-    )

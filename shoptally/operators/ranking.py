@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.session import shuffle_partitions
 from shoptally.sources.scratch import materialize
 
+RANKS_PER_BLOCK = 10_000
+
 
 def with_rank(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], within: str | None = None
@@ -32,3 +35,13 @@ def with_rank(
         within,
     )
     return numbered.join(shifts, stretch).selectExpr(*rows.columns, "row_id + shift AS rank")
+
+
+def with_ranks_up_to(rows: DataFrame, last: Column, block: int = RANKS_PER_BLOCK) -> DataFrame:
+    """Each row once for every ``rank`` from 1 to ``last``, a long range spread over many tasks."""
+    return (
+        rows.withColumn("last", last)
+        .withColumn("first", F.expr(f"explode(sequence(1L, last, {block}))"))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first")
+        .selectExpr(*rows.columns, f"explode(sequence(first, least(first + {block - 1}, last))) rank")
+    )

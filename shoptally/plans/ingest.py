@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally import schemas
 from shoptally.operators.csv_exports import check_files, export_rows
-from shoptally.operators.ingest import rejected_rows, typed_events
+from shoptally.operators.ingest import HAS_KEY, rejected_rows, typed_events, valid_events
+from shoptally.operators.repair import with_repaired_key
 from shoptally.plans.sql import (
     EVENT_COLUMNS,
     STORED_EVENTS,
@@ -14,8 +15,9 @@ from shoptally.plans.sql import (
     time_sql,
 )
 from shoptally.reports import quality
-from shoptally.sources.event_store import Quarantine
+from shoptally.sources.event_store import storable
 from shoptally.sources.inputs import csv_lines, load_runs, raw_events, stored_events
+from shoptally.sources.records import Quarantine
 from shoptally.sources.scratch import new_folder
 
 # ``split``: each line's unquoted fields; ``accepted``: the names of each file with a good header.
@@ -72,6 +74,31 @@ def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_TYPED_SQL = f"WITH {TYPED_EVENTS} SELECT ingest_seq, {EVENT_COLUMNS}, year, week FROM typed"
 
 
+def partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (year, week) partitions that loading the raw rows would rewrite, and for how many rows."""
+    return quality.touched_weeks(raw_events(spark, data_dir))
+
+
+PARTITION_KEYS_SQL = f"""
+WITH {TYPED_EVENTS}
+SELECT year, week, count(*) AS row_count, min(date1) AS first_day, max(date1) AS last_day
+FROM valid GROUP BY ALL
+"""
+
+
+def store_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load sends to the store: of each key, that with the highest ``ingest_seq``."""
+    columns = schemas.STORED_EVENT | {"ingest_seq": "bigint"}
+    return storable(valid_events(raw_events(spark, data_dir)), ["ingest_seq"], columns)
+
+
+STORE_UPSERT_LATEST_SQL = f"""
+WITH {TYPED_EVENTS}
+SELECT {EVENT_COLUMNS}, year, week, ingest_seq FROM valid
+QUALIFY row_number() OVER (PARTITION BY event_time, user_id ORDER BY ingest_seq DESC) = 1
+"""
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw rows without a usable key to a quarantine in scratch, and read it back."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
@@ -88,6 +115,37 @@ FROM raw_events WHERE reason IS NOT NULL
 """
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected row with the key it has after repair, and the repairs that this took."""
+    repaired = with_repaired_key(rejected_rows(raw_events(spark, data_dir)))
+    return repaired.selectExpr(
+        "ingest_seq", "reason", *schemas.EVENT_KEY, "time_fix", "user_fix", f"{HAS_KEY} AS loadable"
+    )
+
+
+QUARANTINE_REPAIR_SQL = rf"""
+WITH rewritten AS (
+    SELECT ingest_seq, reason, user_id AS user_text, regexp_replace(user_id, '^u(\d+)$', '\1') AS u,
+           CASE WHEN regexp_full_match(event_time, '.{{10}}T.{{8}}(Z|[+-]..:..)') THEN 'iso_8601'
+                WHEN regexp_full_match(event_time, '.{{19}}\.\d{{1,6}} .*') THEN 'fraction'
+                WHEN regexp_full_match(event_time, '../../.*') THEN 'day_first'
+                WHEN regexp_full_match(event_time, '\d{{10}}') THEN 'epoch_seconds' END AS layout,
+           CASE layout
+               WHEN 'iso_8601' THEN regexp_replace(event_time, 'T(.{{8}})Z?', ' \1 GMT')
+               WHEN 'fraction' THEN regexp_replace(event_time, '\.\d+', '')
+               WHEN 'day_first' THEN regexp_replace(event_time, '(..)/(..)/(....)', '\3-\2-\1')
+               WHEN 'epoch_seconds' THEN make_timestamp(event_time::BIGINT * 1000000) || ' UTC'
+               ELSE event_time END AS t
+    FROM ({INGEST_QUARANTINE_SQL})
+)
+SELECT ingest_seq, reason, event_time, user_id,
+       CASE WHEN event_time IS NOT NULL THEN layout END AS time_fix,
+       CASE WHEN user_id IS NOT NULL AND u <> user_text THEN 'prefix' END AS user_fix,
+       event_time IS NOT NULL AND user_id IS NOT NULL AS loadable
+FROM (SELECT *, {time_sql("t")} AS event_time, {id_sql("u")} AS user_id FROM rewritten)
+"""
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: missing and unreadable values, distinct texts and the longest."""
     return quality.column_profile(raw_events(spark, data_dir))

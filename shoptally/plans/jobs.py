@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.jobs.arguments import FULL, CountRun
-from shoptally.jobs.count import run_count
+from shoptally.jobs.count import run_count, working_set
 from shoptally.jobs.replay import REFUSED_RUN, RUN_LABEL, replay_counts, replay_loads
 from shoptally.jobs.summaries import ActiveUserHours
 from shoptally.operators.ingest import valid_events
@@ -16,6 +16,16 @@ from shoptally.sources.inputs import count_runs, load_runs, raw_events, stored_e
 from shoptally.sources.scratch import new_folder
 from shoptally.sources.tables import Table
 
+STORE_TABLE = "event_store.parquet"
+
+
+def scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two columns of the store that a full count reads."""
+    return working_set(EventStore(spark, f"{data_dir}/{STORE_TABLE}"))
+
+
+SCAN_PROJECTED_SQL = f"WITH {STORED_EVENTS} SELECT event_time, user_id FROM stored"
+
 
 def count_users_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a full count of the store and read both collections back."""
@@ -41,7 +51,7 @@ FROM ({COUNT_USERS_FULL_SQL})
 def _full_count(spark: SparkSession, data_dir: str) -> CountCollections:
     run = CountRun(
         store_space=data_dir,
-        store_table="event_store.parquet",
+        store_table=STORE_TABLE,
         result_db=new_folder(spark, "counts"),
         hourly_collection="hourly",
         daily_collection="daily",
@@ -52,8 +62,9 @@ def _full_count(spark: SparkSession, data_dir: str) -> CountCollections:
 
 def load_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as the history of load runs leaves it."""
-    store = EventStore(spark, f"{new_folder(spark, 'replay')}/events")
-    refused = store.side_table("refused_runs", REFUSED_RUN)
+    folder = new_folder(spark, "replay")
+    store = EventStore(spark, f"{folder}/events")
+    refused = Table(spark, f"{folder}/refused_runs", REFUSED_RUN)
     replay_loads(store, load_runs(spark, data_dir), raw_events(spark, data_dir), refused)
     return store.read()
 
@@ -75,7 +86,7 @@ QUALIFY row_number()
 def count_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collections as the history of count runs leaves them, each document with its run."""
     folder = new_folder(spark, "replay")
-    collections = CountCollections(spark, f"{folder}/hourly", f"{folder}/daily", labels=RUN_LABEL)
+    collections = CountCollections.in_folder(spark, folder, labels=RUN_LABEL)
     replay_counts(
         collections,
         count_runs(spark, data_dir),

@@ -4,38 +4,57 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.models import automation, forecast, recommend, segments, session_purchase, user_return
+from shoptally.models import recommend
+from shoptally.models.automation import score_accounts
+from shoptally.models.forecast import forecast_week
+from shoptally.models.households import households_per_day
+from shoptally.models.segments import segment_users
+from shoptally.models.session_purchase import predict_purchases
+from shoptally.models.user_return import predict_returns
 from shoptally.sources.inputs import stored_events
 
 TRAINING_CUTOFF = date(2019, 12, 22)
 FORECAST_CUTOFF = date(2019, 12, 29)
 
 
-def forecast_hourly_users(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+def forecast_hourly_users(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
+) -> DataFrame:
     """The hourly user counts of the week from the cutoff, forecast and true."""
-    return forecast.forecast_week(stored_events(spark, data_dir), cutoff).report()
+    return forecast_week(stored_events(spark, data_dir), cutoff).report()
 
 
-def predict_user_return(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_user_return(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """How likely each known user is to be active in the two weeks from the cutoff."""
-    return user_return.predict_returns(stored_events(spark, data_dir), cutoff).report()
+    return predict_returns(stored_events(spark, data_dir), cutoff).report()
 
 
-def predict_session_purchase(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_session_purchase(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """How likely each session from the cutoff on is to lead to a purchase."""
-    return session_purchase.predict_purchases(stored_events(spark, data_dir), cutoff).report()
+    return predict_purchases(stored_events(spark, data_dir), cutoff).report()
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Ten products for each user that they hadn't seen by the cutoff."""
     return recommend.recommend_products(stored_events(spark, data_dir), cutoff).report()
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of users by activity, purchases and recency."""
-    return segments.segment_users(stored_events(spark, data_dir))
+    return segment_users(stored_events(spark, data_dir))
 
 
 def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user id behaves like a crawler or a shared account."""
-    return automation.score_accounts(stored_events(spark, data_dir))
+    return score_accounts(stored_events(spark, data_dir))
+
+
+def daily_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users without automated accounts, and with linked accounts counted as one household."""
+    return households_per_day(stored_events(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally import schemas
-from shoptally.functions.calendar import utc_date
+from shoptally.functions.calendar import partition_columns, utc_date
 from shoptally.functions.parsing import PARSER_BY_TYPE, text_or_null
 from shoptally.operators.ingest import HAS_KEY, valid_events, with_arrival, with_typed_key
 from shoptally.operators.keyed import latest_per_key
@@ -45,6 +45,20 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def touched_weeks(raw: DataFrame) -> DataFrame:
+    """The partitions of the store that the valid rows fall in, each with its rows and days."""
+    return (
+        valid_events(raw)
+        .withColumns(partition_columns(utc_date()))
+        .groupBy(*schemas.WEEK)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(utc_date()).alias("first_day"),
+            F.max(utc_date()).alias("last_day"),
+        )
+    )
+
+
 def change_feed(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """Key by key, whether loading ``raw`` would insert, update or leave a row unchanged."""
     loaded = latest_per_key(valid_events(raw), EVENT_KEY, ["ingest_seq"])

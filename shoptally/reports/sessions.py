@@ -91,20 +91,27 @@ def shared_token_uses(events: DataFrame) -> DataFrame:
     return tokens.join(shared, "user_session")
 
 
-def linked_users(events: DataFrame) -> DataFrame:
-    """Group users who are connected by chains of shared session tokens, such as households.
+def link_groups(events: DataFrame) -> DataFrame:
+    """``user_id, group_id`` of the users who are connected to others by shared session tokens.
 
     ``group_id`` is the smallest user of a group. The users of a token are linked to its smallest
     user only, which connects them with one link each instead of one per pair.
     """
     links = shared_token_uses(events).selectExpr("user_id AS source", "lowest_user AS target")
-    groups = connected_components(links).toDF("user_id", "group_id")
+    return connected_components(links).toDF("user_id", "group_id")
+
+
+def linked_users(events: DataFrame) -> DataFrame:
+    """Every user with the id and size of their group, such as a household, or of a group of one."""
+    groups = link_groups(events)
     sizes = materialize(groups.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return (
         events.select("user_id")
         .distinct()
         .join(groups.join(sizes, "group_id"), "user_id", "left")
         .selectExpr(
-            "user_id", "coalesce(group_id, user_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+            "user_id",
+            "coalesce(group_id, user_id) AS group_id",
+            "coalesce(group_size, 1) AS group_size",
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptally import schemas
 from shoptally.functions.days import Days
 from shoptally.session import cached, run_together
+from shoptally.sources.external import ExternalCollection
 from shoptally.sources.tables import JSON_LINES, FileFormat, Table
 
 
@@ -32,54 +33,56 @@ class Collection(Table):
         lines = self.spark.read.text(self.path, recursiveFileLookup=True)
         return lines.select(F.col("value").alias("document"))
 
-    def replace_days(self, documents: DataFrame) -> None:
-        """Replace the documents of the days that occur in ``documents``."""
+    def replace_days(self, documents: DataFrame, days: Days) -> None:
+        """Make ``documents`` the only ones of ``days``; files of other days aren't touched."""
         self.finish_interrupted_swap()
+        without_documents = days - Days.of(documents, "date1")
         self.replace_partitions(documents)
-
-    def empty_days(self, days: Days) -> None:
-        for day in days.dates():
-            if self.has_partition([day]):
-                self.replace_partition([day])
+        for day in without_documents.dates():
+            self.clear_partition([day])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows.withColumn("day", F.col("date1")))
 
 
+AnyCollection = Collection | ExternalCollection
+
+
 class CountCollections:
     """The hourly and the daily collection, written together from one table of counts.
 
-    ``counts`` has the columns ``grain, date1, hour, user_count`` and any declared in ``labels``.
-    It is computed once for both collections.
+    ``counts`` has the columns ``grain, date1, hour, user_count`` and any further ones that the
+    collections declare. It is computed once for both, and before either is touched.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        hourly_path: str,
-        daily_path: str,
-        file_format: FileFormat = JSON_LINES,
-        labels: schemas.Columns | None = None,
-    ):
-        self.spark = spark
-        self._labels = dict(labels or {})
-        hourly, daily = self._labels | schemas.HOURLY_COUNT, self._labels | schemas.DAILY_COUNT
-        self.hourly = Collection(spark, hourly_path, hourly, file_format)
-        self.daily = Collection(spark, daily_path, daily, file_format)
-        if self.hourly.path == self.daily.path:
-            raise ValueError("the hourly and the daily collection need different folders")
+    def __init__(self, hourly: AnyCollection, daily: AnyCollection):
+        self.spark = hourly.spark
+        self.hourly = hourly
+        self.daily = daily
+
+    @classmethod
+    def in_folder(
+        cls, spark: SparkSession, folder: str, labels: schemas.Columns | None = None
+    ) -> "CountCollections":
+        """JSON lines in the subfolders ``hourly`` and ``daily``, with ``labels`` as first fields."""
+        first = dict(labels or {})
+        return cls(
+            Collection(spark, f"{folder}/hourly", first | schemas.HOURLY_COUNT),
+            Collection(spark, f"{folder}/daily", first | schemas.DAILY_COUNT),
+        )
 
     def read(self) -> DataFrame:
         """Both collections as one table of counts."""
         hourly, daily = run_together(self.spark, self.hourly.read, self.daily.read)
+        labels = [name for name in hourly.columns if name not in schemas.HOURLY_COUNT]
         return (
             hourly.withColumn("grain", F.lit("hour"))
             .unionByName(daily.withColumn("grain", F.lit("day")), allowMissingColumns=True)
-            .select(*self._labels, "grain", *schemas.HOURLY_COUNT)
+            .select(*labels, "grain", *schemas.HOURLY_COUNT)
         )
 
     def read_lines(self) -> DataFrame:
-        """``collection, document``: the text of every document, as an importer would find it."""
+        """``collection, document``: the text in the files, as an importer would find it."""
         hourly, daily = run_together(self.spark, self.hourly.read_lines, self.daily.read_lines)
         return hourly.select(F.lit("hourly").alias("collection"), "document").unionByName(
             daily.select(F.lit("daily").alias("collection"), "document")
@@ -87,24 +90,20 @@ class CountCollections:
 
     def replace_all(self, counts: DataFrame) -> None:
         """No earlier document survives."""
-        self._publish(counts, Collection.overwrite)
+        self._publish(counts, lambda collection, documents: collection.overwrite(documents))
 
     def append(self, counts: DataFrame) -> None:
         """Earlier documents stay, so publishing a day twice leaves it there twice."""
-        self._publish(counts, Collection.append)
+        self._publish(counts, lambda collection, documents: collection.append(documents))
 
     def replace_days(self, counts: DataFrame, days: Days) -> None:
-        """Make ``counts`` the only documents of ``days``; files of other days aren't touched."""
-        without_events = days - self._publish(counts, Collection.replace_days)
-        self.hourly.empty_days(without_events)
-        self.daily.empty_days(without_events)
+        """Make ``counts`` the only documents of ``days``, and keep those of other days."""
+        self._publish(counts, lambda collection, documents: collection.replace_days(documents, days))
 
-    def _publish(self, counts: DataFrame, write: Callable[[Collection, DataFrame], None]) -> Days:
+    def _publish(self, counts: DataFrame, write: Callable[[AnyCollection, DataFrame], None]) -> None:
         with cached(counts):
-            # This finishes the count before either collection is touched.
-            published = Days.of(counts, "date1")
+            counts.count()
             hourly, daily = counts.where("grain = 'hour'"), counts.where("grain = 'day'")
             run_together(
                 self.spark, lambda: write(self.hourly, hourly), lambda: write(self.daily, daily)
             )
-        return published

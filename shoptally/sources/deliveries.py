@@ -1,16 +1,18 @@
-"""Delivered CSV files, which come in two kinds.
+"""Deliveries of raw rows, read from CSV files of two kinds.
 
-A *numbered delivery* has one fixed header: ``ingest_seq``, ``load_id`` and the nine event columns.
-An *export* has just the nine event columns, in any order, and is ordered by its lines.
+An *export* has the nine event columns, in any order, and is ordered by its lines. A *numbered* file
+has one fixed header: ``ingest_seq``, ``load_id`` and the nine event columns.
 """
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally import schemas
+from shoptally.operators.csv_exports import export_rows, refused_files
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.session import cached
 from shoptally.sources.tables import FileFormat
@@ -18,15 +20,66 @@ from shoptally.sources.tables import FileFormat
 # Comma-separated with a header, which Spark checks against the declared columns.
 NUMBERED_CSV = FileFormat("csv", {"header": "true", "sep": ",", "enforceSchema": "false"})
 
+_LINE = ("file_name", "line_no")
 
-def read_numbered_csv(
+
+@dataclass(frozen=True)
+class Delivery:
+    """Raw ``rows`` to load, under the ``name`` that the quarantine knows them by.
+
+    Of two rows with one key, that with the higher ``version`` columns wins. ``refused_files`` lists
+    the delivered files that gave no rows because of their header.
+    """
+
+    name: str
+    rows: DataFrame
+    version: tuple[str, ...] = ("ingest_seq",)
+    refused_files: DataFrame | None = None
+
+
+@contextmanager
+def open_delivery(
+    spark: SparkSession, path: str, numbered: bool = False, options: Mapping[str, str] | None = None
+) -> Iterator[Delivery]:
+    """The exports or numbered files in a file, folder or glob pattern, valid within the block.
+
+    Exports that are all refused are an error, so that a wrong path can't empty a store.
+    """
+    if numbered:
+        yield numbered_delivery(spark, path, options)
+        return
+    if options:
+        raise ValueError("CSV options apply only to numbered files")
+    with export_delivery(spark, path) as delivery:
+        if delivery.rows.isEmpty() and not delivery.refused_files.isEmpty():
+            raise ValueError(f"no file at {path} has events under a header of the event columns")
+        yield delivery
+
+
+def numbered_delivery(
     spark: SparkSession, path: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Raw rows from numbered deliveries. A file with another header fails the read."""
+) -> Delivery:
+    """Numbered files, read with further CSV ``options``. Another header fails the read."""
     all_text = schemas.ddl(dict.fromkeys(schemas.RAW_EVENT, "string"))
     reader = spark.read.schema(all_text).options(**{**NUMBERED_CSV.options, **(options or {})})
     numbers = {name: F.col(name).try_cast("bigint") for name in ("ingest_seq", "load_id")}
-    return reader.csv(path).withColumns(numbers)
+    return Delivery(path, reader.csv(path).withColumns(numbers))
+
+
+@contextmanager
+def export_delivery(
+    spark: SparkSession, path: str, arrivals: DataFrame | None = None
+) -> Iterator[Delivery]:
+    """Exports, in which the later file name and then the later line wins a key.
+
+    If lines arrived in another order, pass it as ``arrivals``: ``file_name, line_no, line_id``.
+    """
+    with export_lines(spark, path) as lines:
+        rows, version = export_rows(lines), _LINE
+        if arrivals is not None:
+            rows = rows.join(arrivals.select(*_LINE, "line_id"), list(_LINE), "left")
+            version = ("line_id", *_LINE)
+        yield Delivery(path, rows, version, refused_files(lines))
 
 
 @contextmanager

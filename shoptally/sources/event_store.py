@@ -1,8 +1,6 @@
-"""The keyed event store and the quarantine beside it."""
+"""The keyed event store."""
 
-import hashlib
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,9 @@ from shoptally.functions.calendar import partition_columns, utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.keyed import latest_per_key
 from shoptally.schemas import EVENT_KEY
-from shoptally.sources.tables import PARQUET, FileFormat, Table, WeeklyTable
+from shoptally.session import cached
+from shoptally.sources.records import StoreRecords
+from shoptally.sources.tables import PARQUET, FileFormat, WeeklyTable
 
 # The columns of Spark's "binaryFile" source, which opens no file unless ``content`` is used.
 _LISTED_FILE = {
@@ -26,6 +26,9 @@ _LISTED_FILE = {
 class EventStore(WeeklyTable):
     """One row per (event_time, user_id), partitioned by (year, week) and in key order.
 
+    Rows are range-partitioned on that order, so a heavy week spreads over many tasks and each file
+    covers its own short stretch of time.
+
     A loaded row replaces the stored row with its key. With ``keep_ingest_seq`` the store also
     remembers each row's ``ingest_seq`` and the higher one wins, so loads may come in any order.
     """
@@ -40,7 +43,7 @@ class EventStore(WeeklyTable):
         self._kept_version = {"ingest_seq": "bigint"} if keep_ingest_seq else {}
         columns = schemas.STORED_EVENT | self._kept_version
         super().__init__(spark, path, columns, EVENT_KEY, file_format)
-        self.quarantine = Quarantine(spark, f"{self.path}_quarantine")
+        self.records = StoreRecords(spark, self.path)
 
     def require(self) -> None:
         """Fail if there is no store, which must not pass for a store without events."""
@@ -51,13 +54,6 @@ class EventStore(WeeklyTable):
         self.require()
         return super().read()
 
-    def read_keys(self, days: Days | None = None) -> DataFrame:
-        """``event_time`` and ``user_id``, all that a count needs, of some days or of all."""
-        return (self.read() if days is None else self.read_days(days)).select(*EVENT_KEY)
-
-    def read_day_keys(self, day: date) -> DataFrame:
-        return self.read_keys(Days.only(day))
-
     def create_if_missing(self) -> None:
         if not self.exists():
             self.append(self._no_rows())
@@ -74,15 +70,11 @@ class EventStore(WeeklyTable):
         between them: stored rows cross the network once.
         """
         self.finish_interrupted_swap()
-        days = Days.of(events, utc_date())
-        stored = self.read_weeks(days.weeks()).withColumn("is_loaded", F.lit(False))
-        loaded = (
-            latest_per_key(events, EVENT_KEY, version)
-            .withColumns(partition_columns(utc_date()))
-            .select(*self.columns, F.lit(True).alias("is_loaded"))
-        )
-        laid_out = stored.unionByName(loaded).repartitionByRange(*self.layout)
-        self._swap_in(latest_per_key(laid_out, self.layout, [*self._kept_version, "is_loaded"]))
+        with cached(storable(events, version, self.columns)) as batch:
+            days = Days.of(batch, utc_date())
+            stored = self.read_weeks(days.weeks()).withColumn("is_loaded", F.lit(False))
+            both = self._distributed(stored.unionByName(batch.withColumn("is_loaded", F.lit(True))))
+            self._swap_in(latest_per_key(both, self.layout, [*self._kept_version, "is_loaded"]))
         return days
 
     def week_sizes(self) -> DataFrame:
@@ -102,9 +94,8 @@ class EventStore(WeeklyTable):
         """Rewrite a week as at most ``files`` files of even size."""
         self._swap_in(self.read_weeks([week]).repartitionByRange(files, *self.layout))
 
-    def side_table(self, name: str, columns: schemas.Columns) -> Table:
-        """A small table of records about this store, such as its ledger."""
-        return Table(self.spark, f"{self.path}_{name}", columns)
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.layout)
 
     def _swap_in(self, distributed: DataFrame) -> None:
         """Like ``replace_partitions``, for rows that already lie in the tasks that write them."""
@@ -112,41 +103,7 @@ class EventStore(WeeklyTable):
         self._save(in_order, "overwrite", only_touched=True)
 
 
-class Quarantine(Table):
-    """Rows that could not be stored, with the reason, their origin and their text as delivered.
-
-    Each delivery has a partition of its own, so loading it again doubles nothing.
-    """
-
-    ORIGIN = {
-        "ingest_seq": "bigint",
-        "load_id": "bigint",
-        "file_name": "string",
-        "line_no": "bigint",
-    }
-
-    def __init__(self, spark: SparkSession, path: str):
-        labels = {"reason": "string", "delivery": "string", "delivery_hash": "string"}
-        super().__init__(spark, path, self.ORIGIN | labels | schemas.EVENT_TEXT, ["delivery_hash"])
-
-    def record(self, rejected: DataFrame, delivery: str) -> None:
-        """Make ``rejected`` the quarantined rows of the named delivery."""
-        self.replace_partition([_folder_safe(delivery)], self._labelled(rejected, delivery))
-
-    def start_over(self, rejected: DataFrame, delivery: str) -> None:
-        """Like ``record``, forgetting all other deliveries."""
-        self.overwrite(self._labelled(rejected, delivery))
-
-    def _labelled(self, rejected: DataFrame, delivery: str) -> DataFrame:
-        unknown_origin = {
-            name: F.lit(None).cast(kind)
-            for name, kind in self.ORIGIN.items()
-            if name not in rejected.columns
-        }
-        labels = {"delivery": F.lit(delivery), "delivery_hash": F.lit(_folder_safe(delivery))}
-        # Each input split holds a few rejects; rebalancing gathers them into files of useful size.
-        return rejected.withColumns(unknown_origin | labels).hint("rebalance")
-
-
-def _folder_safe(name: str) -> str:
-    return hashlib.sha256(name.encode()).hexdigest()[:32]
+def storable(events: DataFrame, version: Sequence[str], columns: schemas.Columns) -> DataFrame:
+    """Of each key in ``events`` the highest ``version``, with its year and week."""
+    latest = latest_per_key(events, EVENT_KEY, version)
+    return latest.withColumns(partition_columns(utc_date())).select(*columns)

@@ -73,14 +73,17 @@ class Table:
         """
         self._save(self._arranged(rows), "overwrite", only_touched=True)
 
-    def replace_partition(self, values: Sequence[object], rows: DataFrame | None = None) -> None:
-        """Make ``rows`` the content of one partition; without rows it becomes empty."""
+    def replace_partition(self, values: Sequence[object], rows: DataFrame) -> None:
+        """Make ``rows`` the content of one partition, also if there are none."""
         inner = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        partition = Table(self.spark, self._partition_path(values), inner, (), self.file_format)
-        partition.overwrite(self._no_rows() if rows is None else rows)
+        Table(self.spark, self._partition_path(values), inner, (), self.file_format).overwrite(rows)
 
-    def has_partition(self, values: Sequence[object]) -> bool:
-        return folders.exists(self.spark, self._partition_path(values))
+    def clear(self) -> None:
+        self.overwrite(self._no_rows())
+
+    def clear_partition(self, values: Sequence[object]) -> None:
+        if folders.exists(self.spark, self._partition_path(values)):
+            self.replace_partition(values, self._no_rows())
 
     def finish_interrupted_swap(self) -> None:
         """Complete a ``replace_partitions`` that was killed while swapping partitions in.
@@ -125,7 +128,7 @@ class Table:
             .partitionBy(*self.partition_by)
             .mode(mode)
         )
-        # Spark's default Parquet timestamps carry no statistics, so time filters would skip nothing.
+        # Spark's default Parquet timestamps carry no statistics by which a filter could skip rows.
         skippable_times = setting(
             rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
         )
@@ -136,9 +139,7 @@ class Table:
 class WeeklyTable(Table):
     """A table partitioned by (year, week) and sorted inside its files.
 
-    The first column of ``order`` is the date or timestamp that decides a row's week. Rows are
-    range-partitioned on the sort order, so a heavy week spreads over many tasks and each file
-    covers one short stretch of time.
+    The first column of ``order`` is the date or timestamp that decides a row's week.
     """
 
     def __init__(
@@ -180,4 +181,8 @@ class WeeklyTable(Table):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         day = utc_date(self._dated_by) if self._has_instants else F.col(self._dated_by)
         dated = rows.withColumns(partition_columns(day)).select(*self.columns)
-        return dated.repartitionByRange(*self.layout).sortWithinPartitions(*self.layout)
+        return self._distributed(dated).sortWithinPartitions(*self.layout)
+
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that write them. Adaptive execution splits a heavy week."""
+        return rows.hint("rebalance", *schemas.WEEK)

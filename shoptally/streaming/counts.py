@@ -25,7 +25,7 @@ class LiveUserCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.user_hours = ActiveUserHours(spark, f"{folder}/user_hours")
-        self.collections = CountCollections(spark, f"{folder}/hourly", f"{folder}/daily")
+        self.collections = CountCollections.in_folder(spark, folder)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return valid_events(raw).select(*schemas.EVENT_KEY)
@@ -104,7 +104,8 @@ class OnTimeUserCounts(StreamJob):
             lambda: self.user_hours.merge(events.where(~is_late)),
             lambda: self.late_rows.replace_partition([batch_id], events.where(is_late)),
         )
-        self.hourly.replace_days(self._counts(days))
+        with cached(self._counts(days)) as counts:
+            self.hourly.replace_days(counts, days)
 
     def read(self) -> DataFrame:
         return self.hourly.read()

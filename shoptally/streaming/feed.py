@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally import schemas
-from shoptally.sources.csv_files import NUMBERED_CSV
+from shoptally.sources.deliveries import NUMBERED_CSV
 from shoptally.sources.tables import FileFormat
 
 

@@ -8,6 +8,7 @@ from shoptally.functions.calendar import EPOCH, utc_date
 from shoptally.functions.days import Days
 from shoptally.functions.parsing import parse_time, text_or_null
 from shoptally.jobs.load import load_incremental
+from shoptally.sources.deliveries import Delivery
 from shoptally.sources.event_store import EventStore
 from shoptally.sources.tables import WeeklyTable
 from shoptally.streaming.feed import StreamJob
@@ -25,7 +26,7 @@ class StoreLoader(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.store.create_if_missing()
-        load_incremental(self.store, batch, delivery=f"batch {batch_id}")
+        load_incremental(self.store, Delivery(f"batch {batch_id}", batch))
 
     def read(self) -> DataFrame:
         return self.store.read()

@@ -53,7 +53,9 @@ class UserLifetimes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.users.finish_interrupted_swap()
-        with cached(batch) as changed:
+        with temporary_folder(self.spark, "lifetimes") as folder:
+            # Every evaluation of the batch would update the state store again.
+            changed = materialize(batch, folder)
             buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
             neighbours = self.users.read().where(F.col("bucket").isin(buckets))
             merged = neighbours.join(changed, "user_id", "left_anti").unionByName(changed)
@@ -132,8 +134,8 @@ class LiveVisits(StreamJob):
         # A week is left empty when its only visits now start in an earlier one.
         emptied = set(weeks) - set(Days.of(rows, utc_date("started_at")).weeks())
         self.visits.replace_partitions(rows)
-        for week in filter(self.visits.has_partition, emptied):
-            self.visits.replace_partition(week)
+        for week in emptied:
+            self.visits.clear_partition(week)
 
 
 class CartMatcher(StreamJob):
