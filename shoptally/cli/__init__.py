@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shoptally.cli import batch, reports, streams, upkeep
+from shoptally.cli import batch, deliveries, history, reports, streams, upkeep
 from shoptally.session import build_session
 from shoptally.sources.scratch import discard_scratch
 
@@ -35,7 +35,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     parser.add_argument("--log_file", help="log to this file instead of the terminal")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (batch, upkeep, streams, reports):
+    for group in (batch, deliveries, history, upkeep, streams, reports):
         group.add_commands(commands)
     args = parser.parse_args(argv)
     if args.command == "backfill" and args.first_date > args.last_date:

@@ -7,30 +7,37 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from shoptally.cli import options
-from shoptally.cli.options import add_output, add_results, add_store, command
+from shoptally.cli.options import (
+    add_file_kind,
+    add_files,
+    add_output,
+    add_results,
+    add_store,
+    command,
+)
 from shoptally.jobs import count as counting
 from shoptally.jobs import cycles
 from shoptally.jobs.arguments import FULL, INCREMENTAL, CountRun, LoadRun
 from shoptally.jobs.backlog import LOADS_PER_COMMIT, load_backlog
 from shoptally.jobs.load import load_repaired, run_load
-from shoptally.sources.deliveries import numbered_delivery, open_delivery
+from shoptally.sources.deliveries import open_delivery
 
 
 def add_commands(commands: Any) -> None:
-    command(commands, load, add_store, _add_mode, _add_files, _add_file_kind)
+    command(commands, load, add_store, _add_mode, add_files, add_file_kind)
 
     parser = command(commands, count, add_store, _add_mode, add_results)
     parser.add_argument("--run_date", type=date.fromisoformat, help="default: the current UTC day")
     parser.add_argument("--append", action="store_true", help="keep the day's earlier documents")
 
-    parser = command(commands, cycle, add_store, _add_mode, _add_files, _add_file_kind, add_results)
+    parser = command(commands, cycle, add_store, _add_mode, add_files, add_file_kind, add_results)
     parser.add_argument("--run_date", type=date.fromisoformat, help="default: every day loaded")
 
     parser = command(commands, backfill, add_store, add_results)
     parser.add_argument("--first_date", type=date.fromisoformat, required=True)
     parser.add_argument("--last_date", type=date.fromisoformat, required=True, help="included")
 
-    parser = command(commands, backlog, add_store, _add_files, add_output)
+    parser = command(commands, backlog, add_store, add_files, add_output)
     parser.add_argument("--loads_per_commit", type=int, default=LOADS_PER_COMMIT)
 
     command(commands, repair, add_store, add_results)
@@ -71,9 +78,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def backlog(spark: SparkSession, args: Namespace) -> None:
     """Load the unfinished loads in numbered CSV files and give the ledger."""
-    raw = numbered_delivery(spark, args.csv_file, dict(args.csv_option)).rows
-    ledger = load_backlog(options.file_store(spark, args), raw, args.loads_per_commit)
-    options.hand_over(ledger, args)
+    store, raw = options.file_store(spark, args), options.numbered_rows(spark, args)
+    options.hand_over(load_backlog(store, raw, args.loads_per_commit), args)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -85,23 +91,3 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 def _add_mode(parser: ArgumentParser) -> None:
     modes = f"{FULL} replaces everything, {INCREMENTAL} adds to what is there"
     parser.add_argument("--incremental_run", choices=(FULL, INCREMENTAL), required=True, help=modes)
-
-
-def _add_files(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--csv_file", type=options.filled, required=True, help="a file, folder or glob pattern"
-    )
-    parser.add_argument(
-        "--csv_option",
-        type=options.key_value,
-        action="append",
-        default=[],
-        metavar="KEY=VALUE",
-        help="an option of Spark's CSV reader, for numbered files; may be repeated",
-    )
-
-
-def _add_file_kind(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--numbered", action="store_true", help="the files start with ingest_seq and load_id"
-    )

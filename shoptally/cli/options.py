@@ -6,8 +6,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally import schemas
 from shoptally.jobs.storage import AnyStore, Storage
 from shoptally.sources.collections import CountCollections
+from shoptally.sources.deliveries import numbered_delivery
 from shoptally.sources.event_store import EventStore
 from shoptally.sources.external import Connector
 from shoptally.sources.tables import FileFormat
@@ -54,6 +56,21 @@ def add_results(parser: ArgumentParser) -> None:
     _add_format(parser, "result", default="json")
 
 
+def add_files(parser: ArgumentParser) -> None:
+    parser.add_argument("--csv_file", type=filled, required=True, help="a file, folder or glob")
+    _add_options(parser, "--csv_option", "of Spark's CSV reader, for numbered files")
+
+
+def add_file_kind(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--numbered", action="store_true", help="the files start with ingest_seq and load_id"
+    )
+
+
+def add_load_runs(parser: ArgumentParser) -> None:
+    parser.add_argument("--load_runs", type=filled, required=True, help="Parquet table of runs")
+
+
 def add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for the result; without, its top is printed")
     parser.add_argument("--output_format", choices=FILE_FORMATS, default="parquet")
@@ -81,6 +98,14 @@ def collections(spark: SparkSession, args: Namespace) -> CountCollections:
     return storage(args).collections(spark, *names)
 
 
+def numbered_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return numbered_delivery(spark, args.csv_file, dict(args.csv_option)).rows
+
+
+def load_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.ddl(schemas.LOAD_RUN)).parquet(args.load_runs)
+
+
 def hand_over(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.output_format, mode="errorifexists")
@@ -94,13 +119,17 @@ def _add_format(parser: ArgumentParser, prefix: str, default: str) -> None:
         default=default,
         help=f"{', '.join(FILE_FORMATS)} or the name of a database connector (default: {default})",
     )
+    _add_options(parser, f"--{prefix}_option", "of that format")
+
+
+def _add_options(parser: ArgumentParser, flag: str, owner: str) -> None:
     parser.add_argument(
-        f"--{prefix}_option",
+        flag,
         type=key_value,
         action="append",
         default=[],
         metavar="KEY=VALUE",
-        help="an option of that format; may be repeated",
+        help=f"an option {owner}; may be repeated",
     )
 
 

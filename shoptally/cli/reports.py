@@ -1,4 +1,4 @@
-"""Commands that read the store or a delivery and change nothing."""
+"""Commands that read the store and change nothing."""
 
 from argparse import Namespace
 from datetime import date
@@ -15,9 +15,7 @@ from shoptally.models.recommend import recommend_products
 from shoptally.models.segments import segment_users
 from shoptally.models.session_purchase import predict_purchases
 from shoptally.models.user_return import predict_returns
-from shoptally.operators.csv_exports import check_files
 from shoptally.reports import audience, audits, estimates, products, quality, sessions, traffic
-from shoptally.sources.deliveries import export_lines
 
 REPORTS = {
     "hourly_calendar": traffic.hourly_calendar,
@@ -70,8 +68,8 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("model", choices=MODELS)
     parser.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day ahead")
 
-    parser = command(commands, inspect, add_output)
-    parser.add_argument("--csv_file", type=options.filled, required=True)
+    parser = command(commands, local_counts, add_store, add_output)
+    parser.add_argument("--zone", action="append", required=True, help="such as Asia/Kolkata")
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +83,6 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     options.hand_over(evaluated.report(), args)
 
 
-def inspect(spark: SparkSession, args: Namespace) -> None:
-    """Check the headers and line shapes of CSV exports before loading them."""
-    with export_lines(spark, args.csv_file) as lines:
-        options.hand_over(check_files(lines), args)
+def local_counts(spark: SparkSession, args: Namespace) -> None:
+    """Count users per hour and day on the clocks of one or more time zones."""
+    options.hand_over(traffic.local_user_counts(options.store(spark, args).read(), args.zone), args)

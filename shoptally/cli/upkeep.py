@@ -8,9 +8,13 @@ from pyspark.sql import SparkSession
 
 from shoptally.cli import options
 from shoptally.cli.options import add_output, add_results, add_store, command
+from shoptally.functions.days import Days
 from shoptally.jobs import upkeep
+from shoptally.jobs.summaries import ActiveUserHours, DailyUserSketches
 from shoptally.reports.audits import audit_counts
 
+SUMMARIES = {"user_hours": ActiveUserHours, "user_sketches": DailyUserSketches}
+
 
 def add_commands(commands: Any) -> None:
     parser = command(commands, compact, add_store, add_output)
@@ -25,6 +29,17 @@ def add_commands(commands: Any) -> None:
 
     command(commands, audit, add_store, add_results, add_output)
 
+    parser = command(commands, summarize, add_store)
+    parser.add_argument("kind", choices=SUMMARIES)
+    parser.add_argument("--folder", type=options.filled, required=True, help="where it is kept")
+    parser.add_argument(
+        "--dates",
+        type=date.fromisoformat,
+        nargs=2,
+        metavar=("FIRST", "LAST"),
+        help="merge in only these days; without, it is built anew",
+    )
+
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite fragmented weeks into fewer files."""
@@ -47,3 +62,12 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     """List the hours and days whose published counts don't match the store."""
     published, events = options.collections(spark, args).read(), options.store(spark, args).read()
     options.hand_over(audit_counts(published, events).where("verdict != 'current'"), args)
+
+
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Build or update a small table from which user counts follow without rereading events."""
+    store, summary = options.store(spark, args), SUMMARIES[args.kind](spark, args.folder)
+    if args.dates:
+        summary.merge(store.read_days(Days.between(*args.dates)))
+    else:
+        summary.build(store.read())

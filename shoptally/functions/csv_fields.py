@@ -18,23 +18,13 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, as an array. Lines without quotes take a plain split."""
-    quoted = F.transform(_fields_as_written(line), _unquote)
+def written_fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes. Lines without quotes take a plain split."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields of a line, empty ones included."""
-    fields = F.when(line.contains('"'), _fields_as_written(line)).otherwise(F.split(line, ","))
-    return F.size(fields)
-
-
-def _fields_as_written(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-
-
-def _unquote(field: Column) -> Column:
-    """A quote never closed ends with the line; text after a closing quote keeps the field as is."""
+def unquote(field: Column) -> Column:
+    """A quote never closed ends with the line; text after a closing one keeps the field as is."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('\\"'), F.lit('"'))
     return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), inside).otherwise(field)

@@ -68,6 +68,10 @@ class Days:
         """True where a timestamp column lies on one of these days."""
         return self.overlap(column, column)
 
+    def contain_event(self) -> Column:
+        """True for the stored events of these days, by their partition and their time."""
+        return in_weeks(self.weeks()) & self.contain_instant("event_time")
+
     def overlap(self, from_column: str, to_column: str) -> Column:
         """True where the span between two timestamp columns touches one of these days."""
         return _any_of(

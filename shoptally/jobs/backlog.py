@@ -9,23 +9,18 @@ those. A commit has three steps:
 3. Its figures are entered again as finished.
 """
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
-from shoptally.jobs.load import load_incremental
-from shoptally.operators.ingest import HAS_KEY, with_typed_key
+from shoptally.jobs.load import Batch, load_incremental, merge, parsed
 from shoptally.schemas import EVENT_KEY
 from shoptally.session import cached
 from shoptally.sources.deliveries import Delivery
 from shoptally.sources.event_store import EventStore
 from shoptally.sources.records import Ledger
 
-log = logging.getLogger(__name__)
-
 # A week of loads that come every six hours.
 LOADS_PER_COMMIT = 28
 
@@ -40,11 +35,14 @@ def load_backlog(
     store.finish_interrupted_swap()
     ledger = store.records.ledger
     if interrupted := _load_ids(ledger.unfinished()):
-        _load_and_finish(store, raw, interrupted)
+        load_incremental(store, _delivery(raw, interrupted))
+        ledger.finish(interrupted)
     with cached(raw.select("load_id").distinct()) as loads:
         while load_ids := _next_commit(loads, ledger, loads_per_commit):
-            _begin(store, _rows_of(raw, load_ids))
-            _load_and_finish(store, raw, load_ids)
+            with parsed(_delivery(raw, load_ids)) as batch:
+                ledger.begin(_figures(batch, store))
+                merge(store, batch)
+            ledger.finish(load_ids)
     return ledger.finished()
 
 
@@ -60,48 +58,30 @@ def _load_ids(commit: DataFrame) -> list[int]:
     return sorted(load_ids)
 
 
-def _rows_of(raw: DataFrame, load_ids: list[int]) -> DataFrame:
-    return raw.where(F.col("load_id").isin(load_ids))
-
-
-def _load_and_finish(store: EventStore, raw: DataFrame, load_ids: list[int]) -> None:
-    name = f"loads {load_ids[0]} to {load_ids[-1]}"
-    load_incremental(store, Delivery(name, _rows_of(raw, load_ids), ("load_id", "ingest_seq")))
-    store.records.ledger.finish(load_ids)
-    log.info("finished %s", name)
+def _delivery(raw: DataFrame, load_ids: list[int]) -> Delivery:
+    rows = raw.where(F.col("load_id").isin(load_ids))
+    return Delivery(f"loads {load_ids[0]} to {load_ids[-1]}", rows, ("load_id", "ingest_seq"))
 
 
-def _begin(store: EventStore, raw: DataFrame) -> None:
-    by_key = with_typed_key(raw).groupBy("load_id", *EVENT_KEY)
-    with cached(by_key.agg(F.count("*").alias("row_count"))) as keys:
-        stored = store.read_days(Days.of(keys, utc_date()))
-        store.records.ledger.begin(_figures(keys, stored))
-
-
-def _figures(keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ledger rows, from the ``row_count`` of each key in each load."""
-    tallies = keys.selectExpr(
-        "load_id",
-        "row_count AS read",
-        f"IF({HAS_KEY}, 0, row_count) AS rejected",
-        f"IF({HAS_KEY}, 1, 0) AS keys",
-        "0 AS inserted",
-    )
-    insertions = (
-        keys.where(HAS_KEY)
-        .groupBy(*EVENT_KEY)
-        .agg(F.min("load_id").alias("load_id"))
-        .join(stored, list(EVENT_KEY), "left_anti")
-        .selectExpr("load_id", "0 AS read", "0 AS rejected", "0 AS keys", "1 AS inserted")
+def _figures(batch: Batch, store: EventStore) -> DataFrame:
+    """The ledger rows of a batch that hasn't been merged yet."""
+    stored = store.read_days(Days.of(batch.events, utc_date()))
+    # A key has one row per load here, so the size of a commit bounds this window.
+    first_load = F.min("load_id").over(Window.partitionBy(*EVENT_KEY))
+    keys = (
+        batch.events.groupBy("load_id", *EVENT_KEY)
+        .agg(F.count("*").alias("copies"))
+        .join(stored.selectExpr(*EVENT_KEY, "true AS is_stored"), list(EVENT_KEY), "left")
+        .withColumn("is_new", F.isnull("is_stored") & (F.col("load_id") == first_load))
     )
     return (
-        tallies.unionByName(insertions)
+        keys.unionByName(batch.rejected.select("load_id"), allowMissingColumns=True)
         .groupBy("load_id")
         .agg(
-            F.expr("sum(read) AS rows_read"),
-            F.expr("sum(rejected) AS rows_rejected"),
-            F.expr("sum(inserted) AS keys_inserted"),
-            F.expr("sum(keys - inserted) AS keys_replaced"),
-            F.expr("sum(read - rejected - keys) AS rows_collapsed"),
+            F.expr("sum(coalesce(copies, 1)) AS rows_read"),
+            F.expr("count_if(copies IS NULL) AS rows_rejected"),
+            F.expr("count_if(is_new) AS keys_inserted"),
+            F.expr("count_if(NOT is_new) AS keys_replaced"),
+            F.expr("sum(coalesce(copies, 1) - 1) AS rows_collapsed"),
         )
     )

@@ -2,29 +2,43 @@
 
 A full load replaces the store. An incremental load upserts into it and fails if there is none.
 Rows without a usable key go to the store's quarantine, and never fail a load.
+
+Delivered text is parsed once, into a typed table in the scratch folder. All later steps read only
+the columns they need from there, and an unreadable delivery fails before the store is touched.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
 from shoptally.jobs.arguments import LoadRun
 from shoptally.jobs.storage import FILES, AnyStore, Storage
-from shoptally.operators.ingest import HAS_KEY, rejected_rows, valid_events, with_typed_values
+from shoptally.operators.ingest import HAS_KEY, rejections, storable, triaged, with_typed_values
 from shoptally.operators.repair import with_repaired_key
 from shoptally.schemas import EVENT_KEY
 from shoptally.session import cached, run_together
 from shoptally.sources.deliveries import Delivery, open_delivery
-from shoptally.sources.event_store import EventStore, storable
+from shoptally.sources.event_store import EventStore
 from shoptally.sources.records import DeliveryLog
+from shoptally.sources.scratch import temporary_table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A parsed ``delivery``: its valid ``events``, repeats included, and its ``rejected`` rows."""
+
+    delivery: Delivery
+    events: DataFrame
+    rejected: DataFrame
+
+
 def run_load(
     spark: SparkSession,
     run: LoadRun,
@@ -44,22 +58,36 @@ def run_load(
 def load_full(store: AnyStore, delivery: Delivery) -> None:
     """Replace the store and its records with a delivery."""
     log.info("replacing %s with %s", store.path, delivery.name)
-    run_together(
-        store.spark,
-        lambda: store.reload(valid_events(delivery.rows), delivery.version),
-        lambda: _record_faults(store, delivery, DeliveryLog.start_over),
-    )
-    store.records.ledger.start_over()
+    with parsed(delivery) as batch:
+        store.records.ledger.start_over()
+        run_together(
+            store.spark,
+            lambda: store.reload(batch.events, delivery.version),
+            lambda: _record_faults(store, batch, DeliveryLog.start_over),
+        )
 
 
 def load_incremental(store: AnyStore, delivery: Delivery) -> Days:
     """Upsert a delivery and return the days it touches. Loading it again changes nothing."""
     store.require()
-    log.info("merging %s into %s", delivery.name, store.path)
+    with parsed(delivery) as batch:
+        return merge(store, batch)
+
+
+@contextmanager
+def parsed(delivery: Delivery) -> Iterator[Batch]:
+    """The delivery as a batch, which is valid within the block."""
+    with temporary_table(triaged(delivery.rows)) as rows:
+        yield Batch(delivery, rows.where(HAS_KEY).drop("rejection"), rejections(rows))
+
+
+def merge(store: AnyStore, batch: Batch) -> Days:
+    """Upsert a batch, record its faults and return the days it touches."""
+    log.info("merging %s into %s", batch.delivery.name, store.path)
     days, _ = run_together(
         store.spark,
-        lambda: store.upsert(valid_events(delivery.rows), delivery.version),
-        lambda: _record_faults(store, delivery, DeliveryLog.record),
+        lambda: store.upsert(batch.events, batch.delivery.version),
+        lambda: _record_faults(store, batch, DeliveryLog.record),
     )
     return days
 
@@ -79,11 +107,11 @@ def load_repaired(store: EventStore) -> Days:
 
 
 def _record_faults(
-    store: AnyStore, delivery: Delivery, write: Callable[[DeliveryLog, DataFrame, str], None]
+    store: AnyStore, batch: Batch, write: Callable[[DeliveryLog, DataFrame, str], None]
 ) -> None:
-    write(store.records.quarantine, rejected_rows(delivery.rows), delivery.name)
+    delivery, records = batch.delivery, store.records
+    write(records.quarantine, batch.rejected, delivery.name)
     if delivery.refused_files is not None:
-        report = store.records.refused_files
-        write(report, delivery.refused_files, delivery.name)
-        if refused := report.read().where(F.col("delivery") == delivery.name).count():
-            log.warning("refused %d files for their header; see %s", refused, report.path)
+        write(records.refused_files, delivery.refused_files, delivery.name)
+        if refused := delivery.refused_files.count():
+            log.warning("%d files have a wrong header; see %s", refused, records.refused_files.path)

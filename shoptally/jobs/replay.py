@@ -46,7 +46,7 @@ def replay_counts(
     raw: DataFrame,
     refused: Table,
 ) -> None:
-    """Make the collections, which have the label ``RUN_LABEL``, what the count ``runs`` would leave.
+    """Make the collections, labelled with ``RUN_LABEL``, what the count ``runs`` would leave.
 
     Refused runs change nothing and are written to ``refused``, a table of ``REFUSED_RUN``.
     """

@@ -46,7 +46,8 @@ class Storage:
     ) -> AnyCollection:
         if isinstance(self.results, FileFormat):
             return Collection(spark, f"{database}/{name}", fields, self.results)
-        return ExternalCollection(spark, self.results.at(database=database, collection=name), fields)
+        connector = self.results.at(database=database, collection=name)
+        return ExternalCollection(spark, connector, fields)
 
 
 FILES = Storage()

@@ -86,8 +86,7 @@ def expire(store: EventStore, before: date) -> DataFrame:
     log.info("trimming %d and dropping %d weeks of %s", len(trimmed), len(dropped), store.path)
 
     store.replace_partitions(store.read_weeks(trimmed).where(stays))
-    for week in dropped:
-        store.clear_partition(week)
+    store.clear_partitions(dropped)
     return report
 
 

@@ -27,7 +27,7 @@ _LEAST_SPREAD = 0.7
 
 
 def score_accounts(events: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """Each user's signals, ``score`` (their largest excess), its ``main_signal`` and ``is_suspect``.
+    """Each user's signals, ``score`` (the largest excess), its ``main_signal`` and ``is_suspect``.
 
     To leave suspects out of a count, anti-join the events with them on ``user_id``.
     """
@@ -44,7 +44,10 @@ def _signals(events: DataFrame) -> DataFrame:
     pace = (
         with_day_and_hour(events)
         .groupBy("user_id", "date1", "hour")
-        .agg(F.count("*").alias("events"), F.count_if(is_action(CART, PURCHASE)).alias("commitments"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_action(CART, PURCHASE)).alias("commitments"),
+        )
         .groupBy("user_id")
         .agg(
             F.expr("sum(events) AS event_count"),
@@ -67,6 +70,7 @@ def _excesses(users: DataFrame) -> list[Column]:
     excesses = []
     for name, quantiles in zip(SIGNALS, usual.first()):
         median, high = quantiles or (0.0, 0.0)
-        excess = F.greatest((F.log1p(name) - median) / max(high - median, _LEAST_SPREAD), F.lit(0.0))
+        spread = max(high - median, _LEAST_SPREAD)
+        excess = F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
         excesses.append(F.struct(excess.alias("score"), F.lit(name).alias("main_signal")))
     return excesses

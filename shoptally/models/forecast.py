@@ -1,6 +1,6 @@
 """A forecast of next week's hourly user counts.
 
-An hour's forecast is level x weekday factor x hour share. Levels and weekday factors are medians, so
+An hour's forecast is level x weekday factor x hour share. Levels and factors are medians, so that
 a rush or an outage doesn't carry into the forecast. The level follows a straight line through the
 weekly levels, recent ones weighing most. After the hourly count, every step works on a table that
 is bounded by the calendar.
@@ -80,7 +80,9 @@ def _next_level(days: DataFrame) -> DataFrame:
         days.groupBy("week")
         .agg(F.expr("median(total / factor) AS level"))
         .withColumn("weight", F.pow(F.lit(WEEKLY_DECAY), -F.col("week")))
-        .selectExpr(*(f"try_divide(sum(weight * {of}), sum(weight)) AS {n}" for n, of in means.items()))
+        .selectExpr(
+            *(f"try_divide(sum(weight * {of}), sum(weight)) AS {n}" for n, of in means.items())
+        )
         .selectExpr(f"greatest(y - x * {slope}, 0)")
     )
 
@@ -88,7 +90,8 @@ def _next_level(days: DataFrame) -> DataFrame:
 def _hour_shares(past: DataFrame) -> DataFrame:
     """The share of a weekday's user-hours that falls in each hour."""
     usual = "sum(users) OVER (PARTITION BY hour) / all_users"
-    share = f"(users + {SHAPE_PRIOR} * {usual}) / (sum(users) OVER (PARTITION BY weekday) + {SHAPE_PRIOR})"
+    of_weekday = "sum(users) OVER (PARTITION BY weekday)"
+    share = f"(users + {SHAPE_PRIOR} * {usual}) / ({of_weekday} + {SHAPE_PRIOR})"
     return (
         past.groupBy("weekday", "hour")
         .agg(F.sum("user_count").alias("users"))

@@ -10,7 +10,7 @@ from shoptally.sources.scratch import materialize
 
 
 def households_per_day(events: DataFrame, automated: DataFrame | None = None) -> DataFrame:
-    """Per day its ``user_count``, the ``automated_users`` among them, and the others' ``households``.
+    """Per day its ``user_count``, the ``automated_users`` among them and the rest's ``households``.
 
     ``automated`` has one ``user_id`` per account to leave out, by default the suspects of
     ``score_accounts``. They are left out before users are linked by their session tokens, since one

@@ -52,7 +52,7 @@ def recommend_products(events: DataFrame, cutoff: date, n: int = 10) -> Evaluate
 
 
 def _user_products(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each user and product with their strongest action before the cutoff; null if all are later."""
+    """Each user and product with the strongest action before the cutoff; null if all are later."""
     is_past = F.col("event_time") < midnight(cutoff)
     weight = (
         F.when(is_action(PURCHASE), PURCHASE_WEIGHT)
@@ -77,7 +77,7 @@ def _products(history: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.sum("count").alias("users"),
-            F.expr("max_by(category_id, (category_id IS NOT NULL, count, category_id)) AS category_id"),
+            F.expr("max_by(category_id, (isnotnull(category_id), count, category_id)) category_id"),
         )
     )
 
@@ -105,7 +105,7 @@ def _shelves(products: DataFrame, folder: str) -> DataFrame:
 
 
 def _interests(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Each user's ``interest`` in a shelf, and the number of its products that they have ``seen``."""
+    """Each user's ``interest`` in a shelf, and how many of its products they have ``seen``."""
     categorised = history.drop("category_id").join(products.drop("users"), "product_id")
     interest = F.when(F.col("is_common"), COMMON_INTEREST).otherwise(F.sum("weight"))
     by_shelf = _on_shelves(categorised).groupBy("user_id", *_SHELF)

@@ -33,12 +33,15 @@ FEATURES = (
 def predict_purchases(events: DataFrame, cutoff: date) -> Evaluated:
     """Score each session that starts at or after ``cutoff``, learning from the rows before it."""
     with cached(_sessions(events)) as sessions:
-        described = materialize(with_slice(sessions).join(_user_past(sessions), ["user_id", "slice"]))
+        with_past = with_slice(sessions).join(_user_past(sessions), ["user_id", "slice"])
+        described = materialize(with_past)
     starts_before = F.col("event_time") < midnight(cutoff)
     bought_before = F.coalesce(F.col("purchased_at") < midnight(cutoff), F.lit(False))
     probability = fit_probability(described.where(starts_before), FEATURES, bought_before)
     predictions = described.where(~starts_before).select(
-        *SESSION_KEY, F.isnotnull("purchased_at").alias("purchased"), probability.alias("probability")
+        *SESSION_KEY,
+        F.isnotnull("purchased_at").alias("purchased"),
+        probability.alias("probability"),
     )
     return Evaluated("session purchase", predictions, probability_quality(predictions, "purchased"))
 
@@ -62,7 +65,8 @@ def _sessions(events: DataFrame) -> DataFrame:
 def _user_past(sessions: DataFrame) -> DataFrame:
     """How many of a user's sessions had started, carted and bought before each slice of time."""
     milestones = {"sessions": "event_time", "carting": "carted_at", "buying": "purchased_at"}
-    earlier = Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("user_id").orderBy("slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     moments = sessions.unpivot("user_id", list(milestones.values()), "milestone", "moment").dropna()
     return (
         with_slice(moments.withColumnRenamed("moment", "event_time"))

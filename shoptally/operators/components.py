@@ -1,35 +1,43 @@
 """Connected components of a table of ``source, target`` edges between integer nodes.
 
 Each pass ends in a table in the shared scratch folder, which keeps plans short and lets a lost
-executor cost at most one pass. Hubs are safe: aggregations combine inside each task, and joins are
-between written tables, which Spark broadcasts when their measured size allows and otherwise
-shuffles with hot keys split.
+executor cost at most one pass. Hubs are safe: their edges lie in many tasks, and joins are between
+written tables, which Spark broadcasts when their measured size allows and otherwise shuffles with
+hot keys split.
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.sources.scratch import materialize, temporary_folder
 
+# Arrow batches hold 10,000 rows by default, so a task looks at a million edges at a time.
+BATCHES_AT_ONCE = 100
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """``node, component`` for each node linked to another; a component is named by its least node.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020): each node is replaced by the member of its neighbourhood with the lowest hash, until no
-    edge is left. Each pass removes a constant share of the nodes on average, also on long chains.
+    2020): each node is replaced by the connected node with the lowest hash that it can see, until
+    no edge is left. A pass removes a constant share of the nodes on average, also on long chains.
     """
     with temporary_folder(edges.sparkSession, "components") as folder:
         edges = materialize(_without_loops(edges), folder)
         replacements = []
         for seed in itertools.count():
-            replacements.append(materialize(_lowest_neighbours(edges, seed), folder))
+            replacements.append(materialize(_lowest_in_sight(edges, seed, batches_at_once), folder))
             edges = materialize(_without_loops(_contracted(edges, replacements[-1])), folder)
             if edges.isEmpty():
                 break
-        roots = materialize(_followed_to_end(replacements), folder)
+        roots = replacements.pop()
+        for earlier in reversed(replacements):
+            roots = materialize(_followed(earlier, roots), folder)
         names = materialize(roots.groupBy("root").agg(F.min("node").alias("component")), folder)
         return materialize(roots.join(names, "root").select("node", "component"))
 
@@ -39,12 +47,31 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.where("source != target").selectExpr(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, source) < xxhash64({seed}, target), source, target)"
+def _lowest_in_sight(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """``node, root``. A node sees all that is linked to it within any one portion of the edges."""
+
+    # Spark ships a nested function with its code, so executors don't need this package.
+    def roots_by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while portion := list(itertools.islice(batches, batches_at_once)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(portion).columns]
+            ids, hashes = np.concatenate(columns[:2]), np.concatenate(columns[2:])
+            # Nodes are numbered in the order of their hashes, which differ for all 64-bit ids.
+            _, places, ends = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, ends, root = ids[places], ends.reshape(2, -1), np.arange(len(places))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("source", "target"))
     return (
-        edges.selectExpr("explode(array(source, target)) AS node", f"{lower_end} AS root")
+        edges.select("source", "target", *hashes)
+        .mapInArrow(roots_by_portion, "node bigint, root bigint")
         .groupBy("node")
-        .agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS root"))
+        .agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root"))
     )
 
 
@@ -56,10 +83,7 @@ def _contracted(edges: DataFrame, replacement: DataFrame) -> DataFrame:
     )
 
 
-def _followed_to_end(replacements: list[DataFrame]) -> DataFrame:
-    """Chain the replacements of all passes, starting with the last and smallest."""
-    roots = replacements[-1]
-    for earlier in reversed(replacements[:-1]):
-        joined = earlier.join(roots.toDF("root", "last_root"), "root", "left")
-        roots = joined.selectExpr("node", "coalesce(last_root, root) AS root")
-    return roots
+def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One replacement that has the effect of two in a row."""
+    joined = earlier.join(later.toDF("root", "last_root"), "root", "left")
+    return joined.selectExpr("node", "coalesce(last_root, root) AS root")

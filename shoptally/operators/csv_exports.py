@@ -8,41 +8,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally import schemas
-from shoptally.functions.csv_fields import field_count, is_blank, split_fields
+from shoptally.functions.csv_fields import is_blank, unquote, written_fields
+from shoptally.functions.parsing import text_or_null
 from shoptally.operators.joins import broadcast_if_small
 
 
-def export_rows(lines: DataFrame) -> DataFrame:
+def export_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The data lines of accepted files, with ``line_text`` replaced by the nine text columns.
 
     Blank lines are skipped. Missing and empty fields are null, surplus fields are dropped.
+    ``headers`` can pass on the result of ``file_headers`` where it is at hand.
     """
-    text = F.col("line_text")
-    data = lines.where((F.col("line_no") > 1) & ~is_blank(text))
-    passed_on = [name for name in lines.columns if name != "line_text"]
-    fields = (
-        f"nullif(get(fields, places[{index}]), '') AS {name}"
-        for index, name in enumerate(schemas.EVENT)
-    )
+    if headers is None:
+        headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
+    text, passed_on = F.col("line_text"), lines.drop("line_text").columns
     return (
-        data.join(broadcast_if_small(_column_places(lines)), "file_name")
-        .withColumn("fields", split_fields(text))
-        .selectExpr(*passed_on, *fields)
+        lines.where((F.col("line_no") > 1) & ~is_blank(text))
+        .join(broadcast_if_small(_column_places(headers)), "file_name")
+        .withColumn("fields", written_fields(text))
+        .selectExpr(*passed_on, *(f"get(fields, {name}) AS {name}" for name in schemas.EVENT))
+        .withColumns({name: unquote(F.col(name)) for name in schemas.EVENT})
+        .withColumns({name: text_or_null(F.col(name)) for name in schemas.EVENT})
     )
 
 
-def refused_files(lines: DataFrame) -> DataFrame:
-    """``file_name, header, lines`` of each file that is not accepted."""
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``file_name, header, lines`` of each file. The header is null if there is no line 1."""
     # Grouping by the header as well keeps the first, large aggregation a hash aggregation.
     by_header = lines.groupBy("file_name", F.expr("IF(line_no = 1, line_text, NULL) AS header"))
     return (
         by_header.count()
         .groupBy("file_name")
         .agg(F.max("header").alias("header"), F.sum("count").alias("lines"))
-        .where(F.isnull("header") | ~_is_event_header(F.col("header")))
     )
 
 
+def refused_files(headers: DataFrame) -> DataFrame:
+    """The rows of ``file_headers`` whose file is not accepted."""
+    return headers.where(F.isnull("header") | ~_is_event_header(F.col("header")))
+
+
 def check_files(lines: DataFrame) -> DataFrame:
     """Per file, whether its header is accepted and how many lines are blank, short or long."""
     text, width = F.col("line_text"), len(schemas.EVENT)
@@ -51,7 +56,7 @@ def check_files(lines: DataFrame) -> DataFrame:
         "file_name",
         (is_header & _is_event_header(text)).alias("good_header"),
         (is_later & is_blank(text)).alias("blank"),
-        F.when(is_later & ~is_blank(text), field_count(text)).alias("fields"),
+        F.when(is_later & ~is_blank(text), F.size(written_fields(text))).alias("fields"),
     )
     header_ok = F.bool_or("good_header")
     return shapes.groupBy("file_name").agg(
@@ -63,18 +68,19 @@ def check_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _column_places(lines: DataFrame) -> DataFrame:
-    """Per accepted file, the index of the field that holds each event column."""
-    text = F.col("line_text")
-    places = F.transform(
-        F.lit(list(schemas.EVENT)), lambda name: (F.array_position("names", name) - 1).cast("int")
-    )
+def _column_places(headers: DataFrame) -> DataFrame:
+    """Per accepted file, under the name of each event column, the index of its field."""
+    places = (f"int(array_position(names, '{name}')) - 1 AS {name}" for name in schemas.EVENT)
     return (
-        lines.where((F.col("line_no") == 1) & _is_event_header(text))
-        .select("file_name", split_fields(text).alias("names"))
-        .select("file_name", places.alias("places"))
+        headers.where(_is_event_header(F.col("header")))
+        .withColumn("names", _column_names(F.col("header")))
+        .selectExpr("file_name", *places)
     )
 
 
 def _is_event_header(line: Column) -> Column:
-    return F.sort_array(split_fields(line)) == F.lit(sorted(schemas.EVENT))
+    return F.sort_array(_column_names(line)) == F.lit(sorted(schemas.EVENT))
+
+
+def _column_names(header: Column) -> Column:
+    return F.transform(written_fields(header), unquote)

@@ -5,20 +5,22 @@ Any other value that doesn't convert becomes null. Columns beyond the nine event
 ``ingest_seq``, pass through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.functions.calendar import partition_columns, utc_date
 from shoptally.functions.parsing import PARSER_BY_TYPE, parse_id, parse_time
+from shoptally.operators.keyed import latest_per_key
 
 HAS_KEY = "event_time IS NOT NULL AND user_id IS NOT NULL"
 
 
 def with_typed_key(raw: DataFrame) -> DataFrame:
     """Every raw row, with only ``event_time`` and ``user_id`` converted."""
-    key = {"event_time": F.col("parsed_time"), "user_id": F.col("parsed_user")}
-    return _with_parsed_key(raw).withColumns(key).drop("parsed_time", "parsed_user")
+    return _keyed_by_parsed(_with_parsed_key(raw))
 
 
 def with_typed_values(rows: DataFrame) -> DataFrame:
@@ -42,11 +44,32 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return with_typed_values(with_typed_key(raw).where(HAS_KEY))
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The invalid rows as delivered. ``reason`` names the first key column that fails."""
+def triaged(raw: DataFrame) -> DataFrame:
+    """Every raw row in the store's types. An invalid one also has a ``rejection``.
+
+    That holds its nine texts as delivered, and as ``reason`` the first key column that fails.
+    """
     reason = F.when(F.isnull("parsed_time"), "event_time").when(F.isnull("parsed_user"), "user_id")
-    with_reason = _with_parsed_key(raw).select(*raw.columns, reason.alias("reason"))
-    return with_reason.where("reason IS NOT NULL")
+    rejection = F.when(reason.isNotNull(), F.struct(reason.alias("reason"), *schemas.EVENT))
+    judged = _with_parsed_key(raw).withColumn("rejection", rejection)
+    return with_typed_values(_keyed_by_parsed(judged))
+
+
+def rejections(triaged_rows: DataFrame) -> DataFrame:
+    """The invalid ones among triaged rows, as delivered and with their ``reason``."""
+    passed_on = triaged_rows.drop(*schemas.EVENT, "rejection").columns
+    return triaged_rows.where("rejection IS NOT NULL").select(*passed_on, "rejection.*")
+
+
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """The invalid rows, as delivered and with their ``reason``."""
+    return rejections(triaged(raw))
+
+
+def storable(events: DataFrame, version: Sequence[str], columns: schemas.Columns) -> DataFrame:
+    """Of each key in ``events`` the highest ``version``, with its year and week."""
+    latest = latest_per_key(events, schemas.EVENT_KEY, version)
+    return latest.withColumns(partition_columns(utc_date())).select(*columns)
 
 
 def with_arrival(events: DataFrame, load_runs: DataFrame) -> DataFrame:
@@ -62,3 +85,8 @@ def _with_parsed_key(raw: DataFrame) -> DataFrame:
     # Spark pushes a filter through a projection by copying the expressions it tests, which would
     # parse every time twice. It doesn't push one through a generator.
     return raw.select("*", F.inline(F.array(key)))
+
+
+def _keyed_by_parsed(rows: DataFrame) -> DataFrame:
+    key = {"event_time": F.col("parsed_time"), "user_id": F.col("parsed_user")}
+    return rows.withColumns(key).drop("parsed_time", "parsed_user")

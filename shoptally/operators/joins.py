@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 60 MB at 300 bytes a row.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of short rows and mark it for broadcast if it has few enough.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, as JSON text, and mark it for broadcast if it is small enough.
 
     Spark can't tell the size of a filtered or grouped table before it has shuffled the other side.
     Above the limit the table is returned unmarked, for a shuffle join whose hot keys adaptive
     execution splits.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    size = lookup.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup

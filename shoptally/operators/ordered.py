@@ -1,8 +1,8 @@
 """Window functions over a key's events that never put a whole key into one task.
 
 A plain ``Window.partitionBy(key)`` sends all rows of a hot product or a shared session to a single
-task. Here the rows of a key are cut into slices of one hour of ``event_time``. Windows run inside
-the slices, and a second window passes what matters from slice to slice while seeing only one or two
+task. Here the rows of a key are cut into short slices of ``event_time``. Windows run inside the
+slices, and a second window passes what matters from slice to slice while seeing only one or two
 rows of each.
 """
 
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.calendar import HOUR_SECONDS, time_slot
 
-SLICE_SECONDS = HOUR_SECONDS
+# A user has one row a second at most. A key that all users share needs thinner slices.
+USER_SLICE_SECONDS = HOUR_SECONDS
+SHARED_SLICE_SECONDS = 60
 
 
-def with_slice(rows: DataFrame) -> DataFrame:
+def with_slice(rows: DataFrame, seconds: int = USER_SLICE_SECONDS) -> DataFrame:
     """Add the ``slice`` of time that holds each row."""
-    return rows.withColumn("slice", time_slot("event_time", SLICE_SECONDS))
+    return rows.withColumn("slice", time_slot("event_time", seconds))
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
@@ -88,7 +90,7 @@ def _run_starts_in_slices(rows: DataFrame, key: str, value: str, tiebreak: str)
     whole_slice = Window.partitionBy(key, "slice")
     in_slice = whole_slice.orderBy("event_time", tiebreak)
     return (
-        with_slice(rows.select(key, "event_time", tiebreak, value))
+        with_slice(rows.select(key, "event_time", tiebreak, value), SHARED_SLICE_SECONDS)
         .withColumns(
             {
                 "place": F.row_number().over(in_slice),

@@ -2,7 +2,7 @@
 
 The edges are partitioned by source once and cached. Each step leaves the scores partitioned the
 same way, so it shuffles only contributions, and these are summed inside each task first. The edges
-of a hub are spread over several tasks. Every few steps the scores are checkpointed.
+of a hub are spread over several tasks. Every few steps the scores are written to scratch.
 """
 
 from pyspark.sql import DataFrame, Row
@@ -15,7 +15,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-7
 HUB_EDGES = 1_000_000
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 6
 
 
 def page_rank(
@@ -24,13 +24,15 @@ def page_rank(
     tolerance: float = TOLERANCE,
     hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
-    """``node, score``, iterated until a pass moves all scores together by under ``tolerance``.
+    """``node, score``, iterated until all scores together are off by under ``tolerance``.
 
     ``edges`` has one ``weight`` per ``source, target``. Every node must occur as a target; a row
     with a null source names a node without adding an edge. Nodes without outgoing edges pass their
     score evenly to all. Scores sum to 1.
     """
     spark = edges.sparkSession
+    # Each step moves the scores at most ``damping`` times as far as the step before.
+    last_move = tolerance * (1 - damping) / damping
     with temporary_folder(spark, "page-rank") as folder:
         edges = materialize(edges, folder)
         nodes = materialize(_nodes(edges, hub_edges), folder)
@@ -40,15 +42,13 @@ def page_rank(
         with cached(links):
             scores = nodes.selectExpr("node", "is_dead_end", "1D AS score", "0D AS before")
             totals = _totals(scores)
-            while totals.nodes and totals.moved > tolerance * totals.score:
+            while totals.nodes and totals.moved > last_move * totals.score:
                 # Restarts and dead ends give all nodes the same amount. Its size only scales the
                 # solution, so it is refreshed once per pass.
                 base = ((1 - damping) * totals.score + damping * totals.stranded) / totals.nodes
-                stepped = scores
                 for _ in range(_STEPS_PER_PASS):
-                    stepped = _step(stepped, links, hubs, base, damping)
-                before = scores.selectExpr("node", "is_dead_end", "score AS before")
-                scores = materialize(stepped.join(before, "node"), folder)
+                    scores = _step(scores, links, hubs, base, damping)
+                scores = materialize(scores, folder)
                 totals = _totals(scores)
         return materialize(scores.select("node", (F.col("score") / totals.score).alias("score")))
 
@@ -68,12 +68,12 @@ def _nodes(edges: DataFrame, hub_edges: int) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with the ``share`` they carry. A loop of share 0 keeps each node in every step."""
+    """Edges with the ``share`` they carry. A loop without one takes each node through a step."""
     real = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
         "source", "pmod(xxhash64(target), parts) AS part", "target", "weight / out_weight AS share"
     )
-    loops = nodes.selectExpr("node AS source", "0L AS part", "node AS target", "0D AS share")
-    return real.unionByName(loops)
+    loops = nodes.selectExpr("node AS source", "0L AS part", "node AS target", "is_dead_end")
+    return real.unionByName(loops, allowMissingColumns=True)
 
 
 def _join_key(hubs: DataFrame | None) -> list[str]:
@@ -90,7 +90,11 @@ def _step(
     return (
         links.join(senders.hint("shuffle_hash"), _join_key(hubs))
         .groupBy(F.col("target").alias("node"))
-        .agg((base + damping * F.expr("sum(score * share)")).alias("score"))
+        .agg(
+            (base + damping * F.expr("coalesce(sum(score * share), 0)")).alias("score"),
+            F.expr("max(IF(share IS NULL, score, NULL)) AS before"),
+            F.max("is_dead_end").alias("is_dead_end"),
+        )
     )
 
 

@@ -43,6 +43,7 @@ def co_occurrences(
         tiles.withColumn("one", F.explode("low_items"))
         .withColumn("another", F.explode("high_items"))
         .where("low < high OR one < another")
-        .groupBy(F.least("one", "another").alias("item_a"), F.greatest("one", "another").alias("item_b"))
+        .selectExpr("least(one, another) AS item_a", "greatest(one, another) AS item_b")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("groups"))
     )

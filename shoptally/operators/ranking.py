@@ -43,5 +43,6 @@ def with_ranks_up_to(rows: DataFrame, last: Column, block: int = RANKS_PER_BLOCK
         rows.withColumn("last", last)
         .withColumn("first", F.expr(f"explode(sequence(1L, last, {block}))"))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first")
-        .selectExpr(*rows.columns, f"explode(sequence(first, least(first + {block - 1}, last))) rank")
+        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {block - 1}, last)))"))
+        .select(*rows.columns, "rank")
     )

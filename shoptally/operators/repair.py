@@ -22,7 +22,7 @@ PREFIXED_USER_PATTERN = r"^u([0-9]+)\z"
 def with_repaired_key(raw: DataFrame) -> DataFrame:
     """Raw rows with ``event_time`` and ``user_id`` converted, or null where no repair applies.
 
-    ``time_fix`` and ``user_fix`` name the repair that was needed. Fractions of a second are cut off.
+    ``time_fix`` and ``user_fix`` name the repair that was needed. Fractions of a second are cut.
     """
     time, user = F.col("event_time"), F.col("user_id")
     times = {

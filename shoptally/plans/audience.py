@@ -31,7 +31,8 @@ def user_count_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_COUNT_BY_SEGMENT_SQL = f"""
 WITH {STORED_EVENTS}
-SELECT date1, level, event_type, brand, count(DISTINCT user_id) AS user_count, count(*) AS event_count
+SELECT date1, level, event_type, brand, count(DISTINCT user_id) AS user_count,
+       count(*) AS event_count
 FROM (
     SELECT date1, user_id, 'type_brand' AS level, event_type, brand FROM stored
     UNION ALL SELECT date1, user_id, 'type', event_type, NULL FROM stored
@@ -49,7 +50,8 @@ def user_count_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_COUNT_CATEGORY_TREE_SQL = f"""
 WITH {STORED_EVENTS},
 split AS (SELECT *, [p FOR p IN string_split(category_code, '.') IF p <> ''] AS pieces FROM stored)
-SELECT date_trunc('month', date1)::DATE AS month_start, array_to_string(pieces[:depth], '.') AS path,
+SELECT date_trunc('month', date1)::DATE AS month_start,
+       array_to_string(pieces[:depth], '.') AS path,
        depth, count(DISTINCT user_id) AS user_count, count(*) AS event_count
 FROM (SELECT *, unnest(generate_series(1, len(pieces)))::INT AS depth FROM split)
 GROUP BY ALL
@@ -64,7 +66,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_ACTIVE_USERS_SQL = f"""
 WITH {STORED_EVENTS},
 days AS (
-    SELECT unnest(generate_series(min(date1), max(date1), INTERVAL 1 DAY))::DATE AS date1 FROM stored
+    SELECT unnest(generate_series(min(date1), max(date1), INTERVAL 1 DAY))::DATE AS date1
+    FROM stored
 )
 SELECT days.date1,
        count(DISTINCT user_id) FILTER (stored.date1 = days.date1) AS users_1d,
@@ -101,7 +104,8 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKLY_RETENTION_SQL = f"""
 WITH {STORED_EVENTS},
 members AS (
-    SELECT user_id, min(sunday) AS cohort_week, count(*) OVER (PARTITION BY min(sunday)) AS cohort_size
+    SELECT user_id, min(sunday) AS cohort_week,
+           count(*) OVER (PARTITION BY min(sunday)) AS cohort_size
     FROM stored GROUP BY user_id
 )
 SELECT cohort_week, ((sunday - cohort_week) // 7)::INT AS weeks_since, cohort_size,
@@ -121,7 +125,8 @@ streaks AS (
     SELECT *, date1 - (dense_rank() OVER (PARTITION BY user_id ORDER BY date1))::INT AS streak
     FROM stored
 )
-SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS event_count,
+SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(*) AS event_count,
        count(DISTINCT (date1, hour)) AS active_hours, count(DISTINCT date1) AS active_days,
        max(days) AS longest_streak
 FROM (SELECT *, count(DISTINCT date1) OVER (PARTITION BY user_id, streak) AS days FROM streaks)

@@ -17,7 +17,7 @@ def approx_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_user_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write daily sketches of the store, merge the raw rows in, and answer all periods from them."""
+    """Write daily sketches of the store, merge the raw rows in and estimate all periods."""
     sketches = DailyUserSketches(spark, new_folder(spark, "sketches"))
     sketches.build(stored_events(spark, data_dir))
     sketches.merge(valid_events(raw_events(spark, data_dir)))

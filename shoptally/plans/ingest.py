@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally import schemas
 from shoptally.operators.csv_exports import check_files, export_rows
-from shoptally.operators.ingest import HAS_KEY, rejected_rows, typed_events, valid_events
+from shoptally.operators.ingest import HAS_KEY, rejected_rows, storable, typed_events, valid_events
 from shoptally.operators.repair import with_repaired_key
 from shoptally.plans.sql import (
     EVENT_COLUMNS,
@@ -15,7 +15,6 @@ from shoptally.plans.sql import (
     time_sql,
 )
 from shoptally.reports import quality
-from shoptally.sources.event_store import storable
 from shoptally.sources.inputs import csv_lines, load_runs, raw_events, stored_events
 from shoptally.sources.records import Quarantine
 from shoptally.sources.scratch import new_folder
@@ -24,7 +23,8 @@ from shoptally.sources.scratch import new_folder
 SPLIT_LINES = rf"""
 split AS (
     SELECT *, [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '\"', '"') ELSE f END
-               FOR f IN regexp_extract_all(',' || line_text, ',("(?:\\"|[^"])*"|[^,]*)', 1)] AS fields
+               FOR f IN regexp_extract_all(',' || line_text, ',("(?:\\"|[^"])*"|[^,]*)', 1)]
+           AS fields
     FROM csv_lines
 ),
 accepted AS (
@@ -75,7 +75,7 @@ INGEST_TYPED_SQL = f"WITH {TYPED_EVENTS} SELECT ingest_seq, {EVENT_COLUMNS}, yea
 
 
 def partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The (year, week) partitions that loading the raw rows would rewrite, and for how many rows."""
+    """The (year, week) partitions that loading the raw rows would rewrite, with their rows."""
     return quality.touched_weeks(raw_events(spark, data_dir))
 
 
@@ -87,7 +87,7 @@ FROM valid GROUP BY ALL
 
 
 def store_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load sends to the store: of each key, that with the highest ``ingest_seq``."""
+    """The rows that a load sends to the store: of each key, the highest ``ingest_seq``."""
     columns = schemas.STORED_EVENT | {"ingest_seq": "bigint"}
     return storable(valid_events(raw_events(spark, data_dir)), ["ingest_seq"], columns)
 
@@ -195,7 +195,8 @@ def overwritten_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERWRITTEN_EVENTS_AUDIT_SQL = f"""
 WITH keyed AS (
-    SELECT DISTINCT ingest_seq, {time_sql("event_time")} AS event_time, {id_sql("user_id")} AS user_id,
+    SELECT DISTINCT ingest_seq, {time_sql("event_time")} AS event_time,
+           {id_sql("user_id")} AS user_id,
            [coalesce(event_type, ''), coalesce(product_id, '')] AS action
     FROM raw_events
 )

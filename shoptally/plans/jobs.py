@@ -73,7 +73,8 @@ LOAD_RUNS_REPLAY_SQL = f"""
 WITH {TYPED_EVENTS},
 accepted AS (
     SELECT * FROM load_runs
-    WHERE store_space <> '' AND store_table <> '' AND csv_file <> '' AND incremental_run IN ('0', '1')
+    WHERE store_space <> '' AND store_table <> '' AND csv_file <> ''
+      AND incremental_run IN ('0', '1')
 )
 SELECT {EVENT_COLUMNS}, year, week
 FROM valid JOIN accepted run USING (load_id)

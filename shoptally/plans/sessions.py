@@ -52,7 +52,8 @@ SELECT date1, count(*) AS sessions, count(viewed_at) AS viewed, count(carted_at)
        count(purchased_at) AS purchased
 FROM (
     SELECT user_id, user_session, viewed_at, carted_at, min(date1) AS date1,
-           min(event_time) FILTER (event_type = 'purchase' AND event_time > carted_at) AS purchased_at
+           min(event_time) FILTER (event_type = 'purchase' AND event_time > carted_at)
+               AS purchased_at
     FROM carting GROUP BY ALL)
 GROUP BY ALL
 """
@@ -70,7 +71,8 @@ tokens AS (
     WHERE user_session <> '{sessions.PLACEHOLDER_SESSION}'
 ),
 links AS (
-    SELECT DISTINCT a.user_id AS one, b.user_id AS other FROM tokens a JOIN tokens b USING (user_session)
+    SELECT DISTINCT a.user_id AS one, b.user_id AS other
+    FROM tokens a JOIN tokens b USING (user_session)
 ),
 reach(user_id, member) AS (
     SELECT DISTINCT user_id, user_id FROM event_store

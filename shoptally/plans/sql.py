@@ -19,7 +19,8 @@ def time_sql(text: str) -> str:
     layout = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d (UTC|GMT)([+-]\d\d:[0-5]\d)?"
     minutes = f"try_cast({text}[24:26] AS INT) * 60 + try_cast({text}[24] || {text}[28:29] AS INT)"
     return f"""CASE WHEN regexp_full_match({text}, '{layout}')
-        THEN try_strptime({text}[:19], '%Y-%m-%d %H:%M:%S') - to_minutes(coalesce({minutes}, 0)) END"""
+        THEN try_strptime({text}[:19], '%Y-%m-%d %H:%M:%S') - to_minutes(coalesce({minutes}, 0))
+        END"""
 
 
 def id_sql(text: str) -> str:
@@ -32,7 +33,8 @@ def id_sql(text: str) -> str:
 def price_sql(text: str) -> str:
     number = f"try_cast(trim({text}) AS DOUBLE)"
     layout = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{layout}') AND isfinite({number}) THEN {number} END"
+    fits = f"regexp_full_match({text}, '{layout}') AND isfinite({number})"
+    return f"CASE WHEN {fits} THEN {number} END"
 
 
 def partition_sql(day: str) -> str:
@@ -86,7 +88,8 @@ FROM (
     SELECT *, (sum(starts) OVER (PARTITION BY user_id ORDER BY event_time))::BIGINT AS visit_no
     FROM (
         SELECT user_id, event_time,
-               CASE WHEN event_time <= lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+               CASE WHEN event_time <= lag(event_time)
+                                       OVER (PARTITION BY user_id ORDER BY event_time)
                                        + INTERVAL 1800 SECOND THEN 0 ELSE 1 END AS starts
         FROM {relation}))
 GROUP BY ALL"""

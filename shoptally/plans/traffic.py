@@ -17,7 +17,8 @@ hourly AS (
     FROM stored GROUP BY ALL
 ),
 series AS (
-    SELECT date1, hour, coalesce(user_count, 0) AS user_count, coalesce(event_count, 0) AS event_count
+    SELECT date1, hour, coalesce(user_count, 0) AS user_count,
+           coalesce(event_count, 0) AS event_count
     FROM (
         SELECT date1, unnest(range(24))::INT AS hour
         FROM (SELECT unnest(generate_series(min(date1), max(date1), INTERVAL 1 DAY))::DATE AS date1
@@ -102,7 +103,8 @@ def user_count_month_map(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_COUNT_MONTH_MAP_SQL = f"""
 WITH {STORED_EVENTS}
 SELECT year(date1)::INT AS year, month(date1)::INT AS month,
-       map_from_entries(list((day(date1)::VARCHAR, users) ORDER BY day(date1)::VARCHAR)) AS user_count
+       map_from_entries(list((day(date1)::VARCHAR, users) ORDER BY day(date1)::VARCHAR))
+           AS user_count
 FROM (SELECT date1, count(DISTINCT user_id) AS users FROM stored GROUP BY ALL) GROUP BY ALL
 """
 
@@ -156,7 +158,8 @@ def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_PEAK_HOUR_SQL = f"""
 WITH {HOURLY_SERIES}
-SELECT date1, first(hour ORDER BY user_count DESC, hour) AS peak_hour, max(user_count) AS peak_users,
+SELECT date1, first(hour ORDER BY user_count DESC, hour) AS peak_hour,
+       max(user_count) AS peak_users,
        day_users, sum(user_count)::BIGINT AS user_hours, count(*)::INT AS active_hours
 FROM hourly
 JOIN (SELECT date1, count(DISTINCT user_id) AS day_users FROM stored GROUP BY ALL) USING (date1)
@@ -206,7 +209,8 @@ WITH {STORED_EVENTS},
 instants AS (SELECT event_time AS instant FROM stored UNION SELECT date1::TIMESTAMP FROM stored),
 online AS (
     SELECT instant, count(DISTINCT user_id) AS users
-    FROM instants JOIN stored ON event_time <= instant AND instant < event_time + INTERVAL 300 SECOND
+    FROM instants JOIN stored
+      ON event_time <= instant AND instant < event_time + INTERVAL 300 SECOND
     GROUP BY ALL
 )
 SELECT instant::DATE AS date1, max(users) AS peak_users,

@@ -35,10 +35,10 @@ def users_by_period(events: DataFrame, grains: tuple[str, ...] = GRAINS) -> Data
     return (
         comebacks(events)
         .select("*", periods_around(F.col("date1"), grains))
-        .withColumn("first_in_period", F.expr("previous_date IS NULL OR previous_date < period_start"))
+        .withColumn("is_first", F.expr("previous_date IS NULL OR previous_date < period_start"))
         .groupBy("grain", "period_start")
         .agg(
-            F.expr("sum(IF(first_in_period, users, 0)) AS user_count"),
+            F.expr("sum(IF(is_first, users, 0)) AS user_count"),
             F.sum("events").alias("event_count"),
         )
     )
@@ -101,7 +101,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def user_activity(events: DataFrame) -> DataFrame:
-    """Per user: first and last seen, events, active hours and days, and the longest daily streak."""
+    """Per user: first and last seen, events, active hours and days, and longest daily streak."""
     # Over consecutive days the date and the row number rise together.
     day_no = F.row_number().over(Window.partitionBy("user_id").orderBy("date1"))
     totals = [
@@ -129,12 +129,16 @@ def user_activity(events: DataFrame) -> DataFrame:
 
 def users_by_segment(events: DataFrame) -> DataFrame:
     """Daily users and events by event type and brand, by either alone, and in total."""
-    levels = [["date1", "event_type", "brand"], ["date1", "event_type"], ["date1", "brand"], ["date1"]]
+    levels = [["date1", *by] for by in (["event_type", "brand"], ["event_type"], ["brand"], [])]
     level = F.expr("elt(int(grouping_id()) + 1, 'type_brand', 'type', 'brand', 'all') AS level")
     return (
         events.withColumn("date1", utc_date())
         .groupingSets(levels, *levels[0])
-        .agg(level, F.count_distinct("user_id").alias("user_count"), F.count("*").alias("event_count"))
+        .agg(
+            level,
+            F.count_distinct("user_id").alias("user_count"),
+            F.count("*").alias("event_count"),
+        )
         .select("date1", "level", "event_type", "brand", "user_count", "event_count")
     )
 
@@ -143,7 +147,8 @@ def users_by_category(events: DataFrame) -> DataFrame:
     """Monthly users and events of every category path: 'a.b.c' also counts for 'a.b' and 'a'."""
     pieces = F.array_remove(F.split("category_code", r"\."), "")
     return (
-        events.groupBy(F.trunc(utc_date(), "month").alias("month_start"), "category_code", "user_id")
+        events.withColumn("month_start", F.trunc(utc_date(), "month"))
+        .groupBy("month_start", "category_code", "user_id")
         .agg(F.count("*").alias("events"))
         .withColumn("pieces", pieces)
         .select("*", F.array_join("pieces", ".").alias("full_path"))

@@ -41,7 +41,7 @@ def top_products_by_week(events: DataFrame, n: int = 10) -> DataFrame:
 
 
 def abandoned_carts(events: DataFrame, idle_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Products still in a user's cart, put there at least ``idle_seconds`` before the last event."""
+    """Products still in a user's cart, put there ``idle_seconds`` or more before the last event."""
     last_event = events.select(F.unix_micros(F.max("event_time"))).scalar()
     return (
         events.where(F.isnotnull("product_id") & is_action(CART, REMOVE_FROM_CART, PURCHASE))
@@ -83,7 +83,8 @@ def browse_rank(events: DataFrame) -> DataFrame:
     views = events.where(is_action(VIEW)).select(*SESSION_KEY, "event_time", "product_id").dropna()
     steps = (
         with_previous(views, SESSION_KEY, "product_id", "came_from")
-        .groupBy(F.nullif("came_from", "product_id").alias("source"), F.col("product_id").alias("target"))
+        .selectExpr("nullif(came_from, product_id) AS source", "product_id AS target")
+        .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
     return page_rank(steps).toDF("product_id", "score")

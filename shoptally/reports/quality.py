@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.functions.calendar import partition_columns, utc_date
+from shoptally.functions.days import Days
 from shoptally.functions.parsing import PARSER_BY_TYPE, text_or_null
 from shoptally.operators.ingest import HAS_KEY, valid_events, with_arrival, with_typed_key
 from shoptally.operators.keyed import latest_per_key
@@ -31,7 +32,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .count()
     )
     # Keeps every column in the report when there are no rows.
-    names = raw.sparkSession.range(1).select(F.explode(F.lit(list(schemas.EVENT))).alias("column_name"))
+    names = raw.sparkSession.tvf.explode(F.lit(list(schemas.EVENT))).toDF("column_name")
     return (
         values.unionByName(names.withColumn("count", F.lit(0)), allowMissingColumns=True)
         .groupBy("column_name")
@@ -60,9 +61,14 @@ def touched_weeks(raw: DataFrame) -> DataFrame:
 
 
 def change_feed(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """Key by key, whether loading ``raw`` would insert, update or leave a row unchanged."""
-    loaded = latest_per_key(valid_events(raw), EVENT_KEY, ["ingest_seq"])
-    old = stored.select(*EVENT_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
+    """Key by key, whether loading ``raw`` would insert, update or leave a row unchanged.
+
+    Of ``stored`` only the days that the load touches are read.
+    """
+    events = valid_events(raw)
+    loaded = latest_per_key(events, EVENT_KEY, ["ingest_seq"])
+    touched = stored.where(Days.of(events, utc_date()).contain_event())
+    old = touched.select(*EVENT_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
     differing = ", ".join(f"IF({name} <=> old.{name}, NULL, '{name}')" for name in VALUE_COLUMNS)
     return (
         loaded.join(old, list(EVENT_KEY), "left")
@@ -104,7 +110,8 @@ def overwritten_events(raw: DataFrame) -> DataFrame:
     return (
         rows.join(winners, list(EVENT_KEY))
         .where("ingest_seq < winning_seq")
-        .selectExpr("ingest_seq", *EVENT_KEY, "winning_seq", "action = winning_action AS same_action")
+        .withColumn("same_action", F.col("action") == F.col("winning_action"))
+        .select("ingest_seq", *EVENT_KEY, "winning_seq", "same_action")
         .distinct()
     )
 

@@ -80,7 +80,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
 
 
 def shared_token_uses(events: DataFrame) -> DataFrame:
-    """``user_id, user_session`` of the rows whose token has several users, and its ``lowest_user``."""
+    """``user_id, user_session, lowest_user`` of the rows whose token has several users."""
     tokens = events.where(F.col("user_session") != PLACEHOLDER_SESSION).select(*SESSION_KEY)
     shared = materialize(
         tokens.groupBy("user_session")

@@ -54,7 +54,7 @@ def _month_maps(counts: DataFrame, key: Column) -> DataFrame:
 
 
 def daily_users_with_unidentified(events: DataFrame) -> DataFrame:
-    """Per day the ``known_users``, and a ``user_count`` with all unidentified visitors as one more."""
+    """Per day the ``known_users``, and a ``user_count`` with all unidentified ones as one more."""
     by_day = user_days(events.where("event_time IS NOT NULL")).groupBy("date1")
     return by_day.agg(F.count("*").alias("user_count"), F.count("user_id").alias("known_users"))
 
@@ -181,7 +181,8 @@ def _spells_by_hour(events: DataFrame, online_seconds: int) -> DataFrame:
             f"unix_micros(ended_at) + {online_seconds * 1_000_000}L AS ends",
         )
         .withColumn(
-            "hour_no", F.expr(f"explode(sequence(floor(begins / {hour}), floor((ends - 1) / {hour})))")
+            "hour_no",
+            F.expr(f"explode(sequence(floor(begins / {hour}), floor((ends - 1) / {hour})))"),
         )
         .withColumn("previous_ends", F.lag("ends").over(in_order))
         .selectExpr(

@@ -13,11 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master and sizing are left to ``spark-submit``."""
@@ -43,21 +44,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting within the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before != value:
-            spark.conf.set(key, before)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; if one fails, raise once all have ended."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(in_session(action)) for action in actions]
     return [future.result() for future in futures]

@@ -11,6 +11,9 @@ from shoptally.session import cached, run_together
 from shoptally.sources.external import ExternalCollection
 from shoptally.sources.tables import JSON_LINES, FileFormat, Table
 
+# There are 25 counts a day, however many tasks it took to compute them.
+_WRITING_TASKS = 8
+
 
 class Collection(Table):
     """Documents with a ``date1``, by default as JSON lines, in one folder per day."""
@@ -38,8 +41,7 @@ class Collection(Table):
         self.finish_interrupted_swap()
         without_documents = days - Days.of(documents, "date1")
         self.replace_partitions(documents)
-        for day in without_documents.dates():
-            self.clear_partition([day])
+        self.clear_partitions([day] for day in without_documents.dates())
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows.withColumn("day", F.col("date1")))
@@ -64,7 +66,7 @@ class CountCollections:
     def in_folder(
         cls, spark: SparkSession, folder: str, labels: schemas.Columns | None = None
     ) -> "CountCollections":
-        """JSON lines in the subfolders ``hourly`` and ``daily``, with ``labels`` as first fields."""
+        """JSON lines in the subfolders ``hourly`` and ``daily``; ``labels`` are leading fields."""
         first = dict(labels or {})
         return cls(
             Collection(spark, f"{folder}/hourly", first | schemas.HOURLY_COUNT),
@@ -98,10 +100,12 @@ class CountCollections:
 
     def replace_days(self, counts: DataFrame, days: Days) -> None:
         """Make ``counts`` the only documents of ``days``, and keep those of other days."""
-        self._publish(counts, lambda collection, documents: collection.replace_days(documents, days))
+        self._publish(counts, lambda collection, rows: collection.replace_days(rows, days))
 
-    def _publish(self, counts: DataFrame, write: Callable[[AnyCollection, DataFrame], None]) -> None:
-        with cached(counts):
+    def _publish(
+        self, counts: DataFrame, write: Callable[[AnyCollection, DataFrame], None]
+    ) -> None:
+        with cached(counts.coalesce(_WRITING_TASKS)) as counts:
             counts.count()
             hourly, daily = counts.where("grain = 'hour'"), counts.where("grain = 'day'")
             run_together(

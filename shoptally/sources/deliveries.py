@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally import schemas
-from shoptally.operators.csv_exports import export_rows, refused_files
+from shoptally.operators.csv_exports import export_rows, file_headers, refused_files
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.session import cached
+from shoptally.sources.scratch import temporary_table
 from shoptally.sources.tables import FileFormat
 
 # Comma-separated with a header, which Spark checks against the declared columns.
@@ -74,12 +75,12 @@ def export_delivery(
 
     If lines arrived in another order, pass it as ``arrivals``: ``file_name, line_no, line_id``.
     """
-    with export_lines(spark, path) as lines:
-        rows, version = export_rows(lines), _LINE
+    with export_lines(spark, path) as lines, temporary_table(file_headers(lines)) as headers:
+        rows, version = export_rows(lines, headers), _LINE
         if arrivals is not None:
             rows = rows.join(arrivals.select(*_LINE, "line_id"), list(_LINE), "left")
             version = ("line_id", *_LINE)
-        yield Delivery(path, rows, version, refused_files(lines))
+        yield Delivery(path, rows, version, refused_files(headers))
 
 
 @contextmanager
@@ -106,7 +107,7 @@ def export_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
             .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
             .select(*split, (lines_before + 1 - F.col("first_row_id")).alias("shift"))
         )
-        with cached(shifts):
+        with temporary_table(shifts) as shifts:
             yield lines.join(broadcast_if_small(shifts), split).select(
                 "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
             )

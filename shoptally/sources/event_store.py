@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally import schemas
-from shoptally.functions.calendar import partition_columns, utc_date
+from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.keyed import latest_per_key
 from shoptally.schemas import EVENT_KEY
-from shoptally.session import cached
+from shoptally.sources import folders
 from shoptally.sources.records import StoreRecords
 from shoptally.sources.tables import PARQUET, FileFormat, WeeklyTable
 
+_KEEPS_INGEST_SEQ = "_KEEPS_INGEST_SEQ"
+
 # The columns of Spark's "binaryFile" source, which opens no file unless ``content`` is used.
 _LISTED_FILE = {
     "path": "string",
@@ -24,13 +26,11 @@ _LISTED_FILE = {
 
 
 class EventStore(WeeklyTable):
-    """One row per (event_time, user_id), partitioned by (year, week) and in key order.
-
-    Rows are range-partitioned on that order, so a heavy week spreads over many tasks and each file
-    covers its own short stretch of time.
+    """One row per (event_time, user_id), partitioned by (year, week), each file in key order.
 
     A loaded row replaces the stored row with its key. With ``keep_ingest_seq`` the store also
     remembers each row's ``ingest_seq`` and the higher one wins, so loads may come in any order.
+    Such a store is marked when it is created, and keeps the column whoever opens it later.
     """
 
     def __init__(
@@ -40,7 +40,8 @@ class EventStore(WeeklyTable):
         file_format: FileFormat = PARQUET,
         keep_ingest_seq: bool = False,
     ):
-        self._kept_version = {"ingest_seq": "bigint"} if keep_ingest_seq else {}
+        keeps = keep_ingest_seq or folders.exists(spark, f"{path}/{_KEEPS_INGEST_SEQ}")
+        self._kept_version = {"ingest_seq": "bigint"} if keeps else {}
         columns = schemas.STORED_EVENT | self._kept_version
         super().__init__(spark, path, columns, EVENT_KEY, file_format)
         self.records = StoreRecords(spark, self.path)
@@ -55,8 +56,10 @@ class EventStore(WeeklyTable):
         return super().read()
 
     def create_if_missing(self) -> None:
+        if self._kept_version:
+            self.mark(_KEEPS_INGEST_SEQ)
         if not self.exists():
-            self.append(self._no_rows())
+            self.mark("_SUCCESS")
 
     def reload(self, events: DataFrame, version: Sequence[str]) -> None:
         """Drop all stored rows and store, of each key in ``events``, the highest ``version``."""
@@ -65,16 +68,16 @@ class EventStore(WeeklyTable):
     def upsert(self, events: DataFrame, version: Sequence[str]) -> Days:
         """Merge in the highest ``version`` of each key and return the days that were touched.
 
-        Only the weeks of those days are read and rewritten. Once the batch is down to one row per
-        key no key has more than two, so the range shuffle that lays out the files can also decide
-        between them: stored rows cross the network once.
+        Only the weeks of those days are rewritten, and only the rows of those days are shuffled.
         """
         self.finish_interrupted_swap()
-        with cached(storable(events, version, self.columns)) as batch:
-            days = Days.of(batch, utc_date())
-            stored = self.read_weeks(days.weeks()).withColumn("is_loaded", F.lit(False))
-            both = self._distributed(stored.unionByName(batch.withColumn("is_loaded", F.lit(True))))
-            self._swap_in(latest_per_key(both, self.layout, [*self._kept_version, "is_loaded"]))
+        days = Days.of(events, utc_date())
+        stored = self.read_days(days).drop(*schemas.WEEK).withColumn("is_loaded", F.lit(False))
+        both = stored.unionByName(
+            events.withColumn("is_loaded", F.lit(True)), allowMissingColumns=True
+        )
+        precedence = [*self._kept_version, "is_loaded", *version]
+        self.replace_days(latest_per_key(both, EVENT_KEY, precedence), days)
         return days
 
     def week_sizes(self) -> DataFrame:
@@ -91,19 +94,5 @@ class EventStore(WeeklyTable):
         self._swap_in(self.read_weeks(weeks).repartition(*schemas.WEEK))
 
     def rewrite_week(self, week: tuple[int, int], files: int) -> None:
-        """Rewrite a week as at most ``files`` files of even size."""
+        """Rewrite a week as at most ``files`` files of even size, each a stretch of time."""
         self._swap_in(self.read_weeks([week]).repartitionByRange(files, *self.layout))
-
-    def _distributed(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.layout)
-
-    def _swap_in(self, distributed: DataFrame) -> None:
-        """Like ``replace_partitions``, for rows that already lie in the tasks that write them."""
-        in_order = distributed.select(*self.columns).sortWithinPartitions(*self.layout)
-        self._save(in_order, "overwrite", only_touched=True)
-
-
-def storable(events: DataFrame, version: Sequence[str], columns: schemas.Columns) -> DataFrame:
-    """Of each key in ``events`` the highest ``version``, with its year and week."""
-    latest = latest_per_key(events, EVENT_KEY, version)
-    return latest.withColumns(partition_columns(utc_date())).select(*columns)

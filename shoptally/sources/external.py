@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.functions.calendar import utc_date
-from shoptally.functions.days import Days, in_weeks
-from shoptally.session import cached
-from shoptally.sources.event_store import storable
+from shoptally.functions.days import Days
+from shoptally.operators.ingest import storable
 from shoptally.sources.records import StoreRecords
-from shoptally.sources.scratch import materialize, temporary_folder
+from shoptally.sources.scratch import temporary_table
 
 
 @dataclass(frozen=True)
@@ -61,15 +60,14 @@ class ExternalStore:
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days, by conditions on the key that a connector can push down."""
-        return self.read().where(in_weeks(days.weeks()) & days.contain_instant("event_time"))
+        return self.read().where(days.contain_event())
 
     def reload(self, events: DataFrame, version: Sequence[str]) -> None:
         self.connector.write(storable(events, version, schemas.STORED_EVENT), "overwrite")
 
     def upsert(self, events: DataFrame, version: Sequence[str]) -> Days:
-        with cached(storable(events, version, schemas.STORED_EVENT)) as loaded:
-            self.connector.write(loaded, "append")
-            return Days.of(loaded, utc_date())
+        self.connector.write(storable(events, version, schemas.STORED_EVENT), "append")
+        return Days.of(events, utc_date())
 
 
 class ExternalCollection:
@@ -92,7 +90,7 @@ class ExternalCollection:
         self.connector.write(documents.select(*self.fields), "append")
 
     def replace_days(self, documents: DataFrame, days: Days) -> None:
-        """Spark has no way to delete documents, so the collection, 24 a day at most, is rewritten."""
+        """Spark can't delete documents, so the collection, 24 a day at most, is rewritten."""
         others = self.read().where(~days.contain_date("date1"))
-        with temporary_folder(self.spark, "collection") as folder:
-            self.overwrite(materialize(others.unionByName(documents.select(*self.fields)), folder))
+        with temporary_table(others.unionByName(documents.select(*self.fields))) as content:
+            self.overwrite(content)

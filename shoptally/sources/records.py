@@ -40,7 +40,7 @@ class DeliveryLog(Table):
 
     def _labelled(self, rows: DataFrame, delivery: str) -> DataFrame:
         labels = {"delivery": F.lit(delivery), "delivery_hash": F.lit(_folder_safe(delivery))}
-        # Each input split holds a few such rows; rebalancing gathers them into files of useful size.
+        # Each input split holds a few such rows; rebalancing gathers them into fewer files.
         return rows.withColumns(labels).hint("rebalance")
 
 
@@ -51,7 +51,8 @@ class Quarantine(DeliveryLog):
         super().__init__(spark, path, _ORIGIN | {"reason": "string"} | schemas.EVENT_TEXT)
 
     def _labelled(self, rows: DataFrame, delivery: str) -> DataFrame:
-        unknown = {n: F.lit(None).cast(kind) for n, kind in _ORIGIN.items() if n not in rows.columns}
+        absent = _ORIGIN.keys() - rows.columns
+        unknown = {name: F.lit(None).cast(_ORIGIN[name]) for name in absent}
         return super()._labelled(rows.withColumns(unknown), delivery)
 
 

@@ -57,6 +57,13 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` materialized for the length of the block."""
+    with temporary_folder(rows.sparkSession, "table") as folder:
+        yield materialize(rows, folder)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this process, once no result depends on them."""
     for path in sorted(_own_folders):

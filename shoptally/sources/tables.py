@@ -4,8 +4,8 @@ A table takes one writer at a time.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shoptally import schemas
 from shoptally.functions.calendar import partition_columns, utc_date
 from shoptally.functions.days import Days, in_weeks
 from shoptally.operators.keyed import rows_missing_from
-from shoptally.session import setting
+from shoptally.session import run_together
 from shoptally.sources import folders
 
 
@@ -29,6 +29,13 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json")
 
+# Where Spark keeps the new files of a dynamic partition overwrite until it swaps them in.
+_STAGING = ".spark-staging-*"
+
+
+class InterruptedWrite(RuntimeError):
+    """A table was read while some of its partitions were still being swapped in."""
+
 
 class Table:
     """A folder of files, optionally partitioned into ``column=value`` subfolders."""
@@ -49,11 +56,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether there are data files here, or a write without rows has finished."""
-        return bool(folders.entries(self.spark, self.path, "{_SUCCESS,[!_.]*}"))
+        return bool(folders.entries(self.spark, self.path, f"{{_SUCCESS,[!_.]*,{_STAGING}}}"))
 
     def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        return self._load(self.path) if folders.exists(self.spark, self.path) else self._no_rows()
+        """All rows; none before the first write. A half-swapped table is an error."""
+        if not folders.exists(self.spark, self.path):
+            return self._no_rows()
+        if self._unfinished_swaps():
+            raise InterruptedWrite(f"a write to {self.path} hasn't finished; run it again")
+        return self._load(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. A folder that holds anything but such a table is refused."""
@@ -81,9 +92,11 @@ class Table:
     def clear(self) -> None:
         self.overwrite(self._no_rows())
 
-    def clear_partition(self, values: Sequence[object]) -> None:
-        if folders.exists(self.spark, self._partition_path(values)):
-            self.replace_partition(values, self._no_rows())
+    def clear_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
+        """Leave the partitions with these values, where they exist, without rows."""
+        present = (p for p in partitions if folders.exists(self.spark, self._partition_path(p)))
+        writes = (partial(self.replace_partition, values, self._no_rows()) for values in present)
+        run_together(self.spark, *writes)
 
     def finish_interrupted_swap(self) -> None:
         """Complete a ``replace_partitions`` that was killed while swapping partitions in.
@@ -92,13 +105,24 @@ class Table:
         staging folder. Writers call this before they read the rows that they will replace.
         """
         data = f"{self._data_prefix}*"
-        for name in folders.entries(self.spark, self.path, ".spark-staging-*"):
+        for name in self._unfinished_swaps():
             staging = f"{self.path}/{name}"
-            marks = folders.entries(self.spark, staging, "_*")
-            if "_SUCCESS" in marks and "_SWAPPED" not in marks:
-                if folders.entries(self.spark, staging, data):
-                    self.replace_partitions(self._load(f"{staging}/{data}", basePath=staging))
-                folders.touch(self.spark, f"{staging}/_SWAPPED")
+            if folders.entries(self.spark, staging, data):
+                self.replace_partitions(self._load(f"{staging}/{data}", basePath=staging))
+            self.mark(f"{name}/_SWAPPED")
+
+    def mark(self, name: str) -> None:
+        """Leave an empty marker file in the table's folder."""
+        folders.touch(self.spark, f"{self.path}/{name}")
+
+    def _unfinished_swaps(self) -> list[str]:
+        """The staging folders that were written to the end but not yet swapped in."""
+        return [
+            name
+            for name in folders.entries(self.spark, self.path, _STAGING)
+            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+            and not folders.exists(self.spark, f"{self.path}/{name}/_SWAPPED")
+        ]
 
     @property
     def _data_prefix(self) -> str:
@@ -121,25 +145,25 @@ class Table:
         return rows.select(*self.columns)
 
     def _save(self, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
-        writer = (
+        # Spark's default Parquet timestamps carry no statistics by which a filter could skip rows.
+        # The better type can only be chosen for a whole session.
+        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        (
             rows.write.format(self.file_format.name)
             .options(**self.file_format.options)
             .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
             .partitionBy(*self.partition_by)
             .mode(mode)
+            .save(self.path)
         )
-        # Spark's default Parquet timestamps carry no statistics by which a filter could skip rows.
-        skippable_times = setting(
-            rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
-        )
-        with skippable_times if "timestamp" in self.columns.values() else nullcontext():
-            writer.save(self.path)
 
 
 class WeeklyTable(Table):
     """A table partitioned by (year, week) and sorted inside its files.
 
-    The first column of ``order`` is the date or timestamp that decides a row's week.
+    The first column of ``order`` is the date or timestamp that decides a row's week. Rows are
+    gathered by day before they are written, with adaptive execution splitting heavy days and
+    joining light ones. Files thus have a useful size, and a read of one day can skip most of them.
     """
 
     def __init__(
@@ -163,9 +187,12 @@ class WeeklyTable(Table):
         return self.read_weeks(days.weeks()).where(self._lies_on(days))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Swap in new rows for ``days``, each of which has some, and keep those of other days."""
-        others = self.read_weeks(days.weeks()).where(~self._lies_on(days)).drop(*schemas.WEEK)
-        self.replace_partitions(others.unionByName(rows.select(*others.columns)))
+        """Make ``rows`` the content of ``days``. No day that has rows may be left without any.
+
+        The other days of the same weeks are copied over without a shuffle.
+        """
+        others = self.read_weeks(days.weeks()).where(~self._lies_on(days))
+        self._swap_in(others.unionByName(self._gathered_by_day(rows)))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], days: Days) -> None:
         """Add those ``rows`` whose key isn't stored yet. They are distinct and lie on ``days``.
@@ -179,10 +206,17 @@ class WeeklyTable(Table):
         return contain(self._dated_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._gathered_by_day(rows).sortWithinPartitions(*self.layout)
+
+    def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
         day = utc_date(self._dated_by) if self._has_instants else F.col(self._dated_by)
-        dated = rows.withColumns(partition_columns(day)).select(*self.columns)
-        return self._distributed(dated).sortWithinPartitions(*self.layout)
+        return (
+            rows.withColumn("file_day", day)
+            .hint("rebalance", "file_day")
+            .withColumns(partition_columns(F.col("file_day")))
+            .select(*self.columns)
+        )
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
-        """The rows in the tasks that write them. Adaptive execution splits a heavy week."""
-        return rows.hint("rebalance", *schemas.WEEK)
+    def _swap_in(self, gathered: DataFrame) -> None:
+        """Like ``replace_partitions``, for rows that already lie in the tasks that write them."""
+        self._save(gathered.sortWithinPartitions(*self.layout), "overwrite", only_touched=True)

@@ -85,7 +85,8 @@ class OnTimeUserCounts(StreamJob):
         super().__init__(spark, folder)
         self.load_runs_path = load_runs_path
         self.user_hours = ActiveUserHours(spark, f"{folder}/user_hours")
-        late_row = schemas.RAW_EVENT | schemas.EVENT | {"arrived_at": "timestamp", "batch": "bigint"}
+        arrival = {"arrived_at": "timestamp", "batch": "bigint"}
+        late_row = schemas.RAW_EVENT | schemas.EVENT | arrival
         self.late_rows = Table(spark, f"{folder}/late_rows", late_row, ["batch"])
         document = schemas.HOURLY_COUNT | {"late_rows": "bigint"}
         self.hourly = Collection(spark, f"{folder}/hourly", document)

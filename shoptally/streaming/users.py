@@ -134,8 +134,7 @@ class LiveVisits(StreamJob):
         # A week is left empty when its only visits now start in an earlier one.
         emptied = set(weeks) - set(Days.of(rows, utc_date("started_at")).weeks())
         self.visits.replace_partitions(rows)
-        for week in emptied:
-            self.visits.clear_partition(week)
+        self.visits.clear_partitions(emptied)
 
 
 class CartMatcher(StreamJob):
@@ -151,13 +150,14 @@ class CartMatcher(StreamJob):
         super().__init__(spark, folder)
         item = dict.fromkeys(self.ITEM, "bigint")
         cart = {"event_time": "timestamp"} | item
-        match = item | {"purchased_at": "timestamp", "carted_at": "timestamp", "wait_seconds": "bigint"}
+        times = dict.fromkeys(("purchased_at", "carted_at"), "timestamp")
+        match = item | times | {"wait_seconds": "bigint"}
         self.carts = WeeklyTable(spark, f"{folder}/carts", cart, tuple(cart))
         self.matches = WeeklyTable(spark, f"{folder}/matches", match, ("purchased_at", *self.ITEM))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         actions = valid_events(raw.where(is_action(CART, PURCHASE)))
-        return actions.where("product_id IS NOT NULL").select(*self.ITEM, "event_time", "event_type")
+        return actions.select(*self.ITEM, "event_time", "event_type").dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.matches.finish_interrupted_swap()
