@@ -10,14 +10,19 @@ from shoptally.cli import batch, deliveries, history, reports, streams, upkeep
 from shoptally.session import build_session
 from shoptally.sources.scratch import discard_scratch
 
+log = logging.getLogger("shoptally")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=args.log_file)
-    logging.getLogger("shoptally").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     with build_session(f"shoptally {args.command}") as spark:
         try:
             args.action(spark, args)
+        except Exception:
+            log.exception("%s failed", args.command)
+            raise SystemExit(1) from None
         finally:
             discard_scratch(spark)
 

@@ -32,6 +32,8 @@ REPORTS = {
     "rolling_users": audience.rolling_users,
     "new_and_returning": audience.new_and_returning,
     "weekly_retention": audience.weekly_retention,
+    "weekly_growth": audience.weekly_growth,
+    "monthly_frequency": audience.monthly_frequency,
     "user_activity": audience.user_activity,
     "sessions": sessions.session_summaries,
     "visits": sessions.visits,

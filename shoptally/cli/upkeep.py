@@ -10,6 +10,7 @@ from shoptally.cli import options
 from shoptally.cli.options import add_output, add_results, add_store, command
 from shoptally.functions.days import Days
 from shoptally.jobs import upkeep
+from shoptally.jobs.erasure import erase_users
 from shoptally.jobs.summaries import ActiveUserHours, DailyUserSketches
 from shoptally.reports.audits import audit_counts
 
@@ -23,6 +24,9 @@ def add_commands(commands: Any) -> None:
     parser = command(commands, expire, add_store, add_output)
     parser.add_argument("--before", type=date.fromisoformat, required=True, help="first day kept")
 
+    parser = command(commands, erase, add_store, add_results)
+    parser.add_argument("--users", type=options.filled, required=True, help="text, one id per line")
+
     parser = command(commands, sample, add_store)
     parser.add_argument("--sample_table", type=options.filled, required=True)
     parser.add_argument("--share", type=float, default=0.1)
@@ -52,6 +56,12 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     options.hand_over(upkeep.expire(options.file_store(spark, args), args.before), args)
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove all events of some users from the store, and recount their days."""
+    users = spark.read.csv(args.users, "user_id bigint", mode="FAILFAST")
+    erase_users(options.file_store(spark, args), options.collections(spark, args), users)
+
+
 def sample(spark: SparkSession, args: Namespace) -> None:
     """Write a share of the users, with all their events, as another store in the same folder."""
     target = options.storage(args).store(spark, args.store_space, args.sample_table)

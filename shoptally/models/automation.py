@@ -14,8 +14,8 @@ from shoptally.reports.sessions import shared_token_uses
 from shoptally.sources.scratch import materialize
 
 SIGNALS = (
-    "events_per_day",
-    "hours_per_day",
+    "event_count",
+    "active_hours",
     "busiest_hour_events",
     "events_per_commitment",
     "shared_tokens",
@@ -40,7 +40,10 @@ def score_accounts(events: DataFrame, suspect_score: float = SUSPECT_SCORE) -> D
 
 
 def _signals(events: DataFrame) -> DataFrame:
-    """``events_per_commitment`` is events per cart or purchase, which crawlers never make."""
+    """``events_per_commitment`` is events per cart or purchase, which crawlers never make.
+
+    Volume is a total and not a daily average, in which one day's shopping spree would stand out.
+    """
     pace = (
         with_day_and_hour(events)
         .groupBy("user_id", "date1", "hour")
@@ -51,8 +54,7 @@ def _signals(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.expr("sum(events) AS event_count"),
-            F.expr("sum(events) / count(DISTINCT date1) AS events_per_day"),
-            F.expr("count(*) / count(DISTINCT date1) AS hours_per_day"),
+            F.expr("count(*) AS active_hours"),
             F.expr("max(events) AS busiest_hour_events"),
             F.expr("sum(events) / (sum(commitments) + 1) AS events_per_commitment"),
         )

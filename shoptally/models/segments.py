@@ -21,7 +21,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*_standardised(users))))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The default solver fails where there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -114,6 +114,46 @@ FROM stored JOIN members USING (user_id) GROUP BY 1, 2, 3
 """
 
 
+def weekly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in active users as new, retained, resurrected and churned users."""
+    return audience.weekly_growth(stored_events(spark, data_dir))
+
+
+WEEKLY_USER_GROWTH_SQL = f"""
+WITH {STORED_EVENTS},
+active AS (
+    SELECT DISTINCT user_id, sunday AS week_start,
+           sunday = min(sunday) OVER (PARTITION BY user_id) AS is_new
+    FROM stored
+),
+earlier AS (SELECT user_id, week_start + 7 AS week_start, true AS was_active FROM active)
+SELECT week_start, count(is_new) AS user_count, count(*) FILTER (is_new) AS new_users,
+       count(is_new) FILTER (was_active) AS retained_users,
+       count(*) FILTER (NOT is_new AND was_active IS NULL) AS resurrected_users,
+       count(*) FILTER (is_new IS NULL) AS churned_users
+FROM active FULL JOIN earlier USING (user_id, week_start)
+WHERE week_start <= (SELECT max(sunday) FROM stored)
+GROUP BY ALL
+"""
+
+
+def monthly_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many users were active on exactly 1, 2, 3 and more days."""
+    return audience.monthly_frequency(stored_events(spark, data_dir))
+
+
+MONTHLY_VISIT_FREQUENCY_SQL = f"""
+WITH {STORED_EVENTS}
+SELECT month_start, active_days, count(*) AS user_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY month_start) AS share
+FROM (
+    SELECT date_trunc('month', date1)::DATE AS month_start, user_id,
+           count(DISTINCT date1)::INT AS active_days
+    FROM stored GROUP BY ALL)
+GROUP BY month_start, active_days
+"""
+
+
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: first and last seen, active hours and days, and the longest daily streak."""
     return audience.user_activity(stored_events(spark, data_dir))

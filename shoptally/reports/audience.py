@@ -100,6 +100,53 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_growth(events: DataFrame) -> DataFrame:
+    """Each week's users as new, retained from the week before or resurrected, and those churned.
+
+    The change from the week before is new plus resurrected minus churned. A week without events
+    has a row if users churned in it, unless it lies after the last event.
+    """
+    this_week = (
+        comebacks(events)
+        .withColumn("week_start", week_start("date1"))
+        .withColumn("days_before", F.datediff("week_start", "previous_date"))
+        .where("days_before IS NULL OR days_before > 0")
+        .groupBy("week_start")
+        .agg(
+            F.sum("users").alias("user_count"),
+            F.expr("sum(IF(days_before IS NULL, users, 0)) AS new_users"),
+            F.expr("sum(IF(days_before <= 7, users, 0)) AS retained_users"),
+            F.expr("sum(IF(days_before > 7, users, 0)) AS resurrected_users"),
+        )
+    )
+    # This window has no key, and one row per week.
+    in_order = Window.orderBy("week_start")
+    days_since_last = F.datediff("week_start", F.lag("week_start").over(in_order))
+    days_to_next = F.datediff(F.lead("week_start").over(in_order), "week_start")
+    week_before = F.when(days_since_last == 7, F.lag("user_count").over(in_order)).otherwise(0)
+    weeks = this_week.withColumn("churned_users", week_before - F.col("retained_users"))
+    silent_week = "date_add(week_start, 7), 0L, 0L, 0L, 0L, IF(silence_follows, user_count, NULL)"
+    return (
+        weeks.withColumn("silence_follows", days_to_next > 7)
+        .selectExpr(f"stack(2, {', '.join(weeks.columns)}, {silent_week})")
+        .toDF(*weeks.columns)
+        .dropna()
+    )
+
+
+def monthly_frequency(events: DataFrame) -> DataFrame:
+    """Per month, the users who were active on exactly so many days, and their share of all."""
+    month_users = F.sum("user_count").over(Window.partitionBy("month_start"))
+    return (
+        events.withColumn("date1", utc_date())
+        .groupBy(F.trunc("date1", "month").alias("month_start"), "user_id")
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, day(date1)))) AS active_days"))
+        .groupBy("month_start", "active_days")
+        .agg(F.count("*").alias("user_count"))
+        .withColumn("share", F.col("user_count") / month_users)
+    )
+
+
 def user_activity(events: DataFrame) -> DataFrame:
     """Per user: first and last seen, events, active hours and days, and longest daily streak."""
     # Over consecutive days the date and the row number rise together.

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.functions.days import Days
-from shoptally.session import cached, run_together
+from shoptally.session import run_together
 from shoptally.sources.external import ExternalCollection
-from shoptally.sources.tables import JSON_LINES, FileFormat, Table
+from shoptally.sources.scratch import temporary_table
+from shoptally.sources.tables import JSON_LINES, FileFormat, WeeklyTable
 
-# There are 25 counts a day, however many tasks it took to compute them.
-_WRITING_TASKS = 8
 
-
-class Collection(Table):
-    """Documents with a ``date1``, by default as JSON lines, in one folder per day."""
+class Collection(WeeklyTable):
+    """Documents with a ``date1``, by default as JSON lines, in one folder per week."""
 
     def __init__(
         self,
@@ -25,26 +23,23 @@ class Collection(Table):
         fields: schemas.Columns,
         file_format: FileFormat = JSON_LINES,
     ):
-        # Spark leaves partition columns out of the files, and a document needs its own date.
-        super().__init__(spark, path, {**fields, "day": "date"}, ["day"], file_format)
+        order = [name for name in ("date1", "hour") if name in fields]
+        super().__init__(spark, path, fields, order, file_format)
+        self.fields = fields
 
-    def read(self) -> DataFrame:
-        return super().read().drop("day")
+    def documents(self) -> DataFrame:
+        return self.read().select(*self.fields)
 
     def read_lines(self) -> DataFrame:
         """The written text of each document, in the column ``document``."""
         lines = self.spark.read.text(self.path, recursiveFileLookup=True)
         return lines.select(F.col("value").alias("document"))
 
-    def replace_days(self, documents: DataFrame, days: Days) -> None:
-        """Make ``documents`` the only ones of ``days``; files of other days aren't touched."""
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
+        """Make ``rows`` the only documents of ``days``, of which some may be left without any."""
         self.finish_interrupted_swap()
-        without_documents = days - Days.of(documents, "date1")
-        self.replace_partitions(documents)
-        self.clear_partitions([day] for day in without_documents.dates())
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return super()._arranged(rows.withColumn("day", F.col("date1")))
+        others = self._read_beside(days).select(*self.fields)
+        self.replace_weeks(others.unionByName(rows.select(*self.fields)), days.weeks())
 
 
 AnyCollection = Collection | ExternalCollection
@@ -75,7 +70,7 @@ class CountCollections:
 
     def read(self) -> DataFrame:
         """Both collections as one table of counts."""
-        hourly, daily = run_together(self.spark, self.hourly.read, self.daily.read)
+        hourly, daily = self.hourly.documents(), self.daily.documents()
         labels = [name for name in hourly.columns if name not in schemas.HOURLY_COUNT]
         return (
             hourly.withColumn("grain", F.lit("hour"))
@@ -85,7 +80,7 @@ class CountCollections:
 
     def read_lines(self) -> DataFrame:
         """``collection, document``: the text in the files, as an importer would find it."""
-        hourly, daily = run_together(self.spark, self.hourly.read_lines, self.daily.read_lines)
+        hourly, daily = self.hourly.read_lines(), self.daily.read_lines()
         return hourly.select(F.lit("hourly").alias("collection"), "document").unionByName(
             daily.select(F.lit("daily").alias("collection"), "document")
         )
@@ -105,8 +100,7 @@ class CountCollections:
     def _publish(
         self, counts: DataFrame, write: Callable[[AnyCollection, DataFrame], None]
     ) -> None:
-        with cached(counts.coalesce(_WRITING_TASKS)) as counts:
-            counts.count()
+        with temporary_table(counts) as counts:
             hourly, daily = counts.where("grain = 'hour'"), counts.where("grain = 'day'")
             run_together(
                 self.spark, lambda: write(self.hourly, hourly), lambda: write(self.daily, daily)

@@ -94,7 +94,7 @@ def export_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     one row per split supplies the number of lines before it. The lines are cached within the block
     so that both steps see the same splits.
     """
-    split = ["file_name", "piece", "split_start"]
+    split = ["task", "split_hash"]
     with cached(_lines_by_split(spark, path)) as lines:
         earlier_splits = (
             Window.partitionBy("file_name")
@@ -103,7 +103,7 @@ def export_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         )
         lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
         shifts = (
-            lines.groupBy(*split)
+            lines.groupBy("file_name", "piece", "split_start", *split)
             .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
             .select(*split, (lines_before + 1 - F.col("first_row_id")).alias("shift"))
         )
@@ -119,10 +119,14 @@ def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
     if "export" in text.columns:
         text = spark.read.schema("value string, export string").text(path)
         file_name = F.coalesce("export", F.lit(""))
+    split_start = F.col("_metadata.file_block_start")
     return text.select(
         file_name.alias("file_name"),
         piece.alias("piece"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        split_start.alias("split_start"),
+        # These two name a split so briefly that a table of a million can still be broadcast.
+        F.spark_partition_id().alias("task"),
+        F.xxhash64(piece, split_start).alias("split_hash"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )

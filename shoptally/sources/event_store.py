@@ -15,14 +15,7 @@ from shoptally.sources.records import StoreRecords
 from shoptally.sources.tables import PARQUET, FileFormat, WeeklyTable
 
 _KEEPS_INGEST_SEQ = "_KEEPS_INGEST_SEQ"
-
-# The columns of Spark's "binaryFile" source, which opens no file unless ``content`` is used.
-_LISTED_FILE = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
+_DATA_FILE_PATH = r"/year=(-?\d+)/week=(\d+)/[^/]+$"
 
 
 class EventStore(WeeklyTable):
@@ -83,11 +76,11 @@ class EventStore(WeeklyTable):
     def week_sizes(self) -> DataFrame:
         """``year, week, files, bytes`` of each partition, from file listings alone."""
         self.require()
-        return (
-            self.spark.read.load(self.path, "binaryFile", schemas.ddl(_LISTED_FILE | schemas.WEEK))
-            .groupBy(*schemas.WEEK)
-            .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-        )
+        # This source opens no file unless its ``content`` is used.
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        year, week = (F.regexp_extract("path", _DATA_FILE_PATH, n).cast("int") for n in (1, 2))
+        by_week = files.groupBy(year.alias("year"), week.alias("week"))
+        return by_week.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def rewrite_as_single_files(self, weeks: Iterable[tuple[int, int]]) -> None:
         """Rewrite weeks that are known to be small as one file each, all in one job."""

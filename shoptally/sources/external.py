@@ -78,7 +78,7 @@ class ExternalCollection:
         self.connector = connector
         self.fields = fields
 
-    def read(self) -> DataFrame:
+    def documents(self) -> DataFrame:
         # A document database infers no fields from an empty collection, so they are declared.
         reader = self.spark.read.format(self.connector.name).schema(schemas.ddl(self.fields))
         return reader.options(**self.connector.options).load()
@@ -91,6 +91,6 @@ class ExternalCollection:
 
     def replace_days(self, documents: DataFrame, days: Days) -> None:
         """Spark can't delete documents, so the collection, 24 a day at most, is rewritten."""
-        others = self.read().where(~days.contain_date("date1"))
+        others = self.documents().where(~days.contain_date("date1"))
         with temporary_table(others.unionByName(documents.select(*self.fields))) as content:
             self.overwrite(content)

@@ -191,8 +191,13 @@ class WeeklyTable(Table):
 
         The other days of the same weeks are copied over without a shuffle.
         """
-        others = self.read_weeks(days.weeks()).where(~self._lies_on(days))
-        self._swap_in(others.unionByName(self._gathered_by_day(rows)))
+        self._swap_in(self._read_beside(days).unionByName(self._gathered_by_day(rows)))
+
+    def replace_weeks(self, rows: DataFrame, weeks: Iterable[tuple[int, int]]) -> None:
+        """Make ``rows`` the content of ``weeks``. An extra pass finds those that are left empty."""
+        emptied = set(weeks) - set(Days.of(rows, self._day).weeks())
+        self.replace_partitions(rows)
+        self.clear_partitions(emptied)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], days: Days) -> None:
         """Add those ``rows`` whose key isn't stored yet. They are distinct and lie on ``days``.
@@ -201,6 +206,14 @@ class WeeklyTable(Table):
         """
         self.append(rows_missing_from(rows, self.read_days(days), key))
 
+    @property
+    def _day(self) -> Column:
+        return utc_date(self._dated_by) if self._has_instants else F.col(self._dated_by)
+
+    def _read_beside(self, days: Days) -> DataFrame:
+        """The rows of other days that share a partition with these."""
+        return self.read_weeks(days.weeks()).where(~self._lies_on(days))
+
     def _lies_on(self, days: Days) -> Column:
         contain = days.contain_instant if self._has_instants else days.contain_date
         return contain(self._dated_by)
@@ -209,9 +222,8 @@ class WeeklyTable(Table):
         return self._gathered_by_day(rows).sortWithinPartitions(*self.layout)
 
     def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
-        day = utc_date(self._dated_by) if self._has_instants else F.col(self._dated_by)
         return (
-            rows.withColumn("file_day", day)
+            rows.withColumn("file_day", self._day)
             .hint("rebalance", "file_day")
             .withColumns(partition_columns(F.col("file_day")))
             .select(*self.columns)

@@ -15,6 +15,7 @@ from shoptally.operators.counts import with_day_and_hour
 from shoptally.operators.ingest import valid_events, with_arrival
 from shoptally.session import cached, run_together
 from shoptally.sources.collections import Collection, CountCollections
+from shoptally.sources.scratch import temporary_table
 from shoptally.sources.tables import Table, WeeklyTable
 from shoptally.streaming.feed import StreamJob
 
@@ -105,11 +106,11 @@ class OnTimeUserCounts(StreamJob):
             lambda: self.user_hours.merge(events.where(~is_late)),
             lambda: self.late_rows.replace_partition([batch_id], events.where(is_late)),
         )
-        with cached(self._counts(days)) as counts:
+        with temporary_table(self._counts(days)) as counts:
             self.hourly.replace_days(counts, days)
 
     def read(self) -> DataFrame:
-        return self.hourly.read()
+        return self.hourly.documents()
 
     def _counts(self, days: Days) -> DataFrame:
         users = self.user_hours.read_days(days).selectExpr("date1", "hour", "false AS is_late")
@@ -121,5 +122,4 @@ class OnTimeUserCounts(StreamJob):
                 F.expr("count_if(NOT is_late) AS user_count"),
                 F.expr("count_if(is_late) AS late_rows"),
             )
-            .repartition("date1")
         )

@@ -10,8 +10,8 @@ from shoptally.operators.ingest import valid_events
 from shoptally.operators.ordered import with_running_max
 from shoptally.operators.spans import VISIT_PAUSE_SECONDS, number_spans, slot_pieces
 from shoptally.schemas import EVENT_KEY, WEEK
-from shoptally.session import cached
-from shoptally.sources.scratch import materialize, temporary_folder
+from shoptally.session import cached, run_together
+from shoptally.sources.scratch import temporary_table
 from shoptally.sources.tables import Table, WeeklyTable
 from shoptally.streaming.feed import StreamJob
 
@@ -53,9 +53,8 @@ class UserLifetimes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.users.finish_interrupted_swap()
-        with temporary_folder(self.spark, "lifetimes") as folder:
-            # Every evaluation of the batch would update the state store again.
-            changed = materialize(batch, folder)
+        # Every evaluation of the batch would update the state store again.
+        with temporary_table(batch) as changed:
             buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
             neighbours = self.users.read().where(F.col("bucket").isin(buckets))
             merged = neighbours.join(changed, "user_id", "left_anti").unionByName(changed)
@@ -93,17 +92,24 @@ class LiveVisits(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.visits.finish_interrupted_swap()
-        with cached(batch.distinct()) as events, temporary_folder(self.spark, "visits") as folder:
+        with cached(batch.distinct()) as events:
             days = Days.of(events, utc_date())
             seen = self.events.read_days(days).where(F.col("batch") < batch_id)
             unseen = events.join(seen, list(EVENT_KEY), "left_anti")
-            pieces = materialize(self._pieces_of_changed_visits(unseen, days), folder)
-            self.events.append_missing(events.withColumn("batch", _long(batch_id)), EVENT_KEY, days)
-            self._replace_visits(pieces, batch_id)
+            numbered = events.withColumn("batch", _long(batch_id))
+            run_together(
+                self.spark,
+                lambda: self.events.append_missing(numbered, EVENT_KEY, days),
+                lambda: self._add_to_visits(unseen, days, batch_id),
+            )
 
     def read(self) -> DataFrame:
         return self.visits.read().drop("batch", *WEEK)
 
+    def _add_to_visits(self, unseen: DataFrame, days: Days, batch_id: int) -> None:
+        with temporary_table(self._pieces_of_changed_visits(unseen, days)) as pieces:
+            self._replace_visits(pieces, batch_id)
+
     def _pieces_of_changed_visits(self, unseen: DataFrame, days: Days) -> DataFrame:
         """New pieces, with a null ``batch``, and the stored visits they touch, by ``span_no``."""
         near = days.widened(before=1, after=1).overlap("started_at", "ended_at")
@@ -132,9 +138,7 @@ class LiveVisits(StreamJob):
             .unionByName(merged.select(*self.VISIT))
         )
         # A week is left empty when its only visits now start in an earlier one.
-        emptied = set(weeks) - set(Days.of(rows, utc_date("started_at")).weeks())
-        self.visits.replace_partitions(rows)
-        self.visits.clear_partitions(emptied)
+        self.visits.replace_weeks(rows, weeks)
 
 
 class CartMatcher(StreamJob):

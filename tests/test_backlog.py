@@ -41,7 +41,8 @@ def test_the_ledger_accounts_for_every_row_and_finished_loads_are_skipped(spark,
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "call"), [(Ledger, "begin", 1), (Ledger, "finish", 1), (EventStore, "upsert", 2)]
+    ("owner", "step", "call"),
+    [(Ledger, "begin", 1), (Ledger, "finish", 1), (EventStore, "upsert", 2)],
 )
 def test_a_stop_at_any_step_changes_nothing_in_the_end(spark, store, owner, step, call):
     rows = raw_frame(spark, *BACKLOG)

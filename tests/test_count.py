@@ -92,12 +92,12 @@ def test_an_incremental_run_replaces_or_appends_its_day(spark, store, tmp_path,
 
 def test_backfills_may_overlap_stop_and_rerun(store, collections):
     backfill(store, collections, date(2019, 12, 20), SUNDAY)
-    saturday_files = data_files(f"{collections.hourly.path}/day={SATURDAY}")
+    saturday_files = data_files(f"{collections.hourly.path}/year=2019/week=52")
     with stopped_after(collections.daily, "finish_interrupted_swap"):
         backfill(store, collections, SUNDAY, NEW_YEAR)
     backfill(store, collections, SUNDAY, NEW_YEAR)
     assert values(collections.read()) == on(COUNTS, SATURDAY, SUNDAY, NEW_YEAR)
-    assert data_files(f"{collections.hourly.path}/day={SATURDAY}") == saturday_files
+    assert data_files(f"{collections.hourly.path}/year=2019/week=52") == saturday_files
 
 
 def test_recounting_a_day_that_has_lost_its_events_removes_its_documents(spark, store, collections):

@@ -27,7 +27,9 @@ def collections(spark, tmp_path):
     def collection(name, fields):
         return ExternalCollection(spark, Connector("json", {"path": str(tmp_path / name)}), fields)
 
-    return CountCollections(collection("h", schemas.HOURLY_COUNT), collection("d", schemas.DAILY_COUNT))
+    return CountCollections(
+        collection("hourly", schemas.HOURLY_COUNT), collection("daily", schemas.DAILY_COUNT)
+    )
 
 
 def test_names_reach_a_connector_as_its_options(spark):
@@ -44,12 +46,14 @@ def test_both_collections_cannot_share_a_name(spark):
 
 
 def test_loads_send_one_row_per_key_and_counts_replace_their_days(spark, store, collections):
-    load_full(store, Delivery("a", raw_frame(spark, raw(1, "2019-12-28", 1), raw(2, "2019-12-29", 1))))
+    first = raw_frame(spark, raw(1, "2019-12-28", 1), raw(2, "2019-12-29", 1))
+    load_full(store, Delivery("a", first))
     count_all(store, collections)
     later = raw_frame(spark, raw(4, "2019-12-29", 2, brand="new"), raw(3, "2019-12-29", 2))
     recount(store, collections, load_incremental(store, Delivery("b", later)))
     assert values(store.read(), "user_id", "brand") == [(1, None), (1, None), (2, "new")]
-    assert values(collections.daily.read()) == [(date(2019, 12, 28), 1), (date(2019, 12, 29), 2)]
+    daily = values(collections.daily.documents())
+    assert daily == [(date(2019, 12, 28), 1), (date(2019, 12, 29), 2)]
 
 
 def test_a_table_with_floating_point_ids_is_read_with_integer_ones(spark, store):

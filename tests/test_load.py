@@ -95,7 +95,11 @@ def test_an_incremental_load_needs_a_store(spark, store):
 
 
 def test_the_wrongest_clocks_are_stored_too(spark, store):
-    times = ["0001-01-01 00:00:00 GMT+05:00", "1582-10-10 12:00:00 UTC", "9999-12-31 23:00:00 GMT-05:00"]
+    times = [
+        "0001-01-01 00:00:00 GMT+05:00",
+        "1582-10-10 12:00:00 UTC",
+        "9999-12-31 23:00:00 GMT-05:00",
+    ]
     rows = delivery(spark, "a", *(raw(n, NOON, n, event_time=t) for n, t in enumerate(times)))
     load_full(store, rows)
     load_incremental(store, rows)

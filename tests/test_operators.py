@@ -17,6 +17,7 @@ from shoptally.operators.pairs import co_occurrences
 from shoptally.operators.ranking import with_rank, with_ranks_up_to
 from shoptally.operators.spans import activity_spans
 from shoptally.plans.products import product_browse_rank
+from shoptally.schemas import SESSION_KEY
 from shoptally.sources.inputs import stored_events
 from tests.rows import at, event, events_frame, frame, in_order, values
 
@@ -149,10 +150,11 @@ def test_page_rank_is_right_when_hubs_are_split(spark):
 def test_browse_rank_follows_consecutive_views_of_a_session(spark, odd_dir):
     views = stored_events(spark, odd_dir).where("event_type = 'view'")
     paths = defaultdict(list)
-    for user, token, _, product in values(views, "user_id", "user_session", "event_time", "product_id"):
+    for user, token, _, product in values(views, *SESSION_KEY, "event_time", "product_id"):
         if token is not None and product is not None:
             paths[user, token].append(product)
-    steps = Counter((a, b) for path in paths.values() for a, b in itertools.pairwise(path) if a != b)
+    moves = (pair for path in paths.values() for pair in itertools.pairwise(path))
+    steps = Counter((a, b) for a, b in moves if a != b)
     expected = solved_page_rank(sorted(set().union(*paths.values())), steps)
     assert dict(values(product_browse_rank(spark, odd_dir))) == pytest.approx(expected, abs=1e-7)
 

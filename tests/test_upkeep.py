@@ -3,9 +3,12 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from shoptally.jobs.count import count_all
+from shoptally.jobs.erasure import erase_users
 from shoptally.jobs.upkeep import compact, expire, sample_users, write_sample
 from shoptally.reports.audits import audit_store
-from tests.rows import at, data_files, event, events_frame, values
+from tests.rows import at, counted_by_hand, data_files, event, events_frame, frame, values
+from tests.stops import stopped_after
 
 
 @pytest.fixture
@@ -44,8 +47,9 @@ def test_a_large_week_becomes_several_files_that_follow_one_another(fragmented):
 
 
 def test_expiry_goes_by_event_time_and_not_by_week_number(spark, store):
-    times = ["2019-01-02", "2019-11-20", "2019-12-03 23:59:59", "2019-12-04", "2019-12-10", "2019-12-30"]
-    store.overwrite(events_frame(spark, *(event(time, 1) for time in times)))
+    old = ["2019-01-02", "2019-11-20", "2019-12-03 23:59:59"]
+    young = ["2019-12-04", "2019-12-10", "2019-12-30"]
+    store.overwrite(events_frame(spark, *(event(time, 1) for time in old + young)))
     untouched = data_files(f"{store.path}/year=2019/week=50")
 
     assert values(expire(store, date(2019, 12, 4))) == [
@@ -54,11 +58,27 @@ def test_expiry_goes_by_event_time_and_not_by_week_number(spark, store):
         (2019, 49, 1, 1, at("2019-12-04"), "trimmed"),
         (2019, 50, 0, 1, at("2019-12-10"), "untouched"),
     ]
-    assert values(store.read(), "event_time") == [(at(time),) for time in times[3:]]
+    assert values(store.read(), "event_time") == [(at(time),) for time in young]
     assert data_files(f"{store.path}/year=2019/week=50") == untouched
     assert set(values(expire(store, date(2019, 12, 4)), "action")) == {("untouched",)}
 
 
+def test_erased_users_leave_the_store_and_the_counts_despite_a_stop(spark, store, collections):
+    kept = [(at("2019-12-10 10:00"), 1), (at("2019-12-28 10:00"), 1)]
+    erased = [(at("2019-12-28 10:00"), 2), (at("2019-12-27 11:00"), 2), (at("2020-01-06"), 3)]
+    store.overwrite(events_frame(spark, *(event(*moment) for moment in kept + erased)))
+    count_all(store, collections)
+    untouched = data_files(f"{store.path}/year=2019/week=50")
+    users = frame(spark, {"user_id": "bigint"}, [(2,), (2,), (3,), (4,), (None,)])
+
+    with stopped_after(store, "replace_partitions"):
+        erase_users(store, collections, users)
+    erase_users(store, collections, users)
+    assert values(store.read(), "event_time", "user_id") == kept
+    assert values(collections.read()) == counted_by_hand(kept)
+    assert data_files(f"{store.path}/year=2019/week=50") == untouched
+
+
 def test_a_sample_holds_whole_users_whatever_the_pattern_of_their_ids(spark):
     events = spark.range(30_000).selectExpr("id DIV 3 * 1024 AS user_id")
     chosen = values(sample_users(events, 0.1).groupBy("user_id").count())
