@@ -22,6 +22,9 @@ STATISTICS = (
     "symbol_share",
 )
 
+# Beyond this, length says nothing more, and would only set a book apart from all labelled texts.
+_LONG_ENOUGH_WORDS = 300
+
 _SHORT_WORD_BYTES = 3
 _SENTENCE_MARKS = ".,;:?"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _SENTENCE_MARKS)
@@ -46,7 +49,7 @@ def text_statistics(text: bytes) -> list[float]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     kinds = _BYTE_KINDS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     return [
-        math.log1p(len(words)),
+        math.log1p(min(len(words), _LONG_ENOUGH_WORDS)),
         math.log(lengths.sum() / len(words)),
         math.log(len(words) / len(lines)),
         np.count_nonzero(lengths <= _SHORT_WORD_BYTES) / len(words),
