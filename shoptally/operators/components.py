@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shoptally.sources.scratch import materialize, temporary_folder
 
-# Arrow batches hold 10,000 rows by default, so a task looks at a million edges at a time.
+# With Arrow batches of the default size, a task looks at a million edges at a time.
 BATCHES_AT_ONCE = 100
+_BATCH_ROWS = 10_000
 
 
 def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
@@ -67,8 +68,11 @@ def _lowest_in_sight(edges: DataFrame, seed: int, batches_at_once: int) -> DataF
             yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
     hashes = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("source", "target"))
+    # Full portions let a node see further, so a table of many small files takes no more passes.
+    tasks = edges.count() // (batches_at_once * _BATCH_ROWS) + 1
     return (
-        edges.select("source", "target", *hashes)
+        edges.coalesce(tasks)
+        .select("source", "target", *hashes)
         .mapInArrow(roots_by_portion, "node bigint, root bigint")
         .groupBy("node")
         .agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root"))
