@@ -69,6 +69,7 @@ def add_commands(commands: Any) -> None:
     parser = command(commands, predict, add_store, add_output)
     parser.add_argument("model", choices=MODELS)
     parser.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day ahead")
+    parser.add_argument("--quality_log", help="the table to which the model's quality is added")
 
     parser = command(commands, local_counts, add_store, add_output)
     parser.add_argument("--zone", action="append", required=True, help="such as Asia/Kolkata")
@@ -80,9 +81,9 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
-    """Learn from the events before a day, predict from it on, and log the quality."""
+    """Learn from the events before a day, predict from it on, and report the quality."""
     evaluated = MODELS[args.model](options.store(spark, args).read(), args.cutoff)
-    options.hand_over(evaluated.report(), args)
+    options.hand_over(evaluated.report(args.quality_log), args)
 
 
 def local_counts(spark: SparkSession, args: Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.actions import CART, PURCHASE, is_action
 from shoptally.operators.counts import with_day_and_hour
-from shoptally.reports.sessions import shared_token_uses
+from shoptally.reports.sessions import token_links
 from shoptally.sources.scratch import materialize
 
 SIGNALS = (
@@ -18,12 +18,13 @@ SIGNALS = (
     "active_hours",
     "busiest_hour_events",
     "events_per_commitment",
-    "shared_tokens",
+    "partners",
 )
 SUSPECT_SCORE = 1.5
 
 # Keeps a signal on which nearly all users agree from making small differences look huge.
-_LEAST_SPREAD = 0.7
+# A household of six stays below the suspect score.
+_LEAST_SPREAD = dict.fromkeys(SIGNALS, 0.7) | {"partners": 1.2}
 
 
 def score_accounts(events: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
@@ -43,6 +44,8 @@ def _signals(events: DataFrame) -> DataFrame:
     """``events_per_commitment`` is events per cart or purchase, which crawlers never make.
 
     Volume is a total and not a daily average, in which one day's shopping spree would stand out.
+    ``partners`` counts the users that one is linked to, however many tokens they share: a busy
+    couple has one each, and a shared account has many.
     """
     pace = (
         with_day_and_hour(events)
@@ -60,11 +63,12 @@ def _signals(events: DataFrame) -> DataFrame:
         )
     )
     sharing = (
-        shared_token_uses(events)
+        token_links(events)
+        .select(F.explode(F.array("source", "target")).alias("user_id"))
         .groupBy("user_id")
-        .agg(F.count_distinct("user_session").alias("shared_tokens"))
+        .agg(F.count("*").alias("partners"))
     )
-    return pace.join(sharing, "user_id", "left").fillna(0, "shared_tokens")
+    return pace.join(sharing, "user_id", "left").fillna(0, "partners")
 
 
 def _excesses(users: DataFrame) -> list[Column]:
@@ -72,7 +76,7 @@ def _excesses(users: DataFrame) -> list[Column]:
     excesses = []
     for name, quantiles in zip(SIGNALS, usual.first()):
         median, high = quantiles or (0.0, 0.0)
-        spread = max(high - median, _LEAST_SPREAD)
+        spread = max(high - median, _LEAST_SPREAD[name])
         excess = F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
         excesses.append(F.struct(excess.alias("score"), F.lit(name).alias("main_signal")))
     return excesses

@@ -1,13 +1,44 @@
-"""What every model returns."""
+"""What every model returns, and the table in which its quality is reported."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptally.sources.scratch import shared_folder
+from shoptally.sources.tables import JSON_LINES, Table
 
 log = logging.getLogger(__name__)
 
 
+class NotConverged(RuntimeError):
+    """A fit used up its iterations."""
+
+
+class QualityLog(Table):
+    """A row for each measure of each evaluation. By default it lies in the session's shared folder."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        columns = {"model": "string", "evaluated_at": "timestamp", "measure": "string"}
+        columns |= {"value": "double", "run": "string"}
+        path = path or f"{shared_folder(spark)}/shoptally-model-quality"
+        super().__init__(spark, path, columns, ["run"], JSON_LINES)
+
+    def enter(self, model: str, quality: dict[str, float | None]) -> None:
+        figures = (
+            F.struct(F.lit(measure).alias("measure"), F.lit(value).cast("double").alias("value"))
+            for measure, value in quality.items()
+        )
+        rows = self.spark.range(1, numPartitions=1).select(
+            F.lit(model).alias("model"),
+            F.current_timestamp().alias("evaluated_at"),
+            F.inline(F.array(*figures)),
+        )
+        self.replace_partition([uuid.uuid4().hex], rows)
+
+
 @dataclass(frozen=True)
 class Evaluated:
     """A model's predictions, with their quality on the events that it wasn't trained on."""
@@ -16,7 +47,9 @@ class Evaluated:
     predictions: DataFrame
     quality: dict[str, float | None]
 
-    def report(self) -> DataFrame:
-        """Log the quality and return the predictions."""
-        log.info("%s on held-out events: %s", self.name, self.quality)
+    def report(self, path: str | None = None) -> DataFrame:
+        """Add the quality to the ``QualityLog`` at ``path``, and return the predictions."""
+        table = QualityLog(self.predictions.sparkSession, path)
+        table.enter(self.name, self.quality)
+        log.info("%s on held-out events: %s; see %s", self.name, self.quality, table.path)
         return self.predictions

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptally.models.automation import score_accounts
 from shoptally.operators.counts import user_days
+from shoptally.operators.joins import join_lookup
 from shoptally.reports.sessions import link_groups
+from shoptally.schemas import SESSION_KEY
 from shoptally.sources.scratch import materialize
 
 
@@ -19,7 +21,8 @@ def households_per_day(events: DataFrame, automated: DataFrame | None = None) ->
     if automated is None:
         automated = score_accounts(events).where("is_suspect")
     automated = materialize(automated.select("user_id", F.lit(True).alias("automated")))
-    groups = link_groups(events.join(automated, "user_id", "left_anti"))
+    people = join_lookup(events.select(*SESSION_KEY), automated, ["user_id"], "left_anti")
+    groups = link_groups(people)
     return (
         user_days(events)
         .join(automated, "user_id", "left")

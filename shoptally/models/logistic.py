@@ -1,24 +1,29 @@
 """Logistic regression on feature expressions, and its quality."""
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.models.evaluation import NotConverged
 from shoptally.session import cached
 
-# With fewer examples of an outcome than this, a model would only learn noise.
-MIN_EXAMPLES = 10
+log = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 1000
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """Learn the probability of ``label`` from SQL expressions, and return it as a column.
 
-    Reweighted least squares needs only a handful of passes over the examples. Where either outcome
-    is too rare to learn from, the result is the smoothed base rate.
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: Column
+) -> tuple[Column, bool]:
+    """Learn the probability of ``label`` from SQL expressions: a column, and whether it is fitted.
+
+    The penalty gives the fit one finite optimum, however few the examples. If an outcome never
+    occurs there is nothing to tell apart, and the column is the smoothed base rate.
     """
     values = [F.expr(f"coalesce(double({feature}), 0)") for feature in features]
     rows = examples.select(
@@ -26,11 +31,14 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column)
     )
     with cached(rows):
         total, positive = rows.selectExpr("count(*)", "count_if(label = 1)").first()
-        if min(positive, total - positive) < MIN_EXAMPLES:
-            return F.lit((positive + 1) / (total + 2))
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(rows)
+        if positive in (0, total):
+            log.warning("%d examples with only one outcome; predicting the base rate", total)
+            return F.lit((positive + 1) / (total + 2)), False
+        model = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=MAX_ITERATIONS).fit(rows)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the logistic regression took {MAX_ITERATIONS} iterations")
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), True
 
 
 def probability_quality(predictions: DataFrame, label: str) -> dict[str, float | None]:

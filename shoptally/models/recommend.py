@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.actions import CART, PURCHASE, is_action
 from shoptally.functions.calendar import midnight
 from shoptally.models.evaluation import Evaluated
+from shoptally.operators.joins import join_lookup
 from shoptally.operators.keyed import top_per_key
 from shoptally.operators.ranking import with_rank, with_ranks_up_to
 from shoptally.session import run_together
@@ -97,16 +98,14 @@ def _shelves(products: DataFrame, folder: str) -> DataFrame:
     """The products of each shelf by ``rank``, with their ``share`` of its users."""
     shelved = _on_shelves(products)
     totals = materialize(shelved.groupBy(*_SHELF).agg(F.sum("users").alias("total")), folder)
-    return (
-        with_rank(shelved, _SHELF, [F.desc("users"), F.asc("product_id")], folder)
-        .join(totals, _SHELF)
-        .selectExpr(*_SHELF, "rank", "product_id", "users / total AS share")
-    )
+    ranked = with_rank(shelved, _SHELF, [F.desc("users"), F.asc("product_id")], folder)
+    with_totals = join_lookup(ranked, totals, _SHELF)
+    return with_totals.selectExpr(*_SHELF, "rank", "product_id", "users / total AS share")
 
 
 def _interests(history: DataFrame, products: DataFrame) -> DataFrame:
     """Each user's ``interest`` in a shelf, and how many of its products they have ``seen``."""
-    categorised = history.drop("category_id").join(products.drop("users"), "product_id")
+    categorised = join_lookup(history.drop("category_id"), products.drop("users"), ["product_id"])
     interest = F.when(F.col("is_common"), COMMON_INTEREST).otherwise(F.sum("weight"))
     by_shelf = _on_shelves(categorised).groupBy("user_id", *_SHELF)
     return by_shelf.agg(interest.alias("interest"), F.count("*").alias("seen"))
@@ -114,8 +113,7 @@ def _interests(history: DataFrame, products: DataFrame) -> DataFrame:
 
 def _best_unseen(interests: DataFrame, shelves: DataFrame, history: DataFrame, n: int) -> DataFrame:
     scored = (
-        with_ranks_up_to(interests, F.col("seen") + n)
-        .join(shelves, [*_SHELF, "rank"])
+        join_lookup(with_ranks_up_to(interests, F.col("seen") + n), shelves, [*_SHELF, "rank"])
         .groupBy(*_ITEM)
         .agg(F.expr("max(interest * share) AS score"))
         .join(history, _ITEM, "left_anti")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.actions import PURCHASE, is_action
 from shoptally.functions.calendar import utc_date
+from shoptally.models.evaluation import NotConverged
 from shoptally.sources.scratch import materialize
 
 MEASURES = ("event_count", "active_days", "purchases", "idle_days")
+MAX_ITERATIONS = 1000
 
 
 def segment_users(events: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
@@ -22,7 +24,10 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*_standardised(users))))
     # The default solver fails where there are fewer different points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01, solver="row")
+    model = k_means.fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise NotConverged(f"k-means took {MAX_ITERATIONS} iterations")
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -37,13 +37,14 @@ def predict_purchases(events: DataFrame, cutoff: date) -> Evaluated:
         described = materialize(with_past)
     starts_before = F.col("event_time") < midnight(cutoff)
     bought_before = F.coalesce(F.col("purchased_at") < midnight(cutoff), F.lit(False))
-    probability = fit_probability(described.where(starts_before), FEATURES, bought_before)
+    probability, fitted = fit_probability(described.where(starts_before), FEATURES, bought_before)
     predictions = described.where(~starts_before).select(
         *SESSION_KEY,
         F.isnotnull("purchased_at").alias("purchased"),
         probability.alias("probability"),
     )
-    return Evaluated("session purchase", predictions, probability_quality(predictions, "purchased"))
+    quality = probability_quality(predictions, "purchased") | {"fitted": fitted}
+    return Evaluated("session purchase", predictions, quality)
 
 
 def _sessions(events: DataFrame) -> DataFrame:

@@ -34,11 +34,12 @@ def predict_returns(events: DataFrame, cutoff: date, horizon_days: int = HORIZON
     practice = cutoff - timedelta(days=horizon_days)
     users = materialize(_users_as_of(events, [practice, cutoff], horizon_days))
     examples = users.where(F.col("as_of") == practice)
-    probability = fit_probability(examples, FEATURES, F.col("returned"))
+    probability, fitted = fit_probability(examples, FEATURES, F.col("returned"))
     predictions = users.where(F.col("as_of") == cutoff).select(
         "user_id", "returned", probability.alias("probability")
     )
-    return Evaluated("user return", predictions, probability_quality(predictions, "returned"))
+    quality = probability_quality(predictions, "returned") | {"fitted": fitted}
+    return Evaluated("user return", predictions, quality)
 
 
 def _users_as_of(events: DataFrame, dates: list[date], horizon_days: int) -> DataFrame:

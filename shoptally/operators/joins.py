@@ -1,9 +1,18 @@
 """Joins against lookup tables whose size isn't known in advance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.session import shuffle_partitions
+from shoptally.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
+ROWS_PER_SALT = 100_000
+
+# Any key beyond the most frequent so many has less than one in so many rows, and needs no salt.
+SALTED_KEYS = 100_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -13,5 +22,29 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     Above the limit the table is returned unmarked, for a shuffle join whose hot keys adaptive
     execution splits.
     """
-    size = lookup.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if _json_bytes(lookup) <= max_bytes else lookup
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no key of ``rows`` overloads a task.
+
+    A lookup that is measured to be small is broadcast. Otherwise the rows of each frequent key are
+    dealt over several salts, and the lookup's rows for that key are repeated for each.
+    """
+    key = list(key)
+    if _json_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    needed = f"least(ceil(count / {ROWS_PER_SALT}), {shuffle_partitions(rows.sparkSession)}) AS salts"
+    frequent = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_SALT)
+    frequent = frequent.orderBy(F.desc("count")).limit(SALTED_KEYS).selectExpr(*key, needed)
+    frequent, salts = F.broadcast(materialize(frequent)), F.coalesce("salts", F.lit(1))
+    dealt = rows.join(frequent, key, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup.join(frequent, key, "left")
+    repeated = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts").join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")
+
+
+def _json_bytes(table: DataFrame) -> int:
+    return table.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]

@@ -1,4 +1,4 @@
-"""Queries that train a model. Those with a cutoff log their quality on the events after it."""
+"""Queries that train a model. Those with a cutoff enter their quality in the ``QualityLog``."""
 
 from datetime import date
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.actions import CART, PURCHASE, REMOVE_FROM_CART, VIEW, is_action, revenue
 from shoptally.functions.calendar import DAY_SECONDS, utc_date, week_start
+from shoptally.operators.joins import join_lookup
 from shoptally.operators.keyed import top_per_key
 from shoptally.operators.ordered import value_runs, with_previous
 from shoptally.operators.page_rank import page_rank
@@ -68,14 +69,12 @@ def bought_together(events: DataFrame) -> DataFrame:
     items = materialize(bought.distinct())
     all_baskets = items.select(F.count_distinct(*SESSION_KEY)).scalar()
     baskets_holding = materialize(items.groupBy("product_id").count())
-    pairs = co_occurrences(items, SESSION_KEY, "product_id")
+    pairs = co_occurrences(items, SESSION_KEY, "product_id").toDF("product_a", "product_b", "baskets")
+    for side in ("a", "b"):
+        holding = baskets_holding.toDF(f"product_{side}", f"with_{side}")
+        pairs = join_lookup(pairs, holding, [f"product_{side}"])
     lift = F.col("baskets") / F.col("with_a") * all_baskets / F.col("with_b")
-    return (
-        pairs.toDF("product_a", "product_b", "baskets")
-        .join(baskets_holding.toDF("product_a", "with_a"), "product_a")
-        .join(baskets_holding.toDF("product_b", "with_b"), "product_b")
-        .select("product_a", "product_b", "baskets", lift.alias("lift"))
-    )
+    return pairs.select("product_a", "product_b", "baskets", lift.alias("lift"))
 
 
 def browse_rank(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.actions import CART, PURCHASE, VIEW, is_action, revenue, time_of
 from shoptally.functions.calendar import utc_date
 from shoptally.operators.components import connected_components
+from shoptally.operators.joins import join_lookup
 from shoptally.operators.ordered import with_slice
 from shoptally.operators.spans import VISIT_PAUSE_SECONDS, activity_spans
 from shoptally.schemas import SESSION_KEY
@@ -79,8 +80,11 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def shared_token_uses(events: DataFrame) -> DataFrame:
-    """``user_id, user_session, lowest_user`` of the rows whose token has several users."""
+def token_links(events: DataFrame) -> DataFrame:
+    """``source, target``: each user of a shared session token and its smallest user, once.
+
+    That connects the users of a token with one link each instead of one per pair.
+    """
     tokens = events.where(F.col("user_session") != PLACEHOLDER_SESSION).select(*SESSION_KEY)
     shared = materialize(
         tokens.groupBy("user_session")
@@ -88,17 +92,16 @@ def shared_token_uses(events: DataFrame) -> DataFrame:
         .where("lowest_user < highest_user")
         .drop("highest_user")
     )
-    return tokens.join(shared, "user_session")
+    uses = join_lookup(tokens, shared, ["user_session"]).where("user_id != lowest_user")
+    return uses.selectExpr("user_id AS source", "lowest_user AS target").distinct()
 
 
 def link_groups(events: DataFrame) -> DataFrame:
     """``user_id, group_id`` of the users who are connected to others by shared session tokens.
 
-    ``group_id`` is the smallest user of a group. The users of a token are linked to its smallest
-    user only, which connects them with one link each instead of one per pair.
+    ``group_id`` is the smallest user of a group.
     """
-    links = shared_token_uses(events).selectExpr("user_id AS source", "lowest_user AS target")
-    return connected_components(links).toDF("user_id", "group_id")
+    return connected_components(token_links(events)).toDF("user_id", "group_id")
 
 
 def linked_users(events: DataFrame) -> DataFrame:

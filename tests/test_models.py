@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.functions.calendar import midnight
+from shoptally.models import logistic, segments
 from shoptally.models.automation import score_accounts
+from shoptally.models.evaluation import NotConverged, QualityLog
 from shoptally.models.forecast import forecast_week
 from shoptally.models.households import households_per_day
 from shoptally.models.recommend import recommend_products
 from shoptally.models.segments import MEASURES, segment_users
 from shoptally.models.session_purchase import predict_purchases
 from shoptally.models.user_return import predict_returns
+from shoptally.operators import joins
 from shoptally.sources.inputs import stored_events
 from tests.rows import at, event, events_frame, values
 
@@ -34,9 +37,13 @@ def odd_shop(spark, odd_dir):
 
 @pytest.fixture
 def day_with_machines(spark):
-    """300 people, of whom 0 and 1 share a token, a crawler, and a kiosk that 40 people use."""
+    """300 people, of whom 0 and 1 share 50 tokens, a crawler, and a kiosk that 40 people use."""
     start = at("2019-12-29")
-    people = [event(start, user, user_session=f"own-{max(user, 1)}") for user in range(300)]
+    people = [
+        event(start + timedelta(seconds=n), user, user_session=f"own-{max(user, 1)}-{n}")
+        for user in range(300)
+        for n in range(50)
+    ]
     crawling = [event(start + timedelta(minutes=n), CRAWLER) for n in range(1000)]
     at_kiosk = [
         event(start + timedelta(minutes=n), user, user_session=f"kiosk-{n}", event_type="cart")
@@ -133,7 +140,7 @@ def test_equal_users_share_a_segment(spark):
 
 def test_crawlers_and_shared_accounts_stand_out(day_with_machines):
     suspects = score_accounts(day_with_machines).where("is_suspect")
-    assert values(suspects, "user_id", "shared_tokens") == [(CRAWLER, 0), (KIOSK, 40)]
+    assert values(suspects, "user_id", "partners") == [(CRAWLER, 0), (KIOSK, 40)]
 
 
 def test_a_shared_account_does_not_join_its_users_into_one_household(day_with_machines):
@@ -144,6 +151,34 @@ def test_a_shared_account_does_not_join_its_users_into_one_household(day_with_ma
     ("model", "rows"),
     [(forecast_week, 168), (predict_returns, 0), (predict_purchases, 1), (recommend_products, 0)],
 )
-def test_models_need_no_history(spark, model, rows):
+def test_models_need_no_history_and_report_their_quality(spark, tmp_path, model, rows):
     events = events_frame(spark, event("2019-12-25", 1, user_session="s", product_id=1))
-    assert model(events, CUTOFF).predictions.dropna().count() == rows
+    evaluated = model(events, CUTOFF)
+    assert evaluated.report(str(tmp_path)).dropna().count() == rows
+    reported = QualityLog(spark, str(tmp_path)).read().where(F.col("model") == evaluated.name)
+    assert dict(values(reported, "measure", "value")) == evaluated.quality
+    assert not evaluated.quality.get("fitted")
+
+
+@pytest.mark.parametrize("positive", [1, 9])
+def test_a_few_positive_examples_give_a_fitted_model(spark, positive):
+    examples = spark.range(100)
+    probability, fitted = logistic.fit_probability(examples, ["id", "1"], F.col("id") < positive)
+    (_, first), *_, (_, last) = values(examples.select("id", probability))
+    assert fitted and first > 10 * last
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        logistic.fit_probability(spark.range(100), ["id"], F.col("id") < 9)
+    with pytest.raises(NotConverged):
+        segment_users(odd_shop)
+
+
+def test_salted_joins_give_the_same_recommendations(odd_shop, monkeypatch):
+    by_broadcast = values(recommend_products(odd_shop, CUTOFF, n=2).predictions)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    assert values(recommend_products(odd_shop, CUTOFF, n=2).predictions) == by_broadcast

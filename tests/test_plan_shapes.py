@@ -4,16 +4,18 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally.functions.days import Days
 from shoptally.jobs.count import working_set
+from shoptally.operators import joins
 from shoptally.operators.counts import user_counts
 from shoptally.operators.ingest import valid_events
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.plans.ingest import store_upsert_latest
 from shoptally.reports import audience, estimates, products, sessions, traffic
 from shoptally.sources.inputs import raw_events, stored_events
-from tests.rows import event, events_frame
+from tests.rows import event, events_frame, values
 
 REPORTS_THAT_AGGREGATE_FIRST = [
     user_counts,
@@ -84,3 +86,18 @@ def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, plan_of):
     rows, lookup = only_when_told.range(1000), only_when_told.range(100)
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(lookup), "id"))
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, max_bytes=500), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_without_a_broadcast_a_hot_key_is_joined_in_many_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = plain.range(900).selectExpr("IF(id < 600, id % 2, id) AS key", "id")
+    lookup = plain.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_lookup(rows, lookup, ["key"], how)
+    assert values(joined) == values(rows.join(lookup, "key", how))
+    assert len({task for key, task in values(joined, "key", F.spark_partition_id()) if key < 2}) > 2
