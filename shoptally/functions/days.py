@@ -42,6 +42,9 @@ class Days:
     def __bool__(self) -> bool:
         return bool(self.numbers)
 
+    def __or__(self, other: Days) -> Days:
+        return Days(self.numbers | other.numbers)
+
     def __sub__(self, other: Days) -> Days:
         return Days(self.numbers - other.numbers)
 

@@ -1,34 +1,48 @@
-"""Erasing users from the store and from the published counts."""
+"""Erasing users from the store, from all that is kept beside it and from the published counts."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.counts import user_counts
+from shoptally.operators.unwanted import mark_rejected_users, mark_users, wanted
+from shoptally.session import run_together
 from shoptally.sources.collections import CountCollections
 from shoptally.sources.event_store import EventStore
 from shoptally.sources.scratch import temporary_table
+from shoptally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-def erase_users(store: EventStore, collections: CountCollections, users: DataFrame) -> Days:
-    """Remove all stored events of each ``user_id`` in ``users``, and return the days they were on.
+def erase_users(
+    store: EventStore, collections: CountCollections, users: DataFrame, others: Sequence[Table] = ()
+) -> Days:
+    """Remove all events of each ``user_id`` in ``users`` for good; return the days they were on.
 
-    One scan of the key columns finds those days, and only their weeks are rewritten. The counts are
-    corrected first: once the events are gone, a rerun after a stop couldn't tell which days were
-    due. The quarantine, which holds unconverted text, is not searched.
+    They go from the store, its history, its quarantine and any ``others`` with a ``user_id``, such
+    as the table of user-hours. The ids are kept on record, and later loads and repairs skip them.
+
+    One scan of the key columns finds the days, and only those are rewritten. The counts are
+    corrected first: once the events are gone, a rerun after a stop couldn't tell which were due.
     """
     store.finish_interrupted_swap()
-    with temporary_table(users.select("user_id").distinct()) as erased:
-
-        def without_erased(events: DataFrame) -> DataFrame:
-            return events.join(erased, "user_id", "left_anti")
-
-        days = Days.of(store.read().join(erased, "user_id", "left_semi"), utc_date())
+    records = store.records
+    with temporary_table(users.select("user_id").dropna().distinct()) as erased:
+        marked = partial(mark_users, erased)
+        days = Days.of(marked(store.read()).where("unwanted"), utc_date())
         log.info("erasing users from %d days of %s", len(days.numbers), store.path)
-        collections.replace_days(user_counts(without_erased(store.read_days(days))), days)
-        store.replace_weeks(without_erased(store.read_weeks(days.weeks())), days.weeks())
+        records.erased_users.append(erased.subtract(records.erased_users.read()))
+        remaining = wanted(marked(store.read_days(days)))
+        collections.replace_days(user_counts(remaining), days)
+        run_together(
+            store.spark,
+            partial(store.rewrite_days, remaining, days),
+            partial(records.quarantine.discard, partial(mark_rejected_users, erased)),
+            *(partial(table.discard, marked) for table in (records.history.versions, *others)),
+        )
     return days

@@ -1,7 +1,8 @@
 """The load job: from delivered CSV files to the keyed event store.
 
 A full load replaces the store. An incremental load upserts into it and fails if there is none.
-Rows without a usable key go to the store's quarantine, and never fail a load.
+Rows without a usable key go to the store's quarantine, and never fail a load. Rows of erased
+users go nowhere.
 
 Delivered text is parsed once, into a typed table in the scratch folder. All later steps read only
 the columns they need from there, and an unreadable delivery fails before the store is touched.
@@ -13,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
@@ -20,6 +22,7 @@ from shoptally.jobs.arguments import LoadRun
 from shoptally.jobs.storage import FILES, AnyStore, Storage
 from shoptally.operators.ingest import HAS_KEY, rejections, storable, triaged, with_typed_values
 from shoptally.operators.repair import with_repaired_key
+from shoptally.operators.unwanted import mark_older, mark_rejected_users, mark_users, wanted
 from shoptally.schemas import EVENT_KEY
 from shoptally.session import cached, run_together
 from shoptally.sources.deliveries import Delivery, open_delivery
@@ -59,7 +62,8 @@ def load_full(store: AnyStore, delivery: Delivery) -> None:
     """Replace the store and its records with a delivery."""
     log.info("replacing %s with %s", store.path, delivery.name)
     with parsed(delivery) as batch:
-        store.records.ledger.start_over()
+        batch = _without_erased(store, batch)
+        store.records.forget_loads()
         run_together(
             store.spark,
             lambda: store.reload(batch.events, delivery.version),
@@ -84,9 +88,10 @@ def parsed(delivery: Delivery) -> Iterator[Batch]:
 def merge(store: AnyStore, batch: Batch) -> Days:
     """Upsert a batch, record its faults and return the days it touches."""
     log.info("merging %s into %s", batch.delivery.name, store.path)
+    batch = _without_erased(store, batch)
     days, _ = run_together(
         store.spark,
-        lambda: store.upsert(batch.events, batch.delivery.version),
+        lambda: _upsert(store, batch),
         lambda: _record_faults(store, batch, DeliveryLog.record),
     )
     return days
@@ -96,16 +101,39 @@ def load_repaired(store: EventStore) -> Days:
     """Add the quarantined rows whose key can be repaired, and return the days they touch.
 
     A repaired row never replaces a stored one, so no file is rewritten and a second run adds
-    nothing. The quarantine stays as it is, as the record of what was delivered.
+    nothing. Erased users and expired days stay out. The quarantine stays as it is, as the record of
+    what was delivered.
     """
     store.finish_interrupted_swap()
-    repaired = with_typed_values(with_repaired_key(store.records.quarantine.read()).where(HAS_KEY))
+    records = store.records
+    repaired = with_typed_values(with_repaired_key(records.quarantine.read()).where(HAS_KEY))
+    cutoff = records.expiries.read().select(F.max("cutoff")).scalar()
+    repaired = wanted(mark_older(cutoff, wanted(mark_users(records.erased_users.read(), repaired))))
     with cached(storable(repaired, ("ingest_seq", "file_name", "line_no"), store.columns)) as rows:
         days = Days.of(rows, utc_date())
         store.append_missing(rows, EVENT_KEY, days)
     return days
 
 
+def _without_erased(store: AnyStore, batch: Batch) -> Batch:
+    if not store.records.erased_users.exists():
+        return batch
+    erased = store.records.erased_users.read()
+    events, rejected = mark_users(erased, batch.events), mark_rejected_users(erased, batch.rejected)
+    return Batch(batch.delivery, wanted(events), wanted(rejected))
+
+
+def _upsert(store: AnyStore, batch: Batch) -> Days:
+    """With a history, each key gets the highest ``ingest_seq`` of all the loads that stand."""
+    history = store.records.history
+    if not history.is_kept():
+        return store.upsert(batch.events, batch.delivery.version)
+    store.finish_interrupted_swap()
+    days = Days.of(batch.events, utc_date())
+    with temporary_table(history.enter(batch.events, store.read_days(days), days)) as versions:
+        return store.upsert(versions, ["ingest_seq"])
+
+
 def _record_faults(
     store: AnyStore, batch: Batch, write: Callable[[DeliveryLog, DataFrame, str], None]
 ) -> None:

@@ -18,17 +18,18 @@ class Storage:
     """Whether ``events`` and ``results`` are kept in files of some format or behind a connector.
 
     With files, a namespace is a folder and a table is a folder inside it. A connector is given the
-    names as its options ``keyspace`` and ``table``, or ``database`` and ``collection``; the records
-    of such a store go to Spark's warehouse folder.
+    names as its options ``keyspace`` and ``table``, or ``database`` and ``collection``. It also
+    needs ``records``, a folder that all executors can reach, for what is kept beside the tables.
     """
 
     events: FileFormat | Connector = PARQUET
     results: FileFormat | Connector = JSON_LINES
+    records: str | None = None
 
     def store(self, spark: SparkSession, space: str, table: str) -> AnyStore:
         if isinstance(self.events, FileFormat):
             return EventStore(spark, f"{space}/{table}", self.events)
-        records = f"{spark.conf.get('spark.sql.warehouse.dir')}/{space}/{table}"
+        records = self._records_of(space, table)
         return ExternalStore(spark, self.events.at(keyspace=space, table=table), records)
 
     def collections(
@@ -47,7 +48,12 @@ class Storage:
         if isinstance(self.results, FileFormat):
             return Collection(spark, f"{database}/{name}", fields, self.results)
         connector = self.results.at(database=database, collection=name)
-        return ExternalCollection(spark, connector, fields)
+        return ExternalCollection(spark, connector, fields, self._records_of(database, name))
+
+    def _records_of(self, space: str, table: str) -> str:
+        if not self.records:
+            raise ValueError("a connector needs a shared folder for records, such as the quarantine")
+        return f"{self.records}/{space}/{table}"
 
 
 FILES = Storage()

@@ -1,13 +1,15 @@
 """Upkeep of the event store: compaction, expiry and samples for development."""
 
 import logging
-import math
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.calendar import midnight
+from shoptally.functions.calendar import midnight, utc_date
+from shoptally.functions.days import Days
+from shoptally.operators.unwanted import mark_older, mark_rejected_older
 from shoptally.schemas import WEEK
 from shoptally.sources.event_store import EventStore
 from shoptally.sources.scratch import materialize
@@ -21,29 +23,25 @@ SAMPLE_SEED = 20_191_027
 def compact(
     store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES, only_fragmented: bool = True
 ) -> DataFrame:
-    """Rewrite weeks into files of about the target size, in key order, and describe every week.
+    """Rewrite days into files of about the target size, in key order, and describe every week.
 
-    No week ends up with more files than it had. With ``only_fragmented``, weeks that wouldn't get
+    No day ends up with more files than it had. With ``only_fragmented``, days that wouldn't get
     fewer are left alone. Old files stay until the new ones are complete, so a stop loses no row.
     """
     store.finish_interrupted_swap()
-    sizes = materialize(store.week_sizes())
-    wanted_files = {}
-    for size in sizes.collect():
-        files = min(size.files, math.ceil(size.bytes / target_file_bytes))
-        if files < size.files or not only_fragmented:
-            wanted_files[size.year, size.week] = files
-    log.info("compacting %d weeks of %s", len(wanted_files), store.path)
-
-    store.rewrite_as_single_files(week for week, files in wanted_files.items() if files == 1)
-    for week, files in wanted_files.items():
-        if files > 1:
-            store.rewrite_week(week, files)
+    sizes = materialize(store.day_sizes())
+    enough = F.ceil(F.col("bytes") / target_file_bytes)
+    chosen = sizes.where(enough < F.col("files")) if only_fragmented else sizes
+    log.info("compacting %s", store.path)
+    store.rewrite_files(chosen.withColumn("files", F.least("files", enough)))
+
+    def files_by_week(day_sizes: DataFrame, name: str) -> DataFrame:
+        return day_sizes.groupBy(*WEEK).agg(F.sum("files").alias(name))
 
     return (
         describe_weeks(store.read())
-        .join(sizes.select(*WEEK, F.col("files").alias("files_before")), list(WEEK))
-        .join(store.week_sizes().select(*WEEK, F.col("files").alias("files_after")), list(WEEK))
+        .join(files_by_week(sizes, "files_before"), list(WEEK))
+        .join(files_by_week(store.day_sizes(), "files_after"), list(WEEK))
     )
 
 
@@ -61,33 +59,35 @@ def expire(store: EventStore, before: date) -> DataFrame:
     """Remove the events older than a day's UTC midnight and report what happened to each week.
 
     Age goes by ``event_time``, since week 1 can hold both ends of its year. Only that column is
-    scanned, and only weeks with rows on both sides of the cutoff are read whole and rewritten.
+    scanned, and no file of the store is rewritten, as whole days go. The old rows also leave the
+    history and the quarantine, and the cutoff is kept on record, so that no repair brings any back.
     """
     store.finish_interrupted_swap()
-    stays = F.col("event_time") >= midnight(before)
+    cutoff, records = midnight(before), store.records
+    by_day = materialize(
+        store.read()
+        .groupBy(*WEEK, utc_date().alias("date1"))
+        .agg(F.count("*").alias("rows"), F.min("event_time").alias("first_event"))
+    )
+    stays = F.col("first_event") >= cutoff
+    expired = Days.of(by_day.where(~stays), "date1")
+    log.info("dropping %d days of %s", len(expired.numbers), store.path)
+    records.expiries.append(store.spark.range(1, numPartitions=1).withColumn("cutoff", cutoff))
+    records.history.versions.discard(partial(mark_older, cutoff))
+    records.quarantine.discard(partial(mark_rejected_older, cutoff))
+    store.clear_days(expired)
+
     action = (
         F.when(F.col("rows_kept") == 0, "dropped")
         .when(F.col("rows_removed") == 0, "untouched")
         .otherwise("trimmed")
     )
-    report = materialize(
-        store.read()
-        .groupBy(*WEEK)
-        .agg(
-            F.count_if(~stays).alias("rows_removed"),
-            F.count_if(stays).alias("rows_kept"),
-            F.min(F.when(stays, F.col("event_time"))).alias("first_kept"),
-        )
-        .withColumn("action", action)
+    by_week = by_day.groupBy(*WEEK).agg(
+        F.sum(F.when(stays, 0).otherwise(F.col("rows"))).alias("rows_removed"),
+        F.sum(F.when(stays, F.col("rows")).otherwise(0)).alias("rows_kept"),
+        F.min(F.when(stays, F.col("first_event"))).alias("first_kept"),
     )
-    weeks = report.select(*WEEK, "action").collect()
-    trimmed = [(year, week) for year, week, done in weeks if done == "trimmed"]
-    dropped = [(year, week) for year, week, done in weeks if done == "dropped"]
-    log.info("trimming %d and dropping %d weeks of %s", len(trimmed), len(dropped), store.path)
-
-    store.replace_partitions(store.read_weeks(trimmed).where(stays))
-    store.clear_partitions(dropped)
-    return report
+    return by_week.withColumn("action", action)
 
 
 def sample_users(events: DataFrame, share: float, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -23,7 +23,7 @@ def export_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
     text, passed_on = F.col("line_text"), lines.drop("line_text").columns
     return (
-        lines.where((F.col("line_no") > 1) & ~is_blank(text))
+        data_lines(lines)
         .join(broadcast_if_small(_column_places(headers)), "file_name")
         .withColumn("fields", written_fields(text))
         .selectExpr(*passed_on, *(f"get(fields, {name}) AS {name}" for name in schemas.EVENT))
@@ -32,6 +32,11 @@ def export_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines after the first that aren't blank."""
+    return lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """``file_name, header, lines`` of each file. The header is null if there is no line 1."""
     # Grouping by the header as well keeps the first, large aggregation a hash aggregation.

@@ -27,6 +27,7 @@ STORED_EVENT = EVENT | WEEK
 RAW_EVENT = {"ingest_seq": "bigint", "load_id": "bigint"} | EVENT_TEXT
 
 CSV_LINE = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"}
+LINE = ("file_name", "line_no")
 
 _RUN = {
     "started_at": "timestamp",
@@ -41,6 +42,8 @@ COUNT_RUN = (
     | {"result_db": "string", "hourly_collection": "string", "daily_collection": "string"}
 )
 
+ERASURE_REQUEST = {"request_id": "bigint", "user_id": "bigint", "requested_at": "timestamp"}
+
 HOURLY_COUNT = {"date1": "date", "hour": "int", "user_count": "bigint"}
 DAILY_COUNT = {"date1": "date", "user_count": "bigint"}
 

@@ -4,16 +4,18 @@ An *export* has the nine event columns, in any order, and is ordered by its line
 has one fixed header: ``ingest_seq``, ``load_id`` and the nine event columns.
 """
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.operators.csv_exports import export_rows, file_headers, refused_files
 from shoptally.operators.joins import broadcast_if_small
+from shoptally.schemas import LINE
 from shoptally.session import cached
 from shoptally.sources.scratch import temporary_table
 from shoptally.sources.tables import FileFormat
@@ -21,7 +23,8 @@ from shoptally.sources.tables import FileFormat
 # Comma-separated with a header, which Spark checks against the declared columns.
 NUMBERED_CSV = FileFormat("csv", {"header": "true", "sep": ",", "enforceSchema": "false"})
 
-_LINE = ("file_name", "line_no")
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 @dataclass(frozen=True)
@@ -29,13 +32,14 @@ class Delivery:
     """Raw ``rows`` to load, under the ``name`` that the quarantine knows them by.
 
     Of two rows with one key, that with the higher ``version`` columns wins. ``refused_files`` lists
-    the delivered files that gave no rows because of their header.
+    the delivered exports that gave no rows because of their header, and ``files`` names them all.
     """
 
     name: str
     rows: DataFrame
     version: tuple[str, ...] = ("ingest_seq",)
     refused_files: DataFrame | None = None
+    files: DataFrame | None = None
 
 
 @contextmanager
@@ -44,7 +48,7 @@ def open_delivery(
 ) -> Iterator[Delivery]:
     """The exports or numbered files in a file, folder or glob pattern, valid within the block.
 
-    Exports that are all refused are an error, so that a wrong path can't empty a store.
+    No files, or exports that are all refused, are an error, so that a wrong path can't empty a store.
     """
     if numbered:
         yield numbered_delivery(spark, path, options)
@@ -64,29 +68,53 @@ def numbered_delivery(
     all_text = schemas.ddl(dict.fromkeys(schemas.RAW_EVENT, "string"))
     reader = spark.read.schema(all_text).options(**{**NUMBERED_CSV.options, **(options or {})})
     numbers = {name: F.col(name).try_cast("bigint") for name in ("ingest_seq", "load_id")}
-    return Delivery(path, reader.csv(path).withColumns(numbers))
+    return Delivery(delivery_name(spark, path), reader.csv(path).withColumns(numbers))
 
 
 @contextmanager
 def export_delivery(
-    spark: SparkSession, path: str, arrivals: DataFrame | None = None
+    spark: SparkSession, path: str, arrivals: DataFrame | None = None, only: Sequence[str] = ()
 ) -> Iterator[Delivery]:
     """Exports, in which the later file name and then the later line wins a key.
 
-    If lines arrived in another order, pass it as ``arrivals``: ``file_name, line_no, line_id``.
+    If lines arrived in another order, pass it as ``arrivals``: ``file_name, line_no, line_id`` of
+    every line. ``only`` picks some of the files in the folder by their full paths.
     """
-    with export_lines(spark, path) as lines, temporary_table(file_headers(lines)) as headers:
-        rows, version = export_rows(lines, headers), _LINE
+    name = delivery_name(spark, path, only)
+    with export_lines(spark, path, only) as lines, temporary_table(file_headers(lines)) as headers:
+        rows, version = export_rows(lines, headers), LINE
         if arrivals is not None:
-            rows = rows.join(arrivals.select(*_LINE, "line_id"), list(_LINE), "left")
-            version = ("line_id", *_LINE)
-        yield Delivery(path, rows, version, refused_files(headers))
+            unknown = F.raise_error(F.format_string("%s, line %d has no line_id", *LINE))
+            rows = rows.join(arrivals.select(*LINE, "line_id"), list(LINE), "left")
+            rows = rows.withColumn("line_id", F.coalesce("line_id", unknown))
+            version = ("line_id", *LINE)
+        yield Delivery(name, rows, version, refused_files(headers), headers.select("file_name"))
+
+
+def list_files(spark: SparkSession, path: str, only: Sequence[str] = ()) -> DataFrame:
+    """``path, file_name, length, modificationTime`` of the files that aren't empty. None is opened."""
+    files = _loaded(spark.read.format("binaryFile"), path, only)
+    name = F.col("export").cast("string") if "export" in files.columns else F.col("_metadata.file_path")
+    return files.select("path", name.alias("file_name"), "length", "modificationTime")
+
+
+def delivery_name(spark: SparkSession, path: str, only: Sequence[str] = ()) -> str:
+    """The path with a digest of its files' names, sizes and times. Fails if there are no files.
+
+    A rerun on the same files so has the same name, and new files in the same place have another.
+    """
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    (found,) = list_files(spark, path, only).select(digest).first()
+    if found is None:
+        raise FileNotFoundError(f"no file to load at {path}")
+    return f"{path}#{found}"
 
 
 @contextmanager
-def export_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+def export_lines(spark: SparkSession, path: str, only: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``file_name, line_no, line_text`` of the exports in a file, folder or glob pattern.
 
+    A line ends with LF or CR LF. All else is its text, a lone CR and a byte order mark too.
     Exports may also come cut into pieces, each in a subfolder ``export=<name>`` whose files follow
     one another in the order of their names.
 
@@ -95,38 +123,64 @@ def export_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     so that both steps see the same splits.
     """
     split = ["task", "split_hash"]
-    with cached(_lines_by_split(spark, path)) as lines:
+    with cached(_lines_by_split(spark, path, only)) as lines:
         earlier_splits = (
             Window.partitionBy("file_name")
             .orderBy("piece", "split_start")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
+        # Hadoop's reader swallows a byte order mark. It shows in the three bytes that the lines
+        # don't account for, or two if the last line has no end.
+        unread = F.col("size") - F.sum("bytes").over(Window.partitionBy("file_name", "piece"))
+        has_mark = (F.col("split_start") == 0) & unread.isin(2, 3) & ~F.col("piece").rlike(_COMPRESSED)
         shifts = (
-            lines.groupBy("file_name", "piece", "split_start", *split)
-            .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
-            .select(*split, (lines_before + 1 - F.col("first_row_id")).alias("shift"))
+            lines.groupBy("file_name", "piece", "size", "split_start", *split)
+            .agg(
+                F.min("row_id").alias("first_row_id"),
+                F.count("*").alias("lines"),
+                F.sum(F.octet_length("value") + 1).alias("bytes"),
+            )
+            .select(
+                *split,
+                (lines_before + 1 - F.col("first_row_id")).alias("shift"),
+                F.when(has_mark, F.col("first_row_id")).alias("marked_row_id"),
+            )
         )
+        mark = F.when(F.col("row_id") == F.col("marked_row_id"), _BYTE_ORDER_MARK).otherwise("")
+        text = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
         with temporary_table(shifts) as shifts:
             yield lines.join(broadcast_if_small(shifts), split).select(
-                "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+                "file_name",
+                (F.col("row_id") + F.col("shift")).alias("line_no"),
+                F.concat(mark, text).alias("line_text"),
             )
 
 
-def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path)
+def _lines_by_split(spark: SparkSession, path: str, only: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("text").option("lineSep", "\n")
+    text = _loaded(reader, path, only)
     file_name = piece = F.col("_metadata.file_path")
     if "export" in text.columns:
-        text = spark.read.schema("value string, export string").text(path)
+        text = _loaded(reader.schema("value string, export string"), path, only)
         file_name = F.coalesce("export", F.lit(""))
     split_start = F.col("_metadata.file_block_start")
     return text.select(
         file_name.alias("file_name"),
         piece.alias("piece"),
+        F.col("_metadata.file_size").alias("size"),
         split_start.alias("split_start"),
         # These two name a split so briefly that a table of a million can still be broadcast.
         F.spark_partition_id().alias("task"),
         F.xxhash64(piece, split_start).alias("split_hash"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
+        "value",
     )
+
+
+def _loaded(reader: DataFrameReader, path: str, only: Sequence[str]) -> DataFrame:
+    if not only:
+        return reader.load(path)
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in only]
+    in_pieces = any("/export=" in file for file in only)
+    return reader.load(literal_paths, **({"basePath": path} if in_pieces else {}))

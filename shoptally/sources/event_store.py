@@ -2,24 +2,25 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally import schemas
-from shoptally.functions.calendar import utc_date
+from shoptally.functions.calendar import time_slot, utc_date
 from shoptally.functions.days import Days
+from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.keyed import latest_per_key
 from shoptally.schemas import EVENT_KEY
 from shoptally.sources import folders
 from shoptally.sources.records import StoreRecords
-from shoptally.sources.tables import PARQUET, FileFormat, WeeklyTable
+from shoptally.sources.tables import PARQUET, DailyTable, FileFormat
 
 _KEEPS_INGEST_SEQ = "_KEEPS_INGEST_SEQ"
-_DATA_FILE_PATH = r"/year=(-?\d+)/week=(\d+)/[^/]+$"
+_DATA_FILE_PATH = r"/year=(-?\d+)/week=(\d+)/epoch_day=(-?\d+)/[^/]+$"
 
 
-class EventStore(WeeklyTable):
-    """One row per (event_time, user_id), partitioned by (year, week), each file in key order.
+class EventStore(DailyTable):
+    """One row per (event_time, user_id), in folders by year, week and day, each file in key order.
 
     A loaded row replaces the stored row with its key. With ``keep_ingest_seq`` the store also
     remembers each row's ``ingest_seq`` and the higher one wins, so loads may come in any order.
@@ -44,9 +45,11 @@ class EventStore(WeeklyTable):
         if not self.exists():
             raise FileNotFoundError(f"no event store at {self.path}; run a full load first")
 
-    def read(self) -> DataFrame:
+    def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
+        """A plain table with the store's columns has no folders to choose from, and is read whole."""
         self.require()
-        return super().read()
+        has_folders = folders.entries(self.spark, self.path, f"{self._data_prefix}*")
+        return super().read_partitions(partitions if has_folders else [()])
 
     def create_if_missing(self) -> None:
         if self._kept_version:
@@ -61,7 +64,7 @@ class EventStore(WeeklyTable):
     def upsert(self, events: DataFrame, version: Sequence[str]) -> Days:
         """Merge in the highest ``version`` of each key and return the days that were touched.
 
-        Only the weeks of those days are rewritten, and only the rows of those days are shuffled.
+        No other day is listed, read or rewritten.
         """
         self.finish_interrupted_swap()
         days = Days.of(events, utc_date())
@@ -73,19 +76,41 @@ class EventStore(WeeklyTable):
         self.replace_days(latest_per_key(both, EVENT_KEY, precedence), days)
         return days
 
-    def week_sizes(self) -> DataFrame:
-        """``year, week, files, bytes`` of each partition, from file listings alone."""
+    def day_sizes(self) -> DataFrame:
+        """``year, week, epoch_day, files, bytes`` of each day, from file listings alone."""
         self.require()
         # This source opens no file unless its ``content`` is used.
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        year, week = (F.regexp_extract("path", _DATA_FILE_PATH, n).cast("int") for n in (1, 2))
-        by_week = files.groupBy(year.alias("year"), week.alias("week"))
-        return by_week.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        loose = F.raise_error(F.concat("path", F.lit(" lies outside the days' folders")))
+        path = F.when(F.col("path").rlike(_DATA_FILE_PATH), F.col("path")).otherwise(loose)
+        folder = (
+            F.regexp_extract(path, _DATA_FILE_PATH, group).cast("int").alias(name)
+            for group, name in enumerate(self.partition_by, 1)
+        )
+        return files.groupBy(*folder).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    def rewrite_as_single_files(self, weeks: Iterable[tuple[int, int]]) -> None:
-        """Rewrite weeks that are known to be small as one file each, all in one job."""
-        self._swap_in(self.read_weeks(weeks).repartition(*schemas.WEEK))
+    def rewrite_files(self, wanted: DataFrame) -> None:
+        """Rewrite each ``epoch_day`` of ``wanted`` as at most its number of ``files``, in one write.
 
-    def rewrite_week(self, week: tuple[int, int], files: int) -> None:
-        """Rewrite a week as at most ``files`` files of even size, each a stretch of time."""
-        self._swap_in(self.read_weeks([week]).repartitionByRange(files, *self.layout))
+        Each file is a stretch of time with an even share of the day's rows. The windows here see
+        one row per day, or per second of a day.
+        """
+        days = Days.of(wanted, F.date_from_unix_date("epoch_day"))
+        if not days:
+            return
+        files_before = F.sum("files").over(Window.orderBy("epoch_day")) - F.col("files")
+        wanted = wanted.select("epoch_day", "files", files_before.alias("first_file"))
+        rows = self._with_partition(self.read_days(days))
+        timed = rows.withColumn("second", time_slot("event_time", 1))
+        in_day = Window.partitionBy("epoch_day")
+        rows_before = F.sum("count").over(in_day.orderBy("second")) - F.col("count")
+        file = F.col("first_file") + F.floor(rows_before * F.col("files") / F.sum("count").over(in_day))
+        file_of_second = (
+            timed.groupBy("epoch_day", "second")
+            .count()
+            .join(wanted, "epoch_day")
+            .select("second", file.cast("int").alias("file"))
+        )
+        filed = timed.join(broadcast_if_small(file_of_second), "second")
+        files = wanted.select(F.sum("files")).first()[0]
+        self._swap_in(filed.repartitionById(files, "file").select(*rows.columns))

@@ -13,8 +13,9 @@ from shoptally import schemas
 from shoptally.functions.calendar import utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.ingest import storable
+from shoptally.sources import folders
 from shoptally.sources.records import StoreRecords
-from shoptally.sources.scratch import temporary_table
+from shoptally.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -71,26 +72,51 @@ class ExternalStore:
 
 
 class ExternalCollection:
-    """Documents with a ``date1`` in a database, with the writing methods of ``Collection``."""
+    """Documents with a ``date1`` in a database, with the writing methods of ``Collection``.
 
-    def __init__(self, spark: SparkSession, connector: Connector, fields: schemas.Columns):
+    Spark can't delete single documents, so replacing days rewrites the collection, which has at
+    most 24 a day. Its new content is first saved under ``path``. From then until the database has
+    it all, that copy stands for the collection, and the next write sends it again.
+    """
+
+    def __init__(self, spark: SparkSession, connector: Connector, fields: schemas.Columns, path: str):
         self.spark = spark
         self.connector = connector
         self.fields = fields
+        self.path = path
+        self._copy = Table(spark, f"{path}/copy", fields)
 
     def documents(self) -> DataFrame:
+        if self._open_rewrite():
+            return self._copy.read()
         # A document database infers no fields from an empty collection, so they are declared.
         reader = self.spark.read.format(self.connector.name).schema(schemas.ddl(self.fields))
         return reader.options(**self.connector.options).load()
 
     def overwrite(self, documents: DataFrame) -> None:
         self.connector.write(documents.select(*self.fields), "overwrite")
+        if number := self._open_rewrite():
+            folders.touch(self.spark, f"{self.path}/sent-{number}")
 
     def append(self, documents: DataFrame) -> None:
+        self._finish_rewrite()
         self.connector.write(documents.select(*self.fields), "append")
 
     def replace_days(self, documents: DataFrame, days: Days) -> None:
-        """Spark can't delete documents, so the collection, 24 a day at most, is rewritten."""
+        self._finish_rewrite()
         others = self.documents().where(~days.contain_date("date1"))
-        with temporary_table(others.unionByName(documents.select(*self.fields))) as content:
-            self.overwrite(content)
+        self._copy.overwrite(others.unionByName(documents.select(*self.fields)))
+        folders.touch(self.spark, f"{self.path}/saved-{self._rewrites() + 1}")
+        self._finish_rewrite()
+
+    def _finish_rewrite(self) -> None:
+        if self._open_rewrite():
+            self.overwrite(self._copy.read())
+
+    def _rewrites(self) -> int:
+        return len(folders.entries(self.spark, self.path, "saved-*"))
+
+    def _open_rewrite(self) -> int:
+        """The number of the rewrite that was saved but not sent to the end, or 0."""
+        last = self._rewrites()
+        return 0 if folders.exists(self.spark, f"{self.path}/sent-{last}") else last

@@ -30,6 +30,11 @@ def count_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "count_runs", schemas.COUNT_RUN)
 
 
+def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of users to have their events erased."""
+    return _read(spark, data_dir, "erasure_requests", schemas.ERASURE_REQUEST)
+
+
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed feed without key guarantees. Its zone-less ``ts`` is taken as UTC."""
     feed = _read(spark, data_dir, "events", {"ts": "timestamp", "user_id": "bigint"})

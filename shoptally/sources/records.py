@@ -1,4 +1,4 @@
-"""What the loads of a store leave on record: rejected rows, refused files and the ledger."""
+"""What the loads of a store leave on record: faults, ledgers, history and what must stay out."""
 
 import hashlib
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally import schemas
+from shoptally.sources.history import LoadHistory
 from shoptally.sources.tables import Table
 
 LEDGER_FIGURES = ("rows_read", "rows_rejected", "keys_inserted", "keys_replaced", "rows_collapsed")
 
 _ORIGIN = {"ingest_seq": "bigint", "load_id": "bigint", "file_name": "string", "line_no": "bigint"}
 _REFUSED_FILE = {"file_name": "string", "header": "string", "lines": "bigint"}
+_FINISHED_FILE = {"file_name": "string", "rows_read": "bigint", "rows_rejected": "bigint"}
 
 
 class StoreRecords:
@@ -21,6 +23,18 @@ class StoreRecords:
         self.quarantine = Quarantine(spark, f"{store_path}_quarantine")
         self.refused_files = DeliveryLog(spark, f"{store_path}_refused_files", _REFUSED_FILE)
         self.ledger = Ledger(spark, f"{store_path}_ledger")
+        self.finished_files = DeliveryLog(spark, f"{store_path}_finished_files", _FINISHED_FILE)
+        self.history = LoadHistory(spark, f"{store_path}_history")
+        self.erased_users = Table(spark, f"{store_path}_erased_users", {"user_id": "bigint"})
+        self.expiries = Table(spark, f"{store_path}_expiries", {"cutoff": "timestamp"})
+
+    def forget_loads(self) -> None:
+        """What a full load makes void. Erasures outlast it."""
+        self.ledger.start_over()
+        self.history.start_over()
+        for table in (self.finished_files, self.expiries):
+            if table.exists():
+                table.clear()
 
 
 class DeliveryLog(Table):

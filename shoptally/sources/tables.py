@@ -3,7 +3,8 @@
 A table takes one writer at a time.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally import schemas
-from shoptally.functions.calendar import partition_columns, utc_date
+from shoptally.functions.calendar import partition_columns, partition_of, utc_date
 from shoptally.functions.days import Days, in_weeks
 from shoptally.operators.keyed import rows_missing_from
 from shoptally.session import run_together
@@ -29,8 +30,12 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json")
 
+# Adds a column ``unwanted`` to rows, which is true for those that are to go.
+Marker = Callable[[DataFrame], DataFrame]
+
 # Where Spark keeps the new files of a dynamic partition overwrite until it swaps them in.
 _STAGING = ".spark-staging-*"
+_DATA = "[!_.]*"
 
 
 class InterruptedWrite(RuntimeError):
@@ -56,22 +61,24 @@ class Table:
 
     def exists(self) -> bool:
         """Whether there are data files here, or a write without rows has finished."""
-        return bool(folders.entries(self.spark, self.path, f"{{_SUCCESS,[!_.]*,{_STAGING}}}"))
+        return bool(folders.entries(self.spark, self.path, f"{{_SUCCESS,{_DATA},{_STAGING}}}"))
 
     def read(self) -> DataFrame:
         """All rows; none before the first write. A half-swapped table is an error."""
-        if not folders.exists(self.spark, self.path):
-            return self._no_rows()
+        return self.read_partitions([()])
+
+    def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
+        """The rows with these values of the leading partition columns. No other folder is listed."""
         if self._unfinished_swaps():
             raise InterruptedWrite(f"a write to {self.path} hasn't finished; run it again")
-        return self._load(self.path)
+        paths = [p for p in map(self._partition_path, partitions) if folders.exists(self.spark, p)]
+        if not paths:
+            return self._no_rows()
+        return self._load(paths) if paths == [self.path] else self._load(paths, basePath=self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. A folder that holds anything but such a table is refused."""
-        own = ("_", ".", self._data_prefix)
-        foreign = [n for n in folders.entries(self.spark, self.path) if not n.startswith(own)]
-        if foreign:
-            raise FileExistsError(f"not replacing {self.path}: {foreign[0]} is no part of a table")
+        self._require_only_data(self.path)
         self._save(self._arranged(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
@@ -93,10 +100,27 @@ class Table:
         self.overwrite(self._no_rows())
 
     def clear_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
-        """Leave the partitions with these values, where they exist, without rows."""
-        present = (p for p in partitions if folders.exists(self.spark, self._partition_path(p)))
-        writes = (partial(self.replace_partition, values, self._no_rows()) for values in present)
-        run_together(self.spark, *writes)
+        """Leave no data file under these values of the leading partition columns."""
+        paths = map(self._partition_path, partitions)
+        filled = (path for path in paths if folders.entries(self.spark, path, _DATA))
+        run_together(self.spark, *(partial(self._empty, path) for path in filled))
+
+    def discard(self, marked: Marker) -> None:
+        """Take out the rows that ``marked`` finds unwanted, rewriting only their partitions."""
+        if not self.exists():
+            return
+        self.finish_interrupted_swap()
+        unwanted = F.expr("unwanted IS TRUE")
+        affected = (
+            self._with_partition(marked(self.read()))
+            .groupBy(F.struct(*self.partition_by).alias("values"))
+            .agg(F.bool_or(unwanted).alias("some"), F.bool_and(unwanted).alias("whole"))
+            .where("some")
+            .collect()
+        )
+        if trimmed := [found.values for found in affected if not found.whole]:
+            self.replace_partitions(marked(self.read_partitions(trimmed)).where(~unwanted))
+        self.clear_partitions(found.values for found in affected if found.whole)
 
     def finish_interrupted_swap(self) -> None:
         """Complete a ``replace_partitions`` that was killed while swapping partitions in.
@@ -128,15 +152,32 @@ class Table:
     def _data_prefix(self) -> str:
         return f"{self.partition_by[0]}=" if self.partition_by else "part-"
 
+    def _require_only_data(self, folder: str) -> None:
+        own = ("_", ".", self._data_prefix)
+        if folder != self.path:
+            own += ("part-", *(f"{name}=" for name in self.partition_by))
+        if foreign := [n for n in folders.entries(self.spark, folder) if not n.startswith(own)]:
+            raise FileExistsError(f"not replacing {folder}: {foreign[0]} is no part of a table")
+
+    def _empty(self, folder: str) -> None:
+        self._require_only_data(folder)
+        # Without rows a plain write still leaves a file, and a partitioned one doesn't.
+        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write.partitionBy("part")
+        nothing.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        """Rows that were read from this table, with all its partition columns."""
+        return rows
+
     def _partition_path(self, values: Sequence[object]) -> str:
-        steps = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+        steps = (f"{name}={value}" for name, value in zip(self.partition_by, values))
         return "/".join([self.path, *steps])
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _load(self, path: str, **options: str) -> DataFrame:
+    def _load(self, path: str | list[str], **options: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format.name).schema(schemas.ddl(self.columns))
         return reader.load(path, **self.file_format.options, **options).select(*self.columns)
 
@@ -145,9 +186,6 @@ class Table:
         return rows.select(*self.columns)
 
     def _save(self, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
-        # Spark's default Parquet timestamps carry no statistics by which a filter could skip rows.
-        # The better type can only be chosen for a whole session.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         (
             rows.write.format(self.file_format.name)
             .options(**self.file_format.options)
@@ -164,6 +202,7 @@ class WeeklyTable(Table):
     The first column of ``order`` is the date or timestamp that decides a row's week. Rows are
     gathered by day before they are written, with adaptive execution splitting heavy days and
     joining light ones. Files thus have a useful size, and a read of one day can skip most of them.
+    ``within_week`` names further partition columns.
     """
 
     def __init__(
@@ -173,14 +212,16 @@ class WeeklyTable(Table):
         columns: schemas.Columns,
         order: Sequence[str],
         file_format: FileFormat = PARQUET,
+        within_week: Sequence[str] = (),
     ):
-        super().__init__(spark, path, {**columns, **schemas.WEEK}, tuple(schemas.WEEK), file_format)
-        self.layout = (*schemas.WEEK, *order)
+        partition_by = (*schemas.WEEK, *within_week)
+        super().__init__(spark, path, {**columns, **schemas.WEEK}, partition_by, file_format)
+        self.layout = (*partition_by, *order)
         self._dated_by = order[0]
         self._has_instants = columns[order[0]] == "timestamp"
 
-    def read_weeks(self, weeks: Iterable[tuple[int, int]]) -> DataFrame:
-        return self.read().where(in_weeks(weeks))
+    def read_weeks(self, weeks: Sequence[tuple[int, int]]) -> DataFrame:
+        return self.read_partitions(weeks).where(in_weeks(weeks))
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days, touching only their partitions."""
@@ -222,7 +263,7 @@ class WeeklyTable(Table):
         return self._gathered_by_day(rows).sortWithinPartitions(*self.layout)
 
     def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
-        return (
+        return self._with_partition(
             rows.withColumn("file_day", self._day)
             .hint("rebalance", "file_day")
             .withColumns(partition_columns(F.col("file_day")))
@@ -232,3 +273,53 @@ class WeeklyTable(Table):
     def _swap_in(self, gathered: DataFrame) -> None:
         """Like ``replace_partitions``, for rows that already lie in the tasks that write them."""
         self._save(gathered.sortWithinPartitions(*self.layout), "overwrite", only_touched=True)
+
+
+class DailyTable(WeeklyTable):
+    """A weekly table with a folder for each day, so that a change rewrites only its own days.
+
+    The folders are named by ``epoch_day``, the days since 1970, which is no column of the rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: schemas.Columns,
+        order: Sequence[str],
+        file_format: FileFormat = PARQUET,
+    ):
+        super().__init__(spark, path, columns, order, file_format, within_week=["epoch_day"])
+
+    def read_days(self, days: Days) -> DataFrame:
+        rows = self.read_partitions(self._partitions_of(days))
+        return rows.where(in_weeks(days.weeks()) & self._lies_on(days))
+
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
+        """Make ``rows`` the content of ``days``. No day that has rows may be left without any."""
+        self.replace_partitions(rows)
+
+    def rewrite_days(self, rows: DataFrame, days: Days) -> None:
+        """Make ``rows`` the content of ``days``. An extra pass finds those that are left empty."""
+        emptied = days - Days.of(rows, self._day)
+        self.replace_partitions(rows)
+        self.clear_days(emptied)
+
+    def clear_days(self, days: Days) -> None:
+        self.clear_partitions(self._partitions_of(days))
+
+    def _partitions_of(self, days: Days) -> list[tuple[int, ...]]:
+        """The folders of these days. A week stands for its days if it holds no other."""
+        by_week, partitions = defaultdict(set), []
+        for number in days.numbers:
+            by_week[partition_of(number)].add(number)
+        for week, wanted in sorted(by_week.items()):
+            names = folders.entries(self.spark, self._partition_path(week), _DATA)
+            if not all(name.startswith("epoch_day=") for name in names):
+                raise ValueError(f"{self._partition_path(week)} has files outside the days' folders")
+            present = {int(name.removeprefix("epoch_day=")) for name in names}
+            partitions += [week] if present <= wanted else [(*week, day) for day in present & wanted]
+        return partitions
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("epoch_day", F.unix_date(self._day))

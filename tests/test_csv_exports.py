@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.functions.csv_fields import unquote, written_fields
+from shoptally.jobs.load import load_full
+from shoptally.operators.csv_exports import check_files
 from shoptally.sources.deliveries import export_delivery, export_lines, open_delivery
 from tests.rows import frame, raw, values, write_csv
 
@@ -46,7 +48,7 @@ def test_columns_are_matched_by_name_and_other_headers_are_refused(spark, tmp_pa
     names = list(schemas.EVENT)
     write_csv(tmp_path / "plain.csv", names, [raw(0, "2019-12-29", 1, brand="a")])
     write_csv(tmp_path / "reversed.csv", names[::-1], [raw(0, "2019-12-29", 2, brand="b")])
-    (tmp_path / "windows.csv").write_bytes(f"﻿{HEADER}\r\n,,,,,c,3\r\n".encode())
+    (tmp_path / "windows.csv").write_bytes(f"{HEADER}\r\n,,,,,c,3\r\n".encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n,,,,,d,4".encode()))
     (tmp_path / "semicolons.csv").write_text(HEADER.replace(",", ";") + "\n1;2\n")
     with export_delivery(spark, str(tmp_path)) as delivery:
@@ -58,3 +60,30 @@ def test_a_delivery_of_refused_files_only_is_an_error(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("order_id,total\n1,2\n")
     with pytest.raises(ValueError, match="no file"), open_delivery(spark, str(tmp_path)):
         pass
+
+
+def test_files_give_the_same_lines_as_a_table_and_the_last_arrival_wins(spark, store, tmp_path):
+    def line(user, brand):
+        return f"2019-12-29 00:00:00 UTC,,,,,{brand},{user}"
+
+    files = {
+        "returns": ([HEADER, line(1, '"x\ry"'), line(2, "new"), line(2, "old")], "\n"),
+        "windows": ([HEADER, line(3, "z"), ""], "\r\n"),
+        "marked": (["\ufeff" + HEADER, line(4, "z")], "\n"),
+    }
+    table = []
+    for name, (texts, end) in files.items():
+        (folder := tmp_path / f"inbox/export={name}").mkdir(parents=True)
+        (folder / "0").write_bytes("".join(text + end for text in texts).encode())
+        table += [(-len(table) - n, name, n, text) for n, text in enumerate(texts, 1)]
+    arrivals, inbox = frame(spark, schemas.CSV_LINE, table), str(tmp_path / "inbox")
+    with export_lines(spark, inbox) as lines:
+        assert values(lines) == values(arrivals.drop("line_id"))
+    with export_delivery(spark, inbox, arrivals) as delivery:
+        load_full(store, delivery)
+    assert values(store.read(), "user_id", "brand") == [(1, "x\ry"), (2, "new"), (3, "z")]
+    refused = values(check_files(arrivals).where("NOT header_ok"), "file_name")
+    assert values(store.records.refused_files.read(), "file_name") == refused == [("marked",)]
+
+    with export_delivery(spark, inbox, arrivals.where("line_no != 3")) as delivery:
+        pytest.raises(Exception, delivery.rows.collect).match("line 3 has no line_id")

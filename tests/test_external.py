@@ -25,15 +25,16 @@ def store(spark, tmp_path):
 @pytest.fixture
 def collections(spark, tmp_path):
     def collection(name, fields):
-        return ExternalCollection(spark, Connector("json", {"path": str(tmp_path / name)}), fields)
+        connector = Connector("json", {"path": str(tmp_path / name)})
+        return ExternalCollection(spark, connector, fields, str(tmp_path / "records" / name))
 
     return CountCollections(
         collection("hourly", schemas.HOURLY_COUNT), collection("daily", schemas.DAILY_COUNT)
     )
 
 
-def test_names_reach_a_connector_as_its_options(spark):
-    storage = Storage(Connector("wide", {"port": "1"}), Connector("documents"))
+def test_names_reach_a_connector_as_its_options(spark, tmp_path):
+    storage = Storage(Connector("wide", {"port": "1"}), Connector("documents"), str(tmp_path))
     store = storage.store(spark, "shop", "events")
     daily = storage.collections(spark, "counts", "by_hour", "by_day").daily
     assert store.connector.options == {"port": "1", "keyspace": "shop", "table": "events"}
@@ -66,3 +67,26 @@ def test_a_table_with_floating_point_ids_is_read_with_integer_ones(spark, store)
 def test_an_incremental_load_needs_the_table(spark, store):
     with pytest.raises(AnalysisException):
         load_incremental(store, Delivery("a", raw_frame(spark)))
+
+
+def test_a_connector_needs_a_folder_for_its_records(spark):
+    with pytest.raises(ValueError, match="shared folder"):
+        Storage(Connector("wide")).store(spark, "shop", "events")
+
+
+def test_a_failed_recount_and_a_rerun_leave_all_days(spark, collections, monkeypatch):
+    daily, last = collections.daily, date(2019, 12, 29)
+    earlier = [(date(2019, 12, day), day) for day in range(1, 29)]
+    daily.overwrite(frame(spark, schemas.DAILY_COUNT, earlier))
+    new, write = frame(spark, schemas.DAILY_COUNT, [(last, 5)]), Connector.write
+
+    def truncate_and_fail(connector, rows, mode):
+        write(connector, rows.limit(0), mode)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Connector, "write", truncate_and_fail)
+        daily.replace_days(new, Days.only(last))
+    assert daily.documents().count() == 29
+    daily.replace_days(new, Days.only(last))
+    assert values(daily.connector.read(spark, schemas.DAILY_COUNT)) == [*earlier, (last, 5)]

@@ -145,3 +145,23 @@ def test_repaired_rows_are_added_once_and_replace_nothing(spark, store):
         (at(NOON), 1, "stored", None),
         (at(NOON), 2, None, 2.5),
     ]
+
+
+def test_two_deliveries_at_one_path_both_keep_their_rejected_rows(spark, store, tmp_path):
+    store.create_if_missing()
+    arguments = {"store_space": str(tmp_path), "store_table": "events", "incremental_run": "1"}
+    for user in ("monday", "tuesday"):
+        write_csv(tmp_path / "inbox/today.csv", schemas.EVENT, [raw(0, NOON, user)])
+        for _ in range(2):
+            run_load(spark, LoadRun(**arguments, csv_file=str(tmp_path / "inbox")))
+    assert values(store.records.quarantine.read(), "user_id") == [("monday",), ("tuesday",)]
+
+
+@pytest.mark.parametrize("numbered", [False, True])
+def test_an_empty_folder_does_not_empty_the_store(spark, tmp_path, numbered):
+    store = EventStore(spark, f"{tmp_path}/e")
+    store.overwrite(events_frame(spark, event(NOON, 1)))
+    (tmp_path / "inbox").mkdir()
+    with pytest.raises(FileNotFoundError, match="no file to load"):
+        run_load(spark, full_run(tmp_path, tmp_path / "inbox"), numbered=numbered)
+    assert store.read().count() == 1

@@ -15,11 +15,12 @@ from tests.rows import at, data_files, event, events_frame, values
 DECEMBER_28, DECEMBER_29 = event("2019-12-28", 1), event("2019-12-29", 2)
 
 
-def test_the_store_is_partitioned_by_week_and_ordered_inside_its_files(spark, store):
+def test_the_store_is_partitioned_by_week_and_day_and_ordered_inside_its_files(spark, store):
     times = (at("2019-12-27") + timedelta(hours=n * 37 % 200) for n in range(400))
     store.overwrite(events_frame(spark, *(event(time, -n) for n, time in enumerate(times))))
     files = data_files(store.path)
-    assert {str(file.parent.relative_to(store.path)) for file in files} == {
+    assert len({file.parent for file in files}) == 9
+    assert {str(file.parents[1].relative_to(store.path)) for file in files} == {
         "year=2019/week=52",
         "year=2019/week=1",
         "year=2020/week=1",
@@ -38,6 +39,37 @@ def test_reading_a_day_opens_no_other_partition(spark, store):
     assert values(store.read_days(Days.only(date(2019, 12, 29))), "user_id") == [(2,)]
 
 
+def test_reading_a_day_lists_only_its_own_files(spark, store):
+    store.overwrite(events_frame(spark, DECEMBER_28, DECEMBER_29, event("2019-12-30", 3)))
+    [file] = store.read_days(Days.only(date(2019, 12, 29))).inputFiles()
+    assert "/year=2019/week=1/epoch_day=18259/" in file
+    assert store.read_days(Days.only(date(2019, 12, 31))).inputFiles() == []
+
+
+def test_one_late_row_rewrites_no_other_day_of_its_week(spark, store):
+    store.overwrite(events_frame(spark, *(event(f"2019-12-{day}", 1) for day in range(22, 29))))
+    before = data_files(store.path)
+    store.upsert(events_frame(spark, event("2019-12-24", 2)), version=[])
+    assert [file.parent.name for file in before - data_files(store.path)] == ["epoch_day=18254"]
+    assert store.read().count() == 8
+
+
+def test_a_day_of_a_plain_table_can_be_read_and_loose_files_are_refused(spark, store, tmp_path):
+    rows, day = events_frame(spark, DECEMBER_28, DECEMBER_29), Days.only(date(2019, 12, 29))
+    rows.write.parquet(f"{tmp_path}/plain")
+    assert values(EventStore(spark, f"{tmp_path}/plain").read_days(day), "user_id") == [(2,)]
+    rows.write.partitionBy("year", "week").parquet(store.path)
+    with pytest.raises(ValueError, match="outside the days' folders"):
+        store.upsert(rows, version=[])
+
+
+def test_writing_leaves_the_sessions_settings_alone(spark, tmp_path):
+    own, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    own.conf.set(setting, "INT96")
+    EventStore(own, str(tmp_path)).overwrite(events_frame(own, DECEMBER_28))
+    assert own.conf.get(setting) == "INT96"
+
+
 @pytest.mark.parametrize("name", ["orc", "json"])
 def test_the_store_can_use_other_file_formats(spark, tmp_path, name):
     store = EventStore(spark, str(tmp_path), FileFormat(name))

@@ -5,19 +5,33 @@ import pytest
 
 from shoptally.jobs.count import count_all
 from shoptally.jobs.erasure import erase_users
+from shoptally.jobs.load import load_full, load_incremental, load_repaired
+from shoptally.jobs.summaries import ActiveUserHours
 from shoptally.jobs.upkeep import compact, expire, sample_users, write_sample
 from shoptally.reports.audits import audit_store
-from tests.rows import at, counted_by_hand, data_files, event, events_frame, frame, values
+from shoptally.sources.deliveries import Delivery
+from tests.rows import (
+    at,
+    counted_by_hand,
+    data_files,
+    event,
+    events_frame,
+    frame,
+    raw,
+    raw_frame,
+    values,
+)
 from tests.stops import stopped_after
 
 
 @pytest.fixture
 def fragmented(spark, store):
-    """Week 52 in six unordered files, and week 51 in one."""
-    times = (at("2019-12-22") + timedelta(minutes=n * 37 % 6000) for n in range(6000))
+    """A day of week 52 in six unordered files, and one of week 51 in one."""
+    times = (at("2019-12-22") + timedelta(seconds=n * 37 % 6000) for n in range(6000))
     scattered = events_frame(spark, *(event(time, n % 50) for n, time in enumerate(times)))
     rows = scattered.union(events_frame(spark, event("2019-12-20", 1))).repartition(6)
-    rows.write.partitionBy("year", "week").parquet(store.path)
+    dated = rows.selectExpr("*", "unix_seconds(event_time) DIV 86400 AS epoch_day")
+    dated.write.partitionBy(*store.partition_by).parquet(store.path)
     return store
 
 
@@ -37,7 +51,7 @@ def test_compaction_orders_fragmented_weeks_and_leaves_the_others(fragmented):
     assert values(fragmented.read()) == rows
 
 
-def test_a_large_week_becomes_several_files_that_follow_one_another(fragmented):
+def test_a_large_day_becomes_several_files_that_follow_one_another(fragmented):
     week = f"{fragmented.path}/year=2019/week=52"
     size = sum(file.stat().st_size for file in data_files(week))
     compact(fragmented, target_file_bytes=size // 3 + 1)
@@ -60,6 +74,7 @@ def test_expiry_goes_by_event_time_and_not_by_week_number(spark, store):
     ]
     assert values(store.read(), "event_time") == [(at(time),) for time in young]
     assert data_files(f"{store.path}/year=2019/week=50") == untouched
+    assert not data_files(f"{store.path}/year=2019/week=47")
     assert set(values(expire(store, date(2019, 12, 4)), "action")) == {("untouched",)}
 
 
@@ -79,6 +94,37 @@ def test_erased_users_leave_the_store_and_the_counts_despite_a_stop(spark, store
     assert data_files(f"{store.path}/year=2019/week=50") == untouched
 
 
+def test_neither_a_repair_nor_a_load_brings_an_erased_user_back(spark, store, collections, tmp_path):
+    # The faulty ids and times are made up for the test.
+    rows = [raw(n, f"2019-12-2{n}", user) for n, user in enumerate([7, "u7", 8, "u8", "guest"])]
+    rows.append(raw(5, "2019-12-29", 7, event_time="2019-12-29T10:00:00Z"))
+    store.create_if_missing()
+    store.records.history.begin()
+    load_incremental(store, Delivery("a", raw_frame(spark, *rows)))
+    user_hours = ActiveUserHours(spark, str(tmp_path / "user_hours"))
+    user_hours.build(store.read())
+
+    erase_users(store, collections, frame(spark, {"user_id": "bigint"}, [(7,)]), [user_hours])
+    load_incremental(store, Delivery("b", raw_frame(spark, *rows[:2])))
+    load_repaired(store)
+    assert values(store.read(), "user_id") == [(8,), (8,)]
+    assert values(store.records.quarantine.read(), "user_id") == [("guest",), ("u8",)]
+    for table in (user_hours, store.records.history.versions):
+        assert values(table.read(), "user_id") == [(8,)]
+
+
+def test_a_repair_brings_no_expired_event_back(spark, store):
+    # The faulty ids are made up for the test.
+    old, young = raw(1, "2019-11-01", "u1"), raw(2, "2019-12-10", "u2")
+    load_full(store, Delivery("a", raw_frame(spark, old, young)))
+    load_repaired(store)
+    expire(store, date(2019, 12, 4))
+    assert values(store.records.quarantine.read(), "user_id") == [("u2",)]
+    load_incremental(store, Delivery("again", raw_frame(spark, old)))
+    load_repaired(store)
+    assert values(store.read(), "user_id") == [(2,)]
+
+
 def test_a_sample_holds_whole_users_whatever_the_pattern_of_their_ids(spark):
     events = spark.range(30_000).selectExpr("id DIV 3 * 1024 AS user_id")
     chosen = values(sample_users(events, 0.1).groupBy("user_id").count())
