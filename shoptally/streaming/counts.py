@@ -16,7 +16,7 @@ from shoptally.operators.ingest import valid_events, with_arrival
 from shoptally.session import cached, run_together
 from shoptally.sources.collections import Collection, CountCollections
 from shoptally.sources.scratch import temporary_table
-from shoptally.sources.tables import Table, WeeklyTable
+from shoptally.sources.tables import WeeklyTable
 from shoptally.streaming.feed import StreamJob
 
 
@@ -81,6 +81,7 @@ class OnTimeUserCounts(StreamJob):
     """
 
     GRACE_HOURS = 12
+    takes_exports = False
 
     def __init__(self, spark: SparkSession, folder: str, load_runs_path: str):
         super().__init__(spark, folder)
@@ -88,7 +89,9 @@ class OnTimeUserCounts(StreamJob):
         self.user_hours = ActiveUserHours(spark, f"{folder}/user_hours")
         arrival = {"arrived_at": "timestamp", "batch": "bigint"}
         late_row = schemas.RAW_EVENT | schemas.EVENT | arrival
-        self.late_rows = Table(spark, f"{folder}/late_rows", late_row, ["batch"])
+        self.late_rows = WeeklyTable(
+            spark, f"{folder}/late_rows", late_row, ["event_time"], within_week=["batch"]
+        )
         document = schemas.HOURLY_COUNT | {"late_rows": "bigint"}
         self.hourly = Collection(spark, f"{folder}/hourly", document)
 
@@ -97,15 +100,17 @@ class OnTimeUserCounts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         runs = self.spark.read.schema(schemas.ddl(schemas.LOAD_RUN)).parquet(self.load_runs_path)
-        events = with_arrival(valid_events(batch), runs)
+        arrived = with_arrival(valid_events(batch), runs).withColumn("batch", F.lit(batch_id))
         closing_hour = time_slot("event_time", HOUR_SECONDS) + 1 + self.GRACE_HOURS
         is_late = F.col("arrived_at") > F.timestamp_seconds(closing_hour * HOUR_SECONDS)
-        days, _, _ = run_together(
-            self.spark,
-            lambda: Days.of(events, utc_date()),
-            lambda: self.user_hours.merge(events.where(~is_late)),
-            lambda: self.late_rows.replace_partition([batch_id], events.where(is_late)),
-        )
+        self.late_rows.finish_interrupted_swap()
+        with temporary_table(arrived) as events:
+            days, _, _ = run_together(
+                self.spark,
+                lambda: Days.of(events, utc_date()),
+                lambda: self.user_hours.merge(events.where(~is_late)),
+                lambda: self.late_rows.replace_partitions(events.where(is_late)),
+            )
         with temporary_table(self._counts(days)) as counts:
             self.hourly.replace_days(counts, days)
 
@@ -114,7 +119,7 @@ class OnTimeUserCounts(StreamJob):
 
     def _counts(self, days: Days) -> DataFrame:
         users = self.user_hours.read_days(days).selectExpr("date1", "hour", "false AS is_late")
-        late = with_day_and_hour(self.late_rows.read().where(days.contain_instant("event_time")))
+        late = with_day_and_hour(self.late_rows.read_days(days))
         return (
             users.unionByName(late.selectExpr("date1", "hour", "true AS is_late"))
             .groupBy("date1", "hour")

@@ -8,16 +8,21 @@ After a stop Spark hands over the unfinished batch again, with the same number a
 is written so that this repeats no effect, wherever the first attempt ended.
 """
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptally import schemas
-from shoptally.sources.deliveries import NUMBERED_CSV
+from shoptally.sources.deliveries import NUMBERED_CSV, export_delivery
 from shoptally.sources.tables import FileFormat
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileFeed:
@@ -34,31 +39,72 @@ class FileFeed:
         return reader.schema(schemas.ddl(schemas.RAW_EVENT)).load(self.path)
 
 
+@dataclass(frozen=True)
+class ExportFeed:
+    """A folder in which plain exports appear, each whole and with a header of its own.
+
+    The stream carries only the files' paths. A batch then reads its files as any load does, so a
+    large one is split among tasks.
+    """
+
+    path: str
+    max_files_per_batch: int | None = None
+
+    def for_each_batch(
+        self, spark: SparkSession, action: Callable[[list[str], int], None]
+    ) -> DataStreamWriter:
+        """A writer that calls ``action`` with the paths and the number of each batch."""
+
+        def with_paths(files: DataFrame, batch_id: int) -> None:
+            if paths := sorted(file.path for file in files.collect()):
+                action(paths, batch_id)
+
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        reader = spark.readStream.format("binaryFile").schema(columns)
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        files = reader.load(self.path, recursiveFileLookup=True).select("path")
+        return files.writeStream.foreachBatch(with_paths)
+
+
+def started(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+    """Look for new files every ``interval``, such as '1 minute'; without one, only once."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
 class StreamJob(ABC):
     """Keeps the tables in ``folder`` current from a feed. Its saved progress lies there too."""
 
     output_mode = "append"
 
+    # Exports have no ingest_seq or load_id, and their rows don't pass through Spark's state store.
+    takes_exports = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def start(self, feed: FileFeed, interval: str | None = None) -> StreamingQuery:
+    def start(self, feed: FileFeed | ExportFeed, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as '1 minute'; without one, only once."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(feed.read(self.spark))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.apply)
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, feed: FileFeed) -> None:
+        if isinstance(feed, FileFeed):
+            writer = self.prepare(feed.read(self.spark)).writeStream.foreachBatch(self.apply)
+        elif self.takes_exports:
+            writer = feed.for_each_batch(self.spark, partial(self._apply_exports, feed.path))
+        else:
+            raise ValueError(f"{type(self).__name__} needs numbered files")
+        return started(writer.outputMode(self.output_mode), self.folder, interval)
+
+    def catch_up(self, feed: FileFeed | ExportFeed) -> None:
         """Process the files that have arrived since the last run, then stop."""
         self.start(feed).awaitTermination()
 
+    def _apply_exports(self, inbox: str, paths: list[str], batch_id: int) -> None:
+        with export_delivery(self.spark, inbox, only=paths) as delivery:
+            if refused := delivery.refused_files.count():
+                log.warning("%d files of batch %d have a wrong header", refused, batch_id)
+            self.apply(self.prepare(delivery.rows), batch_id)
+
     @abstractmethod
     def prepare(self, raw: DataFrame) -> DataFrame:
         """The streaming transformation from raw rows to what ``apply`` takes."""

@@ -17,6 +17,8 @@ from shoptally.streaming.feed import StreamJob
 class StoreLoader(StreamJob):
     """The load job, run continuously. The highest ``ingest_seq`` wins whenever it arrives."""
 
+    takes_exports = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = EventStore(spark, f"{folder}/events", keep_ingest_seq=True)

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.actions import CART, PURCHASE, is_action, time_of
-from shoptally.functions.calendar import DAY_SECONDS, utc_date
+from shoptally.functions.calendar import DAY_SECONDS, time_slot, utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.ingest import valid_events
+from shoptally.operators.keyed import latest_per_key
 from shoptally.operators.ordered import with_running_max
 from shoptally.operators.spans import VISIT_PAUSE_SECONDS, number_spans, slot_pieces
 from shoptally.schemas import EVENT_KEY, WEEK
@@ -20,23 +21,25 @@ class UserLifetimes(StreamJob):
     """When each user was first and last seen, and on how many days.
 
     This result isn't tied to a stretch of time, so it is a streaming aggregation in Spark's state
-    store, with one row per user. The users that a batch changes are upserted into a table that is
-    hashed into ``buckets`` partitions; keep that number for the life of the table.
+    store, with one row per user. A batch writes only the users that it changes, and of a user's rows
+    that of the latest batch counts. Every 16th batch absorbs the 15 before it, every 256th the 255
+    before it and so on, so a row is rewritten a logarithmic number of times.
     """
 
+    MERGE_EVERY = 16
     output_mode = "update"
+    takes_exports = False
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.buckets = buckets
         columns = {
             "user_id": "bigint",
             "first_seen": "timestamp",
             "last_seen": "timestamp",
             "active_days": "bigint",
-            "bucket": "int",
+            "batch": "bigint",
         }
-        self.users = Table(spark, f"{folder}/users", columns, ["bucket"])
+        self.users = Table(spark, f"{folder}/users", columns, ["batch"])
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return (
@@ -48,20 +51,24 @@ class UserLifetimes(StreamJob):
                 # A set of days, so bounded by the calendar.
                 F.size(F.collect_set(utc_date())).cast("bigint").alias("active_days"),
             )
-            .withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(self.buckets)))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.users.finish_interrupted_swap()
-        # Every evaluation of the batch would update the state store again.
-        with temporary_table(batch) as changed:
-            buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
-            neighbours = self.users.read().where(F.col("bucket").isin(buckets))
-            merged = neighbours.join(changed, "user_id", "left_anti").unionByName(changed)
-            self.users.replace_partitions(merged.hint("rebalance", "bucket"))
+        span = 1
+        while (batch_id + 1) % (span * self.MERGE_EVERY) == 0:
+            span *= self.MERGE_EVERY
+        absorbed = [(earlier,) for earlier in range(batch_id + 1 - span, batch_id)]
+        rows = batch.withColumn("batch", _long(batch_id))
+        if absorbed:
+            # After a stop, the batch's own partition may already hold what it has absorbed.
+            stored = self.users.read_partitions([*absorbed, (batch_id,)])
+            rows = latest_per_key(rows.unionByName(stored), ["user_id"], ["batch"])
+        self.users.replace_partitions(rows.withColumn("batch", _long(batch_id)).hint("rebalance"))
+        self.users.clear_partitions(absorbed)
 
     def read(self) -> DataFrame:
-        return self.users.read().drop("bucket")
+        return latest_per_key(self.users.read(), ["user_id"], ["batch"]).drop("batch")
 
 
 class LiveVisits(StreamJob):
@@ -69,7 +76,8 @@ class LiveVisits(StreamJob):
 
     A batch's unseen events are merged with the stored visits around their days. Events and visits
     carry the batch that last wrote them: a repeated batch thereby finds the same events unseen, and
-    recognises the visits that already include them.
+    recognises the visits that already include them. Visits are filed by their start, so the first
+    and last days of those that pass two midnights are noted, to find them from a later day.
     """
 
     VISIT = {
@@ -86,6 +94,8 @@ class LiveVisits(StreamJob):
         event = {"event_time": "timestamp", "user_id": "bigint", "batch": "bigint"}
         self.events = WeeklyTable(spark, f"{folder}/events", event, EVENT_KEY)
         self.visits = WeeklyTable(spark, f"{folder}/visits", self.VISIT, self.VISIT_KEY)
+        span = dict.fromkeys(("started_at", "ended_at"), "timestamp")
+        self.long_spans = Table(spark, f"{folder}/long_spans", span)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return valid_events(raw).select(*EVENT_KEY)
@@ -113,8 +123,14 @@ class LiveVisits(StreamJob):
     def _pieces_of_changed_visits(self, unseen: DataFrame, days: Days) -> DataFrame:
         """New pieces, with a null ``batch``, and the stored visits they touch, by ``span_no``."""
         near = days.widened(before=1, after=1).overlap("started_at", "ended_at")
-        stored = self.visits.read().where(near).drop(*WEEK)
+        long_ago = Days.of(self.long_spans.read().where(near), utc_date("started_at"))
         new = slot_pieces(unseen, VISIT_PAUSE_SECONDS)
+        stored = (
+            self.visits.read_days(days.widened(before=2, after=1) | long_ago)
+            .where(near)
+            .join(unseen.select("user_id").distinct(), "user_id", "left_semi")
+            .drop(*WEEK)
+        )
         has_new = F.expr("bool_or(batch IS NULL) OVER (PARTITION BY user_id, span_no)")
         return (
             number_spans(stored.unionByName(new, allowMissingColumns=True), VISIT_PAUSE_SECONDS)
@@ -130,6 +146,7 @@ class LiveVisits(StreamJob):
             F.coalesce(already_merged, F.sum("event_count")).alias("event_count"),
             _long(batch_id).alias("batch"),
         )
+        self._note_long_spans(merged)
         weeks = Days.of(pieces, utc_date("started_at")).weeks()
         rows = (
             self.visits.read_weeks(weeks)
@@ -140,6 +157,14 @@ class LiveVisits(StreamJob):
         # A week is left empty when its only visits now start in an earlier one.
         self.visits.replace_weeks(rows, weeks)
 
+    def _note_long_spans(self, visits: DataFrame) -> None:
+        first, last = (time_slot(end, DAY_SECONDS) for end in self.long_spans.columns)
+        midnights = (F.timestamp_seconds(day * DAY_SECONDS) for day in (first, last))
+        spans = visits.where(last - first > 1).select(*midnights).toDF(*self.long_spans.columns)
+        new = spans.subtract(self.long_spans.read())
+        if not new.isEmpty():
+            self.long_spans.append(new)
+
 
 class CartMatcher(StreamJob):
     """Each purchase with the latest cart of its user and product in the 24 hours up to it.

@@ -2,18 +2,29 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from shoptally import schemas
-from shoptally.sources.tables import WeeklyTable
+from shoptally.sources.tables import Table, WeeklyTable
 from shoptally.streaming.counts import LiveUserCounts, OnTimeUserCounts, SlidingUserCounts
 from shoptally.streaming.feed import FileFeed
 from shoptally.streaming.ingest import RepeatFilter, StoreLoader
 from shoptally.streaming.users import CartMatcher, LiveVisits, UserLifetimes
-from tests.rows import arrow_table, at, counted_by_hand, in_order, raw, raw_frame, values, write_csv
+from tests.rows import (
+    arrow_table,
+    at,
+    counted_by_hand,
+    data_files,
+    in_order,
+    raw,
+    raw_frame,
+    values,
+    write_csv,
+)
 from tests.stops import stopped_after
 
 QUARTER, PAUSE, HOUR, DAY = (timedelta(minutes=n) for n in (15, 30, 60, 24 * 60))
@@ -151,3 +162,50 @@ def test_results_are_empty_until_a_valid_row_comes(spark, tmp_path, job_class):
     assert job.read().isEmpty()
     job.apply(job.prepare(raw_frame(spark, *INVALID)), 0)
     assert job.read().isEmpty()
+
+
+def feed_batch(job, batch_id, *rows):
+    job.apply(job.prepare(raw_frame(job.spark, *rows)), batch_id)
+
+
+@contextmanager
+def unreadable(folder):
+    contents = {file: file.read_bytes() for file in data_files(folder)}
+    assert contents
+    for file in contents:
+        file.write_text("corrupted on purpose for this test")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_batch_writes_only_its_own_users_until_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UserLifetimes, "MERGE_EVERY", 3)
+    job = UserLifetimes(spark, str(tmp_path))
+    feed_batch(job, 0, raw(1, "2019-12-28", 1), raw(2, "2019-12-28", 2))
+    with unreadable(job.users.path):
+        feed_batch(job, 1, raw(2, "2019-12-28", 2), raw(3, "2019-12-29", 2))
+    with stopped_after(Table, "clear_partitions"):
+        feed_batch(job, 2, raw(4, "2019-12-29", 3))
+    feed_batch(job, 2, raw(4, "2019-12-29", 3))
+    assert values(job.read(), "user_id", "active_days") == [(1, 1), (2, 2), (3, 1)]
+    assert {file.parent.name for file in data_files(job.users.path)} == {"batch=2"}
+
+
+def test_a_batch_finds_a_very_long_visit_and_opens_no_unrelated_week(spark, tmp_path):
+    job, start = LiveVisits(spark, str(tmp_path)), at("2019-12-10")
+    unbroken = [raw(n, start + n * PAUSE, 1) for n in range(900)]
+    feed_batch(job, 0, *unbroken, raw(900, "2019-11-20", 1))
+    with unreadable(f"{job.visits.path}/year=2019/week=47"):
+        feed_batch(job, 1, raw(901, start + 900 * PAUSE, 1))
+    assert values(job.read(), "started_at", "event_count") == [(at("2019-11-20"), 1), (start, 901)]
+
+
+def test_a_batch_opens_no_late_rows_of_other_weeks(spark, tmp_path):
+    runs = arrow_table(schemas.LOAD_RUN, [{"load_id": 1, "started_at": at("2019-12-29")}])
+    pq.write_table(runs, tmp_path / "runs.parquet")
+    job = OnTimeUserCounts(spark, str(tmp_path / "job"), str(tmp_path / "runs.parquet"))
+    feed_batch(job, 0, raw(1, "2019-11-20", 1), raw(2, "2019-12-20", 1))
+    with unreadable(f"{job.late_rows.path}/year=2019/week=47"):
+        feed_batch(job, 1, raw(3, "2019-12-20", 2))
+    assert values(job.read(), "late_rows") == [(1,), (2,)]
