@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shoptally.cli import batch, deliveries, history, reports, streams, upkeep
 from shoptally.session import build_session
-from shoptally.sources.scratch import discard_scratch
+from shoptally.sources.scratch import CHECKPOINT_SETTING, discard_scratch
 
 log = logging.getLogger("shoptally")
 
@@ -17,7 +17,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=args.log_file)
     log.setLevel(logging.INFO)
-    with build_session(f"shoptally {args.command}") as spark:
+    settings = {CHECKPOINT_SETTING: args.scratch_folder} if args.scratch_folder else {}
+    with build_session(f"shoptally {args.command}", settings) as spark:
         try:
             args.action(spark, args)
         except Exception:
@@ -39,6 +40,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         prog="shoptally", description="Load web-shop events and count the users behind them."
     )
     parser.add_argument("--log_file", help="log to this file instead of the terminal")
+    parser.add_argument("--scratch_folder", help=f"shared by executors; sets {CHECKPOINT_SETTING}")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (batch, deliveries, history, upkeep, streams, reports):
         group.add_commands(commands)

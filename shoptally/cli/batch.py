@@ -19,7 +19,9 @@ from shoptally.jobs import count as counting
 from shoptally.jobs import cycles
 from shoptally.jobs.arguments import FULL, INCREMENTAL, CountRun, LoadRun
 from shoptally.jobs.backlog import LOADS_PER_COMMIT, load_backlog
+from shoptally.jobs.inbox import load_waiting_files
 from shoptally.jobs.load import load_repaired, run_load
+from shoptally.jobs.rollback import withdraw_loads
 from shoptally.sources.deliveries import open_delivery
 
 
@@ -32,15 +34,20 @@ def add_commands(commands: Any) -> None:
 
     parser = command(commands, cycle, add_store, _add_mode, add_files, add_file_kind, add_results)
     parser.add_argument("--run_date", type=date.fromisoformat, help="default: every day loaded")
+    add_output(parser)
 
     parser = command(commands, backfill, add_store, add_results)
     parser.add_argument("--first_date", type=date.fromisoformat, required=True)
     parser.add_argument("--last_date", type=date.fromisoformat, required=True, help="included")
 
-    parser = command(commands, backlog, add_store, add_files, add_output)
+    parser = command(commands, backlog, add_store, add_files, add_file_kind, add_output)
     parser.add_argument("--loads_per_commit", type=int, default=LOADS_PER_COMMIT)
 
     command(commands, repair, add_store, add_results)
+    command(commands, keep_history, add_store)
+
+    parser = command(commands, rollback, add_store, add_results, add_output)
+    parser.add_argument("--load_id", type=int, action="append", required=True, help="may be repeated")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -67,7 +74,7 @@ def cycle(spark: SparkSession, args: Namespace) -> None:
             cycles.daily_cycle(store, collections, delivery, args.run_date)
         else:
             counts = cycles.load_and_recount(store, collections, delivery)
-            counts.where("recounted AND grain = 'day'").orderBy("date1", ascending=False).show()
+            options.hand_over(counts.where("recounted").orderBy("grain", "date1", "hour"), args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -77,9 +84,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def backlog(spark: SparkSession, args: Namespace) -> None:
-    """Load the unfinished loads in numbered CSV files and give the ledger."""
-    store, raw = options.file_store(spark, args), options.numbered_rows(spark, args)
-    options.hand_over(load_backlog(store, raw, args.loads_per_commit), args)
+    """Load what isn't finished of many CSV files and give the ledger. An export is one load."""
+    store = options.file_store(spark, args)
+    if args.numbered:
+        ledger = load_backlog(store, options.numbered_rows(spark, args), args.loads_per_commit)
+    else:
+        ledger = load_waiting_files(store, args.csv_file, args.loads_per_commit)
+    options.hand_over(ledger, args)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -88,6 +99,20 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     counting.recount(store, options.collections(spark, args), load_repaired(store))
 
 
+def keep_history(spark: SparkSession, args: Namespace) -> None:
+    """Keep what later loads of numbered files overwrite, so that they can be rolled back."""
+    store = options.file_store(spark, args)
+    store.require()
+    store.records.history.begin()
+
+
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw loads: restore what they overwrote, remove what they added, and recount."""
+    store, collections = options.file_store(spark, args), options.collections(spark, args)
+    loads = spark.createDataFrame(zip(args.load_id), "load_id bigint")
+    options.hand_over(withdraw_loads(store, collections, loads), args)
+
+
 def _add_mode(parser: ArgumentParser) -> None:
     modes = f"{FULL} replaces everything, {INCREMENTAL} adds to what is there"
     parser.add_argument("--incremental_run", choices=(FULL, INCREMENTAL), required=True, help=modes)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from shoptally.cli import options
-from shoptally.cli.options import add_files, add_output, add_store, command
+from shoptally.cli.options import add_file_kind, add_files, add_output, add_store, command
 from shoptally.operators.csv_exports import check_files
 from shoptally.operators.ingest import rejected_rows
 from shoptally.reports import estimates, quality
@@ -24,11 +24,11 @@ def add_commands(commands: Any) -> None:
     parser = command(commands, inspect, add_output)
     parser.add_argument("--csv_file", type=options.filled, required=True)
 
-    parser = command(commands, profile, add_files, options.add_file_kind, add_output)
+    parser = command(commands, profile, add_files, add_file_kind, add_output)
     parser.add_argument("name", choices=PROFILES)
 
-    command(commands, preview, add_store, add_files, add_output)
-    command(commands, overwritten, add_files, add_output)
+    command(commands, preview, add_store, add_files, add_file_kind, add_output)
+    command(commands, overwritten, add_files, add_file_kind, add_output)
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
@@ -44,11 +44,17 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 
 
 def preview(spark: SparkSession, args: Namespace) -> None:
-    """Show key by key what loading numbered CSV files would insert or update."""
-    stored, raw = options.store(spark, args).read(), options.numbered_rows(spark, args)
-    options.hand_over(quality.change_feed(stored, raw), args)
+    """Show what a load would do with each line of exports, or each key of numbered files."""
+    stored = options.store(spark, args).read()
+    if args.numbered:
+        options.hand_over(quality.change_feed(stored, options.numbered_rows(spark, args)), args)
+        return
+    with export_lines(spark, args.csv_file) as lines:
+        options.hand_over(quality.line_outcomes(stored, lines), args)
 
 
 def overwritten(spark: SparkSession, args: Namespace) -> None:
-    """List the rows of numbered CSV files that lose to a later row with their key."""
-    options.hand_over(quality.overwritten_events(options.numbered_rows(spark, args)), args)
+    """List the rows of CSV files that lose to a later row with their key."""
+    report = quality.overwritten_events if args.numbered else quality.overwritten_lines
+    with open_delivery(spark, args.csv_file, args.numbered, dict(args.csv_option)) as delivery:
+        options.hand_over(report(delivery.rows), args)

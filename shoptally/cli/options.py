@@ -47,6 +47,7 @@ def add_store(parser: ArgumentParser) -> None:
     parser.add_argument("--store_space", type=filled, required=True, help="folder or keyspace")
     parser.add_argument("--store_table", type=filled, required=True, help="the store inside it")
     _add_format(parser, "store", default="parquet")
+    parser.add_argument("--records_folder", help="with a connector: shared folder for its records")
 
 
 def add_results(parser: ArgumentParser) -> None:
@@ -79,8 +80,8 @@ def add_output(parser: ArgumentParser) -> None:
 def storage(args: Namespace) -> Storage:
     events = _format(args.store_format, args.store_option)
     if "result_format" not in args:
-        return Storage(events)
-    return Storage(events, _format(args.result_format, args.result_option))
+        return Storage(events, records=args.records_folder)
+    return Storage(events, _format(args.result_format, args.result_option), args.records_folder)
 
 
 def store(spark: SparkSession, args: Namespace) -> AnyStore:

@@ -1,15 +1,17 @@
 """The command that runs a stream job."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shoptally.cli.options import command, filled
+from shoptally.cli import options
+from shoptally.cli.options import add_results, add_store, command, filled
 from shoptally.sources.deliveries import NUMBERED_CSV
 from shoptally.sources.tables import JSON_LINES, PARQUET
 from shoptally.streaming.counts import LiveUserCounts, OnTimeUserCounts, SlidingUserCounts
-from shoptally.streaming.feed import FileFeed, StreamJob
+from shoptally.streaming.feed import ExportFeed, FileFeed, StreamJob
+from shoptally.streaming.inbox import watch_inbox
 from shoptally.streaming.ingest import RepeatFilter, StoreLoader
 from shoptally.streaming.users import CartMatcher, LiveVisits, UserLifetimes
 
@@ -27,22 +29,42 @@ FEED_FORMATS = {"csv": NUMBERED_CSV, "json": JSON_LINES, "parquet": PARQUET}
 
 
 def add_commands(commands: Any) -> None:
-    parser = command(commands, stream)
+    command(commands, watch, add_store, add_results, _add_inbox)
+
+    parser = command(commands, stream, _add_inbox)
     parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--inbox", type=filled, required=True, help="where numbered files arrive")
-    parser.add_argument("--inbox_format", choices=FEED_FORMATS, default="csv")
-    parser.add_argument("--folder", type=filled, required=True, help="for tables and progress")
-    parser.add_argument("--interval", help="such as '10 minutes'; without, catch up and stop")
-    parser.add_argument("--max_files_per_batch", type=int)
+    parser.add_argument(
+        "--inbox_format",
+        choices=(*FEED_FORMATS, "export"),
+        default="csv",
+        help="that of numbered files, or export for plain CSV exports",
+    )
     parser.add_argument("--load_runs", help="the table of load runs, for on_time_user_counts")
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Load the exports that arrive in a folder, and keep the published counts current."""
+    store, collections = options.store(spark, args), options.collections(spark, args)
+    feed = ExportFeed(args.inbox, args.max_files_per_batch)
+    watch_inbox(store, collections, feed, args.folder, args.interval).awaitTermination()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from arriving files."""
-    feed = FileFeed(args.inbox, FEED_FORMATS[args.inbox_format], args.max_files_per_batch)
+    if args.inbox_format in FEED_FORMATS:
+        feed = FileFeed(args.inbox, FEED_FORMATS[args.inbox_format], args.max_files_per_batch)
+    else:
+        feed = ExportFeed(args.inbox, args.max_files_per_batch)
     _job(spark, args).start(feed, args.interval).awaitTermination()
 
 
+def _add_inbox(parser: ArgumentParser) -> None:
+    parser.add_argument("--inbox", type=filled, required=True, help="where files arrive")
+    parser.add_argument("--folder", type=filled, required=True, help="for tables and progress")
+    parser.add_argument("--interval", help="such as '10 minutes'; without, catch up and stop")
+    parser.add_argument("--max_files_per_batch", type=int)
+
+
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
     if JOBS[args.job] is not OnTimeUserCounts:
         return JOBS[args.job](spark, args.folder)

@@ -11,6 +11,7 @@ from shoptally.cli.options import add_output, add_results, add_store, command
 from shoptally.functions.days import Days
 from shoptally.jobs import upkeep
 from shoptally.jobs.erasure import erase_users
+from shoptally.jobs.mart import ProductMart
 from shoptally.jobs.summaries import ActiveUserHours, DailyUserSketches
 from shoptally.reports.audits import audit_counts
 
@@ -26,6 +27,10 @@ def add_commands(commands: Any) -> None:
 
     parser = command(commands, erase, add_store, add_results)
     parser.add_argument("--users", type=options.filled, required=True, help="text, one id per line")
+    parser.add_argument("--user_hours", action="append", default=[], help="a summary to erase from")
+
+    parser = command(commands, mart, add_store)
+    parser.add_argument("--folder", type=options.filled, required=True, help="for both tables")
 
     parser = command(commands, sample, add_store)
     parser.add_argument("--sample_table", type=options.filled, required=True)
@@ -57,9 +62,15 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:
-    """Remove all events of some users from the store, and recount their days."""
+    """Remove all events of some users for good, and recount their days."""
     users = spark.read.csv(args.users, "user_id bigint", mode="FAILFAST")
-    erase_users(options.file_store(spark, args), options.collections(spark, args), users)
+    summaries = [ActiveUserHours(spark, folder) for folder in args.user_hours]
+    erase_users(options.file_store(spark, args), options.collections(spark, args), users, summaries)
+
+
+def mart(spark: SparkSession, args: Namespace) -> None:
+    """Build the product dimension and the table of daily product facts."""
+    ProductMart(spark, args.folder).build(options.store(spark, args).read())
 
 
 def sample(spark: SparkSession, args: Namespace) -> None:

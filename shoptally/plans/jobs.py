@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.jobs.arguments import FULL, CountRun
 from shoptally.jobs.count import run_count, working_set
+from shoptally.jobs.mart import ATTRIBUTES, ProductMart
 from shoptally.jobs.replay import REFUSED_RUN, RUN_LABEL, replay_counts, replay_loads
 from shoptally.jobs.summaries import ActiveUserHours
 from shoptally.operators.ingest import valid_events
@@ -132,3 +133,26 @@ FROM (
     UNION ALL SELECT user_id, date1, hour, true FROM valid)
 GROUP BY ALL
 """
+
+
+def product_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the product mart from the store, and read each day's facts with the attributes."""
+    mart = ProductMart(spark, new_folder(spark, "mart"))
+    mart.build(stored_events(spark, data_dir))
+    return mart.read()
+
+
+PRODUCT_MART_SQL = f"""
+WITH {STORED_EVENTS},
+products AS (
+    SELECT product_id,
+           {", ".join(f"any_value({a} ORDER BY event_time DESC, user_id DESC) {a}" for a in ATTRIBUTES)}
+    FROM stored GROUP BY product_id
+)
+SELECT date1, product_id, p.category_id, p.category_code, p.brand,
+       count(DISTINCT user_id) AS user_count, count(*) AS event_count,
+       count(*) FILTER (event_type = 'purchase') AS purchases,
+       coalesce(sum(price) FILTER (event_type = 'purchase'), 0) AS revenue
+FROM stored LEFT JOIN products p USING (product_id)
+GROUP BY ALL
+"""

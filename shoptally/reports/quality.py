@@ -7,9 +7,11 @@ from shoptally import schemas
 from shoptally.functions.calendar import partition_columns, utc_date
 from shoptally.functions.days import Days
 from shoptally.functions.parsing import PARSER_BY_TYPE, text_or_null
-from shoptally.operators.ingest import HAS_KEY, valid_events, with_arrival, with_typed_key
+from shoptally.operators.csv_exports import data_lines, export_rows
+from shoptally.operators.ingest import HAS_KEY, triaged, valid_events, with_arrival, with_typed_key
+from shoptally.operators.joins import join_lookup
 from shoptally.operators.keyed import latest_per_key
-from shoptally.schemas import EVENT_KEY
+from shoptally.schemas import EVENT_KEY, LINE
 from shoptally.sources.scratch import materialize
 
 ID_COLUMNS = ("product_id", "category_id", "user_id")
@@ -67,15 +69,42 @@ def change_feed(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """
     events = valid_events(raw)
     loaded = latest_per_key(events, EVENT_KEY, ["ingest_seq"])
-    touched = stored.where(Days.of(events, utc_date()).contain_event())
-    old = touched.select(*EVENT_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
+    compared = _compared(loaded, stored, Days.of(events, utc_date()))
+    return compared.select(*EVENT_KEY, "ingest_seq", "change", "changed_columns")
+
+
+def line_outcomes(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, outcome``: what loading exports would do with each of their data lines.
+
+    A line is 'refused' with its file, 'rejected' for its key, or 'overwritten' by a later line. The
+    last line of a key is an 'insert' or an 'update', or leaves the stored row 'unchanged'. Of
+    ``stored`` only the days that the lines touch are read.
+    """
+    line = list(LINE)
+    rows = materialize(triaged(export_rows(lines.select(*line, "line_text"))).drop("rejection"))
+    events = rows.where(HAS_KEY)
+    change = _compared(latest_per_key(events, EVENT_KEY, line), stored, Days.of(events, utc_date()))
+    return (
+        data_lines(lines)
+        .join(rows.selectExpr(*line, f"{HAS_KEY} AS is_valid"), line, "left")
+        .join(change.select(*line, "change"), line, "left")
+        .selectExpr(
+            *line,
+            "CASE WHEN is_valid IS NULL THEN 'refused' WHEN NOT is_valid THEN 'rejected'"
+            " ELSE coalesce(change, 'overwritten') END AS outcome",
+        )
+    )
+
+
+def _compared(loaded: DataFrame, stored: DataFrame, days: Days) -> DataFrame:
+    """Add ``change`` and ``changed_columns`` to one loaded row per key."""
+    old = stored.where(days.contain_event()).select(*EVENT_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
     differing = ", ".join(f"IF({name} <=> old.{name}, NULL, '{name}')" for name in VALUE_COLUMNS)
     return (
         loaded.join(old, list(EVENT_KEY), "left")
         .withColumn("differing", F.expr(f"IF(old IS NULL, NULL, concat_ws(',', {differing}))"))
         .selectExpr(
-            *EVENT_KEY,
-            "ingest_seq",
+            *loaded.columns,
             "CASE WHEN differing IS NULL THEN 'insert' WHEN differing = '' THEN 'unchanged'"
             " ELSE 'update' END AS change",
             "nullif(differing, '') AS changed_columns",
@@ -86,8 +115,8 @@ def change_feed(stored: DataFrame, raw: DataFrame) -> DataFrame:
 def overwritten_events(raw: DataFrame) -> DataFrame:
     """The rows that lose to a later row with their key, and whether it is the same action.
 
-    Winners are found by aggregation and written for contested keys only. The join back is thus
-    against a small table of known size, and a key with a huge number of copies needs no window.
+    Winners are found by aggregation and written for contested keys only, so a key with a huge
+    number of copies needs no window.
     """
     rows = (
         with_typed_key(raw)
@@ -108,7 +137,7 @@ def overwritten_events(raw: DataFrame) -> DataFrame:
         .where("lowest_seq < winning_seq")
     )
     return (
-        rows.join(winners, list(EVENT_KEY))
+        join_lookup(rows, winners, EVENT_KEY)
         .where("ingest_seq < winning_seq")
         .withColumn("same_action", F.col("action") == F.col("winning_action"))
         .select("ingest_seq", *EVENT_KEY, "winning_seq", "same_action")
@@ -116,6 +145,13 @@ def overwritten_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def overwritten_lines(exported: DataFrame) -> DataFrame:
+    """``overwritten_events`` for the rows of exports, which are ordered by file and line."""
+    lost = overwritten_events(exported.withColumn("ingest_seq", F.struct(*LINE)))
+    winner = (f"winning_seq.{name} AS winning_{name}" for name in LINE)
+    return lost.selectExpr("ingest_seq.*", *EVENT_KEY, *winner, "same_action")
+
+
 def late_arrivals(raw: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Per event day, the rows that came on a later day and the users a same-day count misses."""
     delay = F.unix_seconds("arrived_at") - F.unix_seconds("event_time")

@@ -89,8 +89,12 @@ def test_a_cycle_can_use_other_formats(spark, run, tmp_path):
     [
         ("inspect EXPORT", "data_lines", [4]),
         ("profile weeks EXPORT", "week", [1, 52]),
-        ("preview STORE NUMBERED", "change", ["insert", "unchanged"]),
-        ("overwritten NUMBERED", "ingest_seq", [2]),
+        ("preview STORE NUMBERED --numbered", "change", ["insert", "unchanged"]),
+        ("preview STORE EXPORT", "outcome", ["insert", "overwritten", "rejected", "unchanged"]),
+        ("overwritten NUMBERED --numbered", "ingest_seq", [2]),
+        ("overwritten EXPORT", "winning_line_no", [4]),
+        ("backlog STORE EXPORT", "rows_rejected", [1]),
+        ("cycle STORE EXPORT RESULTS --incremental_run 1", "grain", ["day", "day", "hour", "hour"]),
         ("lateness NUMBERED --load_runs HERE/runs", "late_rows", [0, 1]),
         ("report peak_hours STORE", "peak_hour", [10]),
         ("local_counts STORE --zone Pacific/Kiritimati", "date1", [SUNDAY, SUNDAY]),
@@ -108,3 +112,17 @@ def test_a_result_can_be_written_to_a_folder(spark, run, store, tmp_path, line,
 def test_a_stream_catches_up_and_stops(run, collections):
     run("stream user_counts --inbox HERE/inbox --folder HERE")
     assert values(collections.daily.documents()) == [(SATURDAY, 1), (SUNDAY, 1)]
+
+
+def test_a_stream_takes_plain_exports(run, collections, tmp_path):
+    write_csv(tmp_path / "exports/one.csv", list(schemas.EVENT)[::-1], ROWS)
+    run("stream user_counts --inbox HERE/exports --inbox_format export --folder HERE")
+    assert values(collections.daily.documents()) == [(SATURDAY, 1), (SUNDAY, 1)]
+
+
+def test_a_load_can_be_rolled_back(spark, run, store, collections):
+    store.overwrite(events_frame(spark))
+    run("keep_history STORE")
+    run("cycle STORE NUMBERED RESULTS --numbered --incremental_run 1")
+    run("rollback STORE RESULTS --load_id 1")
+    assert values(collections.daily.documents()) == [(SUNDAY, 1)]
