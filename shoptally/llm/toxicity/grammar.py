@@ -8,7 +8,7 @@ reported. A clause ends with its sentence or at a word such as "but".
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 import ahocorasick
@@ -100,10 +100,11 @@ def composed_grammar() -> Transducer:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Insults beyond the built-in ones: whole words, and stems that any ending may follow."""
+    """Insults beyond the built-in ones: whole words, and stems with any but the harmless endings."""
 
-    words: frozenset[str] = field(default_factory=frozenset)
-    stems: frozenset[str] = field(default_factory=frozenset)
+    words: frozenset[str] = frozenset()
+    stems: frozenset[str] = frozenset()
+    harmless: frozenset[str] = frozenset()
 
 
 class Matcher:
@@ -112,7 +113,8 @@ class Matcher:
     def __init__(self, lexicon: Lexicon, grammar: Transducer) -> None:
         self.grammar, self.stems = grammar, lexicon.stems
         self.stem_lengths = sorted(set(map(len, lexicon.stems)))
-        self.classes = dict.fromkeys(lexicon.words, INSULT) | WORD_CLASSES
+        learned = dict.fromkeys(lexicon.harmless, OTHER) | dict.fromkeys(lexicon.words, INSULT)
+        self.classes = learned | WORD_CLASSES
         self.triggers = ahocorasick.Automaton()
         for word, kind in (*self.classes.items(), *((stem, INSULT) for stem in self.stems)):
             if kind in (INSULT, VIOLENCE):
@@ -138,5 +140,5 @@ class Matcher:
     def _class_of(self, token: str) -> str:
         if token in self.classes:
             return self.classes[token]
-        has_stem = any(token[:length] in self.stems for length in self.stem_lengths)
-        return INSULT if has_stem else OTHER
+        stems = (token[:length] for length in self.stem_lengths if length < len(token))
+        return OTHER if self.stems.isdisjoint(stems) else INSULT

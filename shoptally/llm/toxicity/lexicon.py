@@ -7,7 +7,7 @@ from shoptally.llm.toxicity.grammar import Lexicon
 from shoptally.llm.toxicity.vocabulary import INSULT, WORD_CLASSES
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.keyed import top_per_key
-from shoptally.sources.scratch import temporary_table
+from shoptally.sources.scratch import materialize, temporary_folder
 
 STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TERMS = 100_000
@@ -26,41 +26,40 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
 
     Candidates are the words and stems that hardly occur in clean texts. Many do so by chance, as any
     rare word of a much-copied toxic text does. So each distinct toxic text votes for its few
-    strongest candidates, and only terms with several votes are kept.
+    strongest candidates, and only terms with several votes are kept. Words that have such a stem but
+    are as common in clean texts are noted as harmless.
     """
     text = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     word = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))).alias("word")
-    voters = labelled.where("label = 1").select(F.xxhash64("text").alias("voter"), "text")
-    narrowest_of_strongest = [F.desc("strength"), F.asc("is_stem"), F.desc(F.length("term"))]
-    with (
-        temporary_table(_candidates(labelled.select("label", word))) as candidates,
-        temporary_table(voters) as voters,
-    ):
-        ballots = _with_terms(voters.select("voter", word)).join(broadcast_if_small(candidates), _TERM)
-        by_word = top_per_key(ballots, ["voter", "word"], narrowest_of_strongest, 1)
-        elected = (
-            top_per_key(by_word, ["voter"], [F.desc("strength"), F.asc("word")], VOTES_PER_DOCUMENT)
-            .groupBy(_TERM)
-            .agg(F.count_distinct("voter").alias("votes"))
-            .where(F.col("votes") >= MIN_VOTES)
-            .orderBy(F.desc("votes"), *_TERM)
+    grammar_words = [word for word, kind in WORD_CLASSES.items() if kind != INSULT]
+    with temporary_folder(labelled.sparkSession, "lexicon") as folder:
+        counts = materialize(
+            labelled.select("label", word)
+            .groupBy("word")
+            .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
+            folder,
+        ).where(~F.col("word").isin(grammar_words))
+        voters = labelled.where("label = 1").select(F.xxhash64("text").alias("voter"), word)
+        candidates = broadcast_if_small(materialize(_candidates(counts), folder))
+        elected = materialize(_elected(_with_terms(voters).join(candidates, _TERM), max_terms), folder)
+        harmless = (
+            _with_terms(counts.where(F.col("clean") >= F.greatest("toxic", F.lit(2))))
+            .join(F.broadcast(elected), _TERM)
+            .orderBy(F.desc("clean"), "word")
             .limit(max_terms)
-            .collect()
         )
-    return Lexicon(
-        words=frozenset(row.term for row in elected if not row.is_stem),
-        stems=frozenset(row.term for row in elected if row.is_stem),
-    )
+        terms = elected.collect()
+        return Lexicon(
+            words=frozenset(row.term for row in terms if not row.is_stem),
+            stems=frozenset(row.term for row in terms if row.is_stem),
+            harmless=frozenset(row.word for row in harmless.collect()),
+        )
 
 
-def _candidates(occurrences: DataFrame) -> DataFrame:
-    """``term, is_stem, strength``, from a row of ``label, word`` for each word of each text."""
-    grammar_words = [word for word, kind in WORD_CLASSES.items() if kind != INSULT]
-    by_word = occurrences.groupBy("word").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    )
+def _candidates(counts: DataFrame) -> DataFrame:
+    """``term, is_stem, strength``, from the numbers of toxic and clean texts that have each word."""
     return (
-        _with_terms(by_word.where(~F.col("word").isin(grammar_words)))
+        _with_terms(counts)
         .groupBy(_TERM)
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= F.greatest(F.lit(MIN_TOXIC_DOCUMENTS), MIN_ODDS * F.col("clean")))
@@ -68,11 +67,24 @@ def _candidates(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _elected(ballots: DataFrame, max_terms: int) -> DataFrame:
+    narrowest_of_strongest = [F.desc("strength"), F.asc("is_stem"), F.desc(F.length("term"))]
+    by_word = top_per_key(ballots, ["voter", "word"], narrowest_of_strongest, 1)
+    return (
+        top_per_key(by_word, ["voter"], [F.desc("strength"), F.asc("word")], VOTES_PER_DOCUMENT)
+        .groupBy(_TERM)
+        .agg(F.count_distinct("voter").alias("votes"))
+        .where(F.col("votes") >= MIN_VOTES)
+        .orderBy(F.desc("votes"), *_TERM)
+        .limit(max_terms)
+    )
+
+
 def _with_terms(words: DataFrame) -> DataFrame:
     """Each row once for its whole ``word``, and once for each of that word's stems."""
     return (
         words.withColumn("stem_length", F.explode(F.lit([0, *STEM_LENGTHS])))
-        .where("length(word) >= stem_length")
+        .where("length(word) > stem_length")
         .withColumn("is_stem", F.col("stem_length") > 0)
         .withColumn("term", F.expr("if(is_stem, left(word, stem_length), word)"))
     )

@@ -67,12 +67,21 @@ def test_token_file_index(spark, folder, texts):
     assert bag(queries.token_file_index(spark, folder).collect()) == bag(expected)
 
 
-@pytest.mark.parametrize(
-    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
-)
-def test_both_classes_are_recognised_on_held_out_labels(spark, data_root, query, label):
+def held_out_with_labels(spark, data_root, query):
     folder = str(data_root / "sf0.1")
     held_out = query(spark, folder).where("held_out")
-    judged = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
-    for kind in (0, 1):
-        assert np.mean([row.predicted == kind for row in judged if row[label] == kind]) > 0.95
+    return held_out.join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
+
+
+def test_quality_on_held_out_labels(spark, data_root):
+    judged = held_out_with_labels(spark, data_root, queries.quality_scores)
+    assert (judged.predicted == judged.quality).groupby(judged.quality).mean().min() > 0.99
+
+
+def test_toxicity_on_held_out_labels(spark, data_root):
+    judged = held_out_with_labels(spark, data_root, queries.toxicity_scores)
+    is_right = judged.predicted == judged.toxic
+    assert is_right[judged.toxic == 0].mean() > 0.99
+    assert is_right[(judged.toxic == 1) & (judged.quality == 1)].mean() > 0.99
+    # One in twenty texts that are labelled toxic is junk without any insult in it.
+    assert is_right[judged.toxic == 1].mean() >= 0.95

@@ -56,13 +56,13 @@ def test_insults_are_learned_from_labelled_documents(spark):
         chance, parts = random.Random(number), prose(number).split(" ")
         for insult in chance.choices(INVENTED_INSULTS, [9, 9] + [1] * 27, k=3 * (number % 5 == 0)):
             parts.insert(chance.randrange(len(parts)), insult)
-        return " ".join(parts)
+        return " ".join(parts) + " wraxling" * (number % 100 == 1) * 3
 
     copies = [(n, text_of(0) + " quixotic") for n in range(1000, 1020)]
     known = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n, _ in copies]
     docs = documents(spark, [*((n, text_of(n)) for n in range(500)), *copies, (2000, None)])
     model = fit_toxicity_model(docs, labels(spark, [*known, (2000, 0), (None, 1), (301, None)]))
-    assert model.lexicon == Lexicon(frozenset({"yuk", "zog"}), frozenset({"wrax"}))
+    assert model.lexicon == Lexicon(*map(frozenset, (["yuk", "zog"], ["wrax"], ["wraxling"])))
     flagged = model.score(docs).where("doc_id BETWEEN 300 AND 499 AND score >= 0.3").collect()
     assert sorted(row.doc_id for row in flagged) == list(range(300, 500, 5))
 
