@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,7 @@ from shoptally.llm.batches import as_lists, list_lengths
 from shoptally.llm.groups import every_share, share_of
 from shoptally.llm.samples import bounded_sample
 from shoptally.operators.keyed import top_per_key
+from shoptally.session import shuffle_partitions
 from shoptally.sources.scratch import materialize
 
 PIVOTS = 32
@@ -68,10 +69,8 @@ class PivotTable:
         that share an id, the one with the least vector counts.
         """
         squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-        usable = (
-            vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-            .where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-        )
+        typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+        usable = typed.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
         sample = bounded_sample(usable, "vec_id", pivot_sample).toArrow()
         chosen = far_apart(_matrix(sample["vector"].combine_chunks()), pivots)
         single = top_per_key(usable, ["vec_id"], [F.col("vector")], 1).drop("position")
@@ -92,16 +91,17 @@ class PivotTable:
         count, query_count = self.rows.select(F.count("*"), F.count_if(is_query)).first()
         rows = max(math.ceil(query_count / tile_queries), 1)
         columns = max(math.ceil(count / tile_candidates), 1)
+        tasks = min(rows * columns, shuffle_partitions(self.rows.sparkSession))
 
-        def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        def tiled(side: DataFrame, row: Column, column: Column) -> GroupedData:
             placed = side.withColumn("row", row).withColumn("column", column)
-            tile = F.expr(f"row * {columns} + column").alias("tile")
-            return placed.select(tile, *side.columns).repartitionById(rows * columns, "tile")
+            task = F.expr(f"int((bigint(row) * {columns} + column) % {tasks})")
+            dealt = placed.withColumn("task", task).repartitionById(tasks, "task")
+            return dealt.groupBy("task", "row", "column")
 
         queries = tiled(self.rows.where(is_query), share_of("vec_id", rows), every_share(columns))
         candidates = tiled(self.rows, every_share(rows), share_of("vec_id", columns))
-        tiles = queries.groupBy("tile").cogroup(candidates.groupBy("tile"))
-        matches = tiles.applyInArrow(
+        matches = queries.cogroup(candidates).applyInArrow(
             lambda asked, stored: _searched(asked, stored, k), from_arrow_schema(_MATCHES)
         )
         best = top_per_key(matches, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
