@@ -95,8 +95,9 @@ def fit_quality_model(
     examples = labelled.select(or_empty(F.col("text")).cast("binary").alias("text"), "label")
     columns = ", ".join(f"{name} double" for name in (*STATISTICS, "label"))
     with temporary_table(examples.mapInArrow(_measured, columns).where("log_words > 0")) as rows:
-        spreads = rows.select(*(F.stddev_pop(name) for name in STATISTICS)).first()
-        widths = bandwidth * np.array([spread or 1.0 for spread in spreads])
+        # A statistic on which all labelled texts agree mustn't make every other text look strange.
+        spreads = (F.greatest(F.stddev_pop(name), F.lit(least)) for name, least in STATISTICS.items())
+        widths = bandwidth * np.array(rows.select(*spreads).first())
         features = FourierFeatures.draw(widths, fourier_features, seed)
         gram, moments = _normal_equations(rows, features)
         inverse = np.linalg.pinv(gram + ridge * np.eye(len(features)), hermitian=True)

@@ -7,20 +7,21 @@ from collections import Counter
 
 import numpy as np
 
-STATISTICS = (
-    "log_words",
-    "log_word_length",
-    "log_line_words",
-    "short_word_share",
-    "vocabulary_richness",
-    "commonest_word_share",
-    "stutter_share",
-    "repeated_line_share",
-    "upper_case_share",
-    "digit_share",
-    "sentence_mark_share",
-    "symbol_share",
-)
+# Each statistic with the least change in it that can matter.
+STATISTICS = {
+    "log_words": 0.5,
+    "log_word_length": 0.1,
+    "log_line_words": 0.5,
+    "short_word_share": 0.05,
+    "vocabulary_richness": 0.05,
+    "commonest_word_share": 0.05,
+    "stutter_share": 0.05,
+    "repeated_line_share": 0.05,
+    "upper_case_share": 0.02,
+    "digit_share": 0.02,
+    "sentence_mark_share": 0.02,
+    "symbol_share": 0.02,
+}
 
 # Beyond this, length says nothing more, and would only set a book apart from all labelled texts.
 _LONG_ENOUGH_WORDS = 300
