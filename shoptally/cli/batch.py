@@ -47,7 +47,7 @@ def add_commands(commands: Any) -> None:
     command(commands, keep_history, add_store)
 
     parser = command(commands, rollback, add_store, add_results, add_output)
-    parser.add_argument("--load_id", type=int, action="append", required=True, help="may be repeated")
+    parser.add_argument("--load_id", type=int, action="append", required=True, help="repeatable")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:

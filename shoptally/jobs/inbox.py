@@ -51,5 +51,5 @@ def _figures(batch: Batch) -> DataFrame:
     return (
         rows.unionByName(batch.delivery.files, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.count("is_rejected").alias("rows_read"), F.count_if("is_rejected").alias("rows_rejected"))
+        .agg(F.expr("count(is_rejected) rows_read"), F.expr("count_if(is_rejected) rows_rejected"))
     )

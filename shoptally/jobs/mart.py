@@ -10,7 +10,12 @@ from shoptally.session import run_together
 from shoptally.sources.tables import Table, WeeklyTable
 
 ATTRIBUTES = ("category_id", "category_code", "brand")
-MEASURES = dict.fromkeys(("user_count", "event_count", "purchases"), "bigint") | {"revenue": "double"}
+MEASURES = {
+    "user_count": "bigint",
+    "event_count": "bigint",
+    "purchases": "bigint",
+    "revenue": "double",
+}
 
 
 class ProductMart:
@@ -36,7 +41,8 @@ class ProductMart:
 
     def read(self) -> DataFrame:
         """Every fact with its product's attributes. A product has at most one fact per day."""
-        facts, products = self.product_days.read().alias("fact"), self.products.read().alias("product")
+        facts = self.product_days.read().alias("fact")
+        products = self.products.read().alias("product")
         joined = facts.join(products, F.expr("fact.product_id <=> product.product_id"), "left")
         return joined.select("date1", "fact.product_id", *ATTRIBUTES, *MEASURES)
 

@@ -52,7 +52,7 @@ class Storage:
 
     def _records_of(self, space: str, table: str) -> str:
         if not self.records:
-            raise ValueError("a connector needs a shared folder for records, such as the quarantine")
+            raise ValueError("a connector needs a shared folder for its records")
         return f"{self.records}/{space}/{table}"
 
 

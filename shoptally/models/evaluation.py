@@ -18,7 +18,7 @@ class NotConverged(RuntimeError):
 
 
 class QualityLog(Table):
-    """A row for each measure of each evaluation. By default it lies in the session's shared folder."""
+    """A row for each measure of each evaluation, by default in the session's shared folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         columns = {"model": "string", "evaluated_at": "timestamp", "measure": "string"}

@@ -36,11 +36,13 @@ def join_lookup(
     key = list(key)
     if _json_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    needed = f"least(ceil(count / {ROWS_PER_SALT}), {shuffle_partitions(rows.sparkSession)}) AS salts"
+    tasks = shuffle_partitions(rows.sparkSession)
+    needed = f"least(ceil(count / {ROWS_PER_SALT}), {tasks}) AS salts"
     frequent = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_SALT)
     frequent = frequent.orderBy(F.desc("count")).limit(SALTED_KEYS).selectExpr(*key, needed)
     frequent, salts = F.broadcast(materialize(frequent)), F.coalesce("salts", F.lit(1))
-    dealt = rows.join(frequent, key, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    dealt = rows.join(frequent, key, "left")
+    dealt = dealt.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.join(frequent, key, "left")
     repeated = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("salts").join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.jobs.arguments import FULL, CountRun
 from shoptally.jobs.count import run_count, working_set
-from shoptally.jobs.mart import ATTRIBUTES, ProductMart
+from shoptally.jobs.mart import ProductMart
 from shoptally.jobs.replay import REFUSED_RUN, RUN_LABEL, replay_counts, replay_loads
 from shoptally.jobs.summaries import ActiveUserHours
 from shoptally.operators.ingest import valid_events
@@ -146,7 +146,9 @@ PRODUCT_MART_SQL = f"""
 WITH {STORED_EVENTS},
 products AS (
     SELECT product_id,
-           {", ".join(f"any_value({a} ORDER BY event_time DESC, user_id DESC) {a}" for a in ATTRIBUTES)}
+           any_value(category_id ORDER BY event_time DESC, user_id DESC) AS category_id,
+           any_value(category_code ORDER BY event_time DESC, user_id DESC) AS category_code,
+           any_value(brand ORDER BY event_time DESC, user_id DESC) AS brand
     FROM stored GROUP BY product_id
 )
 SELECT date1, product_id, p.category_id, p.category_code, p.brand,

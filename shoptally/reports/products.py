@@ -69,7 +69,8 @@ def bought_together(events: DataFrame) -> DataFrame:
     items = materialize(bought.distinct())
     all_baskets = items.select(F.count_distinct(*SESSION_KEY)).scalar()
     baskets_holding = materialize(items.groupBy("product_id").count())
-    pairs = co_occurrences(items, SESSION_KEY, "product_id").toDF("product_a", "product_b", "baskets")
+    pairs = co_occurrences(items, SESSION_KEY, "product_id")
+    pairs = pairs.toDF("product_a", "product_b", "baskets")
     for side in ("a", "b"):
         holding = baskets_holding.toDF(f"product_{side}", f"with_{side}")
         pairs = join_lookup(pairs, holding, [f"product_{side}"])

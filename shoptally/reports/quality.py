@@ -98,7 +98,8 @@ def line_outcomes(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _compared(loaded: DataFrame, stored: DataFrame, days: Days) -> DataFrame:
     """Add ``change`` and ``changed_columns`` to one loaded row per key."""
-    old = stored.where(days.contain_event()).select(*EVENT_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
+    touched = stored.where(days.contain_event())
+    old = touched.select(*EVENT_KEY, F.struct(*VALUE_COLUMNS).alias("old"))
     differing = ", ".join(f"IF({name} <=> old.{name}, NULL, '{name}')" for name in VALUE_COLUMNS)
     return (
         loaded.join(old, list(EVENT_KEY), "left")

@@ -48,7 +48,8 @@ def open_delivery(
 ) -> Iterator[Delivery]:
     """The exports or numbered files in a file, folder or glob pattern, valid within the block.
 
-    No files, or exports that are all refused, are an error, so that a wrong path can't empty a store.
+    No files, or exports that are all refused, are an error, so that a wrong path can't empty a
+    store.
     """
     if numbered:
         yield numbered_delivery(spark, path, options)
@@ -92,9 +93,9 @@ def export_delivery(
 
 
 def list_files(spark: SparkSession, path: str, only: Sequence[str] = ()) -> DataFrame:
-    """``path, file_name, length, modificationTime`` of the files that aren't empty. None is opened."""
+    """``path, file_name, length, modificationTime`` of the files that aren't empty, unopened."""
     files = _loaded(spark.read.format("binaryFile"), path, only)
-    name = F.col("export").cast("string") if "export" in files.columns else F.col("_metadata.file_path")
+    name = F.expr("string(export)" if "export" in files.columns else "_metadata.file_path")
     return files.select("path", name.alias("file_name"), "length", "modificationTime")
 
 
@@ -133,7 +134,8 @@ def export_lines(spark: SparkSession, path: str, only: Sequence[str] = ()) -> It
         # Hadoop's reader swallows a byte order mark. It shows in the three bytes that the lines
         # don't account for, or two if the last line has no end.
         unread = F.col("size") - F.sum("bytes").over(Window.partitionBy("file_name", "piece"))
-        has_mark = (F.col("split_start") == 0) & unread.isin(2, 3) & ~F.col("piece").rlike(_COMPRESSED)
+        is_plain_start = (F.col("split_start") == 0) & ~F.col("piece").rlike(_COMPRESSED)
+        has_mark = is_plain_start & unread.isin(2, 3)
         shifts = (
             lines.groupBy("file_name", "piece", "size", "split_start", *split)
             .agg(

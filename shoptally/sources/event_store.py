@@ -46,7 +46,7 @@ class EventStore(DailyTable):
             raise FileNotFoundError(f"no event store at {self.path}; run a full load first")
 
     def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
-        """A plain table with the store's columns has no folders to choose from, and is read whole."""
+        """A plain table with the store's columns has no folders to pick, and is read whole."""
         self.require()
         has_folders = folders.entries(self.spark, self.path, f"{self._data_prefix}*")
         return super().read_partitions(partitions if has_folders else [()])
@@ -87,10 +87,11 @@ class EventStore(DailyTable):
             F.regexp_extract(path, _DATA_FILE_PATH, group).cast("int").alias(name)
             for group, name in enumerate(self.partition_by, 1)
         )
-        return files.groupBy(*folder).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        by_day = files.groupBy(*folder)
+        return by_day.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def rewrite_files(self, wanted: DataFrame) -> None:
-        """Rewrite each ``epoch_day`` of ``wanted`` as at most its number of ``files``, in one write.
+        """Rewrite each ``epoch_day`` of ``wanted`` as at most so many ``files``, in one write.
 
         Each file is a stretch of time with an even share of the day's rows. The windows here see
         one row per day, or per second of a day.
@@ -104,7 +105,8 @@ class EventStore(DailyTable):
         timed = rows.withColumn("second", time_slot("event_time", 1))
         in_day = Window.partitionBy("epoch_day")
         rows_before = F.sum("count").over(in_day.orderBy("second")) - F.col("count")
-        file = F.col("first_file") + F.floor(rows_before * F.col("files") / F.sum("count").over(in_day))
+        rows_of_day = F.sum("count").over(in_day)
+        file = F.col("first_file") + F.floor(rows_before * F.col("files") / rows_of_day)
         file_of_second = (
             timed.groupBy("epoch_day", "second")
             .count()

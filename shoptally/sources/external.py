@@ -79,7 +79,9 @@ class ExternalCollection:
     it all, that copy stands for the collection, and the next write sends it again.
     """
 
-    def __init__(self, spark: SparkSession, connector: Connector, fields: schemas.Columns, path: str):
+    def __init__(
+        self, spark: SparkSession, connector: Connector, fields: schemas.Columns, path: str
+    ):
         self.spark = spark
         self.connector = connector
         self.fields = fields

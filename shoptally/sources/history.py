@@ -35,7 +35,7 @@ class LoadHistory:
             self.withdrawn.clear()
 
     def enter(self, events: DataFrame, stored: DataFrame, days: Days) -> DataFrame:
-        """Note ``events`` before they replace ``stored`` rows; return their keys' standing versions."""
+        """Note ``events`` before they replace ``stored`` rows; give their keys' live versions."""
         if not _ORIGIN.keys() <= set(events.columns):
             raise ValueError("a store that keeps a history takes only numbered files")
         self.versions.finish_interrupted_swap()

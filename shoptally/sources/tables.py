@@ -68,7 +68,7 @@ class Table:
         return self.read_partitions([()])
 
     def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
-        """The rows with these values of the leading partition columns. No other folder is listed."""
+        """The rows with these values of the leading partition columns. Nothing else is listed."""
         if self._unfinished_swaps():
             raise InterruptedWrite(f"a write to {self.path} hasn't finished; run it again")
         paths = [p for p in map(self._partition_path, partitions) if folders.exists(self.spark, p)]
@@ -162,7 +162,7 @@ class Table:
     def _empty(self, folder: str) -> None:
         self._require_only_data(folder)
         # Without rows a plain write still leaves a file, and a partitioned one doesn't.
-        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write.partitionBy("part")
+        nothing = self.spark.sql("SELECT 0 AS a, 0 AS b WHERE false").write.partitionBy("a")
         nothing.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
@@ -316,9 +316,10 @@ class DailyTable(WeeklyTable):
         for week, wanted in sorted(by_week.items()):
             names = folders.entries(self.spark, self._partition_path(week), _DATA)
             if not all(name.startswith("epoch_day=") for name in names):
-                raise ValueError(f"{self._partition_path(week)} has files outside the days' folders")
+                raise ValueError(f"week {week} of {self.path} has files outside the days' folders")
             present = {int(name.removeprefix("epoch_day=")) for name in names}
-            partitions += [week] if present <= wanted else [(*week, day) for day in present & wanted]
+            chosen = sorted(present & wanted)
+            partitions += [week] if present <= wanted else [(*week, day) for day in chosen]
         return partitions
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ class UserLifetimes(StreamJob):
     """When each user was first and last seen, and on how many days.
 
     This result isn't tied to a stretch of time, so it is a streaming aggregation in Spark's state
-    store, with one row per user. A batch writes only the users that it changes, and of a user's rows
-    that of the latest batch counts. Every 16th batch absorbs the 15 before it, every 256th the 255
-    before it and so on, so a row is rewritten a logarithmic number of times.
+    store, with one row per user. A batch writes only the users that it changes, and of a user's
+    rows that of the latest batch counts. Every 16th batch absorbs the 15 before it, every 256th the
+    255 before it and so on, so a row is rewritten a logarithmic number of times.
     """
 
     MERGE_EVERY = 16

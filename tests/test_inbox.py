@@ -39,7 +39,8 @@ def test_a_watched_inbox_is_loaded_and_counted_despite_a_stop(spark, store, coll
     catch_up()
 
     assert values(store.read(), "user_id", "brand") == [(1, "later batch"), (2, None), (9, None)]
-    assert values(collections.read()) == counted_by_hand([(at(NOON), 1), (at(LATE), 2), (at(LATE), 9)])
+    moments = [(at(NOON), 1), (at(LATE), 2), (at(LATE), 9)]
+    assert values(collections.read()) == counted_by_hand(moments)
     assert values(store.records.quarantine.read(), "user_id") == [("guest",), ("nobody",)]
     assert values(store.records.refused_files.read(), "header") == [("when,who",)]
     ledger = values(store.records.finished_files.read(), "file_name", "rows_read", "rows_rejected")

@@ -6,7 +6,16 @@ from shoptally.jobs.count import count_all
 from shoptally.jobs.load import load_incremental
 from shoptally.jobs.rollback import withdraw_loads
 from shoptally.sources.deliveries import Delivery
-from tests.rows import counted_by_hand, data_files, event, events_frame, frame, raw, raw_frame, values
+from tests.rows import (
+    counted_by_hand,
+    data_files,
+    event,
+    events_frame,
+    frame,
+    raw,
+    raw_frame,
+    values,
+)
 from tests.stops import stopped_after
 
 NOON = "2019-12-29 12:00"
@@ -32,13 +41,15 @@ def test_a_withdrawn_load_leaves_no_trace_despite_a_stop(spark, store, collectio
 
     with stopped_after(store, "replace_partitions"):
         withdraw_loads(store, collections, loads(spark, 2))
-    assert values(withdraw_loads(store, collections, loads(spark, 2)), "user_id", "action", "brand") == [
+    changes = withdraw_loads(store, collections, loads(spark, 2))
+    assert values(changes, "user_id", "action", "brand") == [
         (1, "restored", "stored"),
         (2, "restored", "load 1"),
         (4, "removed", None),
     ]
     assert values(store.records.quarantine.read(), "user_id") == [("guest",)]
-    assert values(collections.read()) == counted_by_hand(values(store.read(), "event_time", "user_id"))
+    moments = values(store.read(), "event_time", "user_id")
+    assert values(collections.read()) == counted_by_hand(moments)
     assert other_day and other_day <= data_files(store.path)
 
     load_incremental(store, faulty)

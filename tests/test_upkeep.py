@@ -94,7 +94,7 @@ def test_erased_users_leave_the_store_and_the_counts_despite_a_stop(spark, store
     assert data_files(f"{store.path}/year=2019/week=50") == untouched
 
 
-def test_neither_a_repair_nor_a_load_brings_an_erased_user_back(spark, store, collections, tmp_path):
+def test_no_repair_or_load_brings_an_erased_user_back(spark, store, collections, tmp_path):
     # The faulty ids and times are made up for the test.
     rows = [raw(n, f"2019-12-2{n}", user) for n, user in enumerate([7, "u7", 8, "u8", "guest"])]
     rows.append(raw(5, "2019-12-29", 7, event_time="2019-12-29T10:00:00Z"))

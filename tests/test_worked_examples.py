@@ -19,7 +19,7 @@ def december(day):
 
 
 def active_on(spark, days_by_user):
-    visits = (event(str(december(day)), user) for user, days in days_by_user.items() for day in days)
+    visits = (event(str(december(n)), user) for user, days in days_by_user.items() for n in days)
     return events_frame(spark, *visits)
 
 
@@ -108,7 +108,11 @@ def test_a_rush_and_an_outage_stand_out_from_the_median_of_four_weeks(spark):
 
 
 def test_a_cart_is_abandoned_after_a_day_without_purchase_or_removal(spark):
-    actions = {1: ["purchase", "cart", "view"], 2: ["cart", "purchase"], 3: ["cart", "remove_from_cart"]}
+    actions = {
+        1: ["purchase", "cart", "view"],
+        2: ["cart", "purchase"],
+        3: ["cart", "remove_from_cart"],
+    }
     rows = [
         event(f"2019-12-01 0{n}:00", user, product_id=5, event_type=kind, price=float(n))
         for user, kinds in actions.items()
