@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, drop copies, mix the sources and tokenize.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All
-but the last return rows of ``docs`` with all their columns, whatever these are called. No stage cuts
-a text, and an empty table gives an empty result.
+but the last return rows of ``docs`` with all their columns, whatever these are called. No stage
+cuts a text, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep one row with the largest id. Null is empty, and rows without an id go."""
+    """Of equal texts, keep one row with the largest id. Null is empty; rows without an id go."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80 percent of their five-word runs, keep one row with the least id.
+    """Of texts linked by 80 percent of their five-word runs, keep one row with the least id.
 
     Null and blank texts are linked with nothing and stay. Rows without an id go.
     """
