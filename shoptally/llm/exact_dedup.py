@@ -10,11 +10,11 @@ from shoptally.sources.scratch import materialize, temporary_folder
 
 
 def exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept, text_sha256`` of each row; the largest id of a text stays.
+    """``doc_id, keep_id, group_size, kept, text_sha256`` of each row; the largest id stays.
 
-    With an ``index``, the documents are added to it, and the result covers all that it holds. A null
-    text counts as empty, and texts of any length are compared whole. Repeated rows are each returned
-    and counted, and a row without an id takes no part.
+    With an ``index``, the documents are added to it, and the result covers all that it holds. A
+    null text counts as empty, and texts of any length are compared whole. Repeated rows are each
+    returned and counted, and a row without an id takes no part.
     """
     if index is None:
         with temporary_folder(docs.sparkSession, "hash-index") as folder:

@@ -1,12 +1,13 @@
 """An extendible-hash index of texts on shared files (Fagin et al., 1979), in DataFrame code only.
 
-A text's key is a 63-bit hash. A bucket owns the keys with one prefix, and is numbered by that prefix
-behind a leading 1: bucket 1 owns all keys, and bucket b splits into 2b and 2b + 1. The directory
-maps every prefix of the greatest length in use to its bucket, and doubles when that length grows.
+A text's key is a 63-bit hash. A bucket owns the keys with one prefix, and is numbered by that
+prefix behind a leading 1: bucket 1 owns all keys, and bucket b splits into 2b and 2b + 1. The
+directory maps every prefix of the greatest length in use to its bucket, and doubles when that
+length grows.
 
 Each insert is a generation. It writes the buckets that it touches or splits, and then a directory
-that says in which generation each bucket lies. No file is ever changed, so an insert that is stopped
-leaves the index as it was. An index takes one writer at a time.
+that says in which generation each bucket lies. No file is ever changed, so an insert that is
+stopped leaves the index as it was. An index takes one writer at a time.
 
 A bucket has a row for each document. A *head* row holds a text, and the rows with the same bytes
 point to it. The heads of one key are its chain. A key with very many rows is dealt over several
@@ -17,7 +18,7 @@ import math
 from collections.abc import Set
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.llm.groups import salt_counts, share_of
@@ -59,6 +60,7 @@ class HashIndex:
         stored, homes = self._entries(), self.buckets()
         together = keyed.unionByName(stored, allowMissingColumns=True)
         generation = max(self._generations(), default=0) + 1
+        folder = self._folder(generation)
         with temporary_table(_load_by_key(together)) as loads:
             already_split = {old >> up for old in homes for up in range(1, old.bit_length())}
             slots = grown_directory(already_split | self._overfull(loads))
@@ -68,13 +70,13 @@ class HashIndex:
             moving = self._entries({b: home for b, home in homes.items() if b not in staying})
             incoming = keyed.unionByName(moving, allowMissingColumns=True)
             chained = self._chained(self._located(incoming, slots), loads, len(set(slots)))
-            chained.write.partitionBy("bucket").parquet(self._folder(generation), compression="zstd")
+            chained.write.partitionBy("bucket").parquet(folder, compression="zstd")
         homes = [staying.get(bucket, generation) for bucket in slots]
         directory = self._table(bucket=slots, generation=homes)
-        directory.write.parquet(f"{self._folder(generation)}/directory")
+        directory.write.parquet(f"{folder}/directory")
 
     def groups(self) -> DataFrame:
-        """``doc_id, keep_id, group_size, text_sha256`` of each row: its text's largest id and rows."""
+        """``doc_id, keep_id, group_size, text_sha256``: each row and what its text has in all."""
         stored, head = self._entries(), ["key", "head_id"]
         by_head = stored.groupBy(*head).agg(
             F.max("doc_id").alias("keep_id"),

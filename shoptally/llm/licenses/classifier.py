@@ -44,7 +44,8 @@ class LicenseModel:
 
     def family(self, logits: Column) -> Column:
         """The likeliest family, if the paragraph is a notice at all."""
-        return F.lit(list(self.classes))[F.array_position(_known(logits), F.array_max(_known(logits)))]
+        known = _known(logits)
+        return F.lit(list(self.classes))[F.array_position(known, F.array_max(known))]
 
     def probability_known(self, logits: Column) -> Column:
         """One minus the calibrated probability of the unknown class."""
@@ -131,7 +132,7 @@ def _fitted(examples: DataFrame, family: str, penalty: float) -> LogisticRegress
         family=family, regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
     ).fit(examples)
     if model.summary.totalIterations >= _MAX_ITERATIONS:
-        raise RuntimeError(f"the licence classifier didn't converge in {_MAX_ITERATIONS} iterations")
+        raise RuntimeError(f"the licence classifier didn't converge in {_MAX_ITERATIONS} steps")
     return model
 
 

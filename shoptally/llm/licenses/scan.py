@@ -63,8 +63,8 @@ def document_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     ``license`` is the family of the likeliest confirmed notice, and ``families`` names those of all
     confirmed notices, joined by commas. Without one, as for a null or empty text, the licence is
-    unknown and has no probability. The last two count notices. Rows that share an id are read as one
-    document, and a row without an id is unknown.
+    unknown and has no probability. The last two count notices. Rows that share an id are read as
+    one document, and a row without an id is unknown.
     """
     is_confirmed = F.col("confirmed")
     best = F.max(F.when(is_confirmed, F.struct("probability", "family")))

@@ -1,7 +1,7 @@
 """Sketches of one text's set of word shingles.
 
-The MinHash signature comes from one permutation (Li, Owen and Zhang, 2012): the range of one hash is
-cut into bins, and each bin keeps its least value. Empty bins are filled by optimal densification
+The MinHash signature comes from one permutation (Li, Owen and Zhang, 2012): the range of one hash
+is cut into bins, and each bin keeps its least value. Empty bins are filled by optimal densification
 (Shrivastava, 2017): each probes the others in a random order of its own, and copies the first one
 that isn't empty.
 """

@@ -5,8 +5,8 @@ Documents with the same words become one node. The nodes of a bucket are never a
 1. Each bucket is a star around the member that collides most, which tends to be the original of the
    others. A node is checked against the one centre with which it shares most buckets.
 2. A bucket whose members are then in one component is done. In the others, each member outside the
-   largest component is the centre of a star of its own. An exact bound discards the edges that can't
-   reach the threshold, and the rest are checked.
+   largest component is the centre of a star of its own. An exact bound discards the edges that
+   can't reach the threshold, and the rest are checked.
 
 So the components are those that checking every pair of every bucket would give. Every link is
 confirmed on the full sets of shingles.
@@ -228,7 +228,9 @@ def _signed(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch([batch["doc_id"], digests, sizes, buckets], _SIGNATURES)
 
 
-def _with_bitmaps(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_bitmaps(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, bitmaps = [], []
         for text in batch["text"]:

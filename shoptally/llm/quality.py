@@ -70,7 +70,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             statistics = _statistics(texts)
-            ridge = np.concatenate([self.features(rows) @ self.weights for rows in _parts(statistics)])
+            ridge = np.hstack([self.features(rows) @ self.weights for rows in _parts(statistics)])
             probability = np.interp(ridge, self.ridge_scores, self.probabilities).clip(0, 1)
             return pa.array(probability * statistics.any(axis=1))
 
@@ -96,7 +96,7 @@ def fit_quality_model(
     columns = ", ".join(f"{name} double" for name in (*STATISTICS, "label"))
     with temporary_table(examples.mapInArrow(_measured, columns).where("log_words > 0")) as rows:
         # A statistic on which all labelled texts agree mustn't make every other text look strange.
-        spreads = (F.greatest(F.stddev_pop(name), F.lit(least)) for name, least in STATISTICS.items())
+        spreads = (F.greatest(F.stddev_pop(name), F.lit(STATISTICS[name])) for name in STATISTICS)
         widths = bandwidth * np.array(rows.select(*spreads).first())
         features = FourierFeatures.draw(widths, fourier_features, seed)
         gram, moments = _normal_equations(rows, features)

@@ -34,7 +34,7 @@ def encode_ids(ids: np.ndarray, alphabet: int) -> bytes:
     padded = np.pad(ids.astype(np.int32, copy=False), (0, lanes * steps - len(ids)))
     model = _Model(lanes, alphabet)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE, np.uint64)
-    # A lane puts out at most one word a step. Words have room for carries, which are passed on last.
+    # A lane puts out at most one word a step. Words have room for carries, which move on last.
     words = np.zeros(lanes * (steps + 1), np.uint64)
     first = np.arange(lanes) * (steps + 1)
     cursor = first.copy()

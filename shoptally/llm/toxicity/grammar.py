@@ -49,7 +49,7 @@ def _insult(intensified: int, symbol: str) -> tuple[int, str, float]:
 
 
 def _threat(state: tuple[int, int, int], symbol: str) -> tuple[tuple[int, int, int], str, float]:
-    """[intent] violence target, or intent and target before the violence as in "je vais te tuer"."""
+    """[intent] violence target, or intent target violence as in "je vais te tuer"."""
     intent, violence, target = state
     if symbol == TARGET and violence or symbol == VIOLENCE and intent and target:
         return (0, 0, 0), ATTACK, ANNOUNCED_THREAT_WEIGHT if intent else THREAT_WEIGHT
@@ -100,7 +100,7 @@ def composed_grammar() -> Transducer:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Insults beyond the built-in ones: whole words, and stems with any but the harmless endings."""
+    """Insults beyond the built-in ones: whole words, and stems with all but harmless endings."""
 
     words: frozenset[str] = frozenset()
     stems: frozenset[str] = frozenset()

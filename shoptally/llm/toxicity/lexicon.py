@@ -24,10 +24,10 @@ _WORD = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?"
 def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     """The at most ``max_terms`` terms that best explain why rows of ``text, label`` are toxic.
 
-    Candidates are the words and stems that hardly occur in clean texts. Many do so by chance, as any
-    rare word of a much-copied toxic text does. So each distinct toxic text votes for its few
-    strongest candidates, and only terms with several votes are kept. Words that have such a stem but
-    are as common in clean texts are noted as harmless.
+    Candidates are the words and stems that hardly occur in clean texts. Many do so by chance, as
+    any rare word of a much-copied toxic text does. So each distinct toxic text votes for its few
+    strongest candidates, and only terms with several votes are kept. Words that have such a stem
+    but are as common in clean texts are noted as harmless.
     """
     text = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     word = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))).alias("word")
@@ -41,7 +41,8 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
         ).where(~F.col("word").isin(grammar_words))
         voters = labelled.where("label = 1").select(F.xxhash64("text").alias("voter"), word)
         candidates = broadcast_if_small(materialize(_candidates(counts), folder))
-        elected = materialize(_elected(_with_terms(voters).join(candidates, _TERM), max_terms), folder)
+        ballots = _with_terms(voters).join(candidates, _TERM)
+        elected = materialize(_elected(ballots, max_terms), folder)
         harmless = (
             _with_terms(counts.where(F.col("clean") >= F.greatest("toxic", F.lit(2))))
             .join(F.broadcast(elected), _TERM)
@@ -57,7 +58,7 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
 
 
 def _candidates(counts: DataFrame) -> DataFrame:
-    """``term, is_stem, strength``, from the numbers of toxic and clean texts that have each word."""
+    """``term, is_stem, strength``, from how many toxic and clean texts have each word."""
     return (
         _with_terms(counts)
         .groupBy(_TERM)

@@ -83,7 +83,8 @@ def _fitted_curve(levels: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> l
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(design @ curve / 2)) / 2
         gradient = design.T @ (texts * chance - toxic) + _PRIOR_STRENGTH * (curve - PRIOR)
-        curvature = design.T * (texts * chance * (1 - chance)) @ design + _PRIOR_STRENGTH * np.eye(2)
+        variance = texts * chance * (1 - chance)
+        curvature = design.T * variance @ design + _PRIOR_STRENGTH * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         # No step moves any level's log odds by more than one, so Newton's method can't overshoot.
         curve -= step / np.abs(design @ step).max(initial=1)

@@ -9,7 +9,7 @@ Step = Callable[[Hashable, str], tuple[Hashable, str, float]]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` holds the next state, the output and its weight. State 0 is the start."""
+    """``arcs[state][symbol]`` holds the next state, the output and its weight. 0 is the start."""
 
     arcs: list[dict[str, tuple[int, str, float]]]
 

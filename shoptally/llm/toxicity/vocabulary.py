@@ -3,7 +3,8 @@
 Insults are open-ended, so these are only a start: most are learned from labelled documents.
 """
 
-OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT = "other", "insult", "intensifier", "violence", "intent"
+OTHER = "other"
+INSULT, INTENSIFIER, VIOLENCE, INTENT = "insult", "intensifier", "violence", "intent"
 TARGET, NEGATION, REPORT, QUOTE, BREAK = "target", "negation", "report", "quote", "break"
 
 _MEMBERS = {

@@ -73,9 +73,10 @@ def judge_urls(
     case, and count only where no letter touches them: "essex" doesn't hold "sex".
 
     Returns ``page_id, host, path, rule, verdict``, then ``strict_hits`` (occurrences),
-    ``soft_hits`` (different terms), ``soft_weight`` and the ``terms`` found. The host is all between
-    the first ``://`` and the next ``/``, ``?`` or ``#``. A null URL, or one without ``://``, has an
-    empty host and path. Every row gets a result, repeated ones and those without an id too.
+    ``soft_hits`` (different terms), ``soft_weight`` and the ``terms`` found. The host is all
+    between the first ``://`` and the next ``/``, ``?`` or ``#``. A null URL, or one without
+    ``://``, has an empty host and path. Every row gets a result, repeated ones and those without an
+    id too.
     """
     url = or_empty(F.col("url"))
     parts = pages.select(

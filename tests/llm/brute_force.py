@@ -27,7 +27,8 @@ def mix_targets(sizes: dict, weights: dict, budget: float, max_epochs: int) -> d
     targets, left = {}, budget * sum(sizes.values())
     while free := sizes.keys() - targets.keys():
         shares = {name: left * weights[name] / sum(map(weights.get, free)) for name in free}
-        over = {name: max_epochs * sizes[name] for name in free if shares[name] > max_epochs * sizes[name]}
+        limits = {name: max_epochs * sizes[name] for name in free}
+        over = {name: limit for name, limit in limits.items() if shares[name] > limit}
         targets |= over or shares
         left -= sum(over.values())
     return targets

@@ -8,7 +8,8 @@ from tests.llm.corpus import documents, executed_plan, odd_rows, prose
 
 NOTICES = {
     "Our code is released under the MIT license; see the file.": "MIT",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software "
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+    "of this software "
     'and associated documentation files (the "Software"), to deal\nin the Software without '
     "restriction, including without limitation the rights\nto use, copy, modify": "MIT",
     "# Copyright 2031 Example Corp. Licensed under the APACHE LICENSE, VERSION 2.0": "Apache",
@@ -45,7 +46,8 @@ def test_families_are_found_inside_documents(spark, model):
 
 
 def test_a_prediction_needs_the_wording_of_a_template(spark, model):
-    docs = documents(spark, [(1, "Hello.\nApache License: licensed, Version 2.\nAll rights reserved.")])
+    text = "Hello.\nApache License: licensed, Version 2.\nAll rights reserved."
+    docs = documents(spark, [(1, text)])
     found = license_notices(docs, model).sort("paragraph_no").collect()
     assert [(row.paragraph_no, row.family, row.confirmed) for row in found] == [
         (1, "Apache", False),

@@ -28,7 +28,8 @@ def test_signatures_agree_as_often_as_the_sets_are_alike(size):
     banding, agreement = Banding(64, 8), []
     for trial in range(10):
         items = [f"{trial} {item}".encode() for item in range(size)]
-        one, other = (shingle_hashes(part, 1) for part in (items[size // 10 :], items[: -size // 10]))
+        tenth = size // 10
+        one, other = shingle_hashes(items[tenth:], 1), shingle_hashes(items[:-tenth], 1)
         agreement.append(np.mean(banding.signature(one) == banding.signature(other)))
     assert np.mean(agreement) == pytest.approx(0.8, abs=0.025)
 
@@ -39,7 +40,8 @@ def test_hashes_count_shingles_and_bitmaps_never_overstate(one, other, width):
     hashes = [shingle_hashes(side, width) for side in (one, other)]
     assert len(hashes[0]) == len(brute_force.shingle_set(b" ".join(one).decode(), width))
     differing = (parity_bitmap(hashes[0]) ^ parity_bitmap(hashes[1])).view(np.uint8)
-    assert np.unpackbits(differing).sum() <= len(shingles_of(one, width) ^ shingles_of(other, width))
+    in_just_one = shingles_of(one, width) ^ shingles_of(other, width)
+    assert np.unpackbits(differing).sum() <= len(in_just_one)
 
 
 def test_no_link_is_lost_among_borderline_texts(spark, monkeypatch):

@@ -52,7 +52,8 @@ def test_bpe_digests(spark, folder, texts):
     expected = []
     for doc_id, text in texts.items():
         ids = library.encode_ordinary(text)
-        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        listed = ",".join(map(str, ids))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (listed, text))
         expected.append((doc_id, len(ids), *digests))
     assert bag(queries.bpe_round_trip(spark, folder).collect()) == bag(expected)
 

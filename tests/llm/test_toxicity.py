@@ -43,8 +43,8 @@ def test_a_clause_is_weighed_by_its_whole_pattern(matcher, text, weights):
 
 
 def test_a_composition_does_what_its_parts_do_in_turn():
-    delay = Transducer.of(lambda last, symbol: (symbol, last, 2 if last == symbol else 1), "a", "ab")
-    count = Transducer.of(lambda n, symbol: ((n + (symbol == "b")) % 3, "ab"[n == 2], n + 1), 0, "ab")
+    delay = Transducer.of(lambda last, symbol: (symbol, last, 1 + (last == symbol)), "a", "ab")
+    count = Transducer.of(lambda n, read: ((n + (read == "b")) % 3, "ab"[n == 2], n + 1), 0, "ab")
     symbols = random.Random(0).choices("ab", k=200)
     between, first_weights = zip(*delay.run(symbols))
     in_turn = [(out, w * weight) for w, (out, weight) in zip(first_weights, count.run(between))]
@@ -71,7 +71,7 @@ def test_odd_rows_are_scored_whole_and_without_a_shuffle(spark):
     rows = [*odd_rows(), (99, prose(1, 60_000) + " I will kill you.")]
     result = ToxicityModel().score(documents(spark, rows))
     *harmless, threat = result.collect()
-    assert [row.score for row in harmless] == pytest.approx([1 / (1 + math.exp(4.4))] * len(harmless))
+    assert all(row.score == pytest.approx(1 / (1 + math.exp(4.4))) for row in harmless)
     assert len(harmless) == len(odd_rows())
     assert threat.score > 0.3 and threat.worst == "i will kill you."
     assert "Exchange" not in executed_plan(result)
