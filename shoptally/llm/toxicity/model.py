@@ -14,6 +14,7 @@ from shoptally.llm.samples import MAX_LABELS, labelled_texts
 from shoptally.llm.text import or_empty
 from shoptally.llm.toxicity.grammar import Lexicon, Matcher, composed_grammar
 from shoptally.llm.toxicity.lexicon import learn_lexicon
+from shoptally.sources.scratch import temporary_table
 
 # Intercept and slope without any labels: one stray insult scores 0.17, and one that is aimed 0.5.
 PRIOR = (-4.4, 4.0)
@@ -51,10 +52,10 @@ def fit_toxicity_model(
 
     ``labelled_texts`` says what counts as a label. Without any, the result is the unfitted model.
     """
-    labelled = labelled_texts(docs, labels, max_labels)
-    lexicon = learn_lexicon(labelled)
-    level = F.round(F.log1p(evidence(F.col("text"), lexicon).weight), 2).alias("level")
-    bins = labelled.groupBy(level).agg(F.count("*"), F.sum("label")).collect()
+    with temporary_table(labelled_texts(docs, labels, max_labels)) as labelled:
+        lexicon = learn_lexicon(labelled)
+        level = F.round(F.log1p(evidence(F.col("text"), lexicon).weight), 2).alias("level")
+        bins = labelled.groupBy(level).agg(F.count("*"), F.sum("label")).collect()
     return ToxicityModel(lexicon, *_fitted_curve(*np.array(sorted(bins)).reshape(-1, 3).T))
 
 
