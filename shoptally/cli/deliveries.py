@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from shoptally.cli import options
 from shoptally.cli.options import add_file_kind, add_files, add_output, add_store, command
+from shoptally.jobs.preview import preview_exports
 from shoptally.operators.csv_exports import check_files
 from shoptally.operators.ingest import rejected_rows
 from shoptally.reports import estimates, quality
@@ -48,9 +49,8 @@ def preview(spark: SparkSession, args: Namespace) -> None:
     stored = options.store(spark, args).read()
     if args.numbered:
         options.hand_over(quality.change_feed(stored, options.numbered_rows(spark, args)), args)
-        return
-    with export_lines(spark, args.csv_file) as lines:
-        options.hand_over(quality.line_outcomes(stored, lines), args)
+    else:
+        options.hand_over(preview_exports(stored, args.csv_file), args)
 
 
 def overwritten(spark: SparkSession, args: Namespace) -> None:

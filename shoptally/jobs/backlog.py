@@ -1,6 +1,6 @@
 """Load a backlog of deliveries so that the job can be stopped anywhere and started again.
 
-Consecutive loads are committed together, because they touch the same weeks and each commit rewrites
+Consecutive loads are committed together, because they touch the same days and each commit rewrites
 those. A commit has three steps:
 
 1. Its figures are entered in the ledger as unfinished. This comes first, since inserted and
