@@ -17,6 +17,7 @@ from tests.rows import arrow_table, at, event, raw
 
 HOT_USER, HOT_PRODUCT = 7, 100
 USERS = [*range(1, 40), 0, -5, 2**53, 2**53 + 1, 2**63 - 1, -(2**63)]
+ERASED_USERS = [HOT_USER, HOT_USER, 2**53 + 1, 999, None]
 FIRST_DAY = at("2019-11-01")
 WRONG_CLOCKS = [at("2019-01-01"), at("2019-01-05 23:59:59"), at("2019-11-03 05:30")]
 GAPS = [1, 1, 59, 299, 300, 301, 1799, 1800, 1801, 3600, 86_399, 86_400, 86_401]
@@ -56,6 +57,7 @@ def write_odd_tables(folder: Path) -> None:
         "csv_lines": arrow_table(schemas.CSV_LINE, _csv_lines(pick, delivered)),
         "load_runs": arrow_table(schemas.LOAD_RUN, _load_runs()),
         "count_runs": arrow_table(schemas.COUNT_RUN, _count_runs()),
+        "erasure_requests": arrow_table(schemas.ERASURE_REQUEST, enumerate(ERASED_USERS)),
         "events": _feed(stored),
     }
     for name, table in tables.items():
