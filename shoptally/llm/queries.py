@@ -55,7 +55,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("terms", F.array_join("terms", ","))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
     ranks = read_ranks(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
     return with_bpe_digests(read_table(spark, data_dir, "documents"), ranks).drop("ids")
@@ -101,7 +103,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= 20
@@ -157,7 +160,7 @@ def token_file_index(
 
     docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     vocabulary = tokenizer_file(WORD_BPE_FILE, tokenizer_dir)
-    write_token_files(docs, folder, vocabulary, end_id=1, drops_white_space=True)
+    write_token_files(docs, folder, vocabulary, end_id=1, by_word=True)
     return read_token_files(spark, folder).select(
         "doc_id",
         "start",

@@ -30,6 +30,9 @@ BLOCK_TEXT_BYTES = 8 * 2**20
 
 _DOCUMENTS_PER_BATCH = 500
 
+# A reader holds a whole row group, several times over.
+_ROW_GROUP_BYTES = 12 * 2**20
+
 _SHARD = pa.schema(
     {"shard": pa.int32(), "ids_before": pa.int64(), "n_ids": pa.int64(), "block": pa.binary()}
 )
@@ -41,14 +44,14 @@ def write_token_files(
     path: str,
     tokenizer_file: str | Path,
     end_id: int,
-    drops_white_space: bool = False,
+    by_word: bool = False,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
     block_text_bytes: int = BLOCK_TEXT_BYTES,
 ) -> None:
     """Tokenize every whole text, add ``end_id`` to each, and write a new token folder at ``path``.
 
-    ``tokenizer_file`` is a ``tokenizers`` definition. Set ``drops_white_space`` if it splits at
-    white space and discards it; a task then tokenizes each of its distinct words only once.
+    ``tokenizer_file`` is a ``tokenizers`` definition. Set ``by_word`` if it is of the kind that
+    ``WordTokenizer`` takes; a task then tokenizes most of its distinct words only once.
 
     A null or empty text is just the end id. A long text is never cut; its block grows to hold it.
     Repeated rows are all written, those with one id in the order of their texts, and rows without
@@ -56,7 +59,7 @@ def write_token_files(
     """
     spark, rows = docs.sparkSession, id_and_text(docs)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    kind = WordTokenizer if drops_white_space else TextTokenizer
+    kind = WordTokenizer if by_word else TextTokenizer
     text_bytes = rows.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     busy_cores = min(spark.sparkContext.defaultParallelism, text_bytes // block_text_bytes + 1)
     (
@@ -66,7 +69,9 @@ def write_token_files(
             partial(_packed, kind, definition, end_id, block_text_bytes), from_arrow_schema(_SHARD)
         )
         .write.option("parquet.enable.dictionary", False)
+        .option("parquet.block.size", _ROW_GROUP_BYTES)
         .option("parquet.page.size.row.check.min", 1)
+        .option("parquet.page.size.row.check.max", 1)
         .parquet(f"{path}/shards", compression="none")
     )
     # This window sees one row per file.

@@ -1,6 +1,7 @@
 """Turning the texts of one task into token ids with a ``tokenizers`` vocabulary."""
 
-from itertools import chain
+from array import array
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,10 @@ from tokenizers import Tokenizer
 
 from shoptally.llm.batches import as_lists, concatenated, list_lengths
 
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 650_000
 
-_WORDS_PER_CALL = 200
-_ID_LISTS = pa.list_(pa.int32())
+# Normalising never joins two of these, so a run of them can be prepared letter by letter.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.lower().isalpha()]
 
 
 class TextTokenizer:
@@ -25,37 +26,61 @@ class TextTokenizer:
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        encoded = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([np.array(encoding.ids, np.int32) for encoding in encoded], _ID_LISTS)
+        return _id_lists([self._from_library(text.as_py()) for text in texts])
+
+    def _from_library(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class WordTokenizer(TextTokenizer):
-    """Asks the library about new words only, which is many times faster.
+    """Asks the library about new words only, which gives the same ids many times faster.
 
-    The ids are the same as the library's for any vocabulary that splits at white space and drops it.
+    It is for vocabularies that lower-case a text, drop its white space and take runs of letters
+    apart from punctuation. "Word," then needs no more work than "word" and ",".
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
         super().__init__(definition)
-        self.remembered_words = remembered_words
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self.model, self.remembered_words = self.tokenizer.model, remembered_words
+        self.known: dict[str, bytes] = {}
+        self.letters = frozenset(_LATIN_LETTERS)
+        self.for_model = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
+        sample = "Two  WÖRDS,\nand 1 more."
+        if b"".join(map(self._of_new_word, sample.split())) != self._from_library(sample):
+            raise ValueError("this vocabulary can't be applied word by word")
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        words = numbered.dictionary
-        new_ids = [
-            self._ids_of(words[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(known, len(words), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays([self.ids, *new_ids])
+        split = pc.ascii_split_whitespace(texts)
+        words, known = split.flatten().dictionary_encode(), self.known.get
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = _id_lists([known(word) or self._of_new_word(word) for word in distinct])
+        return concatenated(ids.take(words.indices), list_lengths(split))
+
+    def _prepared(self, letter: str) -> str:
+        """A letter as the vocabulary's normalizer and pre-tokenizer hand it to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _of_word(self, word: str) -> bytes:
+        return self.known.get(word) or self._of_new_word(word)
+
+    def _of_new_word(self, word: str) -> bytes:
+        if (stem := word.rstrip(punctuation)) != word and stem[-1:] in self.letters:
+            return self._of_word(stem) + self._of_word(word[len(stem) :])
+        if not self.letters.issuperset(word):
+            ids = self._from_library(word)
+        elif (lower := word.lower()) != word:
+            return self._of_word(lower)
+        else:
+            tokens = self.model.tokenize(word.translate(self.for_model))
+            ids = array("i", [token.id for token in tokens]).tobytes()
         # Frequent words come early, so the first ones are those worth remembering.
-        self.words, self.ids = words[: self.remembered_words], ids[: self.remembered_words]
-        return concatenated(ids.take(numbered.indices[known:]), list_lengths(split))
-
-    def _ids_of(self, words: list[str]) -> pa.ListArray:
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-        tokens_so_far = np.searchsorted(token_starts, np.cumsum([len(word) + 1 for word in words]))
-        return as_lists(pa.array(encoding.ids, pa.int32()), np.diff(tokens_so_far, prepend=0))
+        if len(self.known) < self.remembered_words:
+            self.known[word] = ids
+        return ids
+
+
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    return as_lists(np.frombuffer(b"".join(packed), np.int32), lengths)

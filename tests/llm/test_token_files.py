@@ -15,6 +15,8 @@ from shoptally.llm.token_files import read_token_files, write_token_files
 from shoptally.llm.tokenizing import TextTokenizer, WordTokenizer
 from tests.llm.corpus import documents, odd_rows, prose
 
+TRICKY_CHARACTERS = "aJÉßİΣ's.1 \n\u00a0\u0301\u030c\u0344\u1100\u1161🙂"
+
 
 def bits_per_id(ids, alphabet):
     payload = encode_ids(ids, alphabet)
@@ -61,17 +63,29 @@ def tokenizers():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.text("aJİΣ's.1 \n\u00a0\u0301\u030c\u0344\u1100\u1161🙂"), max_size=4))
+@given(st.lists(st.text() | st.text(TRICKY_CHARACTERS), max_size=4))
 def test_tokenizing_word_by_word_changes_no_id(tokenizers, texts):
     by_word, whole = (kind.encode(pa.array(texts, pa.string())) for kind in tokenizers)
     assert by_word.to_pylist() == whole.to_pylist()
 
 
+def test_no_latin_letter_is_prepared_differently_inside_a_word(tokenizers):
+    texts = pa.array([f"{c} A{c}{c}b {c}. x{c}'" for c in map(chr, range(0x250))])
+    by_word, whole = (kind.encode(texts) for kind in tokenizers)
+    assert by_word.to_pylist() == whole.to_pylist()
+
+
+def test_a_vocabulary_that_keeps_spaces_is_not_applied_word_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        WordTokenizer(tokenizer_file("byte_bpe_50k.json").read_text())
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_BPE_FILE, True), ("byte_bpe_50k.json", False)])
 def test_a_folder_gives_back_all_ids_in_order(spark, tmp_path, name, by_word):
     rows = [*((n, prose(n)) for n in range(60, 20, -1)), *odd_rows(-3)]
     sizes = {"shard_text_bytes": 100_000, "block_text_bytes": 3000}
-    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(name), 1, by_word, **sizes)
+    docs = documents(spark, rows)
+    write_token_files(docs, str(tmp_path), tokenizer_file(name), 1, by_word, **sizes)
 
     library = TextTokenizer(tokenizer_file(name).read_text()).tokenizer
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
