@@ -47,6 +47,9 @@ _SEPARATOR = b"\xff"
 
 _DOCUMENTS_PER_BATCH = 500
 
+# Handing a row to Python costs far more than looking up its ids.
+_IDS_PER_ROW = 8
+
 # A block has one row with its layout, and one row with words for each owner.
 _BLOCK_ROWS = pa.schema(
     {
@@ -99,23 +102,26 @@ def encode(
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """``doc_id, ids, decoded``: the bytes that each row's ids stand for.
 
-    The ids are exploded and joined with the broadcast token table. That keeps the tokens of a row
-    together and in order, so they are put together again without a shuffle. Null or no ids give no
-    bytes, and an id outside the vocabulary makes ``decoded`` null.
+    The ids are exploded, a few to a row, and each is joined with the broadcast token table. That
+    keeps a document's rows together and in order, so they are put together again without a shuffle.
+    Null or no ids give no bytes, and an id outside the vocabulary makes ``decoded`` null.
     """
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id")
-    )
-    return (
-        tokens.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left")
-        .select(
-            "doc_id",
-            F.zeroifnull("position").alias("position"),
-            F.col("id").cast("int"),
-            F.nvl2("id", "bytes", F.lit(b"")).alias("bytes"),
-        )
-        .mapInArrow(_gathered, from_arrow_schema(_DECODED))
+    tokens, places = F.broadcast(token_table(encoded.sparkSession, ranks)), range(_IDS_PER_ROW)
+    runs = encoded.selectExpr(
+        "doc_id",
+        "ids",
+        f"explode(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})) AS position",
+    ).selectExpr(
+        "bigint(doc_id)",
+        "position",
+        "IF(position = 0, CAST(ids AS array<int>), NULL) AS ids",
+        *(f"get(ids, position + {place}) AS id{place}" for place in places),
     )
+    for place in places:
+        runs = runs.join(tokens.toDF(f"id{place}", f"bytes{place}"), f"id{place}", "left")
+    text = F.concat(*(F.nvl2(f"id{place}", f"bytes{place}", F.lit(b"")) for place in places))
+    runs = runs.select("doc_id", "position", "ids", text.alias("bytes"))
+    return runs.mapInArrow(_gathered, from_arrow_schema(_DECODED))
 
 
 def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
@@ -164,7 +170,8 @@ def _encoded_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         lengths, ids = [], []
         for packet in batch["words"]:
             words = zstandard.decompress(packet.as_py()).split(_SEPARATOR)
-            known.update((word, merge_word(word, ranks.value)) for word in words if word not in known)
+            for word in set(words).difference(known):
+                known[word] = merge_word(word, ranks.value)
             encoded = [known[word] for word in words]
             lengths.append(pack_integers([len(tokens) for tokens in encoded]))
             ids.append(pack_integers([token for tokens in encoded for token in tokens]))
@@ -191,25 +198,22 @@ def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents from a stream of their tokens. The last one of a batch may go on in the next."""
+    """Documents from a stream of their runs. The last one of a batch may go on in the next."""
     pending = []
-    for tokens in batches:
-        starts = np.flatnonzero(tokens["position"].to_numpy() == 0)
+    for runs in batches:
+        starts = np.flatnonzero(runs["position"].to_numpy() == 0)
         if len(starts):
-            yield _documents(pa.concat_batches([*pending, tokens[: starts[-1]]]))
-            pending, tokens = [], tokens[starts[-1] :]
-        pending.append(tokens)
+            yield _documents(pa.concat_batches([*pending, runs[: starts[-1]]]))
+            pending, runs = [], runs[starts[-1] :]
+        pending.append(runs)
     if pending:
         yield _documents(pa.concat_batches(pending))
 
 
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    if np.any((positions != 0) & (np.diff(positions, prepend=-1) != 1)):
+def _documents(runs: pa.RecordBatch) -> pa.RecordBatch:
+    positions = runs["position"].to_numpy()
+    if np.any((positions != 0) & (np.diff(positions, prepend=-1) != _IDS_PER_ROW)):
         raise RuntimeError("the join with the token table didn't keep the tokens in order")
     starts = np.flatnonzero(positions == 0)
-    lengths = np.diff(starts, append=len(tokens))
-    is_token = tokens["id"].is_valid().to_numpy(zero_copy_only=False)
-    ids = as_lists(tokens["id"].drop_null(), np.add.reduceat(is_token, starts, dtype=np.int32))
-    decoded = pc.binary_join(as_lists(tokens["bytes"], lengths), b"")
-    return pa.record_batch([tokens["doc_id"].take(starts), ids, decoded], _DECODED)
+    decoded = pc.binary_join(as_lists(runs["bytes"], np.diff(starts, append=len(runs))), b"")
+    return runs.select(["doc_id", "ids"]).take(starts).append_column("decoded", decoded)
