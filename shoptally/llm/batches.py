@@ -56,11 +56,25 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
 
 
 def pack_integers(values: Iterable[int]) -> bytes:
-    """Compress 32-bit integers. Bytes of like significance go together, as most high ones are 0."""
-    planes = np.ascontiguousarray(values, "<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress integers from 0 to 2 ** 31 that are mostly small.
+
+    A value has a head byte; from 128 on also a low byte, and if it is large the rest of its bits.
+    Each kind is compressed apart from the others, as each has its own distribution.
+    """
+    values = np.asarray(values, np.int32)
+    heads = np.where(values < 128, values, np.minimum(128 + (values >> 8), 255)).astype(np.uint8)
+    lows, rests = values[heads >= 128], values[heads == 255]
+    parts = (heads, lows, rests >> 8, rests >> 16, rests >> 24)
+    frames = (zstandard.compress(part.astype(np.uint8).tobytes(), 1) for part in parts)
+    return len(values).to_bytes(8, "little") + b"".join(frames)
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).ravel().view("<i4")
+    reader = zstandard.ZstdDecompressor().stream_reader(packed[8:], read_across_frames=True)
+    content = np.frombuffer(reader.readall(), np.uint8).astype(np.int32)
+    values, others = np.split(content, [int.from_bytes(packed[:8], "little")])
+    has_low, has_rest = np.flatnonzero(values >= 128), np.flatnonzero(values == 255)
+    lows, (second, third, fourth) = others[: len(has_low)], others[len(has_low) :].reshape(3, -1)
+    values[has_rest] = 128 + (second | third << 8 | fourth << 16)
+    values[has_low] = (values[has_low] - 128) << 8 | lows
+    return values

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptally.llm import bpe
+from shoptally.llm.batches import pack_integers, unpack_integers
 from shoptally.llm.bpe_ranks import merge_word, read_ranks
 from shoptally.llm.queries import BYTE_BPE_FILE, tokenizer_file
 from tests.llm.corpus import bag, documents, executed_plan, frame, odd_rows, prose
@@ -45,6 +46,12 @@ def test_decoding_takes_odd_ids_and_needs_no_shuffle(spark, ranks):
     assert "hashpartitioning" not in executed_plan(decoded)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 300) | st.integers(32_000, 33_000) | st.integers(0, 2**31 - 1)))
+def test_packed_integers_come_back(values):
+    assert unpack_integers(pack_integers(values)).tolist() == values
+
+
 def test_no_documents_give_no_rows(spark, ranks):
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
 
