@@ -4,10 +4,8 @@ A ``*_SQL`` constant states in DuckDB SQL what the query before it returns, for
 """
 
 import os
-import zlib
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,20 +150,11 @@ def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as token files, and read back where each lies and its ids' checksum."""
-
-    @F.arrow_udf("bigint")
-    def crc32(id_lists: pa.Array) -> pa.Array:
-        checksums = (zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in id_lists)
-        return pa.array(checksums, pa.int64())
-
     docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     vocabulary = tokenizer_file(WORD_BPE_FILE, tokenizer_dir)
     write_token_files(docs, folder, vocabulary, end_id=1, by_word=True)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"),
+    return read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "bigint(size(ids)) AS n_tokens", "crc32 AS ids_crc32"
     )
 
 

@@ -7,6 +7,7 @@ lets Spark commit the files safely on any file system and split them among reade
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -36,7 +37,9 @@ _ROW_GROUP_BYTES = 12 * 2**20
 _SHARD = pa.schema(
     {"shard": pa.int32(), "ids_before": pa.int64(), "n_ids": pa.int64(), "block": pa.binary()}
 )
-_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32())})
+_DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32()), "crc32": pa.int64()}
+)
 
 
 def write_token_files(
@@ -81,9 +84,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of each document; ``start`` counts the ids of all those before it.
+    """``doc_id, start, ids, crc32`` of each document.
 
-    A block that fails its checksums raises ``DamagedBlock``.
+    ``start`` counts the ids of all documents before it, and ``crc32`` is that of its decoded ids as
+    little-endian 32-bit integers. A block that fails its checksums raises ``DamagedBlock``.
     """
     index = spark.read.parquet(f"{path}/index").select("shard", "shard_start")
     return (
@@ -115,6 +119,8 @@ def _packed(
         block = pack_block(docs["doc_id"], as_lists(ids, lengths + 1), alphabet)
         yield pa.record_batch([[shard], [ids_before], [len(ids)], [block]], _SHARD)
         ids_before += len(ids)
+    # The worker process outlives the task, and would hold on to this memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +128,6 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, block in zip(batch["start"], batch["block"]):
             doc_ids, ids = unpack_block(block.as_py())
             starts = pc.add(ids.offsets[:-1], start)
-            yield from pa.table([doc_ids, starts, ids], schema=_DOCUMENTS).to_batches(
-                _DOCUMENTS_PER_BATCH
-            )
+            checksums = [zlib.crc32(own.values.to_numpy().astype("<u4")) for own in ids]
+            documents = pa.table([doc_ids, starts, ids, checksums], schema=_DOCUMENTS)
+            yield from documents.to_batches(_DOCUMENTS_PER_BATCH)

@@ -1,5 +1,6 @@
 """The range coder, its blocks, and token folders against the tokenizers library."""
 
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -90,7 +91,9 @@ def test_a_folder_gives_back_all_ids_in_order(spark, tmp_path, name, by_word):
     library = TextTokenizer(tokenizer_file(name).read_text()).tokenizer
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     ids = [library.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
-    expected = zip((doc_id for doc_id, _ in rows), accumulate(map(len, ids), initial=0), ids)
+    starts = accumulate(map(len, ids), initial=0)
+    checksums = (zlib.crc32(np.array(own, "<u4")) for own in ids)
+    expected = zip((doc_id for doc_id, _ in rows), starts, ids, checksums)
     assert read_token_files(spark, str(tmp_path)).sort("start").collect() == list(expected)
     assert len(list(tmp_path.glob("shards/part-*"))) > 1
 
