@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with a pivot table (Micó, Oncina and Vidal, 1994).
 
-Each vector's distances to a set of pivots are computed once. By the triangle inequality, a query q is
-at least as far from x as their distances to any pivot differ, and since
-2 q.x = |q|² + |x|² - |q - x|², the largest such difference bounds the score. Candidates are scored in
-the order of their bounds, until no bound reaches the k-th best score.
+Each vector's distances to a set of pivots are computed once. By the triangle inequality, a query q
+is at least as far from x as their distances to any pivot differ, and since 2 q.x = |q|² + |x|² - |q
+- x|², the largest such difference bounds the score. Candidates are scored in the order of their
+bounds, until no bound reaches the k-th best score.
 
 Queries and candidates meet in tiles of bounded size, and the best of the tiles are merged. How much
 the bounds save depends on the data: nearly all on clustered vectors, and little on vectors that are
@@ -39,11 +39,13 @@ MAX_SQUARED_LENGTH = 2.0**62
 # Bounds are loosened by this share of the magnitudes involved, well above float32 rounding.
 _SLACK = 1e-6
 
+_LARGEST_STEP = 2048
+
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
 def quantized(embedding: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null where it is null, not finite or too large."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
@@ -64,9 +66,9 @@ class PivotTable:
     ) -> "PivotTable":
         """Index every row of ``vec_id, vector``, with pivots from at most ``pivot_sample`` of them.
 
-        Vectors hold integers, and shorter ones count as filled up with zeros. A row takes no part if
-        its id, its vector or a component is null, or if its scores could overflow 64 bits. Of rows
-        that share an id, the one with the least vector counts.
+        Vectors hold integers, and shorter ones count as filled up with zeros. A row takes no part
+        if its id, its vector or a component is null, or if its scores could overflow 64 bits. Of
+        rows that share an id, the one with the least vector counts.
         """
         squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
         typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
@@ -127,7 +129,9 @@ class Tile:
     """Candidates in the memory of one task. ``scored`` counts the inner products worked out."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
-        self.ids, self.vectors, self.scored = ids, vectors, 0
+        self.ids, self.scored = ids, 0
+        # Candidates are fetched in no order, which is fastest from as few bytes as possible.
+        self.vectors = vectors.astype(np.min_scalar_type(-np.abs(vectors).max(initial=0) - 1))
         self.by_pivot = np.ascontiguousarray(distances.T)
         self.squared_lengths = np.square(vectors, dtype=float).sum(axis=1)
         self.longest_distance = float(distances.max())
@@ -140,21 +144,28 @@ class Tile:
         ceilings = self._score_ceilings(query, distances)
         waiting = np.argsort(-ceilings)
         waiting = waiting[self.ids[waiting] != own_id]
+        query = query.astype(self._exact_type(query))
         ids = scores = np.empty(0, np.int64)
         floor, step = -np.inf, 4 * k
         while len(waiting) and ceilings[waiting[0]] >= floor:
             chosen, waiting = waiting[:step], waiting[step:]
             chosen = chosen[ceilings[chosen] >= floor]
-            new_scores = self.vectors.take(chosen, axis=0) @ query
+            vectors = self.vectors.take(chosen, axis=0).astype(query.dtype)
+            new_scores = (vectors @ query).astype(np.int64)
             contends = new_scores >= floor
             ids = np.concatenate([ids, self.ids[chosen[contends]]])
             scores = np.concatenate([scores, new_scores[contends]])
             leading = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[leading], scores[leading]
             floor = scores[-1] if len(scores) == k else floor
-            self.scored, step = self.scored + len(chosen), 4 * step
+            self.scored, step = self.scored + len(chosen), min(4 * step, _LARGEST_STEP)
         return ids, scores
 
+    def _exact_type(self, query: np.ndarray) -> type:
+        """The fastest type in which no partial sum of an inner product can be rounded."""
+        largest = math.sqrt(self.squared_lengths.max() * np.square(query, dtype=float).sum())
+        return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+
     def _score_ceilings(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
         np.subtract(self.by_pivot, distances[:, None], out=self.gaps)
         least_distance = np.abs(self.gaps, out=self.gaps).max(axis=0).astype(float)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shoptally.llm.search import PivotTable, Tile, far_apart, pivot_distances, quantized
@@ -43,6 +44,14 @@ def test_bounds_spare_most_inner_products_on_clustered_vectors():
     assert tile.scored < 0.15 * 20 * 5000
 
 
+@pytest.mark.parametrize("largest", [127, 128, 2**11, 2**20, 2**29])
+def test_scores_are_exact_at_any_magnitude(largest):
+    vectors = largest - np.random.default_rng(0).integers(0, 4, (200, 4))
+    distances = pivot_distances(vectors, far_apart(vectors, 8))
+    _, scores = Tile(np.arange(200), vectors, distances).best(0, vectors[0], distances[0], 30)
+    assert scores.tolist() == sorted((vectors[1:] @ vectors[0]).tolist(), reverse=True)[:30]
+
+
 def test_odd_vectors(spark):
     usable = {0: [1, 2], 1: [], 2: [3], 3: [1, 1, 9], 4: [2**30 + 1, 0], 5: [2**30 + 3, -1]}
     unusable = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40, 0]), (0, [1, 2]), (2, [4])]
@@ -58,4 +67,5 @@ def test_a_lone_vector_and_an_empty_table_have_no_matches(spark):
 def test_quantizing_rounds_down_and_marks_what_is_not_a_number(spark):
     row = ([0.5, -0.01, 0.01, None, math.nan, -math.inf, 1e30],)
     embeddings = frame(spark, [row], embedding=pa.list_(pa.float32()))
-    assert embeddings.select(quantized(F.col("embedding"), 64)).first()[0] == [32, -1, 0] + [None] * 4
+    (vector,) = embeddings.select(quantized(F.col("embedding"), 64)).first()
+    assert vector == [32, -1, 0, None, None, None, None]
