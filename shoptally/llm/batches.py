@@ -1,11 +1,30 @@
-"""Arrow helpers for the code that runs inside tasks."""
+"""Arrow helpers for the Python side of tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands rows to Python a few megabytes at a time.
+
+    Both sides hold several copies of a batch outside the heap, which is wasted on tasks that cut
+    their own ``portions`` anyway. No result depends on this setting, and it is put back afterwards.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def portions(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoptally.llm.batches import as_lists, list_lengths, portions
+from shoptally.llm.batches import as_lists, list_lengths, portions, small_batches
 from shoptally.llm.text import id_and_text
 from shoptally.llm.token_blocks import pack_block, unpack_block
 from shoptally.llm.tokenizing import TextTokenizer, WordTokenizer
@@ -31,8 +31,14 @@ BLOCK_TEXT_BYTES = 8 * 2**20
 
 _DOCUMENTS_PER_BATCH = 500
 
-# A reader holds a whole row group, several times over.
-_ROW_GROUP_BYTES = 12 * 2**20
+# Blocks are compressed already. Row groups are small, as a reader holds one several times over.
+_FRAMING = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 12 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 _SHARD = pa.schema(
     {"shard": pa.int32(), "ids_before": pa.int64(), "n_ids": pa.int64(), "block": pa.binary()}
@@ -65,18 +71,12 @@ def write_token_files(
     kind = WordTokenizer if by_word else TextTokenizer
     text_bytes = rows.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     busy_cores = min(spark.sparkContext.defaultParallelism, text_bytes // block_text_bytes + 1)
-    (
-        rows.repartitionByRange(max(math.ceil(text_bytes / shard_text_bytes), busy_cores), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(
-            partial(_packed, kind, definition, end_id, block_text_bytes), from_arrow_schema(_SHARD)
-        )
-        .write.option("parquet.enable.dictionary", False)
-        .option("parquet.block.size", _ROW_GROUP_BYTES)
-        .option("parquet.page.size.row.check.min", 1)
-        .option("parquet.page.size.row.check.max", 1)
-        .parquet(f"{path}/shards", compression="none")
-    )
+    shards = max(math.ceil(text_bytes / shard_text_bytes), busy_cores)
+    packed = partial(_packed, kind, definition, end_id, block_text_bytes)
+    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    blocks = ordered.mapInArrow(packed, from_arrow_schema(_SHARD))
+    with small_batches(spark):
+        blocks.write.options(**_FRAMING).parquet(f"{path}/shards")
     # This window sees one row per file.
     ids_before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     totals = _shards(spark, path).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
@@ -113,16 +113,19 @@ def _packed(
     alphabet = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
     shard, ids_before = TaskContext.get().partitionId(), 0
     for docs in portions(batches, lambda batch: pc.binary_length(batch["text"]), block_text_bytes):
-        tokens = encoder.encode(docs["text"])
-        lengths = list_lengths(tokens)
-        ids = np.insert(tokens.flatten().to_numpy(), np.cumsum(lengths), end_id)
-        block = pack_block(docs["doc_id"], as_lists(ids, lengths + 1), alphabet)
-        yield pa.record_batch([[shard], [ids_before], [len(ids)], [block]], _SHARD)
-        ids_before += len(ids)
+        ids = _each_ended(encoder.encode(docs["text"]), end_id)
+        block = pack_block(docs["doc_id"], ids, alphabet)
+        yield pa.record_batch([[shard], [ids_before], [len(ids.values)], [block]], _SHARD)
+        ids_before += len(ids.values)
     # The worker process outlives the task, and would hold on to this memory.
     pa.default_memory_pool().release_unused()
 
 
+def _each_ended(tokens: pa.ListArray, end_id: int) -> pa.ListArray:
+    lengths = list_lengths(tokens)
+    return as_lists(np.insert(tokens.flatten().to_numpy(), np.cumsum(lengths), end_id), lengths + 1)
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, block in zip(batch["start"], batch["block"]):
