@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load still writes a file for each of its days, which shouldn't all wait in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job runs many short queries. These two let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark's default Parquet timestamps carry no statistics by which a filter could skip rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
