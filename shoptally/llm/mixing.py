@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptally.llm.text import word_count
 from shoptally.operators.ranking import with_rank
+from shoptally.session import shuffle_partitions
 from shoptally.sources.scratch import materialize, temporary_folder
 
-# The shuffled order of a source is cut into 2 ** 14 slices, which are worked on separately.
-_SLICE_BITS = 14
-
 _IDENTITY = ["origin", "draw"]
 
 # Adds a ``weight`` to a table with one row per ``source``.
@@ -51,9 +49,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies, source`` of each row; sizes are in words.
 
     Sources share the budget by weight. What would put one over its limit goes to the others, and if
-    all are at their limits the mix stays short. A document is taken whole: once for each whole epoch
-    of its source, and once more if it is drawn for the fraction that remains. A source so misses its
-    target by at most half a document. The draw depends on the rows and the seed alone.
+    all are at their limits the mix stays short. A document is taken whole: once for each whole
+    epoch of its source, and once more if it is drawn for the fraction that remains. A source so
+    misses its target by at most half a document. The draw depends on the rows and the seed alone.
 
     Null is a source like any other, and a null text has no words. A source without words or weight
     gives nothing. Rows without an id take part. Repeated rows each count, and are drawn together.
@@ -106,10 +104,16 @@ def _identity(seed: int) -> list[Column]:
 
 
 def _copies(sized: DataFrame, mix: Mix) -> DataFrame:
-    """``source_size, target, copies`` for each ``origin, draw``."""
+    """``source_size, target, copies`` for each ``origin, draw``.
+
+    The shuffled order of a source is cut into about as many slices as there are tasks. Their number
+    doesn't change the result.
+    """
+    slice_bits = shuffle_partitions(sized.sparkSession).bit_length()
     with temporary_folder(sized.sparkSession, "mix") as folder:
         units = sized.groupBy(_IDENTITY).agg(F.sum("size").alias("size"))
-        units = materialize(units.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS)), folder)
+        units = units.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
+        units = materialize(units, folder)
         slices = units.groupBy("origin", "slice").agg(F.sum("size").alias("slice_size"))
         sources = units.groupBy("origin", "origin.source").agg(F.sum("size").alias("source_size"))
         sources = materialize(mix.weigh(materialize(sources, folder)), folder)
@@ -119,7 +123,7 @@ def _copies(sized: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _in_drawn_order(sized: DataFrame, slices: DataFrame) -> DataFrame:
-    """Add the source's whole ``epochs``, its ``rest`` in words, and whether a row ``fits`` in that."""
+    """Add the source's whole ``epochs``, its ``rest`` in words, and if a row ``fits`` in that."""
     in_source = Window.partitionBy("origin").orderBy("slice")
     slices = slices.withColumn("before", F.sum("slice_size").over(in_source) - F.col("slice_size"))
     in_slice = Window.partitionBy("origin", "slice").orderBy("draw")
