@@ -29,6 +29,7 @@ from shoptally.llm.batches import (
     list_lengths,
     pack_integers,
     portions,
+    small_batches,
     unpack_integers,
 )
 from shoptally.llm.bpe_ranks import Ranks, merge_word
@@ -83,11 +84,12 @@ def encode(
     words = F.regexp_extract_all("text", F.lit(pattern), 0).alias("words")
     # Blocks follow the order in which a task meets its rows. Writing them down fixes them, so that
     # both sides of the join still agree if a task has to run again.
-    blocks = materialize(
-        id_and_text(docs)
-        .select("doc_id", words)
-        .mapInArrow(partial(_exploded, owners, block_words), from_arrow_schema(_BLOCK_ROWS))
-    )
+    with small_batches(spark):
+        blocks = materialize(
+            id_and_text(docs)
+            .select("doc_id", words)
+            .mapInArrow(partial(_exploded, owners, block_words), from_arrow_schema(_BLOCK_ROWS))
+        )
     layouts = blocks.where("owner IS NULL").drop("owner", "words")
     word_ids = (
         blocks.where("owner IS NOT NULL")
@@ -161,6 +163,8 @@ def _exploded(
             for owner, owned in words_by_owner.items()
         ]
         yield pa.RecordBatch.from_pylist([layout, *packets], _BLOCK_ROWS)
+    # The worker process outlives the task, and would hold on to this memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _encoded_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
