@@ -25,8 +25,9 @@ ROWS = [
     [(0.1, [9.0, 4.5, 1.5, 0.0]), (1.0, [20.0, 60.0, 70.0, 0.0]), (5.0, [20.0, 60.0, 200.0, 0.0])],
 )
 def test_excess_is_shared_again_until_no_source_is_over(spark, budget, targets):
-    sources = spark.sql("VALUES (10, 6), (30, 3), (100, 1), (10, 0) AS sources(source_size, weight)")
-    assert [row.target for row in water_fill(sources, budget, 2).collect()] == pytest.approx(targets)
+    sources = spark.sql("VALUES (10, 6), (30, 3), (100, 1), (10, 0) AS t(source_size, weight)")
+    filled = water_fill(sources, budget, 2).collect()
+    assert [row.target for row in filled] == pytest.approx(targets)
 
 
 def test_each_source_comes_near_its_target_in_whole_documents(spark):
@@ -37,7 +38,8 @@ def test_each_source_comes_near_its_target_in_whole_documents(spark):
     sizes = {name: sum(size for _, size, source in sized if source == name) for name in SOURCES}
     for name, target in mix_targets(sizes, dict(zip(SOURCES, cycle((5, 2, 1)))), 1.5, 2).items():
         own = [row for row in plan if row.source == name]
-        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[name]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
     assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 2 for row in plan)
 
@@ -49,7 +51,7 @@ def test_each_source_comes_near_its_target_in_whole_documents(spark):
 
 def test_the_seed_decides_which_documents_fill_a_fraction(spark):
     docs, mix = documents(spark, ROWS), Mix(weights_by_name({"big": 3, None: 0.1}), budget=0.1)
-    plans = [plan_mix(docs, replace(mix, seed=seed)).where("copies > 0").collect() for seed in (1, 2)]
+    plans = [plan_mix(docs, replace(mix, seed=n)).where("copies > 0").collect() for n in (1, 2)]
     assert {row.doc_id for row in plans[0]} != {row.doc_id for row in plans[1]}
     assert {row.source for row in plans[0]} == {"big", None}
     big = [row for row in plans[0] if row.source == "big"]
