@@ -58,12 +58,13 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
     ranks = read_ranks(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    return with_bpe_digests(read_table(spark, data_dir, "documents"), ranks).drop("ids")
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
+    return with_bpe_digests(encoded, ranks).drop("ids")
 
 
-def with_bpe_digests(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` of each row."""
-    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
+def with_bpe_digests(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` of each row of ``doc_id, ids``."""
+    return bpe.decode(encoded, ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
