@@ -8,7 +8,7 @@ cuts a text, and an empty table gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.llm import queries
+from shoptally.llm import bpe, queries
 from shoptally.llm.bpe_ranks import read_ranks
 from shoptally.llm.exact_dedup import drop_exact_duplicates
 from shoptally.llm.mixing import apply_mix
@@ -51,7 +51,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    return queries.with_bpe_digests(docs, read_ranks(queries.tokenizer_file(queries.BYTE_BPE_FILE)))
+    ranks = read_ranks(queries.tokenizer_file(queries.BYTE_BPE_FILE))
+    # Decoding written ids takes one Python worker per task. Decoding them as they come takes two.
+    return queries.with_bpe_digests(materialize(bpe.encode(docs, ranks)), ranks)
 
 
 STAGES = [
