@@ -34,6 +34,7 @@ from shoptally.llm.batches import (
 )
 from shoptally.llm.bpe_ranks import Ranks, merge_word
 from shoptally.llm.text import id_and_text
+from shoptally.llm.unicode_classes import with_newer_characters
 from shoptally.session import shuffle_partitions
 from shoptally.sources.scratch import materialize
 
@@ -81,7 +82,7 @@ def encode(
     spark = docs.sparkSession
     owners = shuffle_partitions(spark)
     shared_ranks = spark.sparkContext.broadcast(dict(_checked(ranks)))
-    words = F.regexp_extract_all("text", F.lit(pattern), 0).alias("words")
+    words = F.regexp_extract_all("text", F.lit(with_newer_characters(pattern)), 0).alias("words")
     # Blocks follow the order in which a task meets its rows. Writing them down fixes them, so that
     # both sides of the join still agree if a task has to run again.
     with small_batches(spark):

@@ -38,6 +38,14 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks, library, bloc
     assert bag(bpe.decode(encoded, ranks).collect()) == bag(expected)
 
 
+def test_letters_and_digits_newer_than_the_jvm_split_as_in_the_library(spark, ranks, library):
+    # A Vithkuqi letter, a Han character and a Kawi digit of Unicode 14 and 15, and an unused point.
+    characters = "\U00010570\U00031350\U00011f50\U000e0fff"
+    rows = [(n, f"a{new}'s 1{new}'ll !{new}'t {new * 3000}") for n, new in enumerate(characters)]
+    expected = [(n, library.encode_ordinary(text)) for n, text in rows]
+    assert bag(bpe.encode(documents(spark, rows), ranks).collect()) == bag(expected)
+
+
 def test_decoding_takes_odd_ids_and_needs_no_shuffle(spark, ranks):
     rows = [(1, None), (2, []), (3, [ranks[b"a"], 10**7]), (4, [ranks[b"\xc3"]])]
     decoded = bpe.decode(frame(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32())), ranks)
