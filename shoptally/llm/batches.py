@@ -16,8 +16,9 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark hands rows to Python a few megabytes at a time.
 
-    Both sides hold several copies of a batch outside the heap, which is wasted on tasks that cut
-    their own ``portions`` anyway. No result depends on this setting, and it is put back afterwards.
+    Both sides hold several copies of a batch outside the heap, which is wasted on tasks that go
+    text by text or cut their own ``portions``. No result depends on this setting, and it is put
+    back afterwards.
     """
     before = spark.conf.get(_BATCH_BYTES)
     spark.conf.set(_BATCH_BYTES, "4m")
@@ -30,9 +31,16 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 def portions(
     batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array], limit: int
 ) -> Iterator[pa.RecordBatch]:
+    """Each portion of ``cut`` as a single batch."""
+    return map(_drained, cut(batches, sizes, limit))
+
+
+def cut(
+    batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array], limit: int
+) -> Iterator[list[pa.RecordBatch]]:
     """The same rows in order, cut after each row that brings a portion's size to ``limit``.
 
-    A row counts one more than its size, so that empty rows fill a portion too.
+    A row counts one more than its size, so that empty rows fill a portion too. Nothing is copied.
     """
     pending, room = [], limit
     for batch in batches:
@@ -40,18 +48,18 @@ def portions(
         start, used = 0, 0
         while (stop := int(np.searchsorted(ends, used + room)) + 1) <= len(batch):
             pending.append(batch[start:stop])
-            yield _drained(pending)
-            start, used, room = stop, ends[stop - 1], limit
+            yield pending
+            pending, start, used, room = [], stop, ends[stop - 1], limit
         if start < len(batch):
             pending.append(batch[start:])
             room -= ends[-1] - used
     if pending:
-        yield _drained(pending)
+        yield pending
 
 
-def _drained(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
-    portion = pa.concat_batches(pending) if len(pending) > 1 else pending[0]
-    pending.clear()
+def _drained(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    portion = pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+    parts.clear()
     return portion
 
 
@@ -81,7 +89,8 @@ def pack_integers(values: Iterable[int]) -> bytes:
     Each kind is compressed apart from the others, as each has its own distribution.
     """
     values = np.asarray(values, np.int32)
-    heads = np.where(values < 128, values, np.minimum(128 + (values >> 8), 255)).astype(np.uint8)
+    high_bytes = (np.minimum(values, 127 << 8) >> 8).astype(np.uint8)
+    heads = np.where(values < 128, values.astype(np.uint8), 128 + high_bytes)
     lows, rests = values[heads >= 128], values[heads == 255]
     parts = (heads, lows, rests >> 8, rests >> 16, rests >> 24)
     frames = (zstandard.compress(part.astype(np.uint8).tobytes(), 1) for part in parts)

@@ -10,6 +10,7 @@ What one block sends to one owner travels as one compressed row. With a row per
 shuffles would be several times the size of the corpus; this way they are a fraction of it.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,9 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoptally.llm.batches import (
     as_lists,
     concatenated,
+    cut,
     list_lengths,
     pack_integers,
-    portions,
     small_batches,
     unpack_integers,
 )
@@ -142,30 +143,47 @@ def _checked(ranks: Ranks) -> Ranks:
 def _exploded(
     owners: int, block_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = portions(batches, lambda batch: pc.list_value_length(batch["words"]), block_words)
-    for block, docs in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        occurrences = docs["words"].flatten().cast(pa.binary()).dictionary_encode()
-        # Frequent words get low numbers, which compress well.
-        by_count = np.argsort(-np.bincount(occurrences.indices), kind="stable")
-        words = occurrences.dictionary.take(by_count).to_pylist()
-        owner_of = [xxhash.xxh3_64_intdigest(word) % owners for word in words]
-        words_by_owner = {}
-        for owner, word in zip(owner_of, words):
-            words_by_owner.setdefault(owner, []).append(word)
-        layout = {
-            "block": block,
-            "doc_ids": docs["doc_id"].to_pylist(),
-            "doc_lengths": pack_integers(list_lengths(docs["words"])),
-            "word_at": pack_integers(np.argsort(by_count).astype(np.int32)[occurrences.indices]),
-            "owner_of": pack_integers(owner_of),
-        }
-        packets = [
-            {"block": block, "owner": owner, "words": zstandard.compress(_SEPARATOR.join(owned))}
-            for owner, owned in words_by_owner.items()
-        ]
-        yield pa.RecordBatch.from_pylist([layout, *packets], _BLOCK_ROWS)
-    # The worker process outlives the task, and would hold on to this memory.
+    blocks = cut(batches, lambda batch: pc.list_value_length(batch["words"]), block_words)
+    numbers = itertools.count(TaskContext.get().partitionId() << 32)
+    # Unlike a loop's variables, ``map`` lets go of a block before the next one is gathered.
+    yield from map(partial(_block_rows, owners), numbers, blocks)
+
+
+def _block_rows(owners: int, block: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    doc_ids, doc_lengths, occurrences = _numbered_words(parts)
+    # Frequent words get low numbers, which compress well.
+    counts = np.zeros(len(occurrences.dictionary), np.int64)
+    np.add.at(counts, occurrences.indices.to_numpy(), 1)
+    by_count = np.argsort(-counts, kind="stable")
+    words = occurrences.dictionary.take(by_count).to_pylist()
+    owner_of = [xxhash.xxh3_64_intdigest(word) % owners for word in words]
+    words_by_owner = {}
+    for owner, word in zip(owner_of, words):
+        words_by_owner.setdefault(owner, []).append(word)
+    layout = {
+        "block": block,
+        "doc_ids": doc_ids,
+        "doc_lengths": pack_integers(doc_lengths),
+        "word_at": pack_integers(np.argsort(by_count).astype(np.int32)[occurrences.indices]),
+        "owner_of": pack_integers(owner_of),
+    }
+    packets = [
+        {"block": block, "owner": owner, "words": zstandard.compress(_SEPARATOR.join(owned))}
+        for owner, owned in words_by_owner.items()
+    ]
+    return pa.RecordBatch.from_pylist([layout, *packets], _BLOCK_ROWS)
+
+
+def _numbered_words(parts: list[pa.RecordBatch]) -> tuple[list, np.ndarray, pa.DictionaryArray]:
+    """A block's ids, their numbers of words, and all these words. ``parts`` is used up."""
+    doc_ids = [doc_id for part in parts for doc_id in part["doc_id"].to_pylist()]
+    doc_lengths = np.concatenate([list_lengths(part["words"]) for part in parts])
+    words = pa.chunked_array([part["words"].flatten().cast(pa.binary()) for part in parts])
+    words = words.dictionary_encode()
+    parts.clear()
+    # Arrow would keep the freed memory to itself, also while the worker waits for its next task.
     pa.default_memory_pool().release_unused()
+    return doc_ids, doc_lengths, words.combine_chunks()
 
 
 def _encoded_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

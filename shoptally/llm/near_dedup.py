@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shoptally.llm.batches import small_batches
 from shoptally.llm.groups import every_share, join_groups, one_row_each, share_of
 from shoptally.llm.minhash import (
     BITMAP_WORDS,
@@ -74,8 +75,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     is ``kept``. A null or blank text has no shingles and no links. Rows that share an id each get a
     result, and a row without an id takes no part.
     """
+    spark = docs.sparkSession
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text", F.expr("binary(text)"))
-    with temporary_folder(docs.sparkSession, "near-dedup") as folder:
+    with small_batches(spark), temporary_folder(spark, "near-dedup") as folder:
         signed = texts.mapInArrow(partial(_signed, likeness), from_arrow_schema(_SIGNATURES))
         signed = materialize(signed, folder)
         nodes = materialize(_nodes(signed), folder)
