@@ -25,9 +25,12 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     """The at most ``max_terms`` terms that best explain why rows of ``text, label`` are toxic.
 
     Candidates are the words and stems that hardly occur in clean texts. Many do so by chance, as
-    any rare word of a much-copied toxic text does. So each distinct toxic text votes for its few
-    strongest candidates, and only terms with several votes are kept. Words that have such a stem
-    but are as common in clean texts are noted as harmless.
+    the rare words of toxic texts do. So each toxic text votes for its few strongest candidates,
+    and only terms with several votes are kept. Words that have such a stem but are as common in
+    clean texts are noted as harmless.
+
+    Every row counts as a text of its own, so copies have to be taken out first: the ordinary words
+    of a much-copied toxic text would outrank real insults.
     """
     text = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     word = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))).alias("word")

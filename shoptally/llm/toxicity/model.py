@@ -10,15 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from shoptally.llm.near_dedup import Likeness, near_duplicates
 from shoptally.llm.samples import MAX_LABELS, labelled_texts
 from shoptally.llm.text import or_empty
 from shoptally.llm.toxicity.grammar import Lexicon, Matcher, composed_grammar
 from shoptally.llm.toxicity.lexicon import learn_lexicon
-from shoptally.sources.scratch import temporary_table
+from shoptally.operators.joins import broadcast_if_small
+from shoptally.operators.keyed import top_per_key
+from shoptally.sources.scratch import materialize, temporary_folder
 
 # Intercept and slope without any labels: one stray insult scores 0.17, and one that is aimed 0.5.
 PRIOR = (-4.4, 4.0)
 
+# By pairs of words, so that a copy is still recognised after scattered edits.
+COPY_LIKENESS = Likeness(shingle_words=2)
+
 _PRIOR_STRENGTH = 0.05
 _NEWTON_STEPS = 500
 
@@ -51,8 +57,10 @@ def fit_toxicity_model(
     """Learn insults and the curve from at most ``max_labels`` labels: 1 toxic and 0 clean.
 
     ``labelled_texts`` says what counts as a label. Without any, the result is the unfitted model.
+    A text and its exact and near copies count once for each label that they carry.
     """
-    with temporary_table(labelled_texts(docs, labels, max_labels)) as labelled:
+    with temporary_folder(docs.sparkSession, "toxicity") as folder:
+        labelled = _without_copies(labelled_texts(docs, labels, max_labels), folder)
         lexicon = learn_lexicon(labelled)
         level = F.round(F.log1p(evidence(F.col("text"), lexicon).weight), 2).alias("level")
         bins = labelled.groupBy(level).agg(F.count("*"), F.sum("label")).collect()
@@ -78,6 +86,25 @@ def evidence(text: Column, lexicon: Lexicon) -> Column:
     return matched(or_empty(text).cast("binary"))
 
 
+def _without_copies(labelled: DataFrame, folder: str) -> DataFrame:
+    """``text, label`` of the least id in each group of near copies. Blank texts are one group.
+
+    Labels are kept apart, since one insult may be all that tells a toxic text from a clean one.
+    """
+    # Rows get numbers of their own, because different texts may share an id.
+    rows = materialize(
+        labelled.withColumns({"row": F.monotonically_increasing_id(), "hash": F.xxhash64("text")}),
+        folder,
+    )
+    groups = near_duplicates(rows.selectExpr("row AS doc_id", "text"), COPY_LIKENESS).selectExpr(
+        "doc_id AS row", "if(n_shingles > 0, component_id, NULL) AS component"
+    )
+    members = rows.drop("text").join(groups, "row")
+    firsts = top_per_key(members, ["component", "label"], [F.asc("doc_id"), F.asc("hash")], 1)
+    kept = broadcast_if_small(materialize(firsts.select("row"), folder))
+    return rows.join(kept, "row", "left_semi").select("text", "label")
+
+
 def _fitted_curve(levels: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> list[float]:
     """Logistic regression on counts by level. A weak pull to ``PRIOR`` keeps it finite."""
     design, curve = np.column_stack([np.ones_like(levels), levels]), np.array(PRIOR)

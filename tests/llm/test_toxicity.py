@@ -67,6 +67,50 @@ def test_insults_are_learned_from_labelled_documents(spark):
     assert sorted(row.doc_id for row in flagged) == list(range(300, 500, 5))
 
 
+def insulting(number: int, insults: list[str]) -> str:
+    return f"{prose(number)} {' '.join(insults)}."
+
+
+def fitted(spark, rows: list[tuple]) -> ToxicityModel:
+    """The model for rows of an id, a text and a label."""
+    docs = documents(spark, [(doc_id, text) for doc_id, text, _ in rows])
+    return fit_toxicity_model(docs, labels(spark, [(doc_id, label) for doc_id, _, label in rows]))
+
+
+@pytest.fixture(scope="module")
+def examples():
+    toxic = [(n, insulting(n, ["yuk", "zog"]), 1) for n in range(40)]
+    return [*toxic, *((n, prose(n), 0) for n in range(40, 199)), (199, "", 1)]
+
+
+@pytest.fixture(scope="module")
+def model_without_copies(spark, examples):
+    return fitted(spark, examples)
+
+
+@pytest.mark.parametrize(
+    ("original", "ending"),
+    [(0, ""), (0, " Reply {}"), (50, " Reply {}"), (199, " ")],
+    ids=["exact toxic", "near toxic", "near clean", "blank"],
+)
+def test_copies_in_a_third_of_the_rows_change_nothing(
+    spark, examples, model_without_copies, original, ending
+):
+    _, text, label = examples[original]
+    copies = [(n, text + ending.format(n), label) for n in range(1000, 1100)]
+    model = fitted(spark, examples + copies)
+    assert model.lexicon == Lexicon(words=frozenset({"yuk", "zog"}))
+    assert model == model_without_copies
+    unseen = documents(spark, [(1, insulting(500, ["zog", "yuk"])), (2, prose(501))])
+    assert [row.doc_id for row in model.score(unseen).where("score >= 0.3").collect()] == [1]
+
+
+def test_near_copies_with_other_labels_and_other_texts_with_one_id_all_count(spark):
+    clean = [(n, prose(n), 0) for n in range(10)]
+    model = fitted(spark, [*clean, *((99, insulting(n, ["zog"]), 1) for n in range(10))])
+    assert model.lexicon == Lexicon(words=frozenset({"zog"}))
+
+
 def test_odd_rows_are_scored_whole_and_without_a_shuffle(spark):
     rows = [*odd_rows(), (99, prose(1, 60_000) + " I will kill you.")]
     result = ToxicityModel().score(documents(spark, rows))
