@@ -32,6 +32,9 @@ from shoptally.sources.scratch import temporary_table
 
 log = logging.getLogger(__name__)
 
+# Spark gives a task only so many files, so small ones bound the rows that it may have to sort.
+_PARSED_FILES = {"compression": "zstd", "maxRecordsPerFile": "100000"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -81,7 +84,7 @@ def load_incremental(store: AnyStore, delivery: Delivery) -> Days:
 @contextmanager
 def parsed(delivery: Delivery) -> Iterator[Batch]:
     """The delivery as a batch, which is valid within the block."""
-    with temporary_table(triaged(delivery.rows)) as rows:
+    with temporary_table(triaged(delivery.rows), **_PARSED_FILES) as rows:
         yield Batch(delivery, rows.where(HAS_KEY).drop("rejection"), rejections(rows))
 
 
@@ -130,7 +133,7 @@ def _upsert(store: AnyStore, batch: Batch) -> Days:
         return store.upsert(batch.events, batch.delivery.version)
     store.finish_interrupted_swap()
     days = Days.of(batch.events, utc_date())
-    with temporary_table(history.enter(batch.events, store.read_days(days), days)) as versions:
+    with history.enter(batch.events, store.read_days(days), days) as versions:
         return store.upsert(versions, ["ingest_seq"])
 
 

@@ -39,12 +39,11 @@ def withdraw_loads(store: EventStore, collections: CountCollections, loads: Data
         changes = materialize(_changes(history, loads))
         days = Days.of(changes, utc_date())
         log.info("withdrawing loads from %d days of %s", len(days.numbers), store.path)
-        untouched = store.read_days(days).join(changes, list(EVENT_KEY), "left_anti")
-        restored = changes.where("action = 'restored'").select(*store.columns)
+        amendments = changes.selectExpr(*store.columns, "action = 'removed' AS is_removed")
         quarantine = store.records.quarantine
         run_together(
             store.spark,
-            lambda: store.rewrite_days(untouched.unionByName(restored), days),
+            lambda: store.amend(amendments, days),
             lambda: quarantine.discard(lambda rows: join_lookup(rows, loads, ["load_id"], "left")),
         )
     recount(store, collections, days)
@@ -58,6 +57,7 @@ def _changes(history: LoadHistory, loads: DataFrame) -> DataFrame:
     theirs = join_lookup(history.versions.read(), loads, ["load_id"], "left_semi")
     theirs = materialize(theirs.groupBy(key).agg(F.max("ingest_seq").alias("withdrawn_seq")))
     standing = history.standing(history.versions.read_days(Days.of(theirs, utc_date())))
+    standing = join_lookup(standing, theirs.select(key), key, "left_semi")
     return (
         theirs.join(latest_per_key(standing, key, ["ingest_seq"]), key, "left")
         .where("ingest_seq IS NULL OR ingest_seq < withdrawn_seq")

@@ -1,16 +1,43 @@
 """Primary-key semantics on plain DataFrames."""
 
 from collections.abc import Sequence
+from math import ceil
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# What a task sorts in memory with ease, and what is worth starting one for.
+ROWS_PER_TASK = 500_000
+MIN_ROWS_PER_TASK = 5_000
+
+_BUCKETS = 1024
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Last write wins: of each key, the whole row with the highest ``version``."""
     return top_per_key(rows, key, [F.desc(name) for name in version], 1).drop("position")
 
 
+def latest_in_key_order(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Like ``latest_per_key``, leaving each task one stretch of keys that it can write as it is.
+
+    The rows are shuffled once, by range, but read three times, so they should be cheap to read.
+    Counting them by a hash of the key gives the number of tasks and shows the buckets that hold a
+    hot key. Only those take a shuffle more, which drops the copies inside each task first.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, ceil(total / ROWS_PER_TASK), min(cores, total // MIN_ROWS_PER_TASK))
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    allowed = usual + max(total / tasks / 2, MIN_ROWS_PER_TASK)
+    if crowded := [number for number, size in sizes.items() if size > allowed]:
+        thinned = latest_per_key(rows.where(bucket.isin(crowded)), key, version)
+        rows = rows.where(~bucket.isin(crowded)).unionByName(thinned)
+    return latest_per_key(rows.repartitionByRange(tasks, *key), key, version)
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in ``position``.
 

@@ -9,7 +9,7 @@ from shoptally import schemas
 from shoptally.functions.calendar import time_slot, utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.joins import broadcast_if_small
-from shoptally.operators.keyed import latest_per_key
+from shoptally.operators.keyed import latest_in_key_order, latest_per_key
 from shoptally.schemas import EVENT_KEY
 from shoptally.sources import folders
 from shoptally.sources.records import StoreRecords
@@ -68,14 +68,18 @@ class EventStore(DailyTable):
         """
         self.finish_interrupted_swap()
         days = Days.of(events, utc_date())
-        stored = self.read_days(days).drop(*schemas.WEEK).withColumn("is_loaded", F.lit(False))
-        both = stored.unionByName(
-            events.withColumn("is_loaded", F.lit(True)), allowMissingColumns=True
-        )
         precedence = [*self._kept_version, "is_loaded", *version]
-        self.replace_days(latest_per_key(both, EVENT_KEY, precedence), days)
+        self.replace_partitions(self._merged(events, days, precedence), gathered=True)
         return days
 
+    def amend(self, changes: DataFrame, days: Days) -> None:
+        """Store ``changes`` whatever their version; one that ``is_removed`` takes its key out.
+
+        They have distinct keys and lie on ``days``.
+        """
+        kept = self._merged(changes, days, ["is_loaded"]).where("is_removed IS NOT TRUE")
+        self.rewrite_days(kept, days, gathered=True)
+
     def day_sizes(self) -> DataFrame:
         """``year, week, epoch_day, files, bytes`` of each day, from file listings alone."""
         self.require()
@@ -116,3 +120,11 @@ class EventStore(DailyTable):
         filed = timed.join(broadcast_if_small(file_of_second), "second")
         files = wanted.select(F.sum("files")).first()[0]
         self._swap_in(filed.repartitionById(files, "file").select(*rows.columns))
+
+    def _merged(self, events: DataFrame, days: Days, precedence: Sequence[str]) -> DataFrame:
+        """The winners among ``events``, marked ``is_loaded``, and the stored rows of ``days``."""
+        stored = self.read_days(days).drop(*schemas.WEEK).withColumn("is_loaded", F.lit(False))
+        both = stored.unionByName(
+            events.withColumn("is_loaded", F.lit(True)), allowMissingColumns=True
+        )
+        return latest_in_key_order(both, EVENT_KEY, precedence)

@@ -1,11 +1,16 @@
 """Every version that a store's keys have had, kept so that loads can be withdrawn."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.functions.days import Days
 from shoptally.operators.joins import join_lookup
 from shoptally.schemas import EVENT_KEY
+from shoptally.sources.scratch import temporary_table
 from shoptally.sources.tables import Table, WeeklyTable
 
 _ORIGIN = {"ingest_seq": "bigint", "load_id": "bigint"}
@@ -34,21 +39,45 @@ class LoadHistory:
             self.versions.clear()
             self.withdrawn.clear()
 
-    def enter(self, events: DataFrame, stored: DataFrame, days: Days) -> DataFrame:
-        """Note ``events`` before they replace ``stored`` rows; give their keys' live versions."""
+    @contextmanager
+    def enter(self, events: DataFrame, stored: DataFrame, days: Days) -> Iterator[DataFrame]:
+        """Note ``events`` before they replace ``stored`` rows; give their keys' live versions.
+
+        Those are valid within the block.
+        """
         if not _ORIGIN.keys() <= set(events.columns):
             raise ValueError("a store that keeps a history takes only numbered files")
         self.versions.finish_interrupted_swap()
-        key = list(EVENT_KEY)
-        keys, known = events.select(key).distinct(), self.versions.read_days(days).select(key)
-        first_touched = keys.join(known.distinct(), key, "left_anti")
+        key, known = list(EVENT_KEY), self.versions.read_days(days)
+        keys, known_keys = events.select(key).distinct(), known.select(key).distinct()
         # The earlier rows go first: once a key has any version, its stored row is no longer noted.
-        earlier = stored.join(first_touched, key, "left_semi").select(*schemas.EVENT)
-        self.versions.append(earlier.selectExpr("*", *(f"bigint(NULL) {name}" for name in _ORIGIN)))
-        loaded = events.select(*schemas.EVENT, *_ORIGIN).distinct()
-        self.versions.append_missing(loaded, [*key, "ingest_seq"], days)
-        return self.standing(join_lookup(self.versions.read_days(days), keys, key, "left_semi"))
+        self._note_earlier(stored, keys.join(known_keys, key, "left_anti"))
+        self._note_loaded(events.select(*schemas.EVENT, *_ORIGIN), days)
+        with (
+            temporary_table(known_keys.join(keys, key, "left_semi")) as touched_again,
+            temporary_table(join_lookup(known, touched_again, key, "left_semi")) as older,
+        ):
+            yield self.standing(self.versions.read_appended(days, known).unionByName(older))
 
     def standing(self, versions: DataFrame) -> DataFrame:
         """The ``versions`` whose load hasn't been withdrawn."""
         return join_lookup(versions, self.withdrawn.read(), ["load_id"], "left_anti")
+
+    def _note_earlier(self, stored: DataFrame, first_touched: DataFrame) -> None:
+        """Most loaded keys are new, so the few that replace a row are found from keys alone."""
+        key, no_origin = list(EVENT_KEY), (f"bigint(NULL) {name}" for name in _ORIGIN)
+        with temporary_table(stored.select(key).join(first_touched, key, "left_semi")) as replaced:
+            earlier = join_lookup(stored, replaced, key, "left_semi")
+            self.versions.append(earlier.selectExpr(*schemas.EVENT, *no_origin))
+
+    def _note_loaded(self, loaded: DataFrame, days: Days) -> None:
+        """A row that shares its ``ingest_seq`` with no other is no repeat, and needs no shuffle."""
+        number = F.zeroifnull("ingest_seq").alias("number")
+        numbers = loaded.select(number).union(self.versions.read_days(days).select(number))
+        repeats = numbers.groupBy("number").count().where("count > 1").select("number")
+        numbered = loaded.select("*", number)
+        with temporary_table(repeats) as shared:
+            single = join_lookup(numbered, shared, ["number"], "left_anti")
+            self.versions.append(single, gathered=True)
+            others = join_lookup(numbered, shared, ["number"], "left_semi").drop("number")
+            self.versions.append_missing(others.distinct(), [*EVENT_KEY, "ingest_seq"], days)

@@ -45,23 +45,23 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         _remove_own(spark, path)
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them back.
+def materialize(rows: DataFrame, within: str | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with the writer's ``options``; read them back.
 
     This cuts the lineage, detaches the rows from tables that are about to change, and shows Spark
     their true size, by which it decides whether a join may broadcast them.
     """
     spark = rows.sparkSession
     path = f"{within or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """``rows`` materialized for the length of the block."""
     with temporary_folder(rows.sparkSession, "table") as folder:
-        yield materialize(rows, folder)
+        yield materialize(rows, folder, **options)
 
 
 def discard_scratch(spark: SparkSession) -> None:

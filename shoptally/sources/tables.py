@@ -37,13 +37,19 @@ Marker = Callable[[DataFrame], DataFrame]
 _STAGING = ".spark-staging-*"
 _DATA = "[!_.]*"
 
+# Session tokens are most of a table's bytes, and Spark's default codec hardly shrinks them.
+_WRITER_DEFAULTS = {"parquet": {"compression": "zstd"}}
+
 
 class InterruptedWrite(RuntimeError):
     """A table was read while some of its partitions were still being swapped in."""
 
 
 class Table:
-    """A folder of files, optionally partitioned into ``column=value`` subfolders."""
+    """A folder of files, optionally partitioned into ``column=value`` subfolders.
+
+    Rows that are passed as ``gathered`` already lie in the tasks that are to write them.
+    """
 
     def __init__(
         self,
@@ -81,15 +87,15 @@ class Table:
         self._require_only_data(self.path)
         self._save(self._arranged(rows), "overwrite")
 
-    def append(self, rows: DataFrame) -> None:
-        self._save(self._arranged(rows), "append")
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        self._save(self._arranged(rows, gathered), "append")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, which may be read from this table.
 
         Spark stages the new files and swaps them in only after every task has succeeded.
         """
-        self._save(self._arranged(rows), "overwrite", only_touched=True)
+        self._save(self._arranged(rows, gathered), "overwrite", only_touched=True)
 
     def replace_partition(self, values: Sequence[object], rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, also if there are none."""
@@ -181,13 +187,14 @@ class Table:
         reader = self.spark.read.format(self.file_format.name).schema(schemas.ddl(self.columns))
         return reader.load(path, **self.file_format.options, **options).select(*self.columns)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """The rows as they are to lie in files."""
         return rows.select(*self.columns)
 
     def _save(self, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
         (
             rows.write.format(self.file_format.name)
+            .options(**_WRITER_DEFAULTS.get(self.file_format.name, {}))
             .options(**self.file_format.options)
             .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
             .partitionBy(*self.partition_by)
@@ -227,6 +234,13 @@ class WeeklyTable(Table):
         """The rows of some days, touching only their partitions."""
         return self.read_weeks(days.weeks()).where(self._lies_on(days))
 
+    def read_appended(self, days: Days, since: DataFrame) -> DataFrame:
+        """The rows that some days have gained ``since`` an earlier ``read_days`` of them."""
+        rows = self.read_days(days)
+        # Every write gives its files names of their own.
+        names = {path.rpartition("/")[2] for path in {*rows.inputFiles()} - {*since.inputFiles()}}
+        return rows.where(F.col("_metadata.file_name").isin(names)) if names else self._no_rows()
+
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows`` the content of ``days``. No day that has rows may be left without any.
 
@@ -259,16 +273,16 @@ class WeeklyTable(Table):
         contain = days.contain_instant if self._has_instants else days.contain_date
         return contain(self._dated_by)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return self._gathered_by_day(rows).sortWithinPartitions(*self.layout)
+    def _arranged(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        placed = self._filed_under(self._day, rows) if gathered else self._gathered_by_day(rows)
+        return placed.sortWithinPartitions(*self.layout)
 
     def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition(
-            rows.withColumn("file_day", self._day)
-            .hint("rebalance", "file_day")
-            .withColumns(partition_columns(F.col("file_day")))
-            .select(*self.columns)
-        )
+        by_day = rows.withColumn("file_day", self._day).hint("rebalance", "file_day")
+        return self._filed_under(F.col("file_day"), by_day)
+
+    def _filed_under(self, day: Column, rows: DataFrame) -> DataFrame:
+        return self._with_partition(rows.withColumns(partition_columns(day)).select(*self.columns))
 
     def _swap_in(self, gathered: DataFrame) -> None:
         """Like ``replace_partitions``, for rows that already lie in the tasks that write them."""
@@ -299,10 +313,10 @@ class DailyTable(WeeklyTable):
         """Make ``rows`` the content of ``days``. No day that has rows may be left without any."""
         self.replace_partitions(rows)
 
-    def rewrite_days(self, rows: DataFrame, days: Days) -> None:
+    def rewrite_days(self, rows: DataFrame, days: Days, gathered: bool = False) -> None:
         """Make ``rows`` the content of ``days``. An extra pass finds those that are left empty."""
         emptied = days - Days.of(rows, self._day)
-        self.replace_partitions(rows)
+        self.replace_partitions(rows, gathered)
         self.clear_days(emptied)
 
     def clear_days(self, days: Days) -> None:

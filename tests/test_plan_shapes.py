@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.days import Days
 from shoptally.jobs.count import working_set
-from shoptally.operators import joins
+from shoptally.operators import joins, keyed
 from shoptally.operators.counts import user_counts
 from shoptally.operators.ingest import valid_events
 from shoptally.operators.joins import broadcast_if_small
@@ -101,3 +101,13 @@ def test_without_a_broadcast_a_hot_key_is_joined_in_many_tasks(spark, monkeypatc
     joined = joins.join_lookup(rows, lookup, ["key"], how)
     assert values(joined) == values(rows.join(lookup, "key", how))
     assert len({task for key, task in values(joined, "key", F.spark_partition_id()) if key < 2}) > 2
+
+
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (30_000, 2)])
+def test_only_a_hot_key_is_thinned_before_rows_are_put_in_order(spark, plan_of, copies, shuffles):
+    rows = spark.range(50_000).selectExpr(f"IF(id < {copies}, NULL, id) AS key", "id")
+    latest = keyed.latest_in_key_order(rows, ["key"], ["id"])
+    _, *below_shuffles = plan_of(latest).split("Exchange")
+    assert len(below_shuffles) == shuffles
+    assert all(re.search(r"WindowGroupLimit .*Partial", part) for part in below_shuffles[1:])
+    assert values(latest) == [(None, copies - 1), *((n, n) for n in range(copies, 50_000))]

@@ -17,6 +17,7 @@ from tests.rows import (
     values,
 )
 from tests.stops import stopped_after
+from tests.work import bulky_rows, times_shuffled
 
 NOON = "2019-12-29 12:00"
 
@@ -61,3 +62,28 @@ def test_a_store_without_a_history_is_refused(spark, store, collections):
     store.create_if_missing()
     with pytest.raises(ValueError, match="keeps no history"):
         withdraw_loads(store, collections, loads(spark, 1))
+
+
+def test_a_load_and_its_withdrawal_each_shuffle_the_rows_once(spark, store, collections):
+    store.create_if_missing()
+    store.records.history.begin()
+    rows = bulky_rows()
+    delivery, faulty = Delivery("all", raw_frame(spark, *rows)), loads(spark, 3)
+    assert 0.5 < times_shuffled(spark, lambda: load_incremental(store, delivery)) < 1.5
+    assert 0.5 < times_shuffled(spark, lambda: withdraw_loads(store, collections, faulty)) < 1.5
+    left = sorted((row["user_session"],) for row in rows if row["load_id"] != 3)
+    assert values(store.read(), "user_session") == left
+
+
+def test_the_history_notes_each_version_once_despite_copies_and_a_stop(spark, store):
+    store.overwrite(events_frame(spark, event(NOON, 1, brand="stored")))
+    history = store.records.history
+    history.begin()
+    rows = [raw(1, NOON, 1, brand="a"), *[raw(2, NOON, 2, brand="b")] * 2, raw(None, NOON, 3)]
+    delivery = Delivery("all", raw_frame(spark, *rows))
+    with stopped_after(history.versions, "append", call=2):
+        load_incremental(store, delivery)
+    load_incremental(store, delivery)
+    noted = values(history.versions.read(), "user_id", "ingest_seq")
+    assert noted == [(1, None), (1, 1), (2, 2), (3, None)]
+    assert values(store.read(), "user_id", "brand") == [(1, "a"), (2, "b"), (3, None)]
