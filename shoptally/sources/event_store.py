@@ -9,7 +9,7 @@ from shoptally import schemas
 from shoptally.functions.calendar import time_slot, utc_date
 from shoptally.functions.days import Days
 from shoptally.operators.joins import broadcast_if_small
-from shoptally.operators.keyed import latest_in_key_order, latest_per_key
+from shoptally.operators.keyed import latest_in_key_order
 from shoptally.schemas import EVENT_KEY
 from shoptally.sources import folders
 from shoptally.sources.records import StoreRecords
@@ -59,7 +59,7 @@ class EventStore(DailyTable):
 
     def reload(self, events: DataFrame, version: Sequence[str]) -> None:
         """Drop all stored rows and store, of each key in ``events``, the highest ``version``."""
-        self.overwrite(latest_per_key(events, EVENT_KEY, version))
+        self.overwrite(latest_in_key_order(events, EVENT_KEY, version), gathered=True)
 
     def upsert(self, events: DataFrame, version: Sequence[str]) -> Days:
         """Merge in the highest ``version`` of each key and return the days that were touched.

@@ -82,10 +82,10 @@ class Table:
             return self._no_rows()
         return self._load(paths) if paths == [self.path] else self._load(paths, basePath=self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace all rows. A folder that holds anything but such a table is refused."""
         self._require_only_data(self.path)
-        self._save(self._arranged(rows), "overwrite")
+        self._save(self._arranged(rows, gathered), "overwrite")
 
     def append(self, rows: DataFrame, gathered: bool = False) -> None:
         self._save(self._arranged(rows, gathered), "append")

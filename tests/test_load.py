@@ -10,6 +10,7 @@ from shoptally.jobs.load import load_full, load_incremental, load_repaired, run_
 from shoptally.sources.deliveries import Delivery
 from shoptally.sources.event_store import EventStore
 from tests.rows import at, data_files, event, events_frame, frame, raw, raw_frame, values, write_csv
+from tests.work import bulky_rows, times_shuffled
 
 NOON = "2019-12-29 12:00"
 ARGUMENTS = {"store_space": "shop", "store_table": "e", "incremental_run": "0", "csv_file": "a.csv"}
@@ -56,6 +57,13 @@ def test_a_full_load_keeps_the_last_row_of_each_key_and_nothing_earlier(spark, s
     assert values(store.records.quarantine.read(), "user_id", "reason") == [("guest", "user_id")]
 
 
+def test_a_full_load_shuffles_its_rows_once(spark, store):
+    rows = bulky_rows()
+    everything = delivery(spark, "all", *rows)
+    assert 0.5 < times_shuffled(spark, lambda: load_full(store, everything)) < 1.5
+    assert values(store.read(), "user_session") == sorted((row["user_session"],) for row in rows)
+
+
 def test_an_incremental_load_replaces_rows_whole_and_leaves_other_weeks_alone(spark, store):
     stored = [
         event("2019-12-20", 1, brand="other week"),
