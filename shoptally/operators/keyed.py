@@ -49,6 +49,11 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], n:
 
 
 def rows_missing_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key doesn't occur in ``known``. Null equals null."""
-    same_key = F.expr(" AND ".join(f"candidate.{name} <=> known.{name}" for name in key))
-    return rows.alias("candidate").join(known.alias("known"), same_key, "left_anti")
+    """One of the ``rows`` for each key that doesn't occur in ``known``. Null equals null.
+
+    They lie in tasks as ``latest_in_key_order`` leaves them.
+    """
+    both = rows.withColumn("is_known", F.lit(False)).unionByName(
+        known.select(*key, F.lit(True).alias("is_known")), allowMissingColumns=True
+    )
+    return latest_in_key_order(both, key, ["is_known"]).where("NOT is_known").drop("is_known")

@@ -80,4 +80,4 @@ class LoadHistory:
             single = join_lookup(numbered, shared, ["number"], "left_anti")
             self.versions.append(single, gathered=True)
             others = join_lookup(numbered, shared, ["number"], "left_semi").drop("number")
-            self.versions.append_missing(others.distinct(), [*EVENT_KEY, "ingest_seq"], days)
+            self.versions.append_missing(others, [*EVENT_KEY, "ingest_seq"], days)

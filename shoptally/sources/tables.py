@@ -255,11 +255,13 @@ class WeeklyTable(Table):
         self.clear_partitions(emptied)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], days: Days) -> None:
-        """Add those ``rows`` whose key isn't stored yet. They are distinct and lie on ``days``.
+        """Add one of the ``rows`` for each key that isn't stored yet. They lie on ``days``.
 
         Doing it again adds nothing, and completes an attempt that was cut short.
         """
-        self.append(rows_missing_from(rows, self.read_days(days), key))
+        # With the table's own order leading the key, each task is left with one stretch of time.
+        key = list(dict.fromkeys([*(name for name in self.layout if name in key), *key]))
+        self.append(rows_missing_from(rows, self.read_days(days), key), gathered=True)
 
     @property
     def _day(self) -> Column:

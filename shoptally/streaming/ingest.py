@@ -53,7 +53,7 @@ class RepeatFilter(StreamJob):
         return raw.select(*texts, day.alias("day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.append_missing(batch.distinct(), tuple(schemas.EVENT), Days.of(batch, "day"))
+        self.rows.append_missing(batch, tuple(schemas.EVENT), Days.of(batch, "day"))
 
     def read(self) -> DataFrame:
         return self.rows.read().select(*schemas.EVENT)

@@ -26,6 +26,7 @@ from tests.rows import (
     write_csv,
 )
 from tests.stops import stopped_after
+from tests.work import bulky_rows, times_shuffled
 
 QUARTER, PAUSE, HOUR, DAY = (timedelta(minutes=n) for n in (15, 30, 60, 24 * 60))
 LOAD_STARTS = {1: at("2019-12-28 12:00"), 2: at("2019-12-29 13:00")}
@@ -89,6 +90,14 @@ def test_each_distinct_row_is_passed_on_once(stream):
     assert values(stream(RepeatFilter).read()) == in_order(distinct)
 
 
+def test_repeats_are_dropped_in_one_shuffle_of_the_batch_and_its_days(spark, tmp_path):
+    job, rows = RepeatFilter(spark, str(tmp_path)), bulky_rows()
+    job.apply(job.prepare(raw_frame(spark, *rows[:10])), 0)
+    batch = job.prepare(raw_frame(spark, *rows, *rows[-10:]))
+    assert 0.5 < times_shuffled(spark, lambda: job.apply(batch, 1)) < 1.5
+    assert values(job.read(), "user_session") == sorted((row["user_session"],) for row in rows)
+
+
 def test_live_counts_equal_a_count_of_all_rows(stream):
     assert values(stream(LiveUserCounts).read()) == counted_by_hand(MOMENTS)
 
