@@ -19,6 +19,10 @@ _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _PAIR_SLOTS = 2**17
 _WORD = 2**32
 _FULL_RANGE = 2**64 - 1
+_STRIP_ROWS = 64
+
+# What a hit of neither, order 1, order 2 or both counts for order 1, for order 2 and in all.
+_CREDIT = np.array([[0, 0, 2], [2, 0, 2], [0, 2, 2], [1, 1, 2]])
 
 # The steps after which the order-0 distribution is worked out anew from its counts.
 _REFRESH_STEPS = frozenset((1, 4, 16, 64, 256))
@@ -34,33 +38,38 @@ def encode_ids(ids: np.ndarray, alphabet: int) -> bytes:
     padded = np.pad(ids.astype(np.int32, copy=False), (0, lanes * steps - len(ids)))
     model = _Model(lanes, alphabet)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE, np.uint64)
-    # A lane puts out at most one word a step. Words have room for carries, which move on last.
-    words = np.zeros(lanes * (steps + 1), np.uint64)
-    first = np.arange(lanes) * (steps + 1)
-    cursor = first.copy()
+    # A lane puts out at most one word a step, and has a column here, so that few rows are touched.
+    # A word carries over into the one before it at most once. The carries move on last.
+    words = np.zeros((steps + 1) * lanes, np.uint32)
+    overflowed = np.zeros(len(words), bool)
+    cursor, carries = np.arange(lanes), np.zeros(lanes, bool)
 
     def raise_low(amount: np.ndarray | np.uint64) -> None:
         np.add(low, amount, out=low)
-        words[cursor[np.flatnonzero(low < amount)] - 1] += 1
+        np.logical_or(carries, low < amount, out=carries)
 
-    for current in np.ascontiguousarray(padded.reshape(lanes, steps).T):
+    for current in _transposed(padded.reshape(lanes, steps)):
         start, size = model.interval_then_learn(current)
-        unit = width >> _TOTAL_BITS
-        raise_low(unit * start)
-        width = unit * size
-        narrow = np.flatnonzero(width < _WORD)
-        words[cursor[narrow]] = low[narrow] >> 32
-        cursor[narrow] += 1
-        low[narrow] <<= 32
+        width >>= _TOTAL_BITS
+        raise_low(width * start)
+        width *= size
+        narrow = (width < _WORD).nonzero()
+        place, settled = cursor[narrow], low[narrow]
+        words[place], overflowed[place] = settled >> 32, carries[narrow]
+        carries[narrow] = False
+        cursor[narrow] = place + lanes
+        low[narrow] = settled << 32
         width[narrow] <<= 32
     # Each lane ends on a value in its range whose lower word is zero, and needn't be stored.
     raise_low(np.uint64(_WORD - 1))
-    words[cursor] = low >> 32
-    lengths = cursor - first + 1
-    stream = words.reshape(lanes, -1)[np.arange(steps + 1) < lengths[:, None]]
-    while len(overfull := np.flatnonzero(stream >= _WORD)):
-        stream[overfull] -= _WORD
-        stream[overfull - 1] += 1
+    words[cursor], overflowed[cursor] = low >> 32, carries
+    lengths = cursor // lanes + 1
+    carrying = np.flatnonzero(overflowed)
+    while len(carrying := carrying - lanes):
+        words[carrying] += 1
+        carrying = carrying[words[carrying] == 0]
+    by_lane = words.reshape(-1, lanes)[: lengths.max()].T
+    stream = by_lane[np.arange(lengths.max()) < lengths[:, None]]
     return lengths.astype("<u2").tobytes() + stream.astype("<u4").tobytes()
 
 
@@ -78,16 +87,17 @@ def decode_ids(payload: bytes, count: int, alphabet: int) -> np.ndarray:
     model = _Model(lanes, alphabet)
     ids = np.empty((steps, lanes), np.int32)
     for current in ids:
-        unit = width >> _TOTAL_BITS
-        current[:] = model.id_at((above_low // unit).astype(np.int32))
+        width >>= _TOTAL_BITS
+        current[:] = model.id_at((above_low // width).astype(np.int32))
         start, size = model.interval_then_learn(current)
-        above_low -= unit * start
-        width = unit * size
-        narrow = np.flatnonzero(width < _WORD)
-        above_low[narrow] = above_low[narrow] << 32 | stream[cursor[narrow]]
-        cursor[narrow] += 1
+        above_low -= width * start
+        width *= size
+        narrow = (width < _WORD).nonzero()
+        place = cursor[narrow]
+        above_low[narrow] = above_low[narrow] << 32 | stream[place]
+        cursor[narrow] = place + 1
         width[narrow] <<= 32
-    return ids.T.ravel()[:count]
+    return _transposed(ids).ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -95,22 +105,38 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that stay in the processor's cache."""
+    result = np.empty(table.shape[::-1], table.dtype)
+    for row in range(0, len(table), _STRIP_ROWS):
+        result[:, row : row + _STRIP_ROWS] = table[row : row + _STRIP_ROWS].T
+    return result
+
+
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` by NumPy's quickest way, for places that are known to lie inside it."""
+    return table.take(places, mode="wrap")
+
+
 class _Model:
     """The mixed distribution of the next id of every lane, in units of 2 ** -_TOTAL_BITS.
 
     Arrays with two rows hold order 1 and order 2. A context remembers four times the id that it
-    predicts, plus a confidence from 0 to 3.
+    predicts, plus a confidence from 0 to 3. Whatever fits a byte is worked out in bytes, and
+    operands have one type, as NumPy is several times slower on wide or mixed ones.
     """
 
     def __init__(self, lanes: int, alphabet: int) -> None:
         if alphabet > MAX_ALPHABET:
             raise ValueError(f"at most {MAX_ALPHABET} different ids can be coded")
         self.alphabet, self.step = alphabet, 0
-        self.counts = np.zeros(alphabet, np.int64)
+        self.counts, self.uncounted = np.zeros(alphabet, np.int64), []
         self.memory = np.zeros(alphabet + _PAIR_SLOTS, np.int32)
         self.contexts = np.repeat([[0], [alphabet]], lanes, axis=1)
+        self.last_hashed = np.zeros(lanes, np.uint32)
         # For 4 x 4 confidences, agreeing or not: how often neither, order 1, order 2 or both hit.
         self.outcomes = np.tile([4, 1, 1, 0], (32, 1))
+        self.weights = np.empty((2, lanes), np.uint8)
         self._refresh_frequencies()
         self._predict()
 
@@ -118,33 +144,39 @@ class _Model:
         """The ids whose intervals hold the given points."""
         if self.id_by_unit is None:
             ids = np.arange(self.alphabet, dtype=np.min_scalar_type(self.alphabet))
-            self.id_by_unit = np.repeat(ids, self.frequencies)
+            self.id_by_unit = np.repeat(ids, np.diff(self.below))
         # A prediction's mass opens the interval of its id. Cutting both out leaves plain order 0.
-        starts = self.below.take(self.predicted) * self.base_weight
         second_is_lower = self.predicted[1] < self.predicted[0]
-        starts[0] += self.masses[1] * second_is_lower
-        starts[1] += self.masses[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(mass - starts, 0), self.masses)
-        return self.id_by_unit.take((mass - passed[0] - passed[1]) // self.base_weight)
+        follows = np.array([second_is_lower, ~second_is_lower]).view(np.uint8)
+        passed = mass - _at(self.below, self.predicted) * self.base_weight
+        passed -= _mass(self.weights[::-1] * follows)
+        passed &= ~(passed >> 31)
+        np.minimum(passed, _mass(self.weights), out=passed)
+        plain = (mass - passed[0] - passed[1]).view(np.uint32)
+        return _at(self.id_by_unit, plain // self.base_weight.view(np.uint32))
 
     def interval_then_learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the intervals of the ids that came. Then moves on to the next step."""
-        hit = self.predicted == ids
-        before, own = self.masses * (self.predicted < ids), self.masses * hit
-        places = ids.astype(np.int64)
-        start = self.below.take(places) * self.base_weight + before[0] + before[1]
-        size = self.frequencies.take(places) * self.base_weight + own[0] + own[1]
-
-        np.add.at(self.counts, places, 1)
-        outcome = self.situation * 4 + (hit[0] + hit[1] * np.uint8(2))
+        hit, places = (self.predicted == ids).view(np.uint8), ids.astype(np.intp)
+        before, own = self.weights * (self.predicted < ids).view(np.uint8), self.weights * hit
+        below, up_to = _at(self.below, places), _at(self.below[1:], places)
+        start = below * self.base_weight + _mass(before[0] + before[1])
+        size = (up_to - below) * self.base_weight + _mass(own[0] + own[1])
+
+        self.uncounted.append(ids)
+        outcome = self.situation * 4 + hit[1] * 2 + hit[0]
         self.outcomes += np.bincount(outcome, minlength=self.outcomes.size).reshape(-1, 4)
         # A hit raises the confidence and a miss lowers it; at none, the new id takes over.
-        missed, sure = ~hit, self.confidence > 0
-        change = (hit & (self.confidence < 3)).view(np.int8) - (missed & sure).view(np.int8)
-        takeover = (ids * 4 - self.remembered) * (missed & ~sure)
-        self.memory[self.contexts.ravel()] = (self.remembered + change + takeover).ravel()
-        self.contexts[1] = (self.contexts[0] * 40503 + places & _PAIR_SLOTS - 1) + self.alphabet
+        missed = hit ^ 1
+        lowered = missed & (self.confidence > 0).view(np.uint8)
+        change = (hit & (self.confidence < 3).view(np.uint8)) - lowered
+        self.remembered += (ids * 4 - self.remembered) * (missed - lowered).astype(np.int32)
+        self.remembered += change.view(np.int8).astype(np.int32)
+        self.memory[self.contexts.ravel()] = self.remembered.ravel()
+        unsigned = ids.view(np.uint32)
         self.contexts[0] = places
+        self.contexts[1] = (self.last_hashed + unsigned & _PAIR_SLOTS - 1) + self.alphabet
+        self.last_hashed = unsigned * 40503
         self.step += 1
         if self.step in _REFRESH_STEPS:
             self._refresh_frequencies()
@@ -152,20 +184,27 @@ class _Model:
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def _refresh_frequencies(self) -> None:
+        if self.uncounted:
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.alphabet)
+            self.uncounted.clear()
         smoothed = 64 * self.counts + 1
         spare = 2**_FREQUENCY_BITS - self.alphabet
-        self.frequencies = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
-        self.below = np.cumsum(self.frequencies, dtype=np.int32) - self.frequencies
+        frequencies = 1 + smoothed * spare // smoothed.sum()
+        self.below = np.cumsum(np.insert(frequencies, 0, 0), dtype=np.int32)
         self.id_by_unit = None
 
     def _predict(self) -> None:
-        self.remembered = self.memory.take(self.contexts)
-        self.predicted, self.confidence = self.remembered >> 2, self.remembered & 3
-        agree = self.predicted[0] == self.predicted[1]
-        self.situation = (self.confidence[0] * 8 + self.confidence[1] * 2 + agree).astype(np.int64)
-        neither, first, second, both = self.outcomes.T
-        credit = np.array([2 * first + both, 2 * second + both])
-        weights = credit * (2**_WEIGHT_BITS - 1) // (2 * (neither + first + second + both))
-        chosen = weights.astype(np.int32).take(self.situation, axis=1)
-        self.base_weight = 2**_WEIGHT_BITS - chosen[0] - chosen[1]
-        self.masses = chosen << _FREQUENCY_BITS
+        self.remembered = _at(self.memory, self.contexts)
+        self.predicted, self.confidence = self.remembered >> 2, self.remembered.astype(np.uint8) & 3
+        agree = (self.predicted[0] == self.predicted[1]).view(np.uint8)
+        self.situation = self.confidence[0] * 8 + self.confidence[1] * 2 + agree
+        credit = self.outcomes @ _CREDIT
+        weights = (credit[:, :2] * (2**_WEIGHT_BITS - 1) // credit[:, 2:]).astype(np.uint8)
+        # The two weights of a situation are looked up at once, as the bytes of one number.
+        chosen = _at(weights.view("<u2"), self.situation)
+        self.weights[0], self.weights[1] = chosen, chosen >> 8
+        self.base_weight = 2**_WEIGHT_BITS - (self.weights[0] + self.weights[1]).astype(np.int32)
+
+
+def _mass(weights: np.ndarray) -> np.ndarray:
+    return weights.astype(np.int32) << _FREQUENCY_BITS

@@ -10,6 +10,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -131,6 +132,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, block in zip(batch["start"], batch["block"]):
             doc_ids, ids = unpack_block(block.as_py())
             starts = pc.add(ids.offsets[:-1], start)
-            checksums = [zlib.crc32(own.values.to_numpy().astype("<u4")) for own in ids]
+            values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            checksums = [zlib.crc32(values[first:end]) for first, end in pairwise(bounds)]
             documents = pa.table([doc_ids, starts, ids, checksums], schema=_DOCUMENTS)
             yield from documents.to_batches(_DOCUMENTS_PER_BATCH)

@@ -1,6 +1,7 @@
 """Turning the texts of one task into token ids with a ``tokenizers`` vocabulary."""
 
 from array import array
+from collections.abc import Iterable
 from string import punctuation
 
 import numpy as np
@@ -9,11 +10,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shoptally.llm.batches import as_lists, concatenated, list_lengths
+from shoptally.llm.word_memory import WordMemory
 
 REMEMBERED_WORDS = 650_000
 
 # Normalising never joins two of these, so a run of them can be prepared letter by letter.
-_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.lower().isalpha()]
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 
 
 class TextTokenizer:
@@ -26,35 +28,33 @@ class TextTokenizer:
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        return _id_lists([self._from_library(text.as_py()) for text in texts])
+        return self._from_library(texts)
 
-    def _from_library(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _from_library(self, texts: pa.StringArray) -> pa.ListArray:
+        encode = self.tokenizer.encode
+        return _id_lists(encode(text.as_py(), add_special_tokens=False).ids for text in texts)
 
 
 class WordTokenizer(TextTokenizer):
     """Asks the library about new words only, which gives the same ids many times faster.
 
     It is for vocabularies that lower-case a text, drop its white space and take runs of letters
-    apart from punctuation. "Word," then needs no more work than "word" and ",".
+    apart from punctuation. "Word," then needs no more work than "word" and ",". Words are cut and
+    looked up as arrays, so only those that go to the library become Python objects.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
         super().__init__(definition)
-        self.model, self.remembered_words = self.tokenizer.model, remembered_words
-        self.known: dict[str, bytes] = {}
-        self.letters = frozenset(_LATIN_LETTERS)
+        self.words, self.stems = WordMemory(remembered_words), WordMemory(remembered_words)
         self.for_model = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
-        sample = "Two  WÖRDS,\nand 1 more."
-        if b"".join(map(self._of_new_word, sample.split())) != self._from_library(sample):
+        sample = pa.array([f"Two  WÖRDS,\nand 1 more. {_LATIN_LETTERS}"])
+        if self.encode(sample) != self._from_library(sample):
             raise ValueError("this vocabulary can't be applied word by word")
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts)
-        words, known = split.flatten().dictionary_encode(), self.known.get
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = _id_lists([known(word) or self._of_new_word(word) for word in distinct])
-        return concatenated(ids.take(words.indices), list_lengths(split))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = self.words.ids_of(split.flatten(), self._of_new_words)
+        return concatenated(ids, list_lengths(split))
 
     def _prepared(self, letter: str) -> str:
         """A letter as the vocabulary's normalizer and pre-tokenizer hand it to its model."""
@@ -62,25 +62,29 @@ class WordTokenizer(TextTokenizer):
         text = normalizer.normalize_str(letter) if normalizer else letter
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-    def _of_word(self, word: str) -> bytes:
-        return self.known.get(word) or self._of_new_word(word)
-
-    def _of_new_word(self, word: str) -> bytes:
-        if (stem := word.rstrip(punctuation)) != word and stem[-1:] in self.letters:
-            return self._of_word(stem) + self._of_word(word[len(stem) :])
-        if not self.letters.issuperset(word):
-            ids = self._from_library(word)
-        elif (lower := word.lower()) != word:
-            return self._of_word(lower)
-        else:
-            tokens = self.model.tokenize(word.translate(self.for_model))
-            ids = array("i", [token.id for token in tokens]).tobytes()
-        # Frequent words come early, so the first ones are those worth remembering.
-        if len(self.known) < self.remembered_words:
-            self.known[word] = ids
-        return ids
-
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return as_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
+    def _of_new_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Latin letters with only punctuation after them are a stem. Any other word is all rest."""
+        stems, tails = pc.ascii_rtrim(words, punctuation), pc.utf8_ltrim(words, _LATIN_LETTERS)
+        has_stem = pc.equal(pc.ascii_ltrim(tails, punctuation), "")
+        stems = pc.ascii_lower(pc.if_else(has_stem, stems, ""))
+        rests = pc.if_else(has_stem, tails, words).dictionary_encode()
+        of_stems = self.stems.ids_of(stems, self._of_new_stems)
+        parts = pa.concat_arrays([of_stems, self._from_library(rests.dictionary)])
+        pairs = np.column_stack([np.arange(len(words)), len(words) + rests.indices.to_numpy()])
+        return concatenated(parts.take(pairs.ravel()), np.full(len(words), 2))
+
+    def _of_new_stems(self, stems: pa.StringArray) -> pa.ListArray:
+        tokenize, ids, offsets = self.tokenizer.model.tokenize, [], [0]
+        for stem in stems.to_numpy(zero_copy_only=False):
+            for token in tokenize(stem if stem.isascii() else stem.translate(self.for_model)):
+                ids.append(token.id)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = array("i"), [0]
+    for own in lists:
+        ids.fromlist(own)
+        offsets.append(len(ids))
+    return as_lists(np.frombuffer(ids, np.int32), np.diff(offsets))

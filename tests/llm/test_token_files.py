@@ -1,7 +1,8 @@
 """The range coder, its blocks, and token folders against the tokenizers library."""
 
+import cProfile
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,11 @@ def test_each_order_of_context_is_used():
     assert bits_per_id(pairs_decide, 50_000) < 2
 
 
+def test_the_coded_bytes_stay_those_of_files_already_written():
+    ids = np.arange(100_000) ** 2 // 7 % 1009 % 300
+    assert zlib.crc32(encode_ids(ids, 50_000)) == 3934449884
+
+
 def test_ids_outside_the_alphabet_are_refused():
     with pytest.raises(ValueError):
         encode_ids(np.array([5]), 5)
@@ -76,6 +82,24 @@ def test_no_latin_letter_is_prepared_differently_inside_a_word(tokenizers):
     assert by_word.to_pylist() == whole.to_pylist()
 
 
+def test_remembered_words_take_no_python_call_each():
+    by_word = WordTokenizer(tokenizer_file(WORD_BPE_FILE).read_text())
+    words = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    by_word.encode(pa.array([" ".join(words)]))
+    with cProfile.Profile() as profile:
+        by_word.encode(pa.array([" ".join(words), ", ".join(words).title()]))
+    assert sum(entry.callcount for entry in profile.getstats()) < len(words) / 5
+
+
+@pytest.mark.parametrize("remembered_words", [0, 3, 10_000])
+def test_words_that_differ_in_one_place_are_never_confused(tokenizers, remembered_words):
+    by_word = WordTokenizer(tokenizer_file(WORD_BPE_FILE).read_text(), remembered_words)
+    sides = [*range(10), 40, 300]
+    for middle in ("", "x", "\0", "é", "x"):
+        texts = pa.array(["a" * left + middle + "a" * right for left in sides for right in sides])
+        assert by_word.encode(texts).to_pylist() == tokenizers[1].encode(texts).to_pylist()
+
+
 def test_a_vocabulary_that_keeps_spaces_is_not_applied_word_by_word():
     with pytest.raises(ValueError, match="word by word"):
         WordTokenizer(tokenizer_file("byte_bpe_50k.json").read_text())
