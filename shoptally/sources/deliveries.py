@@ -23,9 +23,15 @@ from shoptally.sources.tables import FileFormat
 # Comma-separated with a header, which Spark checks against the declared columns.
 NUMBERED_CSV = FileFormat("csv", {"header": "true", "sep": ",", "enforceSchema": "false"})
 
+# Up to this size, a file may as well be read by one task.
+LARGE_FILE_BYTES = 16 * 2**20
+
 _BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
+_CLOSED_FIELD = r'(?:"(?:[^"\\\r]++|\\[^\r])*+"|[^",\r]*+)'
+_WHOLE_ROW = rf"\A{','.join([_CLOSED_FIELD] * len(schemas.RAW_EVENT))}\z"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -65,11 +71,19 @@ def open_delivery(
 def numbered_delivery(
     spark: SparkSession, path: str, options: Mapping[str, str] | None = None
 ) -> Delivery:
-    """Numbered files, read with further CSV ``options``. Another header fails the read."""
+    """Numbered files, read with further CSV ``options``. Another header fails the read.
+
+    With ``multiLine`` Spark gives each file to one task, whatever its size. Large files that turn
+    out to have a row on each line are therefore read without it, in splits.
+    """
     all_text = schemas.ddl(dict.fromkeys(schemas.RAW_EVENT, "string"))
     reader = spark.read.schema(all_text).options(**{**NUMBERED_CSV.options, **(options or {})})
     numbers = {name: F.col(name).try_cast("bigint") for name in ("ingest_seq", "load_id")}
-    return Delivery(delivery_name(spark, path), reader.csv(path).withColumns(numbers))
+    name, rows = delivery_name(spark, path), reader.csv(path)
+    if files := _files_to_split(spark, path, options or {}):
+        is_split = F.col("_metadata.file_path").isin(files)
+        rows = rows.where(~is_split).union(reader.csv(path, multiLine=False).where(is_split))
+    return Delivery(name, rows.withColumns(numbers))
 
 
 @contextmanager
@@ -159,6 +173,21 @@ def export_lines(spark: SparkSession, path: str, only: Sequence[str] = ()) -> It
             )
 
 
+def _files_to_split(spark: SparkSession, path: str, options: Mapping[str, str]) -> list[str]:
+    """The large ones among multi-line files whose every line is a whole row.
+
+    Small files aren't opened, compressed ones can't be split, and other dialects aren't judged.
+    """
+    dialect = {name.lower(): value for name, value in options.items()}
+    if str(dialect.pop("multiline", False)).lower() != "true" or dialect.keys() - {"linesep"}:
+        return []
+    file, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    lines = spark.read.options(**dialect).text(path)
+    large = lines.where((size > LARGE_FILE_BYTES) & ~F.lower(file).rlike(_COMPRESSED))
+    judged = large.groupBy(file).agg(F.bool_and(F.col("value").rlike(_WHOLE_ROW)))
+    return [name for name, has_whole_rows in judged.collect() if has_whole_rows]
+
+
 def _lines_by_split(spark: SparkSession, path: str, only: Sequence[str]) -> DataFrame:
     reader = spark.read.format("text").option("lineSep", "\n")
     text = _loaded(reader, path, only)
