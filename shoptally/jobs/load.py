@@ -84,7 +84,10 @@ def load_incremental(store: AnyStore, delivery: Delivery) -> Days:
 @contextmanager
 def parsed(delivery: Delivery) -> Iterator[Batch]:
     """The delivery as a batch, which is valid within the block."""
-    with temporary_table(triaged(delivery.rows), **_PARSED_FILES) as rows:
+    # A shuffle compresses only what repeats close by. In order of arrival, the busier the shop, the
+    # further apart a session's rows lie, until each pays for its whole token.
+    by_user = triaged(delivery.rows).sortWithinPartitions("user_id", "event_time")
+    with temporary_table(by_user, **_PARSED_FILES) as rows:
         yield Batch(delivery, rows.where(HAS_KEY).drop("rejection"), rejections(rows))
 
 

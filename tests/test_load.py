@@ -173,3 +173,17 @@ def test_an_empty_folder_does_not_empty_the_store(spark, tmp_path, numbered):
     with pytest.raises(FileNotFoundError, match="no file to load"):
         run_load(spark, full_run(tmp_path, tmp_path / "inbox"), numbered=numbered)
     assert store.read().count() == 1
+
+
+def test_interleaved_sessions_do_not_shuffle_their_token_with_every_row(spark, store):
+    rows = bulky_rows()
+    users = len(rows) // 10
+    tokens = [row["user_session"] for row in rows[:users]]
+    rows = [
+        row | {"user_id": str(n % users), "user_session": tokens[n % users]}
+        for n, row in enumerate(rows)
+    ]
+    arrived = Delivery("a", delivery(spark, "a", *rows).rows.coalesce(1))
+    store.create_if_missing()
+    assert 0.05 < times_shuffled(spark, lambda: load_incremental(store, arrived)) < 0.5
+    assert values(store.read(), "user_session") == sorted((r["user_session"],) for r in rows)
